@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardbook.schemas import SOURCE_TABLES
+from wardbook.sources.targets import FolderTarget
 
 NOW = datetime(2024, 1, 15)
 
@@ -24,6 +25,17 @@ _SPARK_TYPES = {"integer": "int", "varchar": "string", "varchar[]": "array<strin
 _USUAL = {"facility_id": 1, "is_valid": 1, "visit_type": 1, "reg_flag": 1, "profile_status": 2, "profile_type": 16}
 
 
+class UnreliableTarget(FolderTarget):
+    """A target that is down until a test says otherwise."""
+
+    is_down = True
+
+    def load(self, table: str, batch: str, rows: DataFrame) -> None:
+        if self.is_down:
+            raise ConnectionError(f"{self.name} is down")
+        super().load(table, batch, rows)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -68,8 +80,12 @@ def sql_engine(folder: str | Path):
     return connection
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
 
 

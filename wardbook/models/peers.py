@@ -36,12 +36,13 @@ def activity_mix(visits: DataFrame, archive: DataFrame, admissions: DataFrame, r
 def peer_groups(mix: DataFrame, groups: int = 4, starts: int = 3) -> DataFrame:
     """Add a ``peer_group`` from 0 to each row of ``activity_mix``: the best of several k-means fits."""
     stored = materialize(mix.orderBy("facility_id"), "activity-mix")
-    if stored.isEmpty():
+    groups = min(groups, stored.select(SHARES).distinct().count())
+    if groups < 2:
         return stored.withColumn("peer_group", F.lit(0))
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(stored)
     fits = in_parallel(
         stored.sparkSession,
-        lambda seed: KMeans(k=groups, seed=seed, initSteps=3, predictionCol="peer_group").fit(points),
+        lambda seed: KMeans(k=groups, seed=seed, initSteps=groups, predictionCol="peer_group").fit(points),
         range(starts),
     )
     return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -73,11 +73,10 @@ def frequent_patients(activity: Iterable[DataFrame], one_in: int = 1000) -> Data
 def linked_groups(patients: DataFrame, admissions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Patient numbers tied together by chains of shared health cards or shared admissions."""
     cards = patients.where(IS_LIVE).selectExpr("patient_id", "true AS is_card", "0L AS issuer", "health_card AS number")
-    filed = [
-        rows.where(IS_LIVE).selectExpr("patient_id", "false AS is_card", "facility_id AS issuer", "admission_no AS number")
-        for rows in (admissions, profiles)
-    ]
-    ties = having(union_all([cards, *filed]), "patient_id", "issuer", "number")
+    filed = union_all(rows.where(IS_LIVE).select(*STAY) for rows in (admissions, profiles)).selectExpr(
+        "patient_id", "false AS is_card", "facility_id AS issuer", "admission_no AS number"
+    )
+    ties = having(cards.unionByName(filed), "patient_id", "issuer", "number")
     links = star_links(ties, ["number", "issuer", "is_card"], "patient_id")
     return connected_components(links).selectExpr("node AS patient_id", "component AS group_id", "size AS group_size")
 

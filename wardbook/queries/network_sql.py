@@ -26,7 +26,8 @@ SELECT patient_id,
     (SELECT count(*) FROM seen x WHERE x.patient_id = p.patient_id) AS visits,
     (SELECT count(*) FROM seen x WHERE x.patient_id = p.patient_id AND confirm_status = 2) AS rx_visits,
     (SELECT max(x.entered_at) FROM seen x WHERE x.patient_id = p.patient_id) AS last_visit_at,
-    (SELECT count(DISTINCT row(x.facility_id, admission_no)) FROM admitted x WHERE x.patient_id = p.patient_id) AS stays,
+    (SELECT count(DISTINCT row(x.facility_id, admission_no)) FROM admitted x
+     WHERE x.patient_id = p.patient_id) AS stays,
     (SELECT count(*) FROM tested x WHERE x.patient_id = p.patient_id) AS lab_requests,
     (SELECT count(x.facility_id) FROM places x WHERE x.patient_id = p.patient_id) AS facilities_used
 FROM patients p

@@ -53,7 +53,8 @@ WITH loads AS (
     WHERE job_id = 'replication' AND table_name IS NOT NULL AND target IS NOT NULL AND run_at <= {NOW}),
 good AS (
     SELECT table_name, target, max(run_at) AS last_good_at, max(gap) // 60000000 AS longest_gap_minutes
-    FROM (SELECT *, epoch_us(run_at) - epoch_us(lag(run_at) OVER (PARTITION BY table_name, target ORDER BY run_at)) AS gap
+    FROM (SELECT *,
+              epoch_us(run_at) - epoch_us(lag(run_at) OVER (PARTITION BY table_name, target ORDER BY run_at)) AS gap
           FROM (SELECT DISTINCT table_name, target, run_at FROM loads WHERE status IN ('succeeded', 'skipped')))
     GROUP BY ALL)
 SELECT table_name, target, last_good_at, (epoch_us({NOW}) - epoch_us(last_good_at)) // 60000000 AS lag_minutes,

@@ -69,7 +69,8 @@ GROUP BY ALL
 VOLUME_ANOMALIES = f"""
 WITH days AS {days_until("2024-01-14")},
 counted AS (
-    SELECT facility_id, "day", count(*) AS n FROM {COUNTED_VISITS} v JOIN days ON "day" = entered_at::DATE GROUP BY ALL),
+    SELECT facility_id, "day", count(*) AS n
+    FROM {COUNTED_VISITS} v JOIN days ON "day" = entered_at::DATE GROUP BY ALL),
 series AS (
     SELECT facility_id, "day", dayofweek("day") AS dow, coalesce(n, 0) AS visits
     FROM (SELECT * FROM (SELECT DISTINCT facility_id FROM counted), days) LEFT JOIN counted USING (facility_id, "day")),

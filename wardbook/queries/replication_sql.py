@@ -4,7 +4,8 @@ from wardbook.queries.common_sql import NOW
 from wardbook.schemas import REPLICATED_TABLES, SOURCE_TABLES
 
 _SOURCE_ROWS = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, {SOURCE_TABLES[table].names[0]} AS record_no, facility_id, entered_at FROM {table}"
+    f"""SELECT '{table}' AS table_name, {SOURCE_TABLES[table].names[0]} AS record_no, facility_id, entered_at
+    FROM {table}"""
     for table in REPLICATED_TABLES
 )
 

@@ -19,6 +19,8 @@ CONNECTION_SETTINGS = "spark.wardbook.connection"
 
 _ROWS_PER_TRIP = 10_000
 _HISTOGRAM_CELLS = 4096
+_ROW = "wardbook_row"
+_SENDING = "wardbook_sending"
 
 
 def quoted(column: str) -> str:
@@ -93,18 +95,27 @@ class Database:
         """Ascending pairs of a cell's first value and its rows; a cell is a day or a range of numbers."""
         column = quoted(field.name)
 
-        def count_by(cell: str) -> list:
-            cells = f"SELECT {cell} AS cell FROM {table} WHERE {column} IS NOT NULL"
-            return sorted(self.query(f"SELECT cell, COUNT(*) AS n FROM ({cells}) c GROUP BY cell").collect())
+        def cells(cell: str, where: str = f"{column} IS NOT NULL") -> list[tuple]:
+            """The least value, greatest value and rows of each cell."""
+            values = f"SELECT {column} AS v, {cell} AS cell FROM {table} WHERE {where}"
+            counts = f"SELECT MIN(v) AS low, MAX(v) AS high, COUNT(*) AS n FROM ({values}) c GROUP BY cell"
+            return sorted(self.query(counts).collect())
 
         if not isinstance(field.dataType, T.NumericType):
-            start = "CAST('{}' AS DATE)" if field.dataType == T.DateType() else "CAST('{} 00:00:00' AS TIMESTAMP)"
-            return [(start.format(day), rows) for day, rows in count_by(f"CAST({column} AS DATE)")]
-        low, high = self.query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
-        if low is None:
-            return []
-        width = int(high - low) // _HISTOGRAM_CELLS + 1
-        return [(str(int(cell) * width), rows) for cell, rows in count_by(f"FLOOR({column} / {width})")]
+            kind = "DATE" if field.dataType == T.DateType() else "TIMESTAMP"
+            return [(f"CAST('{low}' AS {kind})", rows) for low, _, rows in cells(f"CAST({column} AS DATE)")]
+
+        # A cell with more than one reader's share is looked at again, more closely.
+        pending, fine = cells("0"), []
+        share = sum(rows for _, _, rows in pending) / self.connections
+        while pending:
+            low, high, rows = pending.pop()
+            if rows > share and high - low >= 2:
+                width = int(high - low) // _HISTOGRAM_CELLS + 1
+                pending += cells(f"FLOOR(({column} - ({low})) / {width})", f"{column} BETWEEN {low} AND {high}")
+            else:
+                fine.append((low, rows))
+        return [(str(low), rows) for low, rows in sorted(fine)]
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert rows in parallel, creating the table if need be. A retried task may insert twice."""
@@ -115,21 +126,25 @@ class Database:
     def upload(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """Hold exactly ``rows`` in a table of their own for a while; yields its name and size.
 
-        Spark commits each partition by itself, so an executor lost at the wrong moment doubles rows.
-        Here that shows in the count and fails the upload before any real table is touched.
+        Spark commits each partition by itself, so an executor lost at the wrong moment sends rows
+        twice. Each row therefore carries a fixed number and each sending of it a random one, by
+        which the database removes the surplus before any real table is touched.
         """
-        rows = materialize(rows, "upload")
-        expected = rows.count()
+        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), "upload")
+        sent = numbered.withColumn(_SENDING, F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"))
         table = f"wardbook_upload_{uuid.uuid4().hex}"
-        self.append(rows.where("false"), table)
         try:
-            self.append(rows, table)
-            (found,) = self.query(f"SELECT COUNT(*) AS n FROM {table}").first()
-            if found != expected:
-                raise RuntimeError(f"the database received {found} rows where {expected} were sent")
+            self.append(sent, table)
+            expected = numbered.count()
+            if self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0] != expected:
+                row, sending = quoted(_ROW), quoted(_SENDING)
+                twin = f"SELECT 1 FROM {table} t WHERE t.{row} = {table}.{row} AND t.{sending} < {table}.{sending}"
+                index = f"CREATE INDEX {table}_rows ON {table} ({row})"
+                self.execute([index, f"DELETE FROM {table} WHERE EXISTS ({twin})"])
             yield table, expected
         finally:
-            self.execute([f"DROP TABLE {table}"])
+            if self.has_table(table):
+                self.execute([f"DROP TABLE {table}"])
 
     def execute(self, statements: Sequence[str]) -> list[int]:
         """Run statements as one transaction and return how many rows each changed."""

@@ -70,8 +70,8 @@ class Folder:
 class OwnFolder(Folder):
     """A folder under a fresh name. Only these are ever removed, and only by the run that named them."""
 
-    def __init__(self, parent: Folder, purpose: str):
-        self.name = f"{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, parent: Folder, purpose: str, token: uuid.UUID | None = None):
+        self.name = f"{purpose}-{(token or uuid.uuid4()).hex}"
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
     def discard(self) -> None:

@@ -1,6 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -10,6 +11,8 @@ from wardbook.sources.folders import Folder, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PROCESS_ID = uuid.uuid4()
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is in local mode, where tasks run in the process that submits them."""
@@ -19,6 +22,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A fresh folder that every executor can reach and that outlives any of them."""
+    return OwnFolder(_application_space(spark), purpose)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove all that this application has put into scratch space, once no result is still to be read."""
+    _application_space(spark).discard()
+
+
+def _application_space(spark: SparkSession) -> OwnFolder:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -26,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wardbook-"))
         root = context.getCheckpointDir()
-    return OwnFolder(Folder(spark, root) / f"wardbook-{context.applicationId}", purpose)
+    return OwnFolder(Folder(spark, root), "wardbook", _PROCESS_ID)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
