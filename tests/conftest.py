@@ -30,7 +30,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": False,
             "spark.python.sql.dataFrameDebugging.enabled": False,
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home / 'derby.log'}",
+            "spark.driver.extraJavaOptions": f"-Xmn256m -XX:+UseParallelGC -Dderby.system.home={home}",
+            # Without native libraries every local file costs a process start, and checksum files double that.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
             "spark.sql.warehouse.dir": home / "tables",
             "spark.checkpoint.dir": home / "scratch",
             # A zone with daylight saving shows up any arithmetic that is not purely on the wall clock.

@@ -65,7 +65,7 @@ def test_trailing_window_includes_both_ends(spark):
 
 def test_clock_arithmetic_ignores_daylight_saving(spark):
     times = [at("2023-03-12 02:39:59.5"), at("1969-12-31 23:55:00")]
-    floored = evaluate(spark, periods.floor_time(F.col("x"), timedelta(minutes=10)), TIME, times)
+    floored = evaluate(spark, periods.floor_time("x", timedelta(minutes=10)), TIME, times)
     assert floored == [at("2023-03-12 02:30"), at("1969-12-31 23:50")]
     assert evaluate(spark, text.to_seconds_text("x"), TIME, times) == ["2023-03-12 02:39:59", "1969-12-31 23:55:00"]
     night = from_rows(spark, [(at("2023-03-12 01:00"), at("2023-03-12 04:30"))], columns(a=TIME, b=TIME))

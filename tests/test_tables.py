@@ -166,7 +166,7 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, rows):
 
 
 def test_rows_are_fetched_only_up_to_their_bound(spark):
-    assert fetch_if_small(spark.range(5), at_most=5).num_rows == 5
+    assert len(fetch_if_small(spark.range(5), at_most=5)) == 5
     assert fetch_if_small(spark.range(6), at_most=5) is None
 
 

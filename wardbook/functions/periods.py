@@ -124,10 +124,14 @@ def elapsed(start: str, end: str, unit: timedelta) -> Column:
     return whole_units(F.col(start), F.col(end), MICROSECOND) / (unit // MICROSECOND)
 
 
-def floor_time(moment: Column, step: timedelta) -> Column:
-    """The latest tick at or before ``moment`` of a clock that ticks every ``step`` from midnight."""
-    past_tick = F.pmod(whole_units(wall_clock(EPOCH), moment, MICROSECOND), F.lit(step // MICROSECOND))
-    return moment - interval(MICROSECOND) * past_tick
+def epoch_micros(column: str) -> Column:
+    """A wall-clock time as the microseconds since the start of 1970 on the same clock."""
+    return whole_units(wall_clock(EPOCH), F.expr(column), MICROSECOND)
+
+
+def floor_time(column: str, step: timedelta) -> Column:
+    """The start of the tumbling window that holds a time. Rows in which that is null are dropped."""
+    return F.window(column, f"{step // MICROSECOND} microseconds").getField("start")
 
 
 def next_midnight(column: str) -> Column:

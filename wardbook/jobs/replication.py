@@ -176,14 +176,13 @@ def catalog_entries(source: Source, tables: Collection[str] = REPLICATED_TABLES)
         raise ValueError(f"the catalog lists more than {MAX_CATALOG_TABLES} tables")
 
     entries = []
-    for row in verdicts.sort_by("table_name").to_pylist():
-        name = row["table_name"]
-        if row["verdict"] == catalog.USABLE:
-            entries.append(Entry(name, found[name].rows, row["column_names"]))
+    for name, _, verdict, column_names in sorted(verdicts):
+        if verdict == catalog.USABLE:
+            entries.append(Entry(name, found[name].rows, column_names))
         elif name in found and found[name].error:
             entries.append(found[name])
         else:
-            entries.append(Entry(name, error=f"the catalog entry cannot be used: {row['verdict']}"))
+            entries.append(Entry(name, error=f"the catalog entry cannot be used: {verdict}"))
     return entries
 
 

@@ -8,12 +8,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.skew import lookup_join
-from wardbook.sources.local import fetch_if_small
+from wardbook.schemas import BIGINT, DOUBLE, columns
+from wardbook.sources.local import fetch_if_small, from_rows
 from wardbook.sources.scratch import materialize
 
 SMALL_GRAPH_EDGES = 50_000
@@ -23,11 +23,12 @@ def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     """Link every member of a group to its least member: the columns of ``group``, then ``a < b``.
 
     That connects the same nodes as all pairs would, with one link per member. No column may be null.
+    ``members`` is read several times, so it should be cheap to read.
     """
-    members = materialize(members.select(*group, node).distinct(), "members")
-    shared = members.groupBy(*group).agg(F.expr(f"min({node}) AS a"), F.expr("count(*) AS _members"))
-    hubs = shared.where("_members > 1").drop("_members")
-    return lookup_join(members, hubs, group, "inner").where(f"a < {node}").selectExpr(*group, "a", f"{node} AS b")
+    extremes = members.groupBy(*group).agg(F.expr(f"min({node}) AS a"), F.expr(f"max({node}) AS b"))
+    hubs = materialize(extremes.where("a < b").drop("b"), "hubs")
+    spokes = lookup_join(members, hubs, group, "inner").where(f"a < {node}")
+    return spokes.selectExpr(*group, "a", f"{node} AS b").distinct()
 
 
 def connected_components(links: DataFrame, small_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
@@ -44,7 +45,7 @@ def connected_components(links: DataFrame, small_edges: int = SMALL_GRAPH_EDGES)
         merged, edges = _contract(edges, seed=len(merges) // 2)
         merges.append(merged)
 
-    labels = links.sparkSession.createDataFrame(_label_in_memory(rest))
+    labels = from_rows(links.sparkSession, _label_in_memory(rest), columns(node=BIGINT, label=BIGINT))
     for merged in reversed(merges):
         followed = lookup_join(merged, labels.toDF("leader", "label"), ["leader"])
         labels = materialize(followed.selectExpr("node", "coalesce(label, leader) AS label"), "labels")
@@ -71,7 +72,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return leaders, materialize(_simple_edges(renamed), "edges")
 
 
-def _label_in_memory(edges: pa.Table) -> pa.Table:
+def _label_in_memory(edges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
     parent: dict[int, int] = {}
 
     def root(node: int) -> int:
@@ -80,10 +81,9 @@ def _label_in_memory(edges: pa.Table) -> pa.Table:
             node = parent[node]
         return node
 
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist(), strict=True):
+    for a, b in edges:
         parent[root(b)] = root(a)
-    nodes = list(parent)
-    return pa.table({"node": pa.array(nodes, pa.int64()), "label": pa.array(map(root, nodes), pa.int64())})
+    return [(node, root(node)) for node in parent]
 
 
 def page_rank(
@@ -96,9 +96,9 @@ def page_rank(
     most ``tolerance``. ``edges`` is read many times, so it should be stored.
     """
     steps = math.ceil(math.log(tolerance / 2, damping))
-    small = fetch_if_small(edges, small_edges)
+    small = fetch_if_small(edges.select("source", "target", "weight"), small_edges)
     if small is not None:
-        return edges.sparkSession.createDataFrame(_rank_in_memory(small, damping, steps))
+        return from_rows(edges.sparkSession, _rank_in_memory(small, damping, steps), columns(node=BIGINT, score=DOUBLE))
 
     nodes = materialize(edges.selectExpr("explode(array(source, target)) AS node").distinct(), "nodes")
     count = nodes.count()
@@ -123,15 +123,16 @@ def page_rank(
     return scores
 
 
-def _rank_in_memory(edges: pa.Table, damping: float, steps: int) -> pa.Table:
-    nodes, places = np.unique([edges["source"].to_numpy(), edges["target"].to_numpy()], return_inverse=True)
-    count = len(nodes)
-    scores = np.ones(count) / max(count, 1)
-    if count:
-        (source, target), weight = places.reshape(2, -1), edges["weight"].to_numpy()
-        outflow = np.bincount(source, weight, count)[source]
-        share = np.divide(weight, outflow, out=np.zeros(len(weight)), where=outflow > 0)
-        for _ in range(steps):
-            received = damping * np.bincount(target, scores[source] * share, count)
-            scores = received + (1 - received.sum()) / count
-    return pa.table({"node": nodes, "score": scores})
+def _rank_in_memory(edges: Sequence[tuple[int, int, int]], damping: float, steps: int) -> list[tuple[int, float]]:
+    if not edges:
+        return []
+    *ends, weight = map(np.array, zip(*edges, strict=True))
+    nodes = np.unique(ends)
+    source, target = np.searchsorted(nodes, ends)
+    outflow = np.bincount(source, weight)[source]
+    share = np.divide(weight, outflow, out=np.zeros(len(edges)), where=outflow > 0)
+    scores = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(steps):
+        received = damping * np.bincount(target, scores[source] * share, len(nodes))
+        scores = received + (1 - received.sum()) / len(nodes)
+    return list(zip(nodes.tolist(), scores.tolist(), strict=True))

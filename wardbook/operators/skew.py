@@ -1,6 +1,6 @@
 """Finding the few keys that hold a large part of a table, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +20,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _heavy_buckets(rows: DataFrame, value: str, one_in: int, min_rows: int) -> tuple[int, str | None]:
     """The number of rows, and a SQL test that every frequent ``value`` passes and few others do."""
     bucket = f"pmod(hash({value}), {one_in * _BUCKETS_PER_CANDIDATE})"
-    total, heavy = (
-        rows.groupBy(F.expr(f"{bucket} AS bucket"))
-        .count()
-        .selectExpr("coalesce(sum(count), 0) AS total", "collect_list(struct(bucket, count)) AS buckets")
-        .selectExpr("total", f"filter(buckets, b -> b.count * {one_in} > total AND b.count >= {min_rows}).bucket")
-        .first()
-    )
-    return total, f"{bucket} IN ({', '.join(map(str, heavy))})" if heavy else None
+    buckets = rows.groupBy(F.expr(f"{bucket} AS bucket")).count().toArrow()
+    counts = buckets["count"].to_numpy()
+    total = int(counts.sum())
+    heavy = buckets["bucket"].to_numpy()[counts >= max(total // one_in + 1, min_rows)]
+    return total, f"{bucket} IN ({', '.join(map(str, heavy))})" if len(heavy) else None
 
 
 def _count_candidates(rows: DataFrame, value: str, candidates: str, at_least: int) -> DataFrame:
@@ -61,6 +58,18 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return F.expr(f"{fingerprint} IN ({', '.join(f'{key.value}L' for key in hot)})") if hot else None
 
 
+def per_key(rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a ``plan`` whose every aggregate and window keeps the ``keys`` apart, in as few shuffles as is safe.
+
+    Ordinary keys are shuffled once, after which all steps run in place. Hot keys go through the same
+    steps with a shuffle between each two, so that every step thins them out before the next.
+    """
+    hot = hot_key_test(rows, keys)
+    if hot is None:
+        return plan(rows.repartition(*keys))
+    return plan(rows.where(~hot).repartition(*keys)).unionByName(plan(rows.where(hot)))
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", census: DataFrame | None = None
 ) -> DataFrame:

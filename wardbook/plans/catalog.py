@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.codes import NETWORK_SCOPE
-from wardbook.functions.periods import DAY, MICROSECOND, MINUTE, Moment, floor_time, interval, trailing, whole_units
+from wardbook.functions.periods import DAY, MICROSECOND, MINUTE, Moment, epoch_micros, trailing, whole_units
 from wardbook.functions.sql import named
-from wardbook.functions.text import is_identifier
+from wardbook.functions.text import checked_identifier, is_identifier
 from wardbook.operators.merge import union_all
 from wardbook.plans.cohorts import having
 from wardbook.schemas import INT, TEXT, TIME, columns
@@ -115,18 +115,23 @@ def polling_gaps(
     A poll copies a row if it comes after the row is entered and received, and within ``lookback`` of
     its entry. Those polls are counted by arithmetic on each row; none is enumerated.
     """
-    just_before_seen = F.expr("greatest(entered_at, received_at)") - interval(MICROSECOND)
-    last_chance = F.col("entered_at") + interval(lookback)
-    polls = [
-        F.struct(
-            F.lit(name).alias("schedule"),
-            whole_units(floor_time(just_before_seen, step), floor_time(last_chance, step), step).alias("polls"),
-        )
+
+    def last_poll(moment: str, step: timedelta) -> str:
+        """The number of the last poll at or before a moment."""
+        return f"({moment} - pmod({moment}, {step // MICROSECOND})) DIV {step // MICROSECOND}"
+
+    polls = ", ".join(
+        f"'{checked_identifier(name)}', {last_poll('last_chance', step)} - {last_poll('seen - 1', step)}"
         for name, step in schedules.items()
-    ]
+    )
+    moments = {
+        "seen": epoch_micros("greatest(entered_at, received_at)"),
+        "last_chance": epoch_micros("entered_at") + lookback // MICROSECOND,
+    }
     return (
         having(rows, "entered_at")
-        .select(F.inline(F.array(*polls)), *named(entry_day="to_date(entered_at)"))
+        .withColumns(moments)
+        .selectExpr(f"stack({len(schedules)}, {polls}) AS (schedule, polls)", "to_date(entered_at) AS entry_day")
         .groupBy("schedule", "entry_day")
         .agg(
             *named(
@@ -137,3 +142,15 @@ def polling_gaps(
             )
         )
     )
+
+
+def lookback_coverage(rows: DataFrame, lookbacks: Sequence[timedelta]) -> DataFrame:
+    """Per facility and lookback, the rows that are received too late for any poll with it to copy them."""
+    missed = ", ".join(f"{lookback // MINUTE}, count_if(delay > {lookback // MICROSECOND})" for lookback in lookbacks)
+    return (
+        having(rows, "entered_at")
+        .withColumn("delay", whole_units(F.col("entered_at"), F.col("received_at"), MICROSECOND))
+        .groupBy("facility_id")
+        .agg(F.expr(f"stack({len(lookbacks)}, {missed}) AS (lookback_minutes, late_rows)"), *named(all_rows="count(*)"))
+        .selectExpr("*", "late_rows / all_rows AS late_share")
+    )

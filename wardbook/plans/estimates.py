@@ -34,13 +34,13 @@ def patient_sketches(visits: DataFrame, archive: DataFrame) -> DataFrame:
 
 def distinct_patients(sketches: DataFrame) -> DataFrame:
     """Visits and estimated patients per facility and month, facility, month and network, from sketches alone."""
-    level = """decode(2 * grouping(facility_id) + grouping(month),
-                      0, 'facility_month', 1, 'facility', 2, 'month', 'network')"""
-    return (
-        sketches.groupingSets([FACILITY_MONTH, ["facility_id"], ["year", "month"], []], *FACILITY_MONTH)
-        .agg(*named(level=level, visits="sum(visits)", patients="hll_sketch_estimate(hll_union_agg(sketch))"))
-        .select("level", *FACILITY_MONTH, "visits", "patients")
+    totals = {"visits": "coalesce(sum(visits), 0)", "patients": "hll_sketch_estimate(hll_union_agg(sketch))"}
+    level = "CASE WHEN grouping(month) = 1 THEN 'facility' WHEN grouping(facility_id) = 1 THEN 'month' END"
+    parts = sketches.groupingSets([FACILITY_MONTH, ["facility_id"], ["year", "month"]], *FACILITY_MONTH).agg(
+        *named(level=f"coalesce({level}, 'facility_month')", **totals)
     )
+    whole = sketches.agg(*named(level="'network'", **totals))
+    return parts.unionByName(whole, allowMissingColumns=True).select("level", *FACILITY_MONTH, *totals)
 
 
 def lab_turnaround(requisitions: DataFrame) -> DataFrame:

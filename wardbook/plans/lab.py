@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from wardbook.functions.numbers import rounded_percent
 from wardbook.functions.periods import (
     DAY,
-    EPOCH,
+    MICROSECOND,
     Moment,
-    floor_time,
-    interval,
+    epoch_micros,
     previous_month,
     run_clock,
     wall_clock,
-    whole_units,
     year_month,
 )
 from wardbook.functions.sql import named
+from wardbook.operators.skew import per_key
 from wardbook.plans.cohorts import FacilityIds, at_facilities, having, with_facility_name
 from wardbook.schemas import LAB_MEASURES
 
@@ -78,36 +77,36 @@ def backlog_aging(requisitions: DataFrame, as_of: Moment) -> DataFrame:
 
 
 def repeat_tests(requisitions: DataFrame, within: timedelta = timedelta(hours=72)) -> DataFrame:
-    """Per facility and test, the orders that follow one for the same patient and test ``within`` a time.
+    """Per facility and test, the orders that follow one for the same patient and test ``within`` a time."""
+    order = ["patient_id", "test_code", "facility_id", "required_at"]
+    orders = having(requisitions, *order).select(*order)
+    return (
+        per_key(orders, ["patient_id", "test_code"], lambda rows: _repeats_per_patient(rows, within))
+        .groupBy("facility_id", "test_code")
+        .agg(*named(test_orders="sum(orders)", repeat_orders="sum(repeats)", repeat_patients="count_if(repeats > 0)"))
+    )
+
 
-    Orders are reduced to one row per facility and span of that length, so no patient's orders are
-    ever sorted. All but the earliest order of such a row are repeats. The earliest is one if its span
+def _repeats_per_patient(orders: DataFrame, within: timedelta) -> DataFrame:
+    """Each patient's distinct ``orders`` and ``repeats`` of a test at a facility.
+
+    Orders are reduced to one row per facility and span of the length ``within``, and only those rows
+    are sorted. All but the earliest order of such a row are repeats. The earliest is one if its span
     opened at another facility, or if the span before closed recently enough.
     """
-    order = ["patient_id", "test_code", "facility_id", "required_at"]
-    span = whole_units(wall_clock(EPOCH), floor_time(F.col("required_at"), within), within)
+    width = within // MICROSECOND
+    keys = ["patient_id", "test_code", "facility_id"]
     spans = (
-        having(requisitions, *order)
-        .select(*order)
+        orders.select(*keys, epoch_micros("required_at").alias("at"))
         .distinct()
-        .groupBy("patient_id", "test_code", "facility_id", span.alias("span"))
-        .agg(*named(orders="count(*)", earliest="min(required_at)", latest="max(required_at)"))
+        .groupBy(*keys, *named(span=f"(at - pmod(at, {width})) DIV {width}"))
+        .agg(*named(orders="count(*)", earliest="min(at)", latest="max(at)"))
     )
     by_span = "PARTITION BY patient_id, test_code ORDER BY span RANGE BETWEEN"
-    placed = spans.selectExpr(
-        "*",
-        f"min(earliest) OVER ({by_span} CURRENT ROW AND CURRENT ROW) AS opening",
-        f"max(latest) OVER ({by_span} 1 PRECEDING AND 1 PRECEDING) AS closing_before",
-    )
-    follows = F.expr("earliest > opening") | (F.expr("earliest - closing_before") <= interval(within))
+    opening = f"min(earliest) OVER ({by_span} CURRENT ROW AND CURRENT ROW)"
+    closing_before = f"max(latest) OVER ({by_span} 1 PRECEDING AND 1 PRECEDING)"
     return (
-        placed.withColumn("follows", follows)
-        .groupBy("facility_id", "test_code")
-        .agg(
-            *named(
-                test_orders="sum(orders)",
-                repeat_orders="sum(if(follows, orders, orders - 1))",
-                repeat_patients="count(DISTINCT if(follows OR orders > 1, patient_id, NULL))",
-            )
-        )
+        spans.selectExpr("*", f"earliest > {opening} OR earliest - {closing_before} <= {width} AS follows")
+        .groupBy(*keys)
+        .agg(*named(orders="sum(orders)", repeats="sum(if(follows, orders, orders - 1))"))
     )

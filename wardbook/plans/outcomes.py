@@ -10,6 +10,7 @@ from wardbook.codes import FAILED, SKIPPED, SUCCEEDED
 from wardbook.functions.periods import MINUTE, Moment, wall_clock, whole_units
 from wardbook.functions.sql import named
 from wardbook.functions.text import error_signature, to_seconds_text
+from wardbook.operators.merge import latest_per_key
 from wardbook.operators.ordered import first_after, running
 from wardbook.plans.cohorts import having
 from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS
@@ -27,6 +28,9 @@ REPLICATION_LOAD_TASKS = ("load_primary", "load_secondary")
 IS_FAILURE = f"status = '{FAILED}'"
 IS_SUCCESSFUL_LOAD = f"status = '{SUCCEEDED}' AND startswith(task_id, '{LOAD_TASK}')"
 
+# A line is left out of an alert where its value is null.
+_ALERT_LINES = {"Table": "table_name", "Facility": "facility_id", "Retries": "retry_count", "Error": "error_message"}
+
 
 def success_rows(outcomes: DataFrame) -> DataFrame:
     """One row of the success log for each load that succeeded."""
@@ -42,6 +46,18 @@ def failure_rows(outcomes: DataFrame) -> DataFrame:
     return once.fillna(NO_ERROR_TEXT, ["error_message"])
 
 
+def open_alerts(outcomes: DataFrame) -> DataFrame:
+    """A notice, ready to be mailed, for each task of a run whose last outcome is a failure."""
+    last = latest_per_key(outcomes, ["run_id", "task_id"], ["outcome_id"]).where(IS_FAILURE)
+    body = F.concat_ws(
+        "\n",
+        F.format_string("The run of %s needs attention.", to_seconds_text("run_at")),
+        *(F.expr(f"'{label}: ' || {name}") for label, name in _ALERT_LINES.items()),
+    )
+    subject = F.format_string("%s failed in %s", "task_id", "job_id")
+    return last.select("outcome_id", "run_id", "task_id", subject.alias("subject"), body.alias("body"))
+
+
 def failure_streaks(outcomes: DataFrame) -> DataFrame:
     """One incident per unbroken stretch of failures of a task, with its first error and its recovery."""
     series = ["job_id", "task_id", "table_name", "facility_id"]

@@ -17,6 +17,7 @@ from wardbook.functions.periods import (
 )
 from wardbook.functions.sql import named
 from wardbook.operators.series import fill_days
+from wardbook.operators.skew import per_key
 from wardbook.plans.cohorts import (
     FACILITY_MONTH,
     FacilityIds,
@@ -138,38 +139,41 @@ def restatements(visits: DataFrame, archive: DataFrame, as_of: Moment, run_days:
 
 
 def registration_flag_check(visits: DataFrame, archive: DataFrame) -> DataFrame:
-    """Visits per facility and month, by their flag and by whether they really are the patient's first there.
-
-    A patient's visits are reduced to one row per month before they meet in a window, so even a
-    number that many people share puts only a few rows into one task.
-    """
-    instants = (
-        having(counted_visits(visits, archive), "patient_id")
-        .groupBy("facility_id", "patient_id", "entered_at")
-        .agg(*named(new=f"count_if({IS_NEW})", returning=f"count_if({IS_RETURNING})"))
-    )
-    months = instants.groupBy("facility_id", "patient_id", *year_month("entered_at")).agg(
-        *named(
-            all_new="sum(new)",
-            all_returning="sum(returning)",
-            opening_new="min_by(new, entered_at)",
-            opening_returning="min_by(returning, entered_at)",
-        )
-    )
-    is_first_month = "row_number() OVER (PARTITION BY facility_id, patient_id ORDER BY year, month) = 1"
-    first_new, first_returning = "sum(if(is_first, opening_new, 0))", "sum(if(is_first, opening_returning, 0))"
+    """Visits per facility and month, by their flag and by whether they really are the patient's first there."""
+    flagged = having(counted_visits(visits, archive), "patient_id")
     return (
-        months.selectExpr("*", f"{is_first_month} AS is_first")
+        per_key(flagged, ["facility_id", "patient_id"], _first_visits_per_patient)
         .groupBy(*FACILITY_MONTH)
         .agg(
             *named(
-                new_and_first=first_new,
-                new_but_seen=f"sum(all_new) - {first_new}",
-                returning_but_first=first_returning,
-                returning_and_seen=f"sum(all_returning) - {first_returning}",
+                new_and_first="sum(first_new)",
+                new_but_seen="sum(all_new - first_new)",
+                returning_but_first="sum(first_returning)",
+                returning_and_seen="sum(all_returning - first_returning)",
+            )
+        )
+    )
+
+
+def _first_visits_per_patient(flagged: DataFrame) -> DataFrame:
+    """Per facility, patient and month: the visits with each flag, and those among them that came first."""
+    months = (
+        flagged.groupBy("facility_id", "patient_id", "entered_at")
+        .agg(*named(new=f"count_if({IS_NEW})", returning=f"count_if({IS_RETURNING})"))
+        .groupBy("facility_id", "patient_id", *year_month("entered_at"))
+        .agg(
+            *named(
+                all_new="sum(new)",
+                all_returning="sum(returning)",
+                first_new="min_by(new, entered_at)",
+                first_returning="min_by(returning, entered_at)",
             )
         )
     )
+    is_first_month = "row_number() OVER (PARTITION BY patient_id, facility_id ORDER BY year, month) = 1"
+    return months.withColumns(
+        {name: F.expr(f"if({is_first_month}, {name}, 0)") for name in ("first_new", "first_returning")}
+    )
 
 
 def return_cohorts(visits: DataFrame, archive: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def duplicate_registrations(patients: DataFrame) -> DataFrame:
     number to another. Each rule is a key that matching registrations share exactly, so no two are
     ever compared and a common name or address costs no more than a rare one.
     """
-    links = materialize(star_links(_match_keys(patients), ["rule", "key", "check"], "patient_id"), "matches")
+    keys = materialize(_match_keys(patients), "match-keys")
+    links = materialize(star_links(keys, ["key", "check", "rule"], "patient_id"), "matches")
     rule_names = ", ".join(f"'{rule}'" for rule in MATCH_RULES)
     evidence = (
         links.selectExpr("explode(array(a, b)) AS patient_id", f"array({rule_names})[rule] AS rule")

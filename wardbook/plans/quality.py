@@ -1,13 +1,14 @@
 """Checks on the source tables: what is wrong with them, and what the reports lose or double by it."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook.codes import DELETED, LIVE
-from wardbook.functions.periods import EPOCH, MICROSECOND, Moment, on_last_day, wall_clock, whole_units, year_month
+from wardbook.functions.periods import DAY, Moment, elapsed, epoch_micros, on_last_day, wall_clock, year_month
 from wardbook.functions.sql import named
 from wardbook.operators.merge import union_all
 from wardbook.operators.skew import lookup_join
@@ -15,7 +16,8 @@ from wardbook.plans.cohorts import IS_LIVE, IS_REPORTABLE_VISIT, STAY, counted_v
 from wardbook.schemas import INT, TEXT, TIME, columns
 from wardbook.sources.local import from_rows
 
-_COLUMN = ["table_name", "column_name"]
+# The expression that gives the values of each column, by table and column name.
+_ColumnValues = Mapping[tuple[str, str], Column]
 
 
 def admission_problems(admissions: DataFrame, facilities: DataFrame, as_of: Moment) -> DataFrame:
@@ -54,40 +56,31 @@ def filled_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty strings, exact distinct values and the commonest value's rows, for every column.
 
-    Each table is scanned once. Numbers and times are counted as 64-bit integers and not as text.
+    Each column is read once. Numbers and times are counted as 64-bit integers and all else as text.
     """
-
-    def cell(field: T.StructField) -> list[Column]:
-        number, text = F.expr("bigint(NULL)"), F.expr("string(NULL)")
-        if field.dataType == TIME:
-            number = whole_units(wall_clock(EPOCH), F.col(field.name), MICROSECOND)
-        elif isinstance(field.dataType, T.IntegralType):
-            number = F.expr(f"bigint(`{field.name}`)")
-        else:
-            text = F.expr(f"string(`{field.name}`)")
-        return [F.lit(field.name), number, text]
-
-    cells = union_all(
-        rows.select(
-            F.lit(name).alias("table_name"),
-            F.stack(F.lit(len(rows.schema)), *(part for field in rows.schema for part in cell(field))).alias(
-                "column_name", "number", "text"
-            ),
-        )
-        for name, rows in tables.items()
-    )
-    values = cells.groupBy(*_COLUMN, "number", "text").agg(*named(n="count(*)"))
-    every_column = [(name, column) for name, rows in tables.items() for column in rows.columns]
-    is_null = "number IS NULL AND text IS NULL"
-    return _per_column(values, every_column).agg(
-        *named(
+    numbers, texts = {}, {}
+    for table, rows in tables.items():
+        for field in rows.schema:
+            if field.dataType == TIME:
+                numbers[table, field.name] = epoch_micros(f"`{field.name}`")
+            elif isinstance(field.dataType, T.IntegralType):
+                numbers[table, field.name] = F.expr(f"bigint(`{field.name}`)")
+            else:
+                texts[table, field.name] = F.expr(f"string(`{field.name}`)")
+
+    def profiled(values: _ColumnValues, is_empty: str) -> DataFrame:
+        return _per_column(
+            _value_counts(tables, values),
+            values,
             row_count="sum(n)",
-            null_rows=f"sum(if({is_null}, n, 0))",
-            empty_rows="sum(if(text = '', n, 0))",
-            distinct_values=f"count_if(NOT ({is_null}))",
-            top_value_rows=f"max(if({is_null}, 0, n))",
+            null_rows="sum(n) FILTER (WHERE value IS NULL)",
+            empty_rows=f"sum(n) FILTER (WHERE {is_empty})",
+            distinct_values="count(value)",
+            top_value_rows="max(n) FILTER (WHERE value IS NOT NULL)",
         )
-    )
+
+    kinds = [(numbers, "false"), (texts, "value = ''")]
+    return union_all(profiled(values, is_empty) for values, is_empty in kinds if values)
 
 
 def unknown_ids(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame]) -> DataFrame:
@@ -95,32 +88,39 @@ def unknown_ids(tables: Mapping[str, DataFrame], masters: Mapping[str, DataFrame
 
     ``masters`` maps the name of an id column to its master. Ids are counted before they are looked up.
     """
-    pairs = ", ".join(f"'{column}', bigint({column})" for column in masters)
-    used = union_all(
-        rows.selectExpr(f"stack({len(masters)}, {pairs}) AS (column_name, id)").withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
-    known = union_all(
-        master.selectExpr(f"'{column}' AS column_name", f"bigint({column}) AS id") for column, master in masters.items()
-    )
-    counted = used.groupBy(*_COLUMN, "id").agg(*named(n="count(*)"))
-    checked = counted.join(known.distinct().withColumn("is_known", F.lit(True)), ["column_name", "id"], "left")
-    is_unknown = "id IS NOT NULL AND is_known IS NULL"
-    return _per_column(checked, [(name, column) for name in tables for column in masters]).agg(
-        *named(
-            null_rows="sum(if(id IS NULL, n, 0))",
-            known_rows="sum(if(is_known, n, 0))",
-            unknown_rows=f"sum(if({is_unknown}, n, 0))",
-            unknown_ids=f"count_if({is_unknown})",
+
+    def checked(column: str, master: DataFrame) -> DataFrame:
+        values = {(table, column): F.col(column) for table in tables}
+        known = master.selectExpr(f"{column} AS value").distinct().withColumn("is_known", F.lit(True))
+        return _per_column(
+            _value_counts(tables, values).join(known, "value", "left"),
+            values,
+            null_rows="sum(n) FILTER (WHERE value IS NULL)",
+            known_rows="sum(n) FILTER (WHERE is_known)",
+            unknown_rows="sum(n) FILTER (WHERE value IS NOT NULL AND is_known IS NULL)",
+            unknown_ids="count(value) FILTER (WHERE is_known IS NULL)",
         )
+
+    return union_all(checked(column, master) for column, master in masters.items())
+
+
+def _value_counts(tables: Mapping[str, DataFrame], values: _ColumnValues) -> DataFrame:
+    """How often, ``n``, each ``value`` occurs in each column. A column goes by its ``place`` in ``values``."""
+    cells = defaultdict(list)
+    for place, ((table, _), value) in enumerate(values.items()):
+        cells[table] += [F.lit(place), value]
+    stacked = union_all(
+        tables[table].select(F.stack(F.lit(len(pairs) // 2), *pairs).alias("place", "value"))
+        for table, pairs in cells.items()
     )
+    return stacked.groupBy("value", "place").agg(*named(n="count(*)"))
 
 
-def _per_column(counts: DataFrame, every_column: list[tuple[str, str]]) -> GroupedData:
-    """Group counts by table and column, with a zero added to each so that empty tables are reported too."""
-    schema = columns(table_name=TEXT, column_name=TEXT, n=INT)
-    zeros = from_rows(counts.sparkSession, [(*column, 0) for column in every_column], schema)
-    return counts.unionByName(zeros, allowMissingColumns=True).groupBy(*_COLUMN)
+def _per_column(counts: DataFrame, values: _ColumnValues, **totals: str) -> DataFrame:
+    """Totals of value counts under each column's names; 0 where there was nothing to count."""
+    layout = columns(place=INT, table_name=TEXT, column_name=TEXT)
+    names = from_rows(counts.sparkSession, [(place, *column) for place, column in enumerate(values)], layout)
+    return names.join(counts.groupBy("place").agg(*named(**totals)), "place", "left").drop("place").fillna(0)
 
 
 def live_archive_overlap(visits: DataFrame, archive: DataFrame) -> DataFrame:
@@ -167,3 +167,25 @@ def last_day_omission(visits: DataFrame, archive: DataFrame, admissions: DataFra
             )
         )
     )
+
+
+def feed_silences(tables: Mapping[str, DataFrame], since: Moment, as_of: Moment, min_days: int = 3) -> DataFrame:
+    """Each stretch of ``min_days`` or more in which a facility that had entered rows into a table entered none.
+
+    ``resumed_at`` is null for one that lasts until ``as_of``. No such stretch fits within a day, so
+    only each day's first and last entry are looked at.
+    """
+    in_range = F.col("entered_at").between(wall_clock(since), wall_clock(as_of))
+    entries = union_all(
+        having(rows, "facility_id").where(in_range).select(F.lit(name).alias("table_name"), "facility_id", "entered_at")
+        for name, rows in tables.items()
+    )
+    return (
+        entries.groupBy("table_name", "facility_id", F.to_date("entered_at"))
+        .agg(*named(opening="min(entered_at)", silent_since="max(entered_at)"))
+        .selectExpr("*", "lead(opening) OVER (PARTITION BY table_name, facility_id ORDER BY opening) AS resumed_at")
+        .withColumn("until", F.coalesce("resumed_at", wall_clock(as_of)))
+        .withColumn("silent_days", elapsed("silent_since", "until", DAY))
+        .where(f"silent_days >= {max(min_days, 1)}")
+        .select("table_name", "facility_id", "silent_since", "resumed_at", "silent_days")
+    )

@@ -25,6 +25,7 @@ from wardbook.schemas import (
 )
 
 SNAPSHOT_INPUTS = ("facilities", *ACTIVITY_TABLES)
+MEASURES = OUTPATIENT_MEASURES + INPATIENT_MEASURES + LAB_MEASURES
 
 
 def daily_snapshot(
@@ -73,10 +74,18 @@ def month_close(statistics: DataFrame) -> DataFrame:
     Each measure takes its latest non-null figure, the greatest if a retry left several that day. So
     a lost update erases nothing, while a later correction downwards stands.
     """
-    latest = {
-        name: f"max(if({name} IS NULL, NULL, struct(snapshot_date, {name}))).{name}"
-        for name in OUTPATIENT_MEASURES + INPATIENT_MEASURES + LAB_MEASURES
-    }
+    latest = {name: f"max(if({name} IS NULL, NULL, struct(snapshot_date, {name}))).{name}" for name in MEASURES}
     return statistics.groupBy(*FACILITY_MONTH).agg(
         *named(**latest, load_days="count(DISTINCT snapshot_date)", last_snapshot_date="max(snapshot_date)")
     )
+
+
+def drift(statistics: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Each recomputed figure that differs from the last one stored for its facility, month and measure."""
+    stored = month_close(statistics).selectExpr(*FACILITY_MONTH, f"struct({', '.join(MEASURES)}) AS stored")
+    pairs = ", ".join(f"'{name}', stored.{name}, {name}" for name in MEASURES)
+    return (
+        recomputed.join(stored, FACILITY_MONTH, "left")
+        .selectExpr(*FACILITY_MONTH, f"stack({len(MEASURES)}, {pairs}) AS (measure, stored_value, source_value)")
+        .where("NOT (stored_value <=> source_value)")
+    )

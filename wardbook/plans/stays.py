@@ -19,9 +19,10 @@ from wardbook.functions.periods import (
 )
 from wardbook.functions.sql import named
 from wardbook.operators.joins import as_of_join, interval_sums
-from wardbook.operators.ordered import first_after, numbered, running
+from wardbook.operators.ordered import first_after, last_before, numbered, running, sum_before
 from wardbook.operators.series import fill_days
-from wardbook.plans.cohorts import ADMISSION, FACILITY_MONTH, STAY, having, reportable_visits, stays
+from wardbook.operators.skew import per_key
+from wardbook.plans.cohorts import ADMISSION, FACILITY_MONTH, IS_LIVE, STAY, having, reportable_visits, stays
 from wardbook.plans.lab import STAGE_COUNTS
 from wardbook.schemas import LAB_MEASURES
 
@@ -82,6 +83,35 @@ def midnight_census(admissions: DataFrame, period: Period, long_stay_days: int =
     )
 
 
+def peak_occupancy(admissions: DataFrame) -> DataFrame:
+    """Per facility and month, the most inpatients that an admission brought it to, and when that first happened."""
+    spans = having(stays(admissions, ADMISSION), "admitted_at").where("(discharged_at <= admitted_at) IS NOT TRUE")
+    changes = (
+        having(spans.selectExpr("facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, change)"), "at")
+        .groupBy("facility_id", "at")
+        .agg(*named(change="sum(change)", arrivals="count_if(change > 0)"))
+    )
+    return (
+        running(changes, ["facility_id"], ["at"], {"before": sum_before(F.col("change"))}, census=admissions)
+        .where("arrivals > 0")
+        .groupBy("facility_id", *year_month("at"))
+        .agg(*named(peak_inpatients="max(before + change)", peak_at="min(struct(-before - change, at)).at"))
+    )
+
+
+def department_transfers(admissions: DataFrame) -> DataFrame:
+    """How often a stay's next record, by time of entry, names another department, per facility and route."""
+    record = [*ADMISSION, "entered_at", "dept_code"]
+    records = having(admissions.where(IS_LIVE), *record).select(*record)
+    previous = {"from_dept": last_before(F.col("dept_code"))}
+    return (
+        running(records.distinct(), ADMISSION, ["entered_at", "dept_code"], previous, census=records)
+        .where("from_dept <> dept_code")
+        .groupBy("facility_id", "from_dept", *named(to_dept="dept_code"))
+        .agg(*named(transfers="count(*)", stays="count(DISTINCT admission_no)"))
+    )
+
+
 def readmission_rates(admissions: DataFrame, within: timedelta = timedelta(days=30)) -> DataFrame:
     """Discharges per facility and month, and those followed by an admission anywhere, or there, in time."""
     events = (
@@ -113,15 +143,20 @@ def readmission_rates(admissions: DataFrame, within: timedelta = timedelta(days=
 
 
 def care_episodes(admissions: DataFrame, gap: timedelta = DAY) -> DataFrame:
-    """Each patient's completed stays, joined across facilities while at most ``gap`` lies between them.
+    """Each patient's completed stays, joined across facilities while at most ``gap`` lies between them."""
+    return per_key(having(admissions.where(IS_LIVE), *STAY), ["patient_id"], lambda records: _episodes(records, gap))
+
+
+def _episodes(admissions: DataFrame, gap: timedelta) -> DataFrame:
+    """The episodes of the given records.
 
-    Stays that start within one span of that length always join, so they are combined first. The
+    Stays that start within one span of the length ``gap`` always join, so they are combined first. The
     window then sees one row per span and facility, however many stays a patient number has.
     """
     blocks = (
         stays(admissions)
         .where(IS_COMPLETED)
-        .groupBy("patient_id", "facility_id", floor_time(F.col("admitted_at"), gap).alias("span"))
+        .groupBy("patient_id", "facility_id", floor_time("admitted_at", gap).alias("span"))
         .agg(*named(started_at="min(admitted_at)", ended_at="max(discharged_at)", stays="count(*)"))
         .withColumn("open_until", F.col("ended_at") + interval(gap))
     )
@@ -157,7 +192,7 @@ def preceding_visits(
 
 def lab_usage(admissions: DataFrame, requisitions: DataFrame, as_of: Moment) -> DataFrame:
     """The requests, samples and results wanted during each stay. An open stay lasts until ``as_of``."""
-    key = ["facility_id", "patient_id"]
+    key = ["patient_id", "facility_id"]
     periods = having(stays(admissions), "admitted_at").withColumn(
         "discharged_at", F.coalesce("discharged_at", wall_clock(as_of))
     )

@@ -32,6 +32,11 @@ def audit_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.failures.read()
 
 
+def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A subject and text for each failed task that no later attempt has put right, for a mailer to send."""
+    return outcomes.open_alerts(*read(spark, data_dir, "task_outcomes"))
+
+
 def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive failures of the same task as incidents, with their first error and time of recovery."""
     return outcomes.failure_streaks(*read(spark, data_dir, "task_outcomes"))

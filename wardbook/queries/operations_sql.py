@@ -15,6 +15,15 @@ SELECT outcome_id, task_id, job_id, run_at, coalesce(error_message, 'None') AS e
 FROM {OUTCOMES} WHERE status = 'failed'
 """
 
+FAILURE_ALERTS = f"""
+SELECT outcome_id, run_id, task_id, task_id || ' failed in ' || job_id AS subject,
+    concat_ws(chr(10), strftime(run_at, 'The run of %Y-%m-%d %H:%M:%S needs attention.'), 'Table: ' || table_name,
+              'Facility: ' || facility_id, 'Retries: ' || retry_count, 'Error: ' || error_message) AS body
+FROM {OUTCOMES} o
+WHERE status = 'failed' AND NOT EXISTS (
+    FROM task_outcomes n WHERE n.run_id = o.run_id AND n.task_id = o.task_id AND n.outcome_id > o.outcome_id)
+"""
+
 TASK_FAILURE_STREAKS = f"""
 WITH marked AS (
     SELECT *, count(*) FILTER (status = 'succeeded') OVER w AS successes, lead(run_at) OVER w AS next_at

@@ -6,7 +6,7 @@ from wardbook.functions.periods import Moment
 from wardbook.jobs.intake import AdmissionIntake, DocumentIntake
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import quality
-from wardbook.queries.common import ALL_VISITS, AS_OF, read
+from wardbook.queries.common import ALL_VISITS, AS_OF, FIRST_DAY, read
 from wardbook.schemas import ACTIVITY_TABLES
 from wardbook.sources.source import ParquetSource
 
@@ -45,3 +45,12 @@ def live_archive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_day_omission(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits and inpatient records that the reports lose by leaving out each month's last day."""
     return quality.last_day_omission(*read(spark, data_dir, *ALL_VISITS, "admissions"))
+
+
+def feed_silences(
+    spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, first_day: Moment = FIRST_DAY
+) -> DataFrame:
+    """Stretches of three days or more in which a facility sent nothing for a table, so reports may be short."""
+    tables = ParquetSource(spark, data_dir).tables(ACTIVITY_TABLES)
+    tables["visits"] = tables["visits"].unionByName(tables.pop("visits_archive"))
+    return quality.feed_silences(tables, first_day, as_of)

@@ -1,6 +1,6 @@
 """The quality queries in plain SQL."""
 
-from wardbook.queries.common_sql import COUNTED_VISITS, LIVE_RECORDS, NOW, year_month
+from wardbook.queries.common_sql import ALL_VISITS, COUNTED_VISITS, LIVE_RECORDS, NOW, hours, year_month
 from wardbook.schemas import ACTIVITY_TABLES, PATIENT_PROFILES, SOURCE_TABLES
 
 ADMISSIONS_VALIDATION = f"""
@@ -87,3 +87,16 @@ FROM (SELECT 'outpatient' AS service, facility_id, entered_at FROM {COUNTED_VISI
       UNION ALL SELECT 'inpatient', facility_id, entered_at FROM {LIVE_RECORDS} WHERE entered_at IS NOT NULL)
 GROUP BY ALL
 """
+
+FEED_SILENCES = f"""
+WITH entries AS (
+    SELECT 'visits' AS table_name, facility_id, entered_at FROM {ALL_VISITS}
+    UNION SELECT 'admissions', facility_id, entered_at FROM admissions
+    UNION SELECT 'patient_profiles', facility_id, entered_at FROM patient_profiles
+    UNION SELECT 'requisitions', facility_id, entered_at FROM requisitions),
+gaps AS (
+    SELECT table_name, facility_id, entered_at AS silent_since,
+        lead(entered_at) OVER (PARTITION BY table_name, facility_id ORDER BY entered_at) AS resumed_at
+    FROM entries WHERE facility_id IS NOT NULL AND entered_at BETWEEN '2023-07-01' AND {NOW})
+SELECT *, {hours("silent_since", f"coalesce(resumed_at, {NOW})")} / 24 AS silent_days FROM gaps WHERE silent_days >= 3
+"""

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import DAY, Moment, month_start
+from wardbook.functions.periods import DAY, HOUR, Moment, month_start
 from wardbook.jobs import replication
 from wardbook.jobs.catch_up import CatchUpCopy
 from wardbook.jobs.warehouse import Warehouse
@@ -59,6 +59,11 @@ def polling_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.polling_gaps(*read(spark, data_dir, "visits"))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each facility's visits that arrive too late for a lookback, from ten minutes to 30 days."""
+    return catalog.lookback_coverage(*read(spark, data_dir, "visits"), [catalog.LOOKBACK, HOUR, DAY, 7 * DAY, 30 * DAY])
+
+
 def catalog_replication(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, lookback: timedelta = catalog.LOOKBACK
 ) -> DataFrame:

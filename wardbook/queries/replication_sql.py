@@ -110,6 +110,14 @@ SELECT schedule, entry_day, count(*) AS source_rows, count(*) FILTER (polls = 0)
 FROM polled GROUP BY ALL
 """
 
+LOOKBACK_COVERAGE = """
+SELECT facility_id, lookback_minutes,
+    count(*) FILTER (received_at > entered_at + to_minutes(lookback_minutes)) AS late_rows,
+    count(*) AS all_rows, late_rows / all_rows AS late_share
+FROM visits, (VALUES (10), (60), (1440), (10080), (43200)) l(lookback_minutes)
+WHERE entered_at IS NOT NULL GROUP BY facility_id, lookback_minutes
+"""
+
 REPLICATION_CATCH_UP = f"""
 SELECT * FROM (
     SELECT *, list_min([t FOR t IN [TIMESTAMP '2024-01-01', TIMESTAMP '2024-01-02', {NOW}]

@@ -84,6 +84,11 @@ def stats_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.close_months(*read(spark, data_dir, "facility_stats"), Warehouse.scratch(spark))
 
 
+def statistics_drift(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Last month's stored figures that are missing or no longer agree with the source tables."""
+    return snapshot.drift(*read(spark, data_dir, "facility_stats"), facility_snapshot(spark, data_dir, as_of))
+
+
 def nightly_run(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """How each job of the midnight run ends, when the run is stopped after the first and then resumed."""
     source = ParquetSource(spark, data_dir)

@@ -20,6 +20,16 @@ def midnight_bed_census(
     return stays.midnight_census(*read(spark, data_dir, "admissions"), nights)
 
 
+def peak_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each facility's highest number of inpatients in every month, which a midnight census understates."""
+    return stays.peak_occupancy(*read(spark, data_dir, "admissions"))
+
+
+def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers between departments, each of which the monthly report counts as one more admission."""
+    return stays.department_transfers(*read(spark, data_dir, "admissions"))
+
+
 def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of discharges followed by an admission within 30 days, anywhere in the network."""
     return stays.readmission_rates(*read(spark, data_dir, "admissions"))

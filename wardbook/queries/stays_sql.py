@@ -2,6 +2,7 @@
 
 from wardbook.queries.common_sql import (
     LAB_COUNTS,
+    LIVE_RECORDS,
     NOW,
     NUMBERED_STAYS,
     PATIENT_STAYS,
@@ -26,6 +27,25 @@ FROM (SELECT *, started <= "day" AND (ended IS NULL OR ended > "day") AS present
 GROUP BY ALL
 """
 
+PEAK_BED_OCCUPANCY = f"""
+WITH stays AS (SELECT * FROM {NUMBERED_STAYS} WHERE started < coalesce(ended, TIMESTAMP 'infinity')),
+levels AS (
+    SELECT s.facility_id, s.started, count(*) AS inpatients
+    FROM stays s JOIN stays o ON o.facility_id = s.facility_id AND o.started <= s.started
+        AND s.started < coalesce(o.ended, TIMESTAMP 'infinity')
+    GROUP BY s.facility_id, s.admission_no, s.started)
+SELECT facility_id, {year_month("started")}, max(inpatients) AS peak_inpatients,
+    first(started ORDER BY inpatients DESC, started) AS peak_at
+FROM levels GROUP BY ALL
+"""
+
+DEPARTMENT_TRANSFERS = f"""
+SELECT facility_id, from_dept, dept_code AS to_dept, count(*) AS transfers, count(DISTINCT admission_no) AS stays
+FROM (SELECT *, lag(dept_code) OVER (PARTITION BY facility_id, admission_no ORDER BY entered_at, dept_code) AS from_dept
+      FROM {LIVE_RECORDS} WHERE admission_no IS NOT NULL AND entered_at IS NOT NULL AND dept_code IS NOT NULL)
+WHERE from_dept <> dept_code GROUP BY ALL
+"""
+
 _FOLLOWS = "n.patient_id = s.patient_id AND n.started > s.ended AND n.started <= s.ended + INTERVAL 720 HOUR"
 
 READMISSION_RATE = f"""

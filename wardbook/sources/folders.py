@@ -18,14 +18,18 @@ _DRAFTS = "_drafts"
 
 
 class Folder:
-    """A path that every machine of the cluster can reach. It need not exist yet."""
+    """A path that every machine of the cluster can reach. It need not exist yet.
 
-    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+    ``neighbour`` is a folder on the same file system, whose connection to it is then shared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike, neighbour: Folder | None = None):
         self.spark = spark
         self.path = os.fspath(path).rstrip("/")
+        self._neighbour = neighbour
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
@@ -36,7 +40,9 @@ class Folder:
 
     @cached_property
     def _files(self):
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if self._neighbour is not None:
+            return self._neighbour._files
+        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         return self._files.exists(self._location)
@@ -72,7 +78,7 @@ class OwnFolder(Folder):
 
     def __init__(self, parent: Folder, purpose: str, token: uuid.UUID | None = None):
         self.name = f"{purpose}-{(token or uuid.uuid4()).hex}"
-        super().__init__(parent.spark, f"{parent.path}/{self.name}")
+        super().__init__(parent.spark, f"{parent.path}/{self.name}", parent)
 
     def discard(self) -> None:
         self._files.delete(self._location, True)
@@ -83,7 +89,7 @@ class Draft(OwnFolder):
 
     def __init__(self, destination: Folder):
         beside = posixpath.join(posixpath.dirname(destination.path), _DRAFTS)
-        super().__init__(Folder(destination.spark, beside), "draft")
+        super().__init__(Folder(destination.spark, beside, destination), "draft")
         self._destination = destination
         self.published = False
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,7 +14,7 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def fetch_if_small(rows: DataFrame, at_most: int) -> pa.Table | None:
+def fetch_if_small(rows: DataFrame, at_most: int) -> list[Row] | None:
     """All of ``rows`` if there are no more than ``at_most``, else ``None``."""
-    fetched = rows.limit(at_most + 1).toArrow()
-    return fetched if fetched.num_rows <= at_most else None
+    fetched = rows.take(at_most + 1)
+    return fetched if len(fetched) <= at_most else None

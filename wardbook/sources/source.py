@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardbook.schemas import SOURCE_TABLES, require_columns
+from wardbook.sources.folders import Folder
 
 # By default Spark passes over a file that was written a week before the newest, however late it is delivered.
 _ANY_AGE = "36500d"
@@ -67,6 +68,8 @@ class ParquetSource(Source):
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as they arrive. A file must be complete when it appears, and never change."""
+        if not Folder(self.spark, self.folder).exists():
+            raise FileNotFoundError(f"there is no source folder {self.folder}")
         reader = self.spark.readStream.schema(SOURCE_TABLES[name])
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
         # The file source takes a folder or a pattern but not one file; this pattern matches either.

@@ -43,6 +43,8 @@ class StreamJob(ABC):
     # Whether a micro-batch is computed once and stored for ``apply``. A plan with state needs this, as
     # each partition must commit its state once, however often or little ``apply`` reads.
     stores_changes = True
+    # Into how many parts the state is divided, for good, at the first start; by default as for a shuffle.
+    state_partitions: int | None = None
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse):
         self.spark = source.spark
@@ -63,6 +65,9 @@ class StreamJob(ABC):
 
     def start(self, every: timedelta | None = None) -> StreamingQuery:
         """Resume from the checkpoint and look for files ``every`` so often, or only take those there now."""
+        settings = {key: value for key, value in self.default_settings.items() if not self.spark.conf.get(key, None)}
+        if self.state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         stream_id: Future[str] = Future()
 
         def on_batch(changes: DataFrame, number: int) -> None:
@@ -77,7 +82,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.warehouse.checkpoint(self.job_id).path)
             .trigger(**trigger)
         )
-        with _starting, _defaults(self.spark, self.default_settings):
+        with _while_starting(self.spark, settings):
             query = writer.foreachBatch(on_batch).start()
         stream_id.set_result(query.id)
         return query
@@ -120,13 +125,17 @@ def accumulate(table: VersionedTable, counts: DataFrame, keys: Sequence[str], ba
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks while a stream starts, which is when it copies them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session just while a stream starts, which is when it copies them."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -84,7 +84,7 @@ class ChangeMonitor(StreamJob):
 
         return (
             union_all(map(arrivals, self.tables))
-            .groupBy("table_name", floor_time(F.col("entered_at"), self.window).alias("window_start"))
+            .groupBy("table_name", floor_time("entered_at", self.window).alias("window_start"))
             .agg(*named(row_count="count(*)", invalid_rows="count_if(is_invalid)"))
         )
 

@@ -21,6 +21,7 @@ class MonthlyIndicators(StreamJob):
 
     table_name: str
     measures: list[str]
+    state_partitions = 4
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse, masters: Source | None = None):
         super().__init__(source, warehouse)
