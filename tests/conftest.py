@@ -6,9 +6,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
+from tests.support import as_if_large
 from wardbook.jobs.warehouse import Warehouse
-from wardbook.operators import skew
-from wardbook.session import build_session
+from wardbook.session import local_session
 from wardbook.sources.folders import Folder
 
 # Every example is a Spark job, so there are few of them, each with many rows.
@@ -21,19 +21,13 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
+    derby_log = f"-Dderby.stream.error.file={home / 'derby.log'}"
+    session = local_session(
         "wardbook-tests",
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": 8,
-            "spark.ui.enabled": False,
-            "spark.ui.showConsoleProgress": False,
-            "spark.python.sql.dataFrameDebugging.enabled": False,
+        cores=8,
+        settings={
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": f"-Xmn256m -XX:+UseParallelGC -Dderby.system.home={home}",
-            # Without native libraries every local file costs a process start, and checksum files double that.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn256m -Duser.timezone=UTC {derby_log}",
             "spark.sql.warehouse.dir": home / "tables",
             "spark.checkpoint.dir": home / "scratch",
             # A zone with daylight saving shows up any arithmetic that is not purely on the wall clock.
@@ -62,6 +56,6 @@ def warehouse(folder: Folder) -> Warehouse:
 
 
 @pytest.fixture
-def small_hot_keys(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Lets keys be hot in tables of a few rows, so that the code for skewed keys runs."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+def small_hot_keys(spark: SparkSession) -> Iterator[None]:
+    with as_if_large(spark):
+        yield

@@ -1,10 +1,12 @@
 """Building small tables for tests, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from wardbook.operators import skew
 from wardbook.schemas import SOURCE_TABLES
 from wardbook.sources.targets import FolderTarget
 
@@ -36,6 +39,17 @@ class UnreliableTarget(FolderTarget):
         super().load(table, batch, rows)
 
 
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Treat tables of a few rows like large ones: keys can be hot, and no table is small enough to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.object(skew, "MIN_HOT_ROWS", 1):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 

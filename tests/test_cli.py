@@ -45,6 +45,11 @@ def test_a_failed_load_shows_in_the_exit_status(command, capsys):
     assert "wrong_length" in capsys.readouterr().out
 
 
+def test_only_tables_in_the_catalog_are_copied(command):
+    with pytest.raises(SystemExit, match="patients: the catalog does not list it"):
+        command("catch-up patients {site}")
+
+
 @pytest.mark.parametrize(
     ("line", "written"),
     [
@@ -53,7 +58,7 @@ def test_a_failed_load_shows_in_the_exit_status(command, capsys):
         ("backfill {site} --first-month 2023-11-01", "facility_stats"),
         ("close-months --warehouse {tmp}/store", "facility_months"),
         ("initial-load {site}", "targets/secondary/visits"),
-        ("catch-up requisitions {site}", "catch_up/requisitions"),
+        ("catch-up requisitions {site}", "targets/secondary/requisitions"),
         ("log-outcomes {site}", "audit_failure"),
         ("load-documents {site}", "documents"),
         ("validate-admissions {site}", "admissions_quarantine"),

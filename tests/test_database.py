@@ -61,6 +61,17 @@ def test_readers_get_equal_shares_in_spite_of_mistyped_values(spark, database, s
     assert len(shares) == 4 and max(share["count"] for share in shares) < 700
 
 
+def test_times_are_never_shifted_silently(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kolkata"))
+    try:
+        with pytest.raises(RuntimeError, match="user.timezone"):
+            database.append(table(spark, "admissions"), "admissions")
+    finally:
+        zones.setDefault(usual)
+
+
 def test_an_empty_table_can_be_divided(spark, database):
     database.append(table(spark, "admissions"), "admissions")
     assert [database.table("admissions", column).count() for column in ("admission_no", "entered_at")] == [0, 0]

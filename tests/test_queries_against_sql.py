@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, physical_plan, write_tables
-from wardbook.operators import skew
+from tests.support import as_if_large, assert_matches_sql, physical_plan, write_tables
 from wardbook.queries import named_queries
 
 QUERIES = named_queries()
@@ -55,9 +55,7 @@ def comparisons(request, spark, data_root, tmp_path_factory) -> Iterator[dict[st
 
     chosen = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     names = [params["name"] for params in chosen if params["comparisons"] == request.param]
-    with pytest.MonkeyPatch.context() as patch:
-        if request.param == "awkward":
-            patch.setattr(skew, "MIN_HOT_ROWS", 1)
+    with as_if_large(spark) if request.param == "awkward" else nullcontext():
         threads = ThreadPoolExecutor(6)
         yield {name: threads.submit(compare, name) for name in names}
         threads.shutdown(cancel_futures=True)

@@ -95,14 +95,14 @@ def test_a_target_that_cannot_be_written_fails_alone(source, warehouse):
     assert [load.status for load in loads] == ["failed", "succeeded"]
 
 
-def test_tables_without_a_declared_schema_can_be_allowed(spark, warehouse, tmp_path):
-    catalog = records("table_name column_names scope_id", ("beds", ["bed", "since"], 100), ("wards", ["ward"], 100))
+def test_any_table_can_be_allowed_whatever_its_columns_are_called(spark, warehouse, tmp_path):
+    catalog = records("table_name column_names scope_id", ("beds", ["batch", "null"], 100), ("wards", ["ward"], 100))
     source = ParquetSource(spark, write_tables(tmp_path / "source", sync_catalog=catalog))
     pq.write_table(pa.table({"bed no": [7], "entered_at": [NOW]}), source.path("beds"))
     target = warehouse.targets()[0]
     beds, wards = replication.replicate(source, warehouse, [target], NOW, tables=["beds", "wards"])
     assert (beds.status, wards.status) == ("succeeded", "failed") and "PATH_NOT_FOUND" in wards.error
-    assert_rows(spark.read.parquet((target.folder / "beds").path).select("bed", "since"), [(7, NOW)])
+    assert_rows(spark.read.parquet((target.folder / "beds").path).select("batch", "null"), [(7, NOW)])
 
 
 def test_each_run_stages_apart_and_only_tables_with_recent_rows(source, warehouse):
@@ -158,3 +158,17 @@ def test_catch_up_copies_late_rows_and_survives_a_stop_after_its_write(spark, wa
     copied = copy.destination.read().select("visit_no", "copied_at")
     assert_rows(copied, [(1, first), (2, first), (3, second), (3, second), (4, NOW)])
     assert_rows(warehouse.audit.successes.read().select("run_at"), [(first,), (second,), (NOW,)])
+
+
+def test_a_target_that_missed_catch_up_runs_gets_all_their_rows(spark, warehouse):
+    patients = table(spark, "patients", PEOPLE)
+    copy, target = CatchUpCopy(warehouse, "patients", PATIENTS), UnreliableTarget("far", warehouse.folder / "far")
+    for as_of in ("2024-01-14 23:50", NOW):
+        copy.run(patients, as_of)
+        assert [load.status for load in copy.forward(target, DESTINATION_NAMES)] == ["failed"]
+
+    target.is_down = False
+    assert [load.rows_written for load in copy.forward(target, DESTINATION_NAMES)] == [3, 2]
+    assert copy.forward(target, DESTINATION_NAMES) == []
+    earlier = [(Decimal(1), "too old", at("2024-01-14 23:49:59.999999")), (Decimal(6), "undated", None)]
+    assert_rows(arrived(spark, target), ARRIVED + earlier)

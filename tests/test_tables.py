@@ -47,7 +47,7 @@ def test_a_batch_is_taken_once_and_can_be_read_as_plain_parquet(spark, folder, r
     table.append(rows((2, None)), "b")
     expected = [(1, MONDAY), (1, MONDAY), (2, None)]
     assert_rows(table.read(), expected)
-    assert_rows(spark.read.parquet(folder.path).drop("batch"), expected)
+    assert_rows(spark.read.parquet(folder.path).drop("wardbook_batch"), expected)
 
 
 def test_append_missing_adds_only_new_keys_and_no_empty_batches(folder, rows):

@@ -138,6 +138,13 @@ class Site:
             raise SystemExit("streams read folders; copy from a database with catch-up")
         return self.source
 
+    def catalog_entry(self, table_name: str) -> replication.Entry:
+        entries = {entry.table_name: entry for entry in replication.catalog_entries(self.source, [table_name])}
+        entry = entries.get(table_name, replication.Entry(table_name, error="the catalog does not list it"))
+        if entry.error:
+            raise SystemExit(f"{table_name}: {entry.error}")
+        return entry
+
     def _target(self, name: str, place: str) -> Target:
         database = self._database(place)
         return DatabaseTarget(name, database) if database else FolderTarget(name, Folder(self.spark, place))
@@ -197,10 +204,12 @@ def initial_load(site: Site, options: argparse.Namespace) -> Outcomes:
     return [done for target in site.targets for done in replication.load_history(entries, site.warehouse, target)]
 
 
-def catch_up(site: Site, options: argparse.Namespace) -> None:
-    """Copy all rows of a table that have become visible since the last run."""
-    rows = site.source.stored(options.table)
-    CatchUpCopy(site.warehouse, options.table, rows.schema).run(rows, options.as_of)
+def catch_up(site: Site, options: argparse.Namespace) -> Outcomes:
+    """Copy all rows of a catalog table that have become visible since the last run to the targets."""
+    entry = site.catalog_entry(options.table)
+    copy = CatchUpCopy(site.warehouse, entry.table_name, entry.rows.schema)
+    copy.run(entry.rows, options.as_of)
+    return [done for target in site.targets for done in copy.forward(target, entry.column_names)]
 
 
 def log_outcomes(site: Site, options: argparse.Namespace) -> None:
@@ -248,8 +257,10 @@ def stream(site: Site, options: argparse.Namespace) -> None:
 
 
 def stream_copy(site: Site, options: argparse.Namespace) -> None:
-    """Copy the arriving files of a table to the targets."""
-    feeds.Replication(site.inbox, site.warehouse, site.targets, options.table).start(options.every).awaitTermination()
+    """Copy the arriving files of a catalog table to the targets."""
+    names = site.catalog_entry(options.table).column_names
+    job = feeds.Replication(site.inbox, site.warehouse, site.targets, options.table, names)
+    job.start(options.every).awaitTermination()
 
 
 def query(site: Site, options: argparse.Namespace) -> None:

@@ -4,7 +4,9 @@ A fixed lookback loses every row that arrives late or during an outage. This job
 which rows became visible, and takes up exactly where its last run ended.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +15,12 @@ from pyspark.sql.types import StructType
 from wardbook.codes import SUCCEEDED
 from wardbook.functions.periods import Moment, run_clock, run_label, wall_clock
 from wardbook.functions.text import checked_identifier
+from wardbook.jobs.replication import Load, as_delivered, load_batch, record_loads
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.outcomes import LOAD_TASK
 from wardbook.schemas import TIME, extended
 from wardbook.sources.tables import AppendTable
+from wardbook.sources.targets import Target
 
 JOB_ID = "replication_catch_up"
 
@@ -49,6 +53,19 @@ class CatchUpCopy:
                 self.destination.append(new.withColumn("copied_at", wall_clock(as_of)), run_label(as_of))
         audited.record([(task_id, SUCCEEDED, None)])
 
+    def forward(self, target: Target, column_names: Sequence[str] | None = None) -> list[Load]:
+        """Load the batches that a target lacks, oldest first, until one fails. The next call goes on from there."""
+        newest_first = reversed(self.destination.batches())
+        lacking = list(takewhile(lambda batch: target.held(self.table_name, batch) is None, newest_first))
+        loads = []
+        for batch in reversed(lacking):
+            rows = as_delivered(self.destination.read([batch]).drop("copied_at"), column_names)
+            loads.append(load_batch(target, self.table_name, batch, rows))
+            record_loads(self._audit.run(JOB_ID, run_clock(batch)), loads[-1:])
+            if loads[-1].error:
+                break
+        return loads
+
 
 def _became_visible(rows: DataFrame, after: datetime | None, until: datetime) -> Column:
     """A row is visible from ``received_at``, else from ``entered_at``, else from the very start.

@@ -153,7 +153,7 @@ def load_history(
     def copy(entry: Entry) -> Load:
         if entry.error:
             return Load(entry.table_name, target.name, FAILED, error=entry.error)
-        return _load(target, entry.table_name, INITIAL_BATCH, as_delivered(entry.rows, entry.column_names))
+        return load_batch(target, entry.table_name, INITIAL_BATCH, as_delivered(entry.rows, entry.column_names))
 
     loads = in_parallel(warehouse.spark, copy, entries)
     record_loads(warehouse.audit.run("mapped_initial_load", run_clock(as_of), INITIAL_BATCH), loads)
@@ -193,7 +193,20 @@ def as_delivered(rows: DataFrame, column_names: Sequence[str] | None = None) ->
 
 def fan_out(rows: DataFrame, table_name: str, batch: str, targets: Sequence[Target]) -> list[Load]:
     """Load one batch into all targets side by side. One that fails does not hold up the others."""
-    return in_parallel(rows.sparkSession, lambda target: _load(target, table_name, batch, rows), targets)
+    return in_parallel(rows.sparkSession, lambda target: load_batch(target, table_name, batch, rows), targets)
+
+
+def load_batch(target: Target, table_name: str, batch: str, rows: DataFrame) -> Load:
+    """Load one batch into one target unless it holds it, and report an error in place of raising it."""
+    try:
+        held = target.held(table_name, batch)
+        if held is not None:
+            return Load(table_name, target.name, SKIPPED, held)
+        target.load(table_name, batch, rows)
+        return Load(table_name, target.name, SUCCEEDED, target.held(table_name, batch))
+    except Exception as error:
+        log.warning("%s could not be loaded into %s", table_name, target.name)
+        return Load(table_name, target.name, FAILED, error=describe(error))
 
 
 def record_loads(audited: AuditedRun, loads: Sequence[Load]) -> None:
@@ -224,17 +237,5 @@ def _copy_slice(
     return fan_out(delivered, table_name, window.batch, targets)
 
 
-def _load(target: Target, table_name: str, batch: str, rows: DataFrame) -> Load:
-    try:
-        held = target.held(table_name, batch)
-        if held is not None:
-            return Load(table_name, target.name, SKIPPED, held)
-        target.load(table_name, batch, rows)
-        return Load(table_name, target.name, SUCCEEDED, target.held(table_name, batch))
-    except Exception as error:
-        log.warning("%s could not be loaded into %s", table_name, target.name)
-        return Load(table_name, target.name, FAILED, error=describe(error))
-
-
 def _failed(table_name: str, targets: Sequence[Target], error: str) -> list[Load]:
     return [Load(table_name, target.name, FAILED, error=error) for target in targets]

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
+from wardbook.sources.scratch import materialized
 
 _FEATURE_SLOTS = 2**16
 _CELLS_PER_TASK = 100_000
@@ -61,9 +62,8 @@ def with_estimate(
 @contextmanager
 def _training_set(cells: DataFrame, features: Sequence[str]) -> Iterator[tuple[DataFrame, Row]]:
     """The cells in a fixed order, so that the same history gives the same model, and their totals."""
-    cells.persist()
-    try:
-        seen = cells.select(
+    with materialized(cells, "cells") as stored:
+        seen = stored.select(
             *named(
                 cells="count(*)",
                 weight="coalesce(sum(_weight), 0)",
@@ -73,9 +73,7 @@ def _training_set(cells: DataFrame, features: Sequence[str]) -> Iterator[tuple[D
             )
         ).first()
         tasks = seen.cells // _CELLS_PER_TASK + 1
-        yield _hashed(cells.repartition(tasks, *features).sortWithinPartitions(*features, "_label"), features), seen
-    finally:
-        cells.unpersist()
+        yield _hashed(stored.repartition(tasks, *features).sortWithinPartitions(*features, "_label"), features), seen
 
 
 def _hashed(rows: DataFrame, features: Sequence[str]) -> DataFrame:

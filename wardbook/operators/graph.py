@@ -16,7 +16,9 @@ from wardbook.schemas import BIGINT, DOUBLE, columns
 from wardbook.sources.local import fetch_if_small, from_rows
 from wardbook.sources.scratch import materialize
 
-SMALL_GRAPH_EDGES = 50_000
+# The most edges that are ever fetched. PageRank takes a hundred steps, so more is worth fetching for it.
+SMALL_FOR_COMPONENTS = 50_000
+SMALL_FOR_RANKING = 500_000
 
 
 def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -31,7 +33,7 @@ def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     return spokes.selectExpr(*group, "a", f"{node} AS b").distinct()
 
 
-def connected_components(links: DataFrame, small_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
+def connected_components(links: DataFrame, small_edges: int = SMALL_FOR_COMPONENTS) -> DataFrame:
     """For links ``a, b`` between bigint nodes: each linked ``node``, its ``component`` and its ``size``.
 
     A component is named by its least node. Every step merges each node into the neighbour that comes
@@ -87,7 +89,7 @@ def _label_in_memory(edges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, small_edges: int = SMALL_GRAPH_EDGES
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, small_edges: int = SMALL_FOR_RANKING
 ) -> DataFrame:
     """The ``score`` of each ``node`` of a graph given as ``source, target, weight``, each pair once.
 

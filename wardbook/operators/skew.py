@@ -14,7 +14,9 @@ _BUCKETS_PER_CANDIDATE = 16
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts the session divides a shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _heavy_buckets(rows: DataFrame, value: str, one_in: int, min_rows: int) -> tuple[int, str | None]:
@@ -75,7 +77,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, however skewed ``rows`` are.
 
-    Rows with a hot key are not shuffled at all: their few partners, one for each hot key, are
+    A table within the session's broadcast threshold is simply broadcast. Beyond it both sides are
+    shuffled, except for the rows with a hot key: their few partners, one for each such key, are
     broadcast to them. ``census`` is a cheaper DataFrame with about the same keys as ``rows``, in
     which to look for hot ones.
     """
@@ -84,8 +87,15 @@ def lookup_join(
     keys = list(keys)
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), keys, how)
     hot = hot_key_test(rows if census is None else census, keys)
     if hot is None:
         return rows.join(table, keys, how)
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
     return rows.where(~hot).join(table, keys, how).unionByName(in_place)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

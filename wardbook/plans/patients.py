@@ -12,7 +12,7 @@ from wardbook.operators.merge import union_all
 from wardbook.operators.skew import frequent_values
 from wardbook.plans.cohorts import IS_LIVE, STAY, counted_visits, having
 from wardbook.plans.outpatient import IS_PRESCRIBED
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialize, materialized
 
 # Two registrations are taken for one person if they agree on both details of any of these rules.
 # "spelling" is the name give or take one typing mistake.
@@ -88,8 +88,8 @@ def duplicate_registrations(patients: DataFrame) -> DataFrame:
     number to another. Each rule is a key that matching registrations share exactly, so no two are
     ever compared and a common name or address costs no more than a rare one.
     """
-    keys = materialize(_match_keys(patients), "match-keys")
-    links = materialize(star_links(keys, ["key", "check", "rule"], "patient_id"), "matches")
+    with materialized(_match_keys(patients), "match-keys") as keys:
+        links = materialize(star_links(keys, ["key", "check", "rule"], "patient_id"), "matches")
     rule_names = ", ".join(f"'{rule}'" for rule in MATCH_RULES)
     evidence = (
         links.selectExpr("explode(array(a, b)) AS patient_id", f"array({rule_names})[rule] AS rule")

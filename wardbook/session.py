@@ -10,11 +10,29 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Recording the Python call site of every column expression makes building a plan several times slower.
+_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": False}
 
-def build_session(name: str, master: str | None = None, settings: Mapping[str, object] | None = None) -> SparkSession:
-    """A session for the jobs. They need no special settings, so it takes all else from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+_LOCAL_SETTINGS = {
+    "spark.ui.enabled": False,
+    "spark.ui.showConsoleProgress": False,
+    # Without Hadoop's native library every local file costs a process start, and checksum files double that.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": False,
+    # Listing local folders is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+}
+
+
+def build_session(name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session for the jobs. They depend on no special setting, so all else is left to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def local_session(name: str, cores: int, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session on this machine alone, tuned for small tables."""
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": cores}
+    return build_session(name, _LOCAL_SETTINGS | sizing | dict(settings or {}))
 
 
 def in_parallel(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from datetime import datetime
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,7 @@ CONNECTION_SETTINGS = "spark.wardbook.connection"
 
 _ROWS_PER_TRIP = 10_000
 _HISTOGRAM_CELLS = 4096
+_WINTER_AND_SUMMER = [datetime(2024, 1, 15), datetime(2024, 7, 15)]
 _ROW = "wardbook_row"
 _SENDING = "wardbook_sending"
 
@@ -51,14 +54,29 @@ class Database:
             raise KeyError(f"no connection is named {name!r}: set {prefix}url")
         return cls(spark, **settings)
 
-    @property
+    @cached_property
     def _properties(self) -> dict[str, str]:
         trip = str(_ROWS_PER_TRIP)
-        return {"preferTimestampNTZ": "true", "fetchsize": trip, "batchsize": trip, **self._options}
+        properties = {"preferTimestampNTZ": "true", "fetchsize": trip, "batchsize": trip, **self._options}
+        self._require_true_times(properties)
+        return properties
+
+    def _require_true_times(self, properties: Mapping[str, str]) -> None:
+        """For some databases Spark shifts zoneless times by the JVM's offset from UTC, without a word."""
+        zones = self.spark._jvm.java.util.TimeZone
+        if zones.getDefault().hasSameRules(zones.getTimeZone("UTC")):
+            return
+        values = ", ".join(f"(CAST('{moment}' AS TIMESTAMP))" for moment in _WINTER_AND_SUMMER)
+        echo = self._query(f"SELECT moment FROM (VALUES {values}) t(moment)", properties)
+        if sorted(moment for (moment,) in echo.collect()) != _WINTER_AND_SUMMER:
+            raise RuntimeError("times would be shifted on their way; start the JVMs with -Duser.timezone=UTC")
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database evaluates itself."""
-        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self._properties).load()
+        return self._query(sql, self._properties)
+
+    def _query(self, sql: str, properties: Mapping[str, str]) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **properties).load()
 
     def table(self, name: str, split_by: str | None = None) -> DataFrame:
         """A table, read in parallel ranges of a number or time column if one is named."""

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from wardbook.sources.folders import Folder
 from wardbook.sources.local import from_rows
 
-_BATCH = "batch="
+_BATCH = "wardbook_batch="
 _VERSION = "version="
 _CONTENTS = "_contents.json"
 _WHOLE_TABLE = ""
@@ -62,7 +62,7 @@ class AppendTable:
         """Add ``rows`` as ``batch``, unless a batch of that name is held already."""
         if not self.holds(batch):
             with self._home(batch).draft() as draft:
-                rows.selectExpr(*self.schema.names).write.parquet(draft.path)
+                _only(rows, self.schema).write.parquet(draft.path)
                 draft.publish()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], series: str = "load") -> None:
@@ -74,7 +74,7 @@ class AppendTable:
         if earlier:
             rows = rows.join(self.read(earlier), list(keys), "left_anti")
         with self._home(f"{series}+{len(earlier) + 1:06d}").draft() as draft:
-            rows.selectExpr(*self.schema.names).write.parquet(draft.path)
+            _only(rows, self.schema).write.parquet(draft.path)
             if not (earlier and self.folder.spark.read.schema(self.schema).parquet(draft.path).isEmpty()):
                 draft.publish()
 
@@ -133,7 +133,7 @@ class VersionedTable:
         paths = [(self.folder / folders[label]).path for label in sorted(wanted)]
         if self.partition_by not in self.schema.names:
             return reader.load(paths)
-        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*self.schema.names)
+        return _only(reader.option("basePath", self.folder.path).load(paths), self.schema)
 
     def partitions(self) -> list[str]:
         """The partitions that hold rows."""
@@ -181,7 +181,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, draft: Folder, home: str) -> dict[str, str]:
         """Write the files and return where each partition will lie once they are published."""
-        rows = rows.selectExpr(*self.schema.names)
+        rows = _only(rows, self.schema)
         if self.partition_by is None:
             self._writer(rows).save(draft.path)
             return {_WHOLE_TABLE: home}
@@ -222,5 +222,9 @@ class CsvStage(VersionedTable):
         return rows.write.format("csv").options(**_CSV_DIALECT, quoteAll=len(self.schema) == 1)
 
 
+def _only(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+
 def _labels(values: Iterable) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}

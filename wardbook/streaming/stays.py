@@ -54,12 +54,13 @@ class SummaryMatching(StreamJob):
 
     job_id = "stream_summary_matching"
     default_settings = STATE_ON_DISK
+    # A micro-batch rewrites the periods whose discharges it touches. Large sites want WEEK or DAY.
+    period = "MONTH"
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse):
         super().__init__(source, warehouse)
-        self.table = VersionedTable(
-            warehouse.folder / "matched_discharges", _DISCHARGES, "discharge_month", "trunc(discharge_day, 'MM')"
-        )
+        period_start = f"to_date(date_trunc('{self.period}', discharge_day))"
+        self.table = VersionedTable(warehouse.folder / "matched_discharges", _DISCHARGES, "period", period_start)
 
     def changes(self) -> DataFrame:
         records = having(self.source.stream("admissions").where(IS_LIVE), "discharged_at")
