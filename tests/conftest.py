@@ -21,13 +21,18 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    derby_log = f"-Dderby.stream.error.file={home / 'derby.log'}"
+    java_options = [
+        "-XX:+UseParallelGC -Xmn256m",
+        "-Duser.timezone=UTC",
+        f"-Dderby.stream.error.file={home / 'derby.log'}",
+    ]
     session = local_session(
         "wardbook-tests",
         cores=8,
         settings={
             "spark.driver.memory": "2g",
-            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn256m -Duser.timezone=UTC {derby_log}",
+            "spark.driver.extraJavaOptions": " ".join(java_options),
+            "spark.sql.codegen.cache.maxEntries": 2000,
             "spark.sql.warehouse.dir": home / "tables",
             "spark.checkpoint.dir": home / "scratch",
             # A zone with daylight saving shows up any arithmetic that is not purely on the wall clock.

@@ -76,9 +76,11 @@ def test_reports_aggregate_before_they_shuffle_and_force_no_broadcast(plan_of, n
         ("load_count_reconciliation", 1),
         ("lab_backlog_aging", 1),
         ("readmission_rate", 3),
-        ("care_episodes", 3),
-        ("visit_before_admission", 3),
-        ("inpatient_lab_usage", 3),
+        ("care_episodes", 1),
+        ("repeat_lab_tests", 2),
+        ("registration_flag_check", 2),
+        ("visit_before_admission", 2),
+        ("inpatient_lab_usage", 2),
     ],
 )
 def test_analyses_over_time_need_no_join_and_few_shuffles(plan_of, name, shuffles):

@@ -285,7 +285,7 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
     close_months: ("--warehouse", "--audit", "--statistics"),
     replicate: (*_SITE, "--as-of", "--target", "--lookback", "--tables"),
     initial_load: (*_SITE, "--target", "--tables"),
-    catch_up: ("table", *_SITE, "--as-of"),
+    catch_up: ("table", *_SITE, "--as-of", "--target"),
     log_outcomes: _SITE,
     load_documents: _SITE,
     validate_admissions: (*_SITE, "--as-of"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.periods import interval
+from wardbook.functions.sql import named
 from wardbook.operators.ordered import last_before, running, sum_before
 
 
@@ -27,9 +28,9 @@ def as_of_join(
     tolerance: timedelta,
     census: DataFrame | None = None,
 ) -> DataFrame:
-    """Give each row the columns of its key's latest event at, or up to ``tolerance`` before, its time.
+    """Give each distinct row the columns of its key's latest event at, or up to ``tolerance`` before, its time.
 
-    They are null without such an event. A key must have at most one event at any one time.
+    They are null without such an event. Of simultaneous events, the greatest by its columns is taken.
     """
     own = [name for name in rows.columns if name not in keys]
     carried = [name for name in events.columns if name not in keys]
@@ -39,7 +40,12 @@ def as_of_join(
     asks = rows.selectExpr(*keys, f"{row_time} AS _at", f"struct({', '.join(own)}) AS _row")
     timeline = offers.unionByName(asks, allowMissingColumns=True)
     # Events have a null _row, so at equal times they sort before the rows that ask for them.
-    matched = running(timeline, keys, ["_at", "_row"], {"_event": last_before(F.col("_event"))}, census)
+    order = ["_at", "_row"]
+
+    def one_per_instant(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(*named(_event="max(_event)"))
+
+    matched = running(timeline, keys, order, {"_event": last_before(F.col("_event"))}, one_per_instant, census)
     recent = F.col(f"_event.{event_time}") >= F.col("_at") - interval(tolerance)
     return (
         matched.where("_row IS NOT NULL")
@@ -72,7 +78,12 @@ def interval_sums(
         *keys, f"{point_time} AS _at", "0 AS _sign", *measures
     )
     timeline = marks.unionByName(edges, allowMissingColumns=True)
+    order = ["_at", "_sign", "_row"]
+
+    def one_per_instant(part: DataFrame) -> DataFrame:
+        return part.groupBy(*keys, *order).agg(*named(**{name: f"sum({name})" for name in measures}))
+
     folds = {name: sum_before(F.col(name)) for name in measures}
-    totals = running(timeline, keys, ["_at", "_sign", "_row"], folds, census).where("_sign <> 0")
+    totals = running(timeline, keys, order, folds, one_per_instant, census).where("_sign <> 0")
     sums = [F.expr(f"sum(if(_row.{start} <= _row.{end}, _sign * {name}, 0)) AS {name}") for name in measures]
     return totals.groupBy(*keys, *(f"_row.{name}" for name in own)).agg(*sums).select(*intervals.columns, *measures)

@@ -5,7 +5,7 @@ by unidentified patients holds a good part of the table. ``running`` cuts such k
 equal size and hands each range a summary of what lies before and after it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,28 +67,37 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     folds: Mapping[str, Fold],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
     census: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per fold, computed within ``keys`` in ascending ``order``, nulls first.
 
-    Null is a key like any other. ``order`` should tell the rows of a key apart, so combine equal
-    rows beforehand. ``census`` is a cheaper DataFrame with about the same keys, in which to look
-    for hot ones. Without hot keys this is one ordinary window.
+    Null is a key like any other. ``order`` should tell the rows of a key apart; ``combine`` is an
+    aggregate that first merges those it does not. Ordinary keys are shuffled once for both steps.
+    ``census`` is a cheaper DataFrame with about the same keys, in which to look for hot ones.
     """
-    valued = rows.withColumns({name: fold.value for name, fold in folds.items()})
+
+    def valued(part: DataFrame) -> DataFrame:
+        return (combine(part) if combine else part).withColumns({name: fold.value for name, fold in folds.items()})
+
+    def in_one_window(part: DataFrame) -> DataFrame:
+        return _fold(valued(part.repartition(*keys) if combine else part), keys, order, folds)
+
     hot = hot_key_test(rows if census is None else census, keys)
     if hot is None:
-        return _fold(valued, keys, order, folds)
+        return in_one_window(rows)
+    return in_one_window(rows.where(~hot)).unionByName(_fold_in_ranges(valued(rows.where(hot)), keys, order, folds))
+
 
+def _fold_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     # Range boundaries are drawn at random, so the numbered ranges are stored before being read twice.
-    cut = valued.where(hot).repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
+    cut = rows.repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *keys, *order)
     ranges = materialize(cut.withColumn(_RANGE, F.spark_partition_id()), "hot-ranges")
     summaries = ranges.groupBy(*keys, _RANGE).agg(*(fold.summary(name, order) for name, fold in folds.items()))
     # Each range is framed by two stand-in rows, which carry all that comes before it and after it.
     stand_ins = _fold(summaries, keys, [_RANGE], folds).withColumn(_SIDE, F.expr("explode(array(-1, 1))"))
-    real = valued.where(~hot).withColumn(_RANGE, F.lit(0)).unionByName(ranges).withColumn(_SIDE, F.lit(0))
-    framed = real.unionByName(stand_ins, allowMissingColumns=True)
-    return _fold(framed, [*keys, _RANGE], [_SIDE, *order], folds).where(f"{_SIDE} = 0").drop(_RANGE, _SIDE)
+    framed = ranges.withColumn(_SIDE, F.lit(0)).unionByName(stand_ins, allowMissingColumns=True)
+    return _fold(framed, [_RANGE, *keys], [_SIDE, *order], folds).where(f"{_SIDE} = 0").drop(_RANGE, _SIDE)
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
@@ -100,6 +109,6 @@ def numbered(
 ) -> DataFrame:
     """Add each row's ``position`` within its key, from 1, and the key's number of rows, ``group_size``."""
     folds = {"position": sum_before(F.lit(1)), "group_size": sum_after(F.lit(1))}
-    return running(rows, keys, order, folds, census).withColumns(
+    return running(rows, keys, order, folds, census=census).withColumns(
         {"position": F.expr("position + 1"), "group_size": F.expr("position + 1 + group_size")}
     )

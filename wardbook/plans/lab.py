@@ -22,11 +22,8 @@ from wardbook.plans.cohorts import FacilityIds, at_facilities, having, with_faci
 from wardbook.schemas import LAB_MEASURES
 
 # The stages are counted independently: a result counts even if no collection was recorded.
-STAGE_COUNTS = {
-    "lab_requests": "count(request_no)",
-    "samples_collected": "count(collected_at)",
-    "reports_generated": "count(validated_at)",
-}
+STAGE_COLUMNS = {"lab_requests": "request_no", "samples_collected": "collected_at", "reports_generated": "validated_at"}
+STAGE_COUNTS = {measure: f"count({column})" for measure, column in STAGE_COLUMNS.items()}
 
 # The age, in days, that an open request in each band has not yet reached.
 AGE_BANDS = {"under_1d": 1, "under_7d": 7, "under_30d": 30}

@@ -58,7 +58,7 @@ def patient_moves(visits: DataFrame, archive: DataFrame, admissions: DataFrame)
     contacts = having(seen.unionByName(admitted), "patient_id", "at", "facility_id")
     came_from = {"came_from": last_before(F.col("facility_id"))}
     return (
-        running(contacts.distinct(), ["patient_id"], ["at", "facility_id"], came_from, census=contacts)
+        running(contacts, ["patient_id"], ["at", "facility_id"], came_from, combine=DataFrame.distinct)
         .groupBy(*named(source="coalesce(came_from, facility_id)", target="facility_id"))
         .agg(*named(weight="count_if(came_from <> facility_id)"))
     )

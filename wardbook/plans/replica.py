@@ -81,9 +81,12 @@ def version_history(
     Of rows written at the same instant the master's counts, and else the greatest by ``tracked``.
     """
     dated = _both(master, replica).where("entered_at IS NOT NULL").select(KEY, "entered_at", "in_master", *tracked)
-    states = latest_per_key(dated, [KEY, "entered_at"], ["in_master", *tracked]).drop("in_master")
+
+    def one_per_instant(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [KEY, "entered_at"], ["in_master", *tracked]).drop("in_master")
+
     state = f"struct({', '.join(tracked)})"
-    compared = running(states, [KEY], ["entered_at"], {"before": last_before(F.expr(state))}, census=dated)
+    compared = running(dated, [KEY], ["entered_at"], {"before": last_before(F.expr(state))}, one_per_instant)
     changes = compared.where(f"NOT (before <=> {state})").drop("before")
     folds = {"earlier": sum_before(F.lit(1)), "valid_to": first_after(F.col("entered_at"))}
     return running(changes, [KEY], ["entered_at"], folds, census=dated).selectExpr(

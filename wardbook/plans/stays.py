@@ -23,7 +23,7 @@ from wardbook.operators.ordered import first_after, last_before, numbered, runni
 from wardbook.operators.series import fill_days
 from wardbook.operators.skew import per_key
 from wardbook.plans.cohorts import ADMISSION, FACILITY_MONTH, IS_LIVE, STAY, having, reportable_visits, stays
-from wardbook.plans.lab import STAGE_COUNTS
+from wardbook.plans.lab import STAGE_COLUMNS
 from wardbook.schemas import LAB_MEASURES
 
 IS_COMPLETED = "discharged_at >= admitted_at"
@@ -105,7 +105,7 @@ def department_transfers(admissions: DataFrame) -> DataFrame:
     records = having(admissions.where(IS_LIVE), *record).select(*record)
     previous = {"from_dept": last_before(F.col("dept_code"))}
     return (
-        running(records.distinct(), ADMISSION, ["entered_at", "dept_code"], previous, census=records)
+        running(records, ADMISSION, ["entered_at", "dept_code"], previous, combine=DataFrame.distinct)
         .where("from_dept <> dept_code")
         .groupBy("facility_id", "from_dept", *named(to_dept="dept_code"))
         .agg(*named(transfers="count(*)", stays="count(DISTINCT admission_no)"))
@@ -125,8 +125,8 @@ def readmission_rates(admissions: DataFrame, within: timedelta = timedelta(days=
     order = ["at", "is_end", "admission_no"]
     next_start = first_after(F.expr("if(is_end, NULL, at)"))
     census = having(admissions, *STAY)
-    events = running(events, ["patient_id"], [*order, "facility_id"], {"next_anywhere": next_start}, census)
-    events = running(events, ["patient_id", "facility_id"], order, {"next_here": next_start}, census)
+    events = running(events, ["patient_id"], [*order, "facility_id"], {"next_anywhere": next_start}, census=census)
+    events = running(events, ["patient_id", "facility_id"], order, {"next_here": next_start}, census=census)
     return (
         events.where("is_end")
         .withColumn("deadline", F.col("at") + interval(within))
@@ -183,9 +183,9 @@ def preceding_visits(
     """Each stay with the patient's last outpatient visit, anywhere, ``within`` a time before admission."""
     admitted = having(stays(admissions), "admitted_at").drop("discharged_at")
     seen = having(reportable_visits(visits, archive), "patient_id", "entered_at")
-    instants = seen.groupBy("patient_id", *named(visit_at="entered_at")).agg(*named(visit_no="max(visit_no)"))
+    seen = seen.selectExpr("patient_id", "entered_at AS visit_at", "visit_no")
     census = seen.select("patient_id").unionByName(having(admissions, "patient_id").select("patient_id"))
-    linked = as_of_join(admitted, instants, ["patient_id"], "admitted_at", "visit_at", within, census)
+    linked = as_of_join(admitted, seen, ["patient_id"], "admitted_at", "visit_at", within, census)
     wait = elapsed("visit_at", "admitted_at", HOUR).alias("wait_hours")
     return linked.select(*STAY, "admitted_at", "visit_no", "visit_at", wait)
 
@@ -196,11 +196,11 @@ def lab_usage(admissions: DataFrame, requisitions: DataFrame, as_of: Moment) ->
     periods = having(stays(admissions), "admitted_at").withColumn(
         "discharged_at", F.coalesce("discharged_at", wall_clock(as_of))
     )
-    requests = having(requisitions, *key, "required_at")
-    instants = requests.groupBy(*key, "required_at").agg(*named(**STAGE_COUNTS))
+    reached = {measure: f"int({column} IS NOT NULL)" for measure, column in STAGE_COLUMNS.items()}
+    requests = having(requisitions, *key, "required_at").select(*key, "required_at", *named(**reached))
     census = requests.select(*key).unionByName(having(admissions, *key).select(*key))
     bounds = ("admitted_at", "discharged_at")
-    return interval_sums(periods, instants, key, bounds, "required_at", LAB_MEASURES, census).drop(*bounds)
+    return interval_sums(periods, requests, key, bounds, "required_at", LAB_MEASURES, census).drop(*bounds)
 
 
 def audit_sample(admissions: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
