@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.cases import SITE
-from tests.support import NOW, assert_rows, at, records, rows_of, table, write_tables
+from tests.support import NOW, assert_rows, at, physical_plan, records, rows_of, table, write_tables
 from wardbook.jobs import database as jobs
 from wardbook.jobs import replication
 from wardbook.jobs.audit import AuditLog
 from wardbook.jobs.monthly import INPATIENT_LOAD, LAB_LOAD, OUTPATIENT_LOAD
 from wardbook.jobs.warehouse import Warehouse
-from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS, REQUISITIONS
+from wardbook.plans.catalog import recent_rows
+from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS, REQUISITIONS, VISITS
 from wardbook.sources.database import Database, DatabaseSource, DatabaseTable
 from wardbook.sources.local import from_rows
 from wardbook.sources.source import ParquetSource
@@ -129,6 +130,15 @@ def test_the_monthly_loads_run_from_database_to_database(spark, database, folder
     assert_rows(audit.successes.read(), rows_of(on_files.audit.successes.read()))
 
 
+def test_the_database_selects_the_recent_rows_to_the_microsecond(spark, database, warehouse):
+    times = ["2024-01-14 23:50:00", "2024-01-14 23:50:00.000001", "2024-01-15 00:00:00.000001", "2024-01-15 00:00:00.1"]
+    database.append(table(spark, "visits", records("visit_no entered_at", *enumerate(times))), "visits")
+    source, target, as_of = DatabaseSource(database), warehouse.targets()[0], at(times[2])
+    assert "*GreaterThanOrEqual(entered_at" in physical_plan(recent_rows(source.table("visits"), as_of))
+    replication.replicate_table(source, warehouse, [target], "visits", as_of)
+    assert_rows(target.read("visits", VISITS).select("visit_no"), [(1,), (2,)])
+
+
 def test_a_database_target_takes_each_batch_once(spark, database, warehouse, tmp_path):
     source = ParquetSource(spark, write_tables(tmp_path / "site", **SITE))
 

@@ -85,6 +85,12 @@ def test_lab_report_counts_stages_independently_over_the_whole_month(spark):
     assert_rows(report, [(3, 2, 2, 1, "North")])
 
 
+def test_a_facility_that_the_master_holds_twice_counts_twice_in_the_lab_report(spark):
+    facilities = table(spark, "facilities", FACILITIES * 2)
+    report = lab.monthly_report(table(spark, "requisitions", REQUISITIONS), facilities, NOW)
+    assert_rows(report, [(6, 4, 4, 1, "North")])
+
+
 def test_snapshot_puts_the_three_reports_side_by_side(spark, site):
     visits_and_stays = (1, "North", 2, 2, 4, 3, 12, 2023, 4, 4, 2)
     assert_rows(snapshot.daily_snapshot(site, NOW), [(*visits_and_stays, 3, 2, 2, NOW.date())])

@@ -27,7 +27,7 @@ from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.queries import named_queries
 from wardbook.schemas import REPLICATED_TABLES
-from wardbook.session import build_session
+from wardbook.session import build_session, local_session
 from wardbook.sources.database import Database, DatabaseSource, DatabaseTable
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import discard_scratch
@@ -300,6 +300,7 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wardbook", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for small tables")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="Show the named queries.").set_defaults(command=None)
     for command, options in COMMANDS.items():
@@ -327,7 +328,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wardbook").setLevel(logging.INFO)
-    spark = build_session(f"wardbook {options.command.__name__}")
+    name = f"wardbook {options.command.__name__}"
+    spark = local_session(name, options.local) if options.local else build_session(name)
     try:
         return run(spark, options)
     finally:

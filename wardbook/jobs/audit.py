@@ -46,12 +46,12 @@ class AuditLog:
         successes = AppendTable(folder / "audit_success", AUDIT_SUCCESS)
         return cls(folder.spark, successes, AppendTable(folder / "audit_failure", AUDIT_FAILURE))
 
-    def add_successes(self, outcomes: DataFrame, series: str = "scheduler") -> None:
-        """Log the successful loads among ``outcomes`` that this ``series`` has not logged yet."""
+    def add_successes(self, outcomes: DataFrame, series: str | None = None) -> None:
+        """Log the successful loads among ``outcomes`` that the log, or this ``series`` of it, lacks."""
         self.successes.append_missing(success_rows(outcomes), ["outcome_id"], series)
 
-    def add_failures(self, outcomes: DataFrame, series: str = "scheduler") -> None:
-        """Log the failures among ``outcomes`` that this ``series`` has not logged yet."""
+    def add_failures(self, outcomes: DataFrame, series: str | None = None) -> None:
+        """Log the failures among ``outcomes`` that the log, or this ``series`` of it, lacks."""
         self.failures.append_missing(failure_rows(outcomes), ["outcome_id"], series)
 
     def run(self, job_id: str, run_at: datetime, label: str | None = None) -> AuditedRun:

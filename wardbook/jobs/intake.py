@@ -20,9 +20,12 @@ _LINE = columns(file_id=BIGINT, line_no=INT)
 
 
 def parse_documents(lines: DataFrame) -> DataFrame:
-    """Staged lines with a ``status`` and the columns of a patient document. Headers are not trusted."""
-    bound = bind_records(lines, "line_text", PATIENT_PROFILES)
-    return bound.withColumn("status", F.expr(f"if(line_no = 1, '{HEADER}', status)"))
+    """Staged lines with a ``status`` and a document's values or, if rejected, their text. Headers are not trusted."""
+    return (
+        bind_records(lines, "line_text", PATIENT_PROFILES)
+        .withColumn("status", F.expr(f"if(line_no = 1, '{HEADER}', status)"))
+        .withColumn("line_text", F.expr(f"if({IS_REJECTED}, line_text, NULL)"))
+    )
 
 
 class DocumentIntake:
@@ -37,8 +40,7 @@ class DocumentIntake:
 
     def load(self, lines: DataFrame) -> None:
         """Add the records among ``lines`` that no earlier load has added."""
-        parsed = parse_documents(lines).withColumn("line_text", F.expr(f"if({IS_REJECTED}, line_text, NULL)"))
-        parsed.persist()
+        parsed = parse_documents(lines).persist()
         try:
             self.documents.append_missing(parsed.where(IS_LOADED), _LINE.names)
             self.quarantine.append_missing(parsed.where(IS_REJECTED), _LINE.names)

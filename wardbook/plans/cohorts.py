@@ -32,9 +32,14 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def with_facility_name(rows: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Add ``facility_name`` to aggregated rows, dropping facilities that the master does not know."""
-    return rows.join(facilities.select("facility_id", "facility_name"), "facility_id")
+def with_facility_name(counts: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Add ``facility_name`` to counts per facility and month, as if it had been joined before counting.
+
+    So a facility that the master lacks is dropped, and one that it holds twice counts twice.
+    """
+    sums = {name: f"sum({name})" for name in counts.columns if name not in FACILITY_MONTH}
+    joined = counts.join(facilities.select("facility_id", "facility_name"), "facility_id")
+    return joined.groupBy(*FACILITY_MONTH, "facility_name").agg(*named(**sums))
 
 
 def reportable_visits(visits: DataFrame, archive: DataFrame) -> DataFrame:

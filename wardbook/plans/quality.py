@@ -11,7 +11,7 @@ from wardbook.codes import DELETED, LIVE
 from wardbook.functions.periods import DAY, Moment, elapsed, epoch_micros, on_last_day, wall_clock, year_month
 from wardbook.functions.sql import named
 from wardbook.operators.merge import union_all
-from wardbook.operators.skew import lookup_join
+from wardbook.operators.skew import lookup_join, per_key
 from wardbook.plans.cohorts import IS_LIVE, IS_REPORTABLE_VISIT, STAY, counted_visits, having
 from wardbook.schemas import INT, TEXT, TIME, columns
 from wardbook.sources.local import from_rows
@@ -126,14 +126,17 @@ def _per_column(counts: DataFrame, values: _ColumnValues, **totals: str) -> Data
 def live_archive_overlap(visits: DataFrame, archive: DataFrame) -> DataFrame:
     """The visit numbers held both live and in the archive, and how many rows too many each adds to totals."""
     both = visits.withColumn("is_live", F.lit(True)).unionByName(archive.withColumn("is_live", F.lit(False)))
+    return per_key(having(both, "visit_no"), ["visit_no"], _overlap)
+
+
+def _overlap(both: DataFrame) -> DataFrame:
     all_equal = " AND ".join(
         f"min({name}) <=> max({name}) AND count({name}) IN (0, count(*))"
-        for name in visits.columns
-        if name != "visit_no"
+        for name in both.columns
+        if name not in ("visit_no", "is_live")
     )
     return (
-        having(both, "visit_no")
-        .groupBy("visit_no")
+        both.groupBy("visit_no")
         .agg(
             *named(
                 live_rows="count_if(is_live)",

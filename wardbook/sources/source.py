@@ -59,7 +59,8 @@ class ParquetSource(Source):
         return self.spark.read.parquet(self.path(name))
 
     def declared(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        # Folder names such as month=2024-01 would add columns of their own.
+        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
 
     def checked(self, name: str) -> DataFrame:
         """Parquet reads a missing column as nulls, which a report would turn into plausible zeros."""

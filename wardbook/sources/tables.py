@@ -65,15 +65,18 @@ class AppendTable:
                 _only(rows, self.schema).write.parquet(draft.path)
                 draft.publish()
 
-    def append_missing(self, rows: DataFrame, keys: Sequence[str], series: str = "load") -> None:
-        """Add those rows whose ``keys`` no earlier batch of the same ``series`` holds.
+    def append_missing(self, rows: DataFrame, keys: Sequence[str], series: str | None = None) -> None:
+        """Add those rows whose ``keys`` the table lacks. The keys must identify a row and never be null.
 
-        The keys must identify a row and never be null.
+        Where only the loads of one ``series`` can have brought such keys, only their batches are read.
         """
-        earlier = self.batches(f"{series}+")
+        prefix = f"{series or 'load'}+"
+        own = self.batches(prefix)
+        earlier = own if series else self.batches()
         if earlier:
             rows = rows.join(self.read(earlier), list(keys), "left_anti")
-        with self._home(f"{series}+{len(earlier) + 1:06d}").draft() as draft:
+        number = 1 + max((int(batch.removeprefix(prefix)) for batch in own), default=0)
+        with self._home(f"{prefix}{number:06d}").draft() as draft:
             _only(rows, self.schema).write.parquet(draft.path)
             if not (earlier and self.folder.spark.read.schema(self.schema).parquet(draft.path).isEmpty()):
                 draft.publish()
