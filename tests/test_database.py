@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.cases import SITE
 from tests.support import NOW, assert_rows, at, physical_plan, records, rows_of, table, write_tables
+from wardbook.functions.periods import previous_month
 from wardbook.jobs import database as jobs
 from wardbook.jobs import replication
 from wardbook.jobs.audit import AuditLog
@@ -62,6 +63,16 @@ def test_readers_get_equal_shares_in_spite_of_mistyped_values(spark, database, s
     assert len(shares) == 4 and max(share["count"] for share in shares) < 700
 
 
+def test_all_readers_share_the_month_that_a_report_wants_from_a_long_history(spark, database):
+    rows = [{"entered_at": NOW - timedelta(days=days)} for days in range(1000)]
+    database.append(table(spark, "admissions", [*rows, {}]), "admissions")
+    month = previous_month(NOW)
+    admissions = DatabaseSource(database, {"admissions": "entered_at"}).focused_on(month).table("admissions")
+    shares = admissions.where(month.holds("entered_at")).groupBy(F.spark_partition_id()).count()
+    assert_rows(shares.select("count"), [(8,), (8,), (8,), (7,)])
+    assert admissions.count() == 1001
+
+
 def test_times_are_never_shifted_silently(spark, database):
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()

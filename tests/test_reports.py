@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
+from tests.awkward import awkward_tables
 from tests.cases import ADMISSIONS, ARCHIVED_VISITS, FACILITIES, LIVE_VISITS, PROFILES, REQUISITIONS, SITE
 from tests.support import NOW, assert_rows, records, rows_of, table
 from wardbook.functions.periods import Period
@@ -60,6 +61,16 @@ def test_inpatient_report_counts_each_measure_by_its_own_rule(spark):
     assert rows_of(whole_month) == [(12, 2023, 1, "North", 5, 5, 2, 40), unknown_facility]
 
 
+@given(st.integers(0, 1000))
+def test_repeated_records_double_only_the_discharges(spark, seed):
+    tables = awkward_tables(seed, size=150)
+    admissions, profiles = tables["admissions"], tables["patient_profiles"]
+    once = rows_of(inpatient_report(spark, admissions, profiles).drop("summary_percent"))
+    twice = inpatient_report(spark, admissions * 2, profiles * 2).drop("summary_percent")
+    assert all(summaries <= discharges for *_, discharges, summaries in once)
+    assert_rows(twice, [(*row, 2 * discharges, summaries) for *row, discharges, summaries in once])
+
+
 def test_inpatient_report_is_ordered_by_month_number(spark):
     stays = records(
         "admission_no patient_id entered_at admitted_at discharged_at",

@@ -11,7 +11,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from wardbook.functions.periods import Moment, run_clock
+from wardbook.functions.periods import Moment, previous_month, run_clock
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import inpatient, lab, outpatient
 from wardbook.plans.cohorts import FACILITY_MONTH, FacilityIds
@@ -41,7 +41,7 @@ class MonthlyLoad:
         as_of = run_clock(as_of)
         audited = warehouse.audit.run(self.job_id, as_of)
         with audited.task(EXPORT_TASK):
-            report = self.report(source, as_of, facility_ids, include_last_day)
+            report = self.report(source.focused_on(previous_month(as_of)), as_of, facility_ids, include_last_day)
             stage = CsvStage(warehouse.staging(self.job_id, as_of), report.schema, keep_empty=True)
             stage.replace(report)
         with audited.task(LOAD_TASK):

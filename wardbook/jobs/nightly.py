@@ -17,6 +17,7 @@ from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.plans.cohorts import FacilityIds
 from wardbook.schemas import REPLICATED_TABLES
+from wardbook.session import in_parallel
 from wardbook.sources.folders import Folder
 from wardbook.sources.source import Source
 from wardbook.sources.statistics import Statistics
@@ -50,7 +51,8 @@ def run_nightly(
 
     A job that has succeeded for this run time is not run again, so a stopped run is resumed by
     passing its ``as_of``. A failed job is tried once more and stops no other, except that the two
-    updates wait for the insert: made any earlier, they would be wiped out by it.
+    updates wait for the insert: made any earlier, they would be wiped out by it. Replication writes
+    no table that the loads use, so it runs beside them.
     """
     as_of = run_clock(as_of)
     log.info("nightly run for %s", as_of.isoformat())
@@ -64,21 +66,28 @@ def run_nightly(
         status = FAILED if any(load.status == FAILED for load in loads) else SUCCEEDED
         return JobResult(replication.JOB_ID, status, sum(load.rows_held for load in loads))
 
-    updates = {load.job_id: monthly(load) for load in (INPATIENT_LOAD, LAB_LOAD)}
-    jobs = {OUTPATIENT_LOAD.job_id: monthly(OUTPATIENT_LOAD), **updates, replication.JOB_ID: replicate}
-    if stop_after is not None and stop_after not in jobs:
-        raise ValueError(f"stop_after must be one of {list(jobs)}")
-
+    jobs = {load.job_id: monthly(load) for load in (OUTPATIENT_LOAD, INPATIENT_LOAD, LAB_LOAD)}
+    jobs[replication.JOB_ID] = replicate
+    due = list(jobs)
+    if stop_after is not None:
+        if stop_after not in jobs:
+            raise ValueError(f"stop_after must be one of {due}")
+        due = due[: due.index(stop_after) + 1]
     finished = warehouse.folder / "finished_jobs" / run_label(as_of)
-    results: dict[str, JobResult] = {}
-    for job_id, job in jobs.items():
-        if job_id in updates and results[OUTPATIENT_LOAD.job_id].status != SUCCEEDED:
-            results[job_id] = JobResult(job_id, SKIPPED)
-        else:
-            results[job_id] = _finish(job_id, job, finished / job_id, retry_delay)
-        if job_id == stop_after:
-            break
-    return list(results.values())
+
+    def in_turn(job_ids: Sequence[str]) -> list[JobResult]:
+        """Run jobs one after another, the later ones only if the first has succeeded."""
+        results: list[JobResult] = []
+        for job_id in job_ids:
+            if results and results[0].status != SUCCEEDED:
+                results.append(JobResult(job_id, SKIPPED))
+            else:
+                results.append(_finish(job_id, jobs[job_id], finished / job_id, retry_delay))
+        return results
+
+    loads = [job_id for job_id in due if job_id != replication.JOB_ID]
+    copies = [job_id for job_id in due if job_id == replication.JOB_ID]
+    return [result for results in in_parallel(source.spark, in_turn, [loads, copies]) for result in results]
 
 
 def _finish(job_id: str, job: Callable[[], JobResult], receipt: Folder, retry_delay: timedelta) -> JobResult:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import DAY, Moment, Period, month_start, run_clock
+from wardbook.functions.periods import DAY, Moment, Period, month_start, previous_month, run_clock
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import snapshot
 from wardbook.plans.cohorts import FacilityIds
@@ -26,8 +26,7 @@ def load_snapshot(
     as_of = run_clock(as_of)
     audited = warehouse.audit.run("facility_snapshot_load", as_of)
     with audited.task(LOAD_TASK):
-        tables = {name: source.checked(name) for name in snapshot.SNAPSHOT_INPUTS}
-        rows = snapshot.daily_snapshot(tables, as_of, facility_ids, include_last_day)
+        rows = snapshot.daily_snapshot(_inputs(source, previous_month(as_of)), as_of, facility_ids, include_last_day)
         stored = _replace_snapshots(warehouse, rows, lambda day: day == as_of.date(), facility_ids)
     audited.record_facilities(stored)
     return stored
@@ -45,8 +44,7 @@ def backfill(
     months = Period.months(first_month, last_month or month_start(now, -1))
     audited = warehouse.audit.run("snapshot_backfill", now)
     with audited.task(LOAD_TASK):
-        tables = {name: source.checked(name) for name in snapshot.SNAPSHOT_INPUTS}
-        rows = snapshot.month_end_snapshots(tables, months, facility_ids)
+        rows = snapshot.month_end_snapshots(_inputs(source, months), months, facility_ids)
         stored = _replace_snapshots(
             warehouse, rows, lambda day: day.day == 1 and months.first < day <= months.last + DAY, facility_ids
         )
@@ -62,6 +60,10 @@ def close_months(statistics: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
+def _inputs(source: Source, period: Period) -> dict[str, DataFrame]:
+    return {name: source.focused_on(period).checked(name) for name in snapshot.SNAPSHOT_INPUTS}
+
+
 def _replace_snapshots(
     warehouse: Warehouse, rows: DataFrame, is_own_day: Callable[[date], bool], facility_ids: FacilityIds
 ) -> DataFrame:

@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, small_edges: int = SMALL_FOR_COMPONEN
     merges: list[DataFrame] = []
     while (rest := fetch_if_small(edges, small_edges)) is None:
         # Each order serves twice: first a hub takes its best neighbour's name, then all the others follow.
-        merged, edges = _contract(edges, seed=len(merges) // 2)
+        merged, edges = _merge_neighbours(edges, seed=len(merges) // 2)
         merges.append(merged)
 
     labels = from_rows(links.sparkSession, _label_in_memory(rest), columns(node=BIGINT, label=BIGINT))
@@ -59,7 +59,7 @@ def _simple_edges(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each node's ``leader`` among itself and its neighbours, and the edges left between leaders."""
     ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
     rank_a, rank_b = f"xxhash64(a, {seed})", f"xxhash64(b, {seed})"

@@ -38,7 +38,7 @@ WITH fields AS (
     FROM (SELECT *, regexp_full_match(line_text, '{_RECORD}') AS shaped,
               regexp_extract(line_text, '^{_RECORD}$', {PATIENT_PROFILES.names}) AS r
           FROM staged_lines WHERE line_no <> 1)),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN NOT shaped THEN 'bad_shape' WHEN {_HAS_BAD_NUMBER} THEN 'bad_number'
                    WHEN entered_at IS NOT NULL AND (NOT regexp_full_match(entered_at, '{_TIME}')
                        OR entered_at < '0001' OR try_cast(entered_at AS TIMESTAMP) IS NULL) THEN 'bad_time'
@@ -47,7 +47,7 @@ judged AS (
 SELECT file_id, line_no, status, {_TYPED_NUMBERS},
     if(status = 'loaded', try_cast(entered_at AS TIMESTAMP), NULL) AS entered_at,
     if(status = 'loaded', note, NULL) AS note
-FROM judged
+FROM checked
 """
 
 SOURCE_COLUMN_PROFILE = " UNION ALL ".join(

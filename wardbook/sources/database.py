@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardbook.functions.periods import DAY, Period
 from wardbook.functions.text import checked_identifier
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import materialized
 from wardbook.sources.source import Source
 
 CONNECTION_SETTINGS = "spark.wardbook.connection"
@@ -31,6 +32,13 @@ def quoted(column: str) -> str:
     return f'"{checked_identifier(column)}"'
 
 
+def within(column: str, period: Period, kind: str = "TIMESTAMP") -> str:
+    """The test, in standard SQL, whether a column of the type ``kind`` lies in a period."""
+    midnight = " 00:00:00" if kind == "TIMESTAMP" else ""
+    start, end = (f"CAST('{day}{midnight}' AS {kind})" for day in (period.first, period.last + DAY))
+    return f"{quoted(column)} >= {start} AND {quoted(column)} < {end}"
+
+
 class Database:
     """A database that is sent at most ``connections`` statements at a time by one read or write.
 
@@ -78,12 +86,15 @@ class Database:
     def _query(self, sql: str, properties: Mapping[str, str]) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **properties).load()
 
-    def table(self, name: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in parallel ranges of a number or time column if one is named."""
+    def table(self, name: str, split_by: str | None = None, focus: Period | None = None) -> DataFrame:
+        """A whole table, read in parallel ranges of a number or time column with many values, if one is named.
+
+        Ranges of time are made even within ``focus``, for a reader that will filter on that period.
+        """
         whole = self.spark.read.jdbc(self.url, checked_identifier(name), properties=self._properties)
         if split_by is None or self.connections == 1:
             return whole
-        cuts = self._cuts(name, whole.schema[split_by])
+        cuts = self._cuts(name, whole.schema[split_by], focus)
         if not cuts:
             return whole
         column = quoted(split_by)
@@ -94,12 +105,12 @@ class Database:
         ]
         return self.spark.read.jdbc(self.url, name, predicates=portions, properties=self._properties)
 
-    def _cuts(self, table: str, field: T.StructField) -> list[str]:
+    def _cuts(self, table: str, field: T.StructField, focus: Period | None) -> list[str]:
         """SQL literals that divide a column into ranges with about equally many rows.
 
         Ranges of equal width would not do: one mistyped year would leave all the work to one reader.
         """
-        cells = self._histogram(table, field)
+        cells = self._histogram(table, field, focus)
         portion = sum(rows for _, rows in cells) / self.connections
         cuts, filled = [], 0
         for start, rows in cells:
@@ -109,11 +120,12 @@ class Database:
             filled += rows
         return cuts
 
-    def _histogram(self, table: str, field: T.StructField) -> list[tuple[str, int]]:
+    def _histogram(self, table: str, field: T.StructField, focus: Period | None) -> list[tuple[str, int]]:
         """Ascending pairs of a cell's first value and its rows; a cell is a day or a range of numbers."""
         column = quoted(field.name)
+        filled = f"{column} IS NOT NULL"
 
-        def cells(cell: str, where: str = f"{column} IS NOT NULL") -> list[tuple]:
+        def cells(cell: str, where: str) -> list[tuple]:
             """The least value, greatest value and rows of each cell."""
             values = f"SELECT {column} AS v, {cell} AS cell FROM {table} WHERE {where}"
             counts = f"SELECT MIN(v) AS low, MAX(v) AS high, COUNT(*) AS n FROM ({values}) c GROUP BY cell"
@@ -121,10 +133,11 @@ class Database:
 
         if not isinstance(field.dataType, T.NumericType):
             kind = "DATE" if field.dataType == T.DateType() else "TIMESTAMP"
-            return [(f"CAST('{low}' AS {kind})", rows) for low, _, rows in cells(f"CAST({column} AS DATE)")]
+            days = cells(f"CAST({column} AS DATE)", within(field.name, focus, kind) if focus else filled)
+            return [(f"CAST('{low}' AS {kind})", rows) for low, _, rows in days]
 
         # A cell with more than one reader's share is looked at again, more closely.
-        pending, fine = cells("0"), []
+        pending, fine = cells("0", filled), []
         share = sum(rows for _, _, rows in pending) / self.connections
         while pending:
             low, high, rows = pending.pop()
@@ -148,22 +161,24 @@ class Database:
         twice. Each row therefore carries a fixed number and each sending of it a random one, by
         which the database removes the surplus before any real table is touched.
         """
-        numbered = materialize(rows.withColumn(_ROW, F.monotonically_increasing_id()), "upload")
-        sent = numbered.withColumn(_SENDING, F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))"))
         table = f"wardbook_upload_{uuid.uuid4().hex}"
         try:
-            self.append(sent, table)
-            expected = numbered.count()
+            with materialized(rows.withColumn(_ROW, F.monotonically_increasing_id()), "upload") as numbered:
+                sending = F.expr("xxhash64(reflect('java.util.UUID', 'randomUUID'))")
+                self.append(numbered.withColumn(_SENDING, sending), table)
+                expected = numbered.count()
             if self.query(f"SELECT COUNT(*) AS n FROM {table}").first()[0] != expected:
-                row, sending = quoted(_ROW), quoted(_SENDING)
-                twin = f"SELECT 1 FROM {table} t WHERE t.{row} = {table}.{row} AND t.{sending} < {table}.{sending}"
-                index = f"CREATE INDEX {table}_rows ON {table} ({row})"
-                self.execute([index, f"DELETE FROM {table} WHERE EXISTS ({twin})"])
+                self._drop_surplus(table)
             yield table, expected
         finally:
             if self.has_table(table):
                 self.execute([f"DROP TABLE {table}"])
 
+    def _drop_surplus(self, table: str) -> None:
+        row, sending = quoted(_ROW), quoted(_SENDING)
+        twin = f"SELECT 1 FROM {table} t WHERE t.{row} = {table}.{row} AND t.{sending} < {table}.{sending}"
+        self.execute([f"CREATE INDEX {table}_rows ON {table} ({row})", f"DELETE FROM {table} WHERE EXISTS ({twin})"])
+
     def execute(self, statements: Sequence[str]) -> list[int]:
         """Run statements as one transaction and return how many rows each changed."""
         with closing(self._connect()) as connection:
@@ -247,13 +262,17 @@ class DatabaseTable:
 class DatabaseSource(Source):
     """The tables of a database. ``split_by`` names, for the large ones, a column to divide reads by."""
 
-    def __init__(self, database: Database, split_by: Mapping[str, str] | None = None):
+    def __init__(self, database: Database, split_by: Mapping[str, str] | None = None, focus: Period | None = None):
         self.spark = database.spark
         self.database = database
         self.split_by = dict(split_by or {})
+        self.focus = focus
+
+    def focused_on(self, period: Period) -> Source:
+        return DatabaseSource(self.database, self.split_by, period)
 
     def stored(self, name: str) -> DataFrame:
-        return self.database.table(name, self.split_by.get(name))
+        return self.database.table(name, self.split_by.get(name), self.focus)
 
     def declared(self, name: str, schema: T.StructType) -> DataFrame:
         return self.stored(name).select([F.col(field.name).cast(field.dataType) for field in schema])

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardbook.functions.periods import Period
 from wardbook.schemas import SOURCE_TABLES, require_columns
 from wardbook.sources.folders import Folder
 
@@ -37,6 +38,10 @@ class Source(ABC):
         """Like ``table``, but fails at once if the table cannot supply its declared columns."""
         return self.table(name)
 
+    def focused_on(self, period: Period) -> Source:
+        """The same tables, read in the way that best suits a job that wants only one period of them."""
+        return self
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
 
