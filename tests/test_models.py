@@ -135,6 +135,14 @@ def test_registrations_match_in_spite_of_respelling(spark):
     assert_rows(found, [(patient_id, 1, 4, rules) for patient_id, rules in expected])
 
 
+def test_a_long_text_in_place_of_a_name_is_compared_as_a_whole(spark):
+    essay = " ".join(f"word{number}" for number in range(30_000))
+    names = [essay, essay.upper(), f"{essay} more"]
+    patients = [{"patient_id": n, "full_name": name, "birth_date": "1980-01-02"} for n, name in enumerate(names)]
+    found = duplicate_registrations(table(spark, "patients", patients))
+    assert_rows(found.select("patient_id", "person_id"), [(0, 0), (1, 0)])
+
+
 def test_matching_without_cards_finds_those_who_share_one(spark, data_root):
     patients = ParquetSource(spark, data_root / "sf0.1").table("patients")
     found = duplicate_registrations(patients.withColumn("health_card", F.lit(None).cast("decimal(20,0)")))

@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -165,6 +166,21 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, rows):
     assert not path.exists()
 
 
+def test_discarding_scratch_space_spares_what_others_keep_in_the_checkpoint_folder(spark, rows):
+    foreign = Path(spark.conf.get("spark.checkpoint.dir")) / "wardbook-of-another-run"
+    own = Path(scratch.materialize(rows((1, MONDAY)), "test").inputFiles()[0].removeprefix("file:"))
+    foreign.mkdir()
+    scratch.discard_scratch(spark)
+    assert foreign.exists() and not own.exists()
+
+
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_folder(session, "test")
+
+
 def test_rows_are_fetched_only_up_to_their_bound(spark):
     assert len(fetch_if_small(spark.range(5), at_most=5)) == 5
     assert fetch_if_small(spark.range(6), at_most=5) is None

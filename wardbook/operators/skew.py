@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth special handling.
-MIN_HOT_ROWS = 2_000
+MIN_HOT_ROWS = 20_000
 # No more keys than this are hot at once, which bounds what is fetched and broadcast for them.
 MAX_HOT_KEYS = 20_000
 
@@ -77,7 +77,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key, however skewed ``rows`` are.
 
-    A table within the session's broadcast threshold is simply broadcast. Beyond it both sides are
+    Spark itself broadcasts a table within the session's threshold. Beyond it both sides are
     shuffled, except for the rows with a hot key: their few partners, one for each such key, are
     broadcast to them. ``census`` is a cheaper DataFrame with about the same keys as ``rows``, in
     which to look for hot ones.
@@ -87,9 +87,7 @@ def lookup_join(
     keys = list(keys)
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    hot = hot_key_test(rows if census is None else census, keys)
+    hot = None if _fits_broadcast(table) else hot_key_test(rows if census is None else census, keys)
     if hot is None:
         return rows.join(table, keys, how)
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)

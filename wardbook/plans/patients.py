@@ -14,16 +14,19 @@ from wardbook.plans.cohorts import IS_LIVE, STAY, counted_visits, having
 from wardbook.plans.outpatient import IS_PRESCRIBED
 from wardbook.sources.scratch import materialize, materialized
 
-# Two registrations are taken for one person if they agree on both details of any of these rules.
-# "spelling" is the name give or take one typing mistake.
+# Two registrations are taken for one person if, under any rule, they share one of the first values and
+# the second. The spellings of a name allow for one typing mistake.
 MATCH_RULES = {
-    "name+birth_date": ("spelling", "birth_date"),
-    "name+address": ("name", "address"),
-    "name+health_card": ("name", "health_card"),
-    "birth_date+address": ("birth_date", "address"),
-    "birth_date+health_card": ("birth_date", "health_card"),
+    "name+birth_date": ("spellings", "birth_date"),
+    "name+address": ("array(name)", "address"),
+    "name+health_card": ("array(name)", "health_card"),
+    "birth_date+address": ("array(birth_date)", "address"),
+    "birth_date+health_card": ("array(birth_date)", "health_card"),
 }
 
+# A longer text was pasted and not typed, so it has no typing mistakes to allow for and must match word for word.
+_LONGEST_NAME = 200
+
 # What clerks type, in normal form, when they have no name or address.
 PLACEHOLDERS = ("", "null", "none", "na", "n a", "unknown")
 
@@ -104,34 +107,37 @@ def duplicate_registrations(patients: DataFrame) -> DataFrame:
 
 def _match_keys(patients: DataFrame) -> DataFrame:
     """One row per patient and key, the key being a rule's number and 96 bits of hash of its details."""
+    keys = [
+        f"transform({first}, detail -> named_struct('rule', {rule}, 'agreed', concat(detail, '|', {second})))"
+        for rule, (first, second) in enumerate(MATCH_RULES.values())
+    ]
+    return (
+        _normal_details(patients)
+        .selectExpr("patient_id", f"inline(concat({', '.join(keys)}))")
+        .where("agreed IS NOT NULL")
+        .selectExpr("patient_id", "rule", "xxhash64(agreed) AS key", "hash(agreed) AS check")
+    )
+
+
+def _normal_details(patients: DataFrame) -> DataFrame:
+    """Each patient's ``name``, its near ``spellings`` and their ``address`` in normal form; null if not given."""
     placeholders = ", ".join(f"'{text}'" for text in PLACEHOLDERS)
+    is_name = f"length(full_name) <= {_LONGEST_NAME}"
     # Initials and short forms of another word of the name say nothing more.
     full_words = "filter(words, w -> NOT exists(words, v -> v <> w AND startswith(v, w)))"
-    details = (
-        patients.withColumns({"words": plain_words(F.col("full_name")), "place": plain_words(F.col("address"))})
-        .selectExpr(
+    # Family and given names are entered in either order.
+    in_any_order = "array_join(sort_array(split({}, ' ')), ' ')".format
+    return (
+        patients.withColumns({"words": plain_words(F.col("full_name")), "address": plain_words(F.col("address"))})
+        .withColumn("name", F.expr(f"array_join(if({is_name}, {full_words}, words), ' ')"))
+        .withColumn("address", F.array_join("address", " "))
+        .withColumns({name: F.expr(f"if({name} IN ({placeholders}), NULL, {name})") for name in ("name", "address")})
+        .withColumn("spellings", F.coalesce(F.when(F.expr(is_name), near_spellings("name")), F.array("name")))
+        .select(
             "patient_id",
             "birth_date",
             "health_card",
-            f"array_join({full_words}, ' ') AS name",
-            "array_join(place, ' ') AS address",
+            "address",
+            *named(name=in_any_order("name"), spellings=f"transform(spellings, s -> {in_any_order('s')})"),
         )
-        .withColumns({name: F.expr(f"if({name} IN ({placeholders}), NULL, {name})") for name in ("name", "address")})
-        .withColumn("spellings", near_spellings("name"))
-    )
-
-    # Family and given names are entered in either order.
-    def any_order(text: str) -> str:
-        return f"array_join(sort_array(split({text}, ' ')), ' ')"
-
-    values = {"spelling": f"transform(spellings, s -> {any_order('s')})", "name": f"array({any_order('name')})"}
-    keys = [
-        f"transform(coalesce({values.get(first, f'array({first})')}, array()),"
-        f" v -> named_struct('rule', {rule}, 'agreed', concat(v, '|', {second})))"
-        for rule, (first, second) in enumerate(MATCH_RULES.values())
-    ]
-    return (
-        details.selectExpr("patient_id", f"inline(concat({', '.join(keys)}))")
-        .where("agreed IS NOT NULL")
-        .selectExpr("patient_id", "rule", "xxhash64(agreed) AS key", "hash(agreed) AS check")
     )
