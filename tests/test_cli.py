@@ -1,5 +1,6 @@
 """The command line, on the site that is worked out by hand."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -45,6 +46,23 @@ def test_a_failed_load_shows_in_the_exit_status(command, capsys):
     assert "wrong_length" in capsys.readouterr().out
 
 
+def test_tables_stay_whole_when_all_that_is_listed_as_superseded_is_expired(command, warehouse, capsys):
+    for line in ["load outpatient {site} --as-of 2024-01-14", *["load outpatient {site} --as-of 2024-01-15"] * 2]:
+        command(line)
+    command("merge-replica {site}")
+
+    def listed():
+        command("superseded --warehouse {tmp}/store")
+        return [Path(path) for path in capsys.readouterr().out.splitlines()]
+
+    expired = listed()
+    assert [path.name for path in expired] == ["snapshot_date=2024-01-15", "version=1"]
+    for path in expired:
+        shutil.rmtree(path)
+    assert listed() == []
+    assert warehouse.statistics.read().count() == 2 and command("merge-replica {site}") == 0
+
+
 def test_only_tables_in_the_catalog_are_copied(command):
     with pytest.raises(SystemExit, match="patients: the catalog does not list it"):
         command("catch-up patients {site}")
@@ -64,6 +82,7 @@ def test_only_tables_in_the_catalog_are_copied(command):
         ("validate-admissions {site}", "admissions_quarantine"),
         ("merge-admissions {site}", "current_admissions"),
         ("merge-replica {site}", "patients_replica"),
+        ("patient-history {site}", "patient_history"),
         ("archive-visits {site}", "visits_archive/version=2"),
         ("stream lab {site}", "lab_indicators"),
         ("stream-copy visits {site}", "targets/primary/visits"),

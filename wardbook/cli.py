@@ -242,6 +242,12 @@ def merge_replica(site: Site, options: argparse.Namespace) -> None:
     replica.merge(site.source.checked("patients"))
 
 
+def patient_history(site: Site, options: argparse.Namespace) -> None:
+    """Write the dated history of addresses and deposits from the versions piled up in the source's copy."""
+    master, copies = site.source.checked("patients"), site.source.checked("patients_replica")
+    maintenance.PatientReplica(site.warehouse).write_history(master, copies)
+
+
 def archive_visits(site: Site, options: argparse.Namespace) -> None:
     """Move closed months to the archive, in the warehouse's visit tables, which start as the source's."""
     store = maintenance.VisitStore(site.warehouse)
@@ -263,6 +269,12 @@ def stream_copy(site: Site, options: argparse.Namespace) -> None:
     job.start(options.every).awaitTermination()
 
 
+def superseded(site: Site, options: argparse.Namespace) -> None:
+    """List the data that later versions of the tables have replaced. Nothing is removed."""
+    for path in site.warehouse.superseded():
+        print(path)
+
+
 def query(site: Site, options: argparse.Namespace) -> None:
     """Evaluate a named query on a folder of source tables."""
     evaluate = named_queries()[options.name]
@@ -291,9 +303,11 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
     validate_admissions: (*_SITE, "--as-of"),
     merge_admissions: _SITE,
     merge_replica: _SITE,
+    patient_history: _SITE,
     archive_visits: (*_SITE, "--as-of"),
     stream: ("stream", *_SITE, "--every"),
     stream_copy: ("table", *_SITE, "--target", "--every"),
+    superseded: ("--warehouse", "--audit"),
     query: ("name", "--source", "--as-of", "--output"),
 }
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from wardbook.functions.periods import run_label
 from wardbook.jobs.audit import AuditLog
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.statistics import FileStatistics
+from wardbook.sources.tables import VersionedTable
 from wardbook.sources.targets import FolderTarget
 
 DEFAULT_TARGETS = ("primary", "secondary")
@@ -41,3 +43,8 @@ class Warehouse:
     def targets(self) -> list[FolderTarget]:
         """The replication targets to use when no others are given."""
         return [FolderTarget(name, self.folder / "targets" / name) for name in DEFAULT_TARGETS]
+
+    def superseded(self) -> list[str]:
+        """The paths of table data that later versions have replaced, for a retention policy to expire."""
+        homes = [home / name for home in (self.folder, self.folder / "extracts") for name in home.names("")]
+        return [path for home in homes for path in VersionedTable(home, StructType()).superseded()]

@@ -34,6 +34,10 @@ class Source(ABC):
         """All rows of a table, with its declared schema if it has one."""
         return self.declared(name, SOURCE_TABLES[name]) if name in SOURCE_TABLES else self.stored(name)
 
+    def schema_of(self, name: str) -> StructType:
+        """The columns with which ``table`` gives a table."""
+        return SOURCE_TABLES[name] if name in SOURCE_TABLES else self.stored(name).schema
+
     def checked(self, name: str) -> DataFrame:
         """Like ``table``, but fails at once if the table cannot supply its declared columns."""
         return self.table(name)
@@ -76,7 +80,7 @@ class ParquetSource(Source):
         """A table's files as they arrive. A file must be complete when it appears, and never change."""
         if not Folder(self.spark, self.folder).exists():
             raise FileNotFoundError(f"there is no source folder {self.folder}")
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name])
+        reader = self.spark.readStream.schema(self.schema_of(name))
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
         # The file source takes a folder or a pattern but not one file; this pattern matches either.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -121,9 +121,9 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The latest state of the table."""
-        if self._known is None or self._home(self._known.number + 1).exists():
-            numbers = [int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION)]
-            self._known = self.version(max(numbers, default=0))
+        known = self._known
+        if known is None or self._home(known.number + 1).exists() or not self._home(known.number).exists():
+            self._known = self.version(max(self._numbers(), default=0))
         return self._known
 
     def read(self, partitions: Iterable | None = None, version: Version | None = None) -> DataFrame:
@@ -166,8 +166,12 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The paths of data that only earlier versions use, for a retention policy to expire."""
         latest = self.current()
-        earlier = {place for number in range(1, latest.number) for place in self.version(number).folders.values()}
-        return [(self.folder / place).path for place in sorted(earlier - set(latest.folders.values()))]
+        earlier = [self.version(number) for number in self._numbers() if number < latest.number]
+        places = {place for version in earlier for place in version.folders.values()} - set(latest.folders.values())
+        return [home.path for home in (self.folder / place for place in sorted(places)) if home.exists()]
+
+    def _numbers(self) -> list[int]:
+        return [int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION)]
 
     def _publish(
         self, rows: DataFrame, base: Version, kept: dict[str, str], marks: Mapping[str, object] | None

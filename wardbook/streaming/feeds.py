@@ -44,7 +44,7 @@ class Replication(StreamJob):
         self.job_id = f"stream_replication_{table_name}"
         self.targets = targets
         self.table_name = table_name
-        stored = SOURCE_TABLES[table_name]
+        stored = source.schema_of(table_name)
         renamed = zip(column_names or stored.names, stored, strict=True)
         self.schema = StructType([StructField(name, field.dataType) for name, field in renamed])
 
