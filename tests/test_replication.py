@@ -12,6 +12,7 @@ from tests.support import NOW, UnreliableTarget, assert_rows, at, records, table
 from wardbook.jobs import replication
 from wardbook.jobs.audit import AuditedRun
 from wardbook.jobs.catch_up import CatchUpCopy
+from wardbook.jobs.warehouse import Warehouse
 from wardbook.schemas import PATIENTS, REPLICATED_TABLES, VISITS
 from wardbook.sources.source import ParquetSource
 from wardbook.sources.targets import FolderTarget
@@ -88,6 +89,13 @@ def test_a_retry_loads_the_staged_slice_into_the_target_that_was_down(spark, sou
     assert_rows(failures, [("load_secondary:patients", "ConnectionError: secondary is down", 1)])
 
 
+def test_two_sites_can_feed_one_target_at_the_same_time(source, folder):
+    central = FolderTarget("central", folder / "central")
+    for site in ("north", "south", "north"):
+        replication.replicate_table(source, Warehouse(folder / site), [central], "patients", NOW)
+    assert central.read("patients", PATIENTS).count() == 2 * len(ARRIVED)
+
+
 def test_a_target_that_cannot_be_written_fails_alone(source, warehouse):
     warehouse.folder.write_note("blocked", "a file where a folder should be")
     targets = [FolderTarget("blocked", warehouse.folder / "blocked"), warehouse.targets()[0]]

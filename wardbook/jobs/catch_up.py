@@ -36,6 +36,7 @@ class CatchUpCopy:
         self.table_name = checked_identifier(table_name)
         self.destination = AppendTable(warehouse.folder / "catch_up" / table_name, extended(schema, copied_at=TIME))
         self._audit = warehouse.audit
+        self._sent_as = warehouse.batch_name
 
     def position(self) -> datetime | None:
         """The time up to which all visible rows have been copied; ``None`` before the first run."""
@@ -56,11 +57,11 @@ class CatchUpCopy:
     def forward(self, target: Target, column_names: Sequence[str] | None = None) -> list[Load]:
         """Load the batches that a target lacks, oldest first, until one fails. The next call goes on from there."""
         newest_first = reversed(self.destination.batches())
-        lacking = list(takewhile(lambda batch: target.held(self.table_name, batch) is None, newest_first))
+        lacking = takewhile(lambda batch: target.held(self.table_name, self._sent_as(batch)) is None, newest_first)
         loads = []
-        for batch in reversed(lacking):
+        for batch in sorted(lacking):
             rows = as_delivered(self.destination.read([batch]).drop("copied_at"), column_names)
-            loads.append(load_batch(target, self.table_name, batch, rows))
+            loads.append(load_batch(target, self.table_name, self._sent_as(batch), rows))
             record_loads(self._audit.run(JOB_ID, run_clock(batch)), loads[-1:])
             if loads[-1].error:
                 break

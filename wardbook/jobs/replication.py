@@ -68,7 +68,7 @@ class ChangeWindow:
         self.as_of: datetime = run_clock(as_of)
         self.lookback = lookback
         since = run_label(self.as_of - lookback)
-        self.batch = f"{since}-{run_label(self.as_of)}"
+        self.batch = warehouse.batch_name(f"{since}-{run_label(self.as_of)}")
         self.folder = warehouse.staging(JOB_ID, self.as_of) / f"since-{since}"
         self.audited = warehouse.audit.run(JOB_ID, self.as_of, self.batch)
 
@@ -149,11 +149,12 @@ def load_history(
     entries: Sequence[Entry], warehouse: Warehouse, target: Target, as_of: Moment | None = None
 ) -> list[Load]:
     """Fill a new target with all rows of the tables in ``entries``. Tables that it has taken are skipped."""
+    batch = warehouse.batch_name(INITIAL_BATCH)
 
     def copy(entry: Entry) -> Load:
         if entry.error:
             return Load(entry.table_name, target.name, FAILED, error=entry.error)
-        return load_batch(target, entry.table_name, INITIAL_BATCH, as_delivered(entry.rows, entry.column_names))
+        return load_batch(target, entry.table_name, batch, as_delivered(entry.rows, entry.column_names))
 
     loads = in_parallel(warehouse.spark, copy, entries)
     record_loads(warehouse.audit.run("mapped_initial_load", run_clock(as_of), INITIAL_BATCH), loads)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import suppress
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -32,6 +35,19 @@ class Warehouse:
         """An empty warehouse in the session's scratch space, for trying a job out."""
         return cls(scratch_folder(spark, "warehouse"))
 
+    def batch_name(self, label: str) -> str:
+        """The name under which targets know a batch, so that two sites can feed one target at the same hour."""
+        return f"{label}-{self._identity}"
+
+    @cached_property
+    def _identity(self) -> str:
+        home = self.folder / "identity"
+        if not home.exists():
+            with suppress(FileExistsError), home.draft() as draft:
+                draft.write_note("identity.json", uuid.uuid4().hex[:12])
+                draft.publish()
+        return home.read_note("identity.json")
+
     def staging(self, job_id: str, as_of: datetime) -> Folder:
         """The staging area of one run of one job, which no other shares."""
         return self.folder / "staging" / job_id / run_label(as_of)

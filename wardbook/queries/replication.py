@@ -103,7 +103,9 @@ def mapped_initial_load(spark: SparkSession, data_dir: str, as_of: Moment = AS_O
     target = warehouse.targets()[0]
     entries = replication.catalog_entries(ParquetSource(spark, data_dir))
     loads = replication.load_history(entries, warehouse, target, as_of)
-    loaded = [entry for entry, load in zip(entries, loads, strict=True) if not load.error]
+    if broken := [load for entry, load in zip(entries, loads, strict=True) if load.error and not entry.error]:
+        raise RuntimeError(f"tables with a usable catalog entry could not be loaded: {broken}")
+    loaded = [entry for entry in entries if not entry.error]
 
     def received(entry: replication.Entry) -> DataFrame:
         stored = target.read(entry.table_name, entry.rows.toDF(*entry.column_names).schema)
