@@ -1,24 +1,17 @@
-"""Connected components and PageRank.
+"""Connected components and PageRank, as Spark jobs that store their steps. No edge is ever fetched."""
 
-Both iterate as Spark jobs, storing each step. Once what is left is known to be small, the remaining
-steps are done in memory, where they take milliseconds and not a job each.
-"""
-
-import math
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from wardbook.functions.sql import named
 from wardbook.operators.skew import lookup_join
-from wardbook.schemas import BIGINT, DOUBLE, columns
-from wardbook.sources.local import fetch_if_small, from_rows
 from wardbook.sources.scratch import materialize
 
-# The most edges that are ever fetched. PageRank takes a hundred steps, so more is worth fetching for it.
-SMALL_FOR_COMPONENTS = 50_000
-SMALL_FOR_RANKING = 500_000
+_STEPS_PER_STORE = 8
+# A node's edges are dealt into lanes of about this many, so that no task has to take all those of a hub.
+_EDGES_PER_LANE = 100_000
 
 
 def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame:
@@ -33,108 +26,78 @@ def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     return spokes.selectExpr(*group, "a", f"{node} AS b").distinct()
 
 
-def connected_components(links: DataFrame, small_edges: int = SMALL_FOR_COMPONENTS) -> DataFrame:
-    """For links ``a, b`` between bigint nodes: each linked ``node``, its ``component`` and its ``size``.
-
-    A component is named by its least node. Every step merges each node into the neighbour that comes
-    first in a pseudo-random order, which shrinks even a long chain by a constant factor (Boegeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
-    """
-    edges = materialize(_simple_edges(links), "edges")
-    merges: list[DataFrame] = []
-    while (rest := fetch_if_small(edges, small_edges)) is None:
-        # Each order serves twice: first a hub takes its best neighbour's name, then all the others follow.
-        merged, edges = _merge_neighbours(edges, seed=len(merges) // 2)
-        merges.append(merged)
-
-    labels = from_rows(links.sparkSession, _label_in_memory(rest), columns(node=BIGINT, label=BIGINT))
-    for merged in reversed(merges):
-        followed = lookup_join(merged, labels.toDF("leader", "label"), ["leader"])
-        labels = materialize(followed.selectExpr("node", "coalesce(label, leader) AS label"), "labels")
-    components = labels.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return lookup_join(labels, components, ["label"], "inner").drop("label")
-
-
-def _simple_edges(links: DataFrame) -> DataFrame:
-    return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _merge_neighbours(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``leader`` among itself and its neighbours, and the edges left between leaders."""
-    ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
-    rank_a, rank_b = f"xxhash64(a, {seed})", f"xxhash64(b, {seed})"
-    first = F.expr(f"min_by(if({rank_a} < {rank_b}, a, b), least({rank_a}, {rank_b})) AS leader")
-    leaders = materialize(ends.groupBy("node").agg(first), "leaders")
-    renamed = (
-        lookup_join(ends, leaders, ["node"], "inner")
-        .groupBy("a", "b")
-        .agg(F.expr("min(leader) AS low"), F.expr("max(leader) AS high"))
-        .selectExpr("low AS a", "high AS b")
-    )
-    return leaders, materialize(_simple_edges(renamed), "edges")
-
+def _measured(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict]:
+    """Store ``rows``, and take aggregates of them on the way."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**measures)), purpose), observation.get
 
-def _label_in_memory(edges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    parent: dict[int, int] = {}
 
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def component_roots(links: DataFrame) -> DataFrame:
+    """For links ``a, b`` between bigint nodes: each linked ``node`` and the least one it reaches, ``component``.
 
-    for a, b in edges:
-        parent[root(b)] = root(a)
-    return [(node, root(node)) for node in parent]
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, small_edges: int = SMALL_FOR_RANKING
-) -> DataFrame:
+    This is union-find with all nodes acting at once. A node takes the least of its smaller neighbours
+    as its parent. In each step it moves on to its grandparent, which halves every path, and hands its
+    other links up to the parents, which unites their trees. The links never grow in number.
+    """
+    while True:
+        edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
+        edges = materialize(edges, "edges")
+        ends = edges.selectExpr("stack(2, node, lower, lower, bigint(NULL)) AS (node, lower)")
+        tree = ends.groupBy("node").agg(*named(parent="min(lower)", unsettled="count(lower) > 0 AND count(*) > 1"))
+        tree, totals = _measured(tree, "parents", unsettled="count_if(unsettled)")
+        parents = tree.selectExpr("node", "coalesce(parent, node) AS component")
+        if not totals["unsettled"]:
+            return parents
+        above = lookup_join(edges, parents, ["node"], "inner")
+        above = lookup_join(above, parents.toDF("lower", "b"), ["lower"], "inner", census=edges)
+        links = above.selectExpr("if(lower = component, node, component) AS a", "b")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Like ``component_roots``, with the number of nodes in the component, ``size``."""
+    roots = component_roots(links)
+    sizes = roots.groupBy("component").agg(*named(size="count(*)"))
+    return lookup_join(roots, sizes, ["component"], "inner").select("node", "component", "size")
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The ``score`` of each ``node`` of a graph given as ``source, target, weight``, each pair once.
 
     A node passes its score on in proportion to the weights, or to all nodes alike if it has none to
     follow; an edge of weight 0 only declares its nodes. Scores add up to 1, and their errors to at
-    most ``tolerance``. ``edges`` is read many times, so it should be stored.
+    most ``tolerance``. ``edges`` is read several times, so it should be stored.
+
+    What all nodes receive alike only scales the solution. So it is held fixed for several steps, which
+    then need no action between them, and is set anew whenever the scores are stored.
     """
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    small = fetch_if_small(edges.select("source", "target", "weight"), small_edges)
-    if small is not None:
-        return from_rows(edges.sparkSession, _rank_in_memory(small, damping, steps), columns(node=BIGINT, score=DOUBLE))
-
-    nodes = materialize(edges.selectExpr("explode(array(source, target)) AS node").distinct(), "nodes")
-    count = nodes.count()
-    used = edges.where("weight > 0").withColumnRenamed("source", "node")
-    outflow = used.groupBy("node").agg(F.expr("sum(weight) AS outflow"))
-    shares = materialize(
-        lookup_join(used, outflow, ["node"], "inner").selectExpr("node", "target", "weight / outflow AS share"),
-        "shares",
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
+    nodes = ends.groupBy("node").agg(*named(outflow="sum(weight)", lanes=f"1 + count(*) DIV {_EDGES_PER_LANE}"))
+    nodes, totals = _measured(nodes, "nodes", mass="count(*)", passed="count_if(outflow > 0)")
+    count, scores = totals["mass"], nodes.withColumn("score", F.lit(1.0))
+    if not count:
+        return scores.select("node", "score")
+
+    onward = lookup_join(edges.where("weight > 0").withColumnRenamed("source", "node"), nodes, ["node"], "inner")
+    onward = onward.selectExpr("node", "pmod(xxhash64(target), lanes) AS lane", "target", "weight / outflow AS share")
+    # A loop without a share keeps every node in the result, along with what is known about it.
+    loops = nodes.selectExpr("node", "0L AS lane", "node AS target", "0D AS share", "outflow", "lanes")
+    shares = materialize(onward.unionByName(loops, allowMissingColumns=True), "shares")
+    while True:
+        alike = (totals["mass"] - damping * totals["passed"]) / count
+        for _ in range(_STEPS_PER_STORE):
+            scores = _pass_on(scores, shares, damping, alike)
+        measures = {"mass": "sum(score)", "passed": "sum(if(outflow > 0, score, 0))", "change": "sum(abs(score - old))"}
+        scores, totals = _measured(scores, "scores", **measures)
+        if 2 * totals["change"] / totals["mass"] * damping / (1 - damping) <= tolerance:
+            return scores.select("node", (F.col("score") / totals["mass"]).alias("score"))
+
+
+def _pass_on(scores: DataFrame, shares: DataFrame, damping: float, alike: float) -> DataFrame:
+    offered = scores.selectExpr("node", "explode(sequence(0L, lanes - 1)) AS lane", "score")
+    received = named(
+        score=f"{alike!r}D + {damping!r}D * sum(score * share)",
+        old="max(if(lanes IS NULL, NULL, score))",
+        outflow="max(outflow)",
+        lanes="max(lanes)",
     )
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(steps):
-        sent = lookup_join(shares, scores, ["node"], "inner").selectExpr(
-            "target AS node", f"{damping}D * score * share AS received", "0D AS score"
-        )
-        tallies = sent.unionByName(scores.withColumn("received", F.lit(0.0))).groupBy("node")
-        step = materialize(tallies.agg(F.expr("sum(received) AS received"), F.expr("sum(score) AS old")), "scores")
-        unsent = (1 - step.agg(F.sum("received")).first()[0]) / count
-        step = step.withColumn("score", F.col("received") + unsent)
-        scores = step.select("node", "score")
-        if step.agg(F.expr("sum(abs(score - old))")).first()[0] * damping / (1 - damping) <= tolerance:
-            break
-    return scores
-
-
-def _rank_in_memory(edges: Sequence[tuple[int, int, int]], damping: float, steps: int) -> list[tuple[int, float]]:
-    if not edges:
-        return []
-    *ends, weight = map(np.array, zip(*edges, strict=True))
-    nodes = np.unique(ends)
-    source, target = np.searchsorted(nodes, ends)
-    outflow = np.bincount(source, weight)[source]
-    share = np.divide(weight, outflow, out=np.zeros(len(edges)), where=outflow > 0)
-    scores = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        received = damping * np.bincount(target, scores[source] * share, len(nodes))
-        scores = received + (1 - received.sum()) / len(nodes)
-    return list(zip(nodes.tolist(), scores.tolist(), strict=True))
+    return shares.join(offered, ["node", "lane"]).groupBy("target").agg(*received).withColumnRenamed("target", "node")
