@@ -71,6 +71,10 @@ def merge_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.n
     return np.concatenate([starts[:1], starts[apart + 1]]), np.concatenate([reach[apart], reach[-1:]])
 
 
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return -np.expm1(-np.logaddexp(0, logits))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one, by the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

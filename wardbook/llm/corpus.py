@@ -11,6 +11,8 @@ from wardbook.sources.scratch import scratch_folder
 MAX_CLASSES = 1_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups let the next step split the files finely. Hashes and texts gain nothing from a dictionary.
+_LAYOUT = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.enable.dictionary": False}
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -35,18 +37,19 @@ def documents_of(rows: DataFrame) -> DataFrame:
     return one_row_per_id(rows.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
+def store(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     """Write ``rows`` as Parquet into the shared checkpoint folder and read them from there.
 
     That cuts their lineage, so the shuffle files behind them are released at once. An operator then
-    needs the disk space of its largest step, and not that of all steps together.
+    needs the disk space of its largest step, and not that of all steps together. ``large_rows`` is for
+    rows of megabytes, of which a reader should hold only a few at a time.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose).path
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.options(**_LAYOUT, maxRecordsPerFile=8 if large_rows else 0).parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,16 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.llm import exact_dedup, language, packing, toxicity
+from wardbook.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    substring_dedup,
+    toxicity,
+)
 from wardbook.sources.source import ParquetSource
 
 SEQUENCE_TOKENS = 1024
@@ -52,6 +61,27 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read(spark, data_dir, "documents"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies: a similarity of 0.85 or more in four-word shingles."""
+    return jaccard_join.near_duplicates(read(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat, or nearly repeat, an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 50-word runs of earlier ones, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(read(spark, data_dir, "documents"), min_words=50)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, and the closest one."""
+    return decontamination.contamination(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
     pieces = packing.token_pieces(read(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS)

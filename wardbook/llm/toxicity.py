@@ -61,10 +61,6 @@ def _softplus(logits: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, logits)
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return -np.expm1(-_softplus(logits))
-
-
 def _occurrences(sentences: _Sentences, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sentence of every occurrence of one of the sorted ``known`` features, and that feature's number."""
     features = sentences.features.ravel()
@@ -90,7 +86,7 @@ class ToxicityModel:
         sentence, feature = _occurrences(sentences, self.features)
         logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
         hazard = _softplus(self.leak) + np.bincount(arrays.owners_of(sentences.offsets), _softplus(logits), len(texts))
-        scores = _sigmoid(logits)
+        scores = arrays.sigmoid(logits)
         worst = np.flatnonzero(scores >= threshold)
         spans = {"start": sentences.starts[worst], "stop": sentences.stops[worst], "score": scores[worst]}
         offences = arrays.nested(np.searchsorted(worst, sentences.offsets), **spans)
@@ -109,7 +105,10 @@ def train(
     sample = training_sample(documents, marked, max_rows, max_bytes)
     if len(sample["label"].unique()) < 2:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias=-np.inf)
-    texts, toxic = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, steps)
+
+
+def _fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     fresh = _first_of_their_kind(texts, toxic)
     texts, toxic = texts.filter(fresh), toxic[fresh]
     features, penalties = _candidate_features(texts, toxic)
@@ -158,14 +157,18 @@ def _candidate_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray,
     usual = max(exposure[1] / exposure.sum(), toxic.mean())
     share = (in_toxic + 0.1 * usual) / (in_toxic + in_clean + 0.1)
     evidence = in_toxic * np.log(share / usual) + in_clean * np.log((1 - share) / (1 - usual))
-    leaning = (features != 0) & (in_toxic >= 2) & (share > (1 + usual) / 2)
-    return features[leaning], _sigmoid(np.log(len(features) + 1) - evidence[leaning])
+    leaning = (features != 0) & (in_toxic >= 2) & (share > usual) & (evidence > 2)
+    return features[leaning], arrays.sigmoid(np.log(len(features) + 1) - evidence[leaning])
 
 
 def _maximise_likelihood(
     sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, steps: int
 ) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and leak, by projected Adam. No weight is negative, so no word can excuse another."""
+    """Weights, bias and leak, by projected Adam.
+
+    No weight is negative, so no word can excuse another. The penalty sets in late, because a weight
+    must first grow for a while before the likelihood notices it at all.
+    """
     values = np.concatenate([np.zeros(len(penalty)), [_UNLIKELY, _UNLIKELY / 2]])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
@@ -173,9 +176,9 @@ def _maximise_likelihood(
         logits = bias + np.bincount(sentence, weights[feature], len(document))
         hazard = _softplus(leak) + np.bincount(document, _softplus(logits), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_logit = by_hazard[document] * _sigmoid(logits)
-        by_weight = np.bincount(feature, by_logit[sentence], len(weights)) + penalty
-        gradient = np.concatenate([by_weight, [by_logit.sum(), by_hazard.sum() * _sigmoid(leak)]])
+        by_logit = by_hazard[document] * arrays.sigmoid(logits)
+        by_weight = np.bincount(feature, by_logit[sentence], len(weights)) + penalty * (step > steps // 5)
+        gradient = np.concatenate([by_weight, [by_logit.sum(), by_hazard.sum() * arrays.sigmoid(leak)]])
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         values -= 0.5 * (1 - step / steps) * mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-9)
@@ -196,3 +199,9 @@ def score(rows: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> Data
         return pa.concat_arrays([model.judge(texts[part], threshold) for part in arrays.slices(texts)])
 
     return with_fields(rows, judge, "text")
+
+
+def without_toxic(rows: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows whose ``text`` scores below ``threshold``, with all their columns as they were."""
+    wrapped = rows.select(F.struct("*").alias("row"), "text")
+    return score(wrapped, model).where(F.col("score") < threshold).select("row.*")
