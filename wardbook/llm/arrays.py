@@ -36,7 +36,7 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -
 
 def strings(texts: pa.Array) -> list[str]:
     """The texts as Python strings; bytes that are not UTF-8 become replacement characters."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:

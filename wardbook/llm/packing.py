@@ -13,66 +13,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
 
 from wardbook.llm import arrays
 from wardbook.llm.corpus import documents_of, store
+from wardbook.llm.tokenising import ID_TYPE, Encoder, Vocabulary
 from wardbook.schemas import BIGINT, columns
 from wardbook.sources.local import from_rows
 
-ID_TYPE = np.dtype("<u4")
-
 # Pieces are ranked in lanes of at least this many rows. There are at most this many lanes, plus one per length.
 _LANE_ROWS = 100
 _MAX_LANES = 1 << 17
-_TOKENISE_BYTES = 12 << 20
-_WORDS_PER_CALL = 2_000
-# The bytes with which a white-space or control character can start in UTF-8.
-_BLANK_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether no token can reach across the space that precedes a word."""
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
-    )
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that precedes a word, and the offsets of each text's words."""
-    content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
-    bounds = arrays.offsets_of(pc.binary_length(texts).to_numpy())
-    spaces = np.flatnonzero(content[:-1] == arrays.SPACE)
-    is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[~np.isin(content[spaces + 1], _BLANK_STARTS)]] = is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
-    return words, np.searchsorted(cuts, bounds)
-
-
-def _token_ids(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[np.ndarray]:
-    """The ids of each text. Where the tokenizer allows it, each distinct word of the batch is encoded only once."""
-    words, offsets = _words(texts) if _splits_before_words(tokenizer) else (texts, np.arange(len(texts) + 1))
-    words = words.dictionary_encode()
-    known, counts = [np.zeros(0, ID_TYPE)], [np.zeros(0, np.int64)]
-    for start in range(0, len(words.dictionary), _WORDS_PER_CALL):
-        some = arrays.strings(words.dictionary[start : start + _WORDS_PER_CALL])
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        known.append(np.array(encoded.ids, ID_TYPE))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    known, counts = np.concatenate(known), np.concatenate(counts)
-    firsts, numbers = arrays.offsets_of(counts), words.indices.to_numpy()
-    for text in np.split(numbers, offsets[1:-1]):
-        yield known[arrays.ranges(firsts[text], counts[text])]
+_TOKENISE_BYTES = 16 << 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str | os.PathLike, capacity: int, end_id: int = 0) -> DataFrame:
@@ -82,15 +35,13 @@ def token_pieces(documents: DataFrame, tokenizer_file: str | os.PathLike, capaci
     or empty text is its end id alone. Rows without an id are left out, and rows that share one count
     once. The tokenizer's file is read where the job is submitted, and sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    vocabulary = Vocabulary.of(Path(tokenizer_file).read_text(encoding="utf-8"))
     names = ["doc_id", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        encoder = Encoder(vocabulary)
         for batch in arrays.small_batches(batches, _TOKENISE_BYTES):
-            encoded = _token_ids(tokenizer, batch["text"])
+            encoded = encoder.encode(batch["text"])
             for part in arrays.slices(batch["text"]):
                 pieces = []
                 for doc_id in batch["doc_id"][part].to_pylist():
