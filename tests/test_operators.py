@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -174,27 +175,27 @@ def test_star_links_connect_a_group_with_one_link_per_member(spark, chance):
     assert_rows(graph.star_links(numbers(spark, "tie node", members), ["tie"], "node"), expected)
 
 
-@pytest.mark.parametrize("small_edges", [10_000, 25])
-def test_components_of_chains_stars_and_random_links(spark, small_hot_keys, small_edges):
+def test_components_of_chains_stars_and_random_links(spark, small_hot_keys):
     chance = random.Random(3)
     links = [
         *((node, node + 1) for node in range(60)),
+        *pairwise(chance.sample(range(2000, 2500), 500)),
         *((1000, node) for node in range(900, 1100)),
         *((chance.randint(-150, -1), chance.randint(-150, -1)) for _ in range(90)),
     ]
     least = components(links)
     sizes = Counter(least.values())
-    found = graph.connected_components(numbers(spark, "a b", links), small_edges)
+    found = graph.connected_components(numbers(spark, "a b", links))
     assert_rows(found.select("node", "component", "size"), [(node, root, sizes[root]) for node, root in least.items()])
 
 
-def test_components_can_be_finished_without_fetching_any_edge(spark):
-    found = graph.connected_components(numbers(spark, "a b", [(1, 2), (3, 2), (8, 9)]), small_edges=0)
+def test_components_ignore_loops_and_repeated_links(spark):
+    found = graph.connected_components(numbers(spark, "a b", [(1, 2), (2, 1), (3, 2), (5, 5), (8, 9)]))
     assert_rows(found.select("node", "component"), [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)])
 
 
-@pytest.mark.parametrize(("small_edges", "damping", "tolerance"), [(100, 0.85, 1e-13), (0, 0.5, 1e-4)])
-def test_page_rank_solves_its_equation(spark, small_edges, damping, tolerance):
+def test_page_rank_solves_its_equation_with_hubs_dealt_into_lanes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_EDGES_PER_LANE", 2)
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 5), (3, 4, 2), (4, 4, 0), (5, 5, 0)]
-    found = graph.page_rank(numbers(spark, "source target weight", edges), damping, tolerance, small_edges)
-    assert dict(rows_of(found)) == pytest.approx(solve_page_rank(edges, damping), abs=tolerance)
+    found = graph.page_rank(numbers(spark, "source target weight", edges))
+    assert dict(rows_of(found)) == pytest.approx(solve_page_rank(edges, damping=0.85), abs=1e-13)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
@@ -26,10 +26,13 @@ def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     return spokes.selectExpr(*group, "a", f"{node} AS b").distinct()
 
 
-def _measured(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict]:
-    """Store ``rows``, and take aggregates of them on the way."""
-    observation = Observation()
-    return materialize(rows.observe(observation, *named(**measures)), purpose), observation.get
+def _measured(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, Row]:
+    """Store ``rows``, and take aggregates of them.
+
+    ``observe`` would save a job, but in Spark 4.1 it leaves the session unable to apply fitted MLlib models.
+    """
+    stored = materialize(rows, purpose)
+    return stored, stored.agg(*named(**measures)).first()
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -44,9 +47,9 @@ def component_roots(links: DataFrame) -> DataFrame:
         edges = materialize(edges, "edges")
         ends = edges.selectExpr("stack(2, node, lower, lower, bigint(NULL)) AS (node, lower)")
         tree = ends.groupBy("node").agg(*named(parent="min(lower)", unsettled="count(lower) > 0 AND count(*) > 1"))
-        tree, totals = _measured(tree, "parents", unsettled="count_if(unsettled)")
+        tree = materialize(tree, "parents")
         parents = tree.selectExpr("node", "coalesce(parent, node) AS component")
-        if not totals["unsettled"]:
+        if tree.where("unsettled").isEmpty():
             return parents
         above = lookup_join(edges, parents, ["node"], "inner")
         above = lookup_join(above, parents.toDF("lower", "b"), ["lower"], "inner", census=edges)
@@ -60,7 +63,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return lookup_join(roots, sizes, ["component"], "inner").select("node", "component", "size")
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13) -> DataFrame:
     """The ``score`` of each ``node`` of a graph given as ``source, target, weight``, each pair once.
 
     A node passes its score on in proportion to the weights, or to all nodes alike if it has none to

@@ -76,6 +76,18 @@ def running(
     aggregate that first merges those it does not. Ordinary keys are shuffled once for both steps.
     ``census`` is a cheaper DataFrame with about the same keys, in which to look for hot ones.
     """
+    return running_apart(hot_key_test(rows if census is None else census, keys), rows, keys, order, folds, combine)
+
+
+def running_apart(
+    hot: Column | None,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    folds: Mapping[str, Fold],
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """``running`` with a known test for the hot keys, which may look at only some of the ``keys``."""
 
     def valued(part: DataFrame) -> DataFrame:
         return (combine(part) if combine else part).withColumns({name: fold.value for name, fold in folds.items()})
@@ -83,7 +95,6 @@ def running(
     def in_one_window(part: DataFrame) -> DataFrame:
         return _fold(valued(part.repartition(*keys) if combine else part), keys, order, folds)
 
-    hot = hot_key_test(rows if census is None else census, keys)
     if hot is None:
         return in_one_window(rows)
     return in_one_window(rows.where(~hot)).unionByName(_fold_in_ranges(valued(rows.where(hot)), keys, order, folds))
