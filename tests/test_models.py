@@ -9,7 +9,7 @@ from tests.awkward import awkward_tables
 from tests.support import NOW, assert_matches_sql, assert_rows, records, rows_of, sql_engine, table, write_tables
 from wardbook.functions.periods import Period, previous_month
 from wardbook.models import forecast, peers, risk
-from wardbook.plans.patients import duplicate_registrations
+from wardbook.plans.matching import duplicate_registrations
 from wardbook.queries import predictions, predictions_sql
 from wardbook.schemas import BIGINT, DOUBLE, columns
 from wardbook.sources.local import from_rows
@@ -135,12 +135,37 @@ def test_registrations_match_in_spite_of_respelling(spark):
     assert_rows(found, [(patient_id, 1, 4, rules) for patient_id, rules in expected])
 
 
-def test_a_long_text_in_place_of_a_name_is_compared_as_a_whole(spark):
+def test_a_typing_mistake_is_allowed_for_in_a_name_of_any_length(spark):
     essay = " ".join(f"word{number}" for number in range(30_000))
-    names = [essay, essay.upper(), f"{essay} more"]
+    names = [essay, essay.upper(), f"{essay} more", f"x{essay[1:]}", essay[-240:], f"{essay[-240:-100]}{essay[-99:]}"]
     patients = [{"patient_id": n, "full_name": name, "birth_date": "1980-01-02"} for n, name in enumerate(names)]
     found = duplicate_registrations(table(spark, "patients", patients))
-    assert_rows(found.select("patient_id", "person_id"), [(0, 0), (1, 0)])
+    assert_rows(found.select("patient_id", "person_id"), [(0, 0), (1, 0), (3, 0), (4, 4), (5, 4)])
+
+
+def test_candidates_are_verified_on_all_their_details(spark):
+    patients = records(
+        "patient_id full_name birth_date address",
+        (1, "Tavori Melusk", "2010-03-04", "9 Skel Lane"),
+        (2, "Zetra Melusk", "2010-03-04", "9 Skel Lane"),
+        (3, "Brisel Okan", "1950-06-07", "4 Dorn Road"),
+        (4, "Brisel Okan", "1985-06-07", "4 Dorn Road"),
+        (5, "Kenoin Drusal", None, "7 Pezho Close"),
+        (6, "Kenoim Drusal", "1971-02-03", "7 Pezho Close"),
+        (7, "Vemel Tredou", "1990-03-11", "12 Quom Street"),
+        (8, "Vemel Tredou", "1990-11-03", "12 Quom St."),
+        (9, "Vemel Tredou", None, "13 Quom Street"),
+        (10, "Irovat Melusk", "2010-03-04", "9 Skel Lane"),
+    )
+    found = duplicate_registrations(table(spark, "patients", patients))
+    assert_rows(found.select("patient_id", "person_id"), [(5, 5), (6, 5), (7, 7), (8, 7)])
+
+
+def test_a_very_common_key_is_neither_dropped_nor_paired_in_full(spark, small_hot_keys):
+    names = ["Tavori Melusk", "Melusk Tavori", "Tavori Melsuk"]
+    patients = [{"patient_id": n, "full_name": names[n % 3], "birth_date": "1900-01-01"} for n in range(3_000)]
+    found = duplicate_registrations(table(spark, "patients", patients))
+    assert_rows(found.groupBy("person_id", "registrations").count(), [(0, 3_000, 3_000)])
 
 
 def test_matching_without_cards_finds_those_who_share_one(spark, data_root):

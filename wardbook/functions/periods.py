@@ -24,10 +24,14 @@ EPOCH = datetime(1970, 1, 1)
 Moment = datetime | date | str
 
 
+def _now(zone: str) -> datetime:
+    return datetime.now(ZoneInfo(zone))
+
+
 def run_clock(as_of: Moment | None = None, zone: str = HOME_ZONE) -> datetime:
     """The wall-clock time of a run: ``as_of``, or else the current time in ``zone``."""
     if as_of is None:
-        as_of = datetime.now(ZoneInfo(zone))
+        as_of = _now(zone)
     elif isinstance(as_of, str):
         as_of = datetime.fromisoformat(as_of)
     elif not isinstance(as_of, datetime):

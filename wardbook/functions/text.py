@@ -36,7 +36,7 @@ def to_seconds_text(column: str) -> Column:
     return F.expr(f"substring_index(string({column}), '.', 1)")
 
 
-def error_signature(column: str) -> Column:
+def error_signature(column: str | Column) -> Column:
     """The headline of an error message with its numbers masked, which recurring errors share."""
     headline = F.regexp_extract(column, r"\A[^\r\n]*", 0)
     masked = F.trim(F.regexp_replace(headline, "[0-9]+", "#"))
@@ -50,12 +50,27 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def near_spellings(column: str) -> Column:
-    """A text and every form of it with one character left out.
+def full_words(words: str) -> str:
+    """SQL for the words of a name without those that are only the initial or the start of another."""
+    shortened = "filter(sorted, (word, i) -> startswith(get(sorted, i + 1), word))"
+    return f"array_except({words}, transform(array(sort_array(array_distinct({words}))), sorted -> {shortened})[0])"
 
-    Two texts share such a form if they differ by one missing, wrong or transposed character, so
-    near-equal texts can be brought together by grouping, without comparing them in pairs.
+
+def letter_sums(words: str) -> str:
+    """SQL for the sum of the hashes of a name's letters, and then for that sum less each different letter.
+
+    Two names share one of these if they differ by a missing, wrong or transposed letter, however their
+    words are ordered or spaced. The cost is linear in the length of the name.
     """
-    return F.expr(
-        f"array_distinct(transform(sequence(1, length({column}) + 1), i -> overlay({column}, '', i, 1)))"
-    )
+    sums = "total -> array_prepend(transform(array_distinct(letters), letter -> total - hash(letter)), total)"
+    summed = f"aggregate(letters, 0L, (total, letter) -> total + hash(letter), {sums})"
+    return f"transform(array(regexp_extract_all(array_join({words}, ''), '.', 0)), letters -> {summed})[0]"
+
+
+def within_one_mistake(words: str, others: str) -> str:
+    """SQL for whether two lists of words differ by one mistyped letter at most, whatever their order."""
+    own = f"array_join(array_except({words}, {others}), '')"
+    rest = f"array_except({others}, {words})"
+    transposed = "levenshtein(own, other, 2) = 2 AND sort_array(split(own, '')) = sort_array(split(other, ''))"
+    orders = f"array(array_join({rest}, ''), array_join(reverse({rest}), ''))"
+    return f"exists(array({own}), own -> exists({orders}, other -> levenshtein(own, other, 1) >= 0 OR {transposed}))"

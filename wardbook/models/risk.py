@@ -17,8 +17,6 @@ from wardbook.plans.cohorts import STAY, having, stays, with_summary
 
 SAMPLE = ["facility_id", "request_no", "test_code", "collected_at"]
 
-# Lengths outside this range of days are mistyped dates, and are learned as if at its edge.
-_PLAUSIBLE_DAYS = (0.1, 90)
 # Age enters in units of this many years from this age, at which patients of unknown age are put.
 _TYPICAL_AGE = 40
 
@@ -80,7 +78,6 @@ def length_of_stay(admissions: DataFrame, patients: DataFrame, period: Period) -
     admitting = "min(struct(entered_at IS NULL, entered_at, dept_code IS NULL, dept_code)).dept_code"
     completed = stays(admissions, dept_code=admitting).where("discharged_at > admitted_at")
     births = patients.select("patient_id", "birth_date")
-    shortest, longest = _PLAUSIBLE_DAYS
     years = "year(admitted_at) - year(birth_date)"
     features = {
         "facility": "string(facility_id)",
@@ -90,7 +87,7 @@ def length_of_stay(admissions: DataFrame, patients: DataFrame, period: Period) -
     cases = (
         lookup_join(completed, births, ["patient_id"], census=having(admissions, "patient_id"))
         .withColumn("actual_days", elapsed("admitted_at", "discharged_at", DAY))
-        .select("*", *named(log_days=f"ln(least(greatest(actual_days, {shortest}), {longest}))", **features))
+        .select("*", *named(log_days="ln(actual_days)", **features))
     )
     history = cases.where(F.col("discharged_at") < wall_clock(period.first))
     current = cases.where(period.holds("admitted_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.codes import DISCHARGE_SUMMARY, FINISHED, LIVE, UNREPORTED_VISIT_TYPE
 from wardbook.functions.sql import named
+from wardbook.operators.skew import possibly_in
 
 # Each facility numbers its admissions by itself. Documents must name the patient as well.
 ADMISSION = ["facility_id", "admission_no"]
@@ -68,6 +69,14 @@ def finished_summaries(profiles: DataFrame) -> DataFrame:
     return profiles.where(f"{IS_SUMMARY} AND profile_status = {FINISHED}")
 
 
+def documents_for(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The finished summaries that may belong to the discharges among ``records``, whenever they were entered.
+
+    A report on one month then shuffles that month's summaries, and not those of all history.
+    """
+    return possibly_in(finished_summaries(profiles), having(records, "discharged_at"), STAY)
+
+
 def with_summary(rows: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add whether each row's stay ``has_summary``, and ``summary_at``, when the first was entered."""
     summaries = finished_summaries(profiles).groupBy(*STAY)

@@ -1,5 +1,7 @@
 """Estimates from sketches: summaries of bounded size that can be stored and combined."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType
 
@@ -19,8 +21,6 @@ _HLL_BITS = 14
 _THETA_BITS = 15
 # A quantile's rank is off by at most one in this many.
 _QUANTILE_ACCURACY = 1000
-# The table of facility pairs is computed in this many tiles each way.
-_TILES = 8
 
 
 def patient_sketches(visits: DataFrame, archive: DataFrame) -> DataFrame:
@@ -51,18 +51,12 @@ def lab_turnaround(requisitions: DataFrame) -> DataFrame:
         .withColumn("minutes", elapsed("collected_at", "validated_at", MINUTE))
     )
     quantiles = f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
-    return union_all(
-        results.groupBy(*named(group_id=f"bigint({key})"))
+    groups = "stack(2, 'facility', facility_id, 'test', bigint(test_code)) AS (level, group_id)"
+    return (
+        results.selectExpr(groups, "minutes")
+        .groupBy("level", "group_id")
         .agg(*named(results="count(*)", q=quantiles))
-        .selectExpr(
-            f"'{level}' AS level",
-            "group_id",
-            "results",
-            "q[0] AS p50_minutes",
-            "q[1] AS p90_minutes",
-            "q[2] AS p99_minutes",
-        )
-        for level, key in {"facility": "facility_id", "test": "test_code"}.items()
+        .selectExpr("level", "group_id", "results", "q[0] AS p50_minutes", "q[1] AS p90_minutes", "q[2] AS p99_minutes")
     )
 
 
@@ -78,14 +72,16 @@ def shared_patients(
     contacts = union_all(rows.select("facility_id", "patient_id") for rows in services)
     per_facility = having(contacts, "facility_id", "patient_id").groupBy("facility_id")
     sketches = materialize(per_facility.agg(*named(sketch=f"theta_sketch_agg(patient_id, {_THETA_BITS})")), "theta")
+    tasks = shuffle_partitions(sketches.sparkSession)
+    tiles = 2 * math.isqrt(tasks)
 
     def side(own: str, other: str) -> DataFrame:
         return sketches.selectExpr(
             f"facility_id AS facility_{own}",
             f"sketch AS sketch_{own}",
-            f"pmod(hash(facility_id), {_TILES}) AS tile_{own}",
-            f"explode(sequence(0, {_TILES - 1})) AS tile_{other}",
-        ).repartition(min(_TILES**2, shuffle_partitions(sketches.sparkSession)), "tile_a", "tile_b")
+            f"pmod(hash(facility_id), {tiles}) AS tile_{own}",
+            f"explode(sequence(0, {tiles - 1})) AS tile_{other}",
+        ).repartition(tasks, "tile_a", "tile_b")
 
     overlap = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
     return (

@@ -21,6 +21,7 @@ from wardbook.plans.cohorts import (
     STAY,
     FacilityIds,
     at_facilities,
+    documents_for,
     having,
     with_summary,
 )
@@ -80,7 +81,7 @@ def count_completion(records: DataFrame, profiles: DataFrame, within: Sequence[s
 
 def count_summaries(records: DataFrame, profiles: DataFrame) -> DataFrame:
     """Distinct discharges with a finished summary, for the facilities and months that have any."""
-    return count_completion(records, profiles).where("summaries > 0").drop("discharges")
+    return count_completion(records, documents_for(records, profiles)).where("summaries > 0").drop("discharges")
 
 
 def combine_counts(admission_counts: DataFrame, completion: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def monthly_report(
     A facility that the master lacks stays, without a name; one that it holds twice is an error.
     """
     records = reported_records(admissions, as_of, facility_ids, include_last_day)
-    completion = count_completion(records, at_facilities(profiles, facility_ids))
+    completion = count_completion(records, documents_for(records, at_facilities(profiles, facility_ids)))
     measures = combine_counts(count_admissions(records), completion)
     return (
         scalar_lookup(measures, facilities, "facility_id", "facility_name")

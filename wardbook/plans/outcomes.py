@@ -13,7 +13,7 @@ from wardbook.functions.text import error_signature, to_seconds_text
 from wardbook.operators.merge import latest_per_key
 from wardbook.operators.ordered import first_after, running
 from wardbook.plans.cohorts import having
-from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS
+from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS, NOTICES
 
 # The wording of the audit logs: task, job and run time; and the error of a task that reported none.
 SUCCESS_MESSAGE = "Task %s in DAG %s succeeded on %s."
@@ -49,13 +49,21 @@ def failure_rows(outcomes: DataFrame) -> DataFrame:
 def open_alerts(outcomes: DataFrame) -> DataFrame:
     """A notice, ready to be mailed, for each task of a run whose last outcome is a failure."""
     last = latest_per_key(outcomes, ["run_id", "task_id"], ["outcome_id"]).where(IS_FAILURE)
+    return _worded(last).select("outcome_id", "run_id", "task_id", "subject", "body")
+
+
+def notices(failure_log: DataFrame) -> DataFrame:
+    """A notice, ready to be mailed, for each row of a failure log."""
+    return _worded(failure_log).select(NOTICES.names)
+
+
+def _worded(failures: DataFrame) -> DataFrame:
     body = F.concat_ws(
         "\n",
         F.format_string("The run of %s needs attention.", to_seconds_text("run_at")),
-        *(F.expr(f"'{label}: ' || {name}") for label, name in _ALERT_LINES.items()),
+        *(F.expr(f"'{label}: ' || {name}") for label, name in _ALERT_LINES.items() if name in failures.columns),
     )
-    subject = F.format_string("%s failed in %s", "task_id", "job_id")
-    return last.select("outcome_id", "run_id", "task_id", subject.alias("subject"), body.alias("body"))
+    return failures.withColumns({"subject": F.format_string("%s failed in %s", "task_id", "job_id"), "body": body})
 
 
 def failure_streaks(outcomes: DataFrame) -> DataFrame:

@@ -3,32 +3,13 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
-from wardbook.functions.text import near_spellings, plain_words
 from wardbook.operators.graph import connected_components, star_links
 from wardbook.operators.merge import union_all
 from wardbook.operators.skew import frequent_values
 from wardbook.plans.cohorts import IS_LIVE, STAY, counted_visits, having
 from wardbook.plans.outpatient import IS_PRESCRIBED
-from wardbook.sources.scratch import materialize, materialized
-
-# Two registrations are taken for one person if, under any rule, they share one of the first values and
-# the second. The spellings of a name allow for one typing mistake.
-MATCH_RULES = {
-    "name+birth_date": ("spellings", "birth_date"),
-    "name+address": ("array(name)", "address"),
-    "name+health_card": ("array(name)", "health_card"),
-    "birth_date+address": ("array(birth_date)", "address"),
-    "birth_date+health_card": ("array(birth_date)", "health_card"),
-}
-
-# A longer text was pasted and not typed, so it has no typing mistakes to allow for and must match word for word.
-_LONGEST_NAME = 200
-
-# What clerks type, in normal form, when they have no name or address.
-PLACEHOLDERS = ("", "null", "none", "na", "n a", "unknown")
 
 
 def activity_summary(
@@ -82,62 +63,3 @@ def linked_groups(patients: DataFrame, admissions: DataFrame, profiles: DataFram
     ties = having(cards.unionByName(filed), "patient_id", "issuer", "number")
     links = star_links(ties, ["number", "issuer", "is_card"], "patient_id")
     return connected_components(links).selectExpr("node AS patient_id", "component AS group_id", "size AS group_size")
-
-
-def duplicate_registrations(patients: DataFrame) -> DataFrame:
-    """The patient numbers that seem to belong to a person with several, for staff to confirm.
-
-    ``person_id`` is the person's least number and ``matched_on`` lists the ``MATCH_RULES`` that tie a
-    number to another. Each rule is a key that matching registrations share exactly, so no two are
-    ever compared and a common name or address costs no more than a rare one.
-    """
-    with materialized(_match_keys(patients), "match-keys") as keys:
-        links = materialize(star_links(keys, ["key", "check", "rule"], "patient_id"), "matches")
-    rule_names = ", ".join(f"'{rule}'" for rule in MATCH_RULES)
-    evidence = (
-        links.selectExpr("explode(array(a, b)) AS patient_id", f"array({rule_names})[rule] AS rule")
-        .groupBy("patient_id")
-        .agg(*named(matched_on="array_sort(collect_set(rule))"))
-    )
-    people = connected_components(links).selectExpr(
-        "node AS patient_id", "component AS person_id", "size AS registrations"
-    )
-    return people.join(evidence, "patient_id")
-
-
-def _match_keys(patients: DataFrame) -> DataFrame:
-    """One row per patient and key, the key being a rule's number and 96 bits of hash of its details."""
-    keys = [
-        f"transform({first}, detail -> named_struct('rule', {rule}, 'agreed', concat(detail, '|', {second})))"
-        for rule, (first, second) in enumerate(MATCH_RULES.values())
-    ]
-    return (
-        _normal_details(patients)
-        .selectExpr("patient_id", f"inline(concat({', '.join(keys)}))")
-        .where("agreed IS NOT NULL")
-        .selectExpr("patient_id", "rule", "xxhash64(agreed) AS key", "hash(agreed) AS check")
-    )
-
-
-def _normal_details(patients: DataFrame) -> DataFrame:
-    """Each patient's ``name``, its near ``spellings`` and their ``address`` in normal form; null if not given."""
-    placeholders = ", ".join(f"'{text}'" for text in PLACEHOLDERS)
-    is_name = f"length(full_name) <= {_LONGEST_NAME}"
-    # Initials and short forms of another word of the name say nothing more.
-    full_words = "filter(words, w -> NOT exists(words, v -> v <> w AND startswith(v, w)))"
-    # Family and given names are entered in either order.
-    in_any_order = "array_join(sort_array(split({}, ' ')), ' ')".format
-    return (
-        patients.withColumns({"words": plain_words(F.col("full_name")), "address": plain_words(F.col("address"))})
-        .withColumn("name", F.expr(f"array_join(if({is_name}, {full_words}, words), ' ')"))
-        .withColumn("address", F.array_join("address", " "))
-        .withColumns({name: F.expr(f"if({name} IN ({placeholders}), NULL, {name})") for name in ("name", "address")})
-        .withColumn("spellings", F.coalesce(F.when(F.expr(is_name), near_spellings("name")), F.array("name")))
-        .select(
-            "patient_id",
-            "birth_date",
-            "health_card",
-            "address",
-            *named(name=in_any_order("name"), spellings=f"transform(spellings, s -> {in_any_order('s')})"),
-        )
-    )

@@ -11,7 +11,7 @@ from wardbook.codes import DELETED, LIVE
 from wardbook.functions.periods import DAY, Moment, elapsed, epoch_micros, on_last_day, wall_clock, year_month
 from wardbook.functions.sql import named
 from wardbook.operators.merge import union_all
-from wardbook.operators.skew import lookup_join, per_key
+from wardbook.operators.skew import lookup_join, per_key, possibly_in
 from wardbook.plans.cohorts import IS_LIVE, IS_REPORTABLE_VISIT, STAY, counted_visits, having
 from wardbook.schemas import INT, TEXT, TIME, columns
 from wardbook.sources.local import from_rows
@@ -125,6 +125,7 @@ def _per_column(counts: DataFrame, values: _ColumnValues, **totals: str) -> Data
 
 def live_archive_overlap(visits: DataFrame, archive: DataFrame) -> DataFrame:
     """The visit numbers held both live and in the archive, and how many rows too many each adds to totals."""
+    archive = possibly_in(archive, visits, ["visit_no"])
     both = visits.withColumn("is_live", F.lit(True)).unionByName(archive.withColumn("is_live", F.lit(False)))
     return per_key(having(both, "visit_no"), ["visit_no"], _overlap)
 
@@ -175,16 +176,18 @@ def last_day_omission(visits: DataFrame, archive: DataFrame, admissions: DataFra
 def feed_silences(tables: Mapping[str, DataFrame], since: Moment, as_of: Moment, min_days: int = 3) -> DataFrame:
     """Each stretch of ``min_days`` or more in which a facility that had entered rows into a table entered none.
 
-    ``resumed_at`` is null for one that lasts until ``as_of``. No such stretch fits within a day, so
-    only each day's first and last entry are looked at.
+    Those that end after ``since`` are given whole, however early they began; ``resumed_at`` is null for one
+    that lasts until ``as_of``. No such stretch fits within a day, so only each day's first and last
+    entry are looked at, and of all those before ``since`` only the last.
     """
-    in_range = F.col("entered_at").between(wall_clock(since), wall_clock(as_of))
+    in_range = F.col("entered_at") <= wall_clock(as_of)
+    day = F.when(F.col("entered_at") > wall_clock(since), F.to_date("entered_at"))
     entries = union_all(
         having(rows, "facility_id").where(in_range).select(F.lit(name).alias("table_name"), "facility_id", "entered_at")
         for name, rows in tables.items()
     )
     return (
-        entries.groupBy("table_name", "facility_id", F.to_date("entered_at"))
+        entries.groupBy("table_name", "facility_id", day.alias("day"))
         .agg(*named(opening="min(entered_at)", silent_since="max(entered_at)"))
         .selectExpr("*", "lead(opening) OVER (PARTITION BY table_name, facility_id ORDER BY opening) AS resumed_at")
         .withColumn("until", F.coalesce("resumed_at", wall_clock(as_of)))

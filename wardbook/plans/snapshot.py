@@ -1,6 +1,7 @@
 """The wide statistics row, in which outpatient, inpatient and laboratory measures stand together."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wardbook.plans.cohorts import (
     IS_LIVE,
     FacilityIds,
     at_facilities,
+    documents_for,
     reportable_visits,
     with_facility_name,
 )
@@ -56,9 +58,10 @@ def _measures(
     def in_month_of_entry(event: str) -> DataFrame:
         return records.where(f"trunc({event}, 'MM') = trunc(entered_at, 'MM')")
 
+    documents = documents_for(records, own["patient_profiles"])
     stays = inpatient.combine_counts(
         inpatient.count_admissions(in_month_of_entry("admitted_at")),
-        inpatient.count_completion(in_month_of_entry("discharged_at"), own["patient_profiles"]),
+        inpatient.count_completion(in_month_of_entry("discharged_at"), documents),
     )
     tests = lab.count_stages(own["requisitions"].where(required.holds("required_at")))
     return (
@@ -80,12 +83,16 @@ def month_close(statistics: DataFrame) -> DataFrame:
     )
 
 
-def drift(statistics: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Each recomputed figure that differs from the last one stored for its facility, month and measure."""
-    stored = month_close(statistics).selectExpr(*FACILITY_MONTH, f"struct({', '.join(MEASURES)}) AS stored")
+def drift(statistics: DataFrame, recomputed: DataFrame, month: date) -> DataFrame:
+    """Each figure of a month that differs between its recomputed rows and the last ones stored.
+
+    A figure that only one side has, even for a whole facility, is null on the other.
+    """
+    stored = month_close(statistics.where(f"year = {month.year} AND month = {month.month}"))
+    stored = stored.selectExpr(*FACILITY_MONTH, f"struct({', '.join(MEASURES)}) AS stored")
     pairs = ", ".join(f"'{name}', stored.{name}, {name}" for name in MEASURES)
     return (
-        recomputed.join(stored, FACILITY_MONTH, "left")
+        recomputed.join(stored, FACILITY_MONTH, "full")
         .selectExpr(*FACILITY_MONTH, f"stack({len(MEASURES)}, {pairs}) AS (measure, stored_value, source_value)")
         .where("NOT (stored_value <=> source_value)")
     )

@@ -13,15 +13,16 @@ from wardbook.functions.periods import (
     elapsed,
     floor_time,
     interval,
+    month_start,
     next_midnight,
     wall_clock,
     year_month,
 )
 from wardbook.functions.sql import named
 from wardbook.operators.joins import as_of_join, interval_sums
-from wardbook.operators.ordered import first_after, last_before, numbered, running, sum_before
+from wardbook.operators.ordered import first_after, last_before, numbered, running, running_apart, sum_before
 from wardbook.operators.series import fill_days
-from wardbook.operators.skew import per_key
+from wardbook.operators.skew import hot_key_test, per_key
 from wardbook.plans.cohorts import ADMISSION, FACILITY_MONTH, IS_LIVE, STAY, having, reportable_visits, stays
 from wardbook.plans.lab import STAGE_COLUMNS
 from wardbook.schemas import LAB_MEASURES
@@ -83,32 +84,49 @@ def midnight_census(admissions: DataFrame, period: Period, long_stay_days: int =
     )
 
 
-def peak_occupancy(admissions: DataFrame) -> DataFrame:
-    """Per facility and month, the most inpatients that an admission brought it to, and when that first happened."""
+def peak_occupancy(admissions: DataFrame, as_of: Moment) -> DataFrame:
+    """Per facility and month with inpatients, the most there were at once, and when that first happened.
+
+    The number can peak only at an admission or at the start of the month. Months that start after
+    ``as_of`` are shown only if someone is admitted in them.
+    """
     spans = having(stays(admissions, ADMISSION), "admitted_at").where("(discharged_at <= admitted_at) IS NOT TRUE")
+    moves = having(spans.selectExpr("facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, change)"), "at")
+    last = f"DATE '{month_start(as_of)}'"
+    months = f"sequence(least(trunc(min(admitted_at), 'MM'), {last}), {last}, INTERVAL 1 MONTH)"
+    openings = having(admissions.where(IS_LIVE), *ADMISSION).groupBy("facility_id").agg(*named(months=months))
+    openings = openings.selectExpr("facility_id", "explode(CAST(months AS ARRAY<TIMESTAMP_NTZ>)) AS at", "0 AS change")
     changes = (
-        having(spans.selectExpr("facility_id", "stack(2, admitted_at, 1, discharged_at, -1) AS (at, change)"), "at")
+        moves.unionByName(openings)
         .groupBy("facility_id", "at")
-        .agg(*named(change="sum(change)", arrivals="count_if(change > 0)"))
+        .agg(*named(change="sum(change)", may_peak="max(change) >= 0"))
     )
     return (
         running(changes, ["facility_id"], ["at"], {"before": sum_before(F.col("change"))}, census=admissions)
-        .where("arrivals > 0")
+        .where("may_peak AND before + change > 0")
         .groupBy("facility_id", *year_month("at"))
         .agg(*named(peak_inpatients="max(before + change)", peak_at="min(struct(-before - change, at)).at"))
     )
 
 
 def department_transfers(admissions: DataFrame) -> DataFrame:
-    """How often a stay's next record, by time of entry, names another department, per facility and route."""
+    """How often a stay reaches a department that it has not been in, per facility and route.
+
+    Departments follow each other by their first record. A later one, such as a correction or the closing
+    record under the admitting department, is no move back.
+    """
     record = [*ADMISSION, "entered_at", "dept_code"]
     records = having(admissions.where(IS_LIVE), *record).select(*record)
+
+    def first_records(part: DataFrame) -> DataFrame:
+        return part.groupBy(*ADMISSION, "dept_code").agg(*named(entered_at="min(entered_at)"))
+
     previous = {"from_dept": last_before(F.col("dept_code"))}
     return (
-        running(records, ADMISSION, ["entered_at", "dept_code"], previous, combine=DataFrame.distinct)
-        .where("from_dept <> dept_code")
+        running(records, ADMISSION, ["entered_at", "dept_code"], previous, combine=first_records)
+        .where("from_dept IS NOT NULL")
         .groupBy("facility_id", "from_dept", *named(to_dept="dept_code"))
-        .agg(*named(transfers="count(*)", stays="count(DISTINCT admission_no)"))
+        .agg(*named(transfers="count(*)"))
     )
 
 
@@ -124,9 +142,9 @@ def readmission_rates(admissions: DataFrame, within: timedelta = timedelta(days=
     # At equal times starts sort first, so an end sees only strictly later ones.
     order = ["at", "is_end", "admission_no"]
     next_start = first_after(F.expr("if(is_end, NULL, at)"))
-    census = having(admissions, *STAY)
-    events = running(events, ["patient_id"], [*order, "facility_id"], {"next_anywhere": next_start}, census=census)
-    events = running(events, ["patient_id", "facility_id"], order, {"next_here": next_start}, census=census)
+    hot = hot_key_test(having(admissions, *STAY), ["patient_id"])
+    events = running_apart(hot, events, ["patient_id"], [*order, "facility_id"], {"next_anywhere": next_start})
+    events = running_apart(hot, events, ["patient_id", "facility_id"], order, {"next_here": next_start})
     return (
         events.where("is_end")
         .withColumn("deadline", F.col("at") + interval(within))

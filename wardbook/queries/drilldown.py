@@ -83,11 +83,12 @@ def network_visits_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescriptions_per_thousand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prescriptions per thousand new and returning visits, per facility and month; null without visits."""
+    """Prescriptions per thousand new and returning visits, per facility and month, exact to six places."""
+    rate = "try_divide(CAST(1000 * rx_visits AS DECIMAL(19)), CAST(new_visits + returning_visits AS DECIMAL(19)))"
     return visits_per_month(spark, data_dir).selectExpr(
         *cohorts.FACILITY_MONTH,
         "new_visits + returning_visits AS visits",
-        "try_divide(1000 * rx_visits, new_visits + returning_visits) AS rx_per_thousand",
+        f"CAST({rate} AS DECIMAL(10, 6)) AS rx_per_thousand",
     )
 
 

@@ -48,7 +48,8 @@ NETWORK_VISITS_PER_MONTH = f"SELECT {sql.year_month('entered_at')}, {sql.VISIT_C
 
 PRESCRIPTIONS_PER_THOUSAND = f"""
 SELECT facility_id, "year", "month", total_visits AS visits,
-    1000 * rx_visits / nullif(total_visits, 0) AS rx_per_thousand
+    ((2_000_000_000 * rx_visits + total_visits) // nullif(2 * total_visits, 0) * 0.000001)::DECIMAL(10, 6)
+        AS rx_per_thousand
 FROM ({VISITS_PER_MONTH})
 """
 

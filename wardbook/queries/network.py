@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.periods import Moment
-from wardbook.plans import estimates, network, patients
+from wardbook.plans import estimates, matching, network, patients
 from wardbook.queries.common import ALL_VISITS, AS_OF, FIRST_DAY, days_before, read
 
 _SERVICES = (*ALL_VISITS, "admissions", "requisitions")
@@ -43,4 +43,4 @@ def linked_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who seem to be registered under several numbers, which inflates the count of new patients."""
-    return patients.duplicate_registrations(*read(spark, data_dir, "patients"))
+    return matching.duplicate_registrations(*read(spark, data_dir, "patients"))

@@ -97,6 +97,7 @@ WITH entries AS (
 gaps AS (
     SELECT table_name, facility_id, entered_at AS silent_since,
         lead(entered_at) OVER (PARTITION BY table_name, facility_id ORDER BY entered_at) AS resumed_at
-    FROM entries WHERE facility_id IS NOT NULL AND entered_at BETWEEN '2023-07-01' AND {NOW})
-SELECT *, {hours("silent_since", f"coalesce(resumed_at, {NOW})")} / 24 AS silent_days FROM gaps WHERE silent_days >= 3
+    FROM entries WHERE facility_id IS NOT NULL AND entered_at <= {NOW})
+SELECT *, {hours("silent_since", f"coalesce(resumed_at, {NOW})")} / 24 AS silent_days
+FROM gaps WHERE silent_days >= 3 AND coalesce(resumed_at, {NOW}) > '2023-07-01'
 """

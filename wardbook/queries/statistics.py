@@ -18,7 +18,7 @@ from wardbook.queries.common import AS_OF, read
 from wardbook.queries.inpatient import discharge_counts
 from wardbook.queries.lab import lab_monthly
 from wardbook.queries.outpatient import outpatient_monthly
-from wardbook.schemas import BIGINT, LAB_MEASURES, TEXT, columns
+from wardbook.schemas import BIGINT, LAB_MEASURES, REPLICATED_TABLES, TEXT, columns
 from wardbook.sources.local import from_rows
 from wardbook.sources.scratch import materialize, scratch_folder
 from wardbook.sources.source import ParquetSource
@@ -86,14 +86,16 @@ def stats_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statistics_drift(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Last month's stored figures that are missing or no longer agree with the source tables."""
-    return snapshot.drift(*read(spark, data_dir, "facility_stats"), facility_snapshot(spark, data_dir, as_of))
+    (stored,) = read(spark, data_dir, "facility_stats")
+    return snapshot.drift(stored, facility_snapshot(spark, data_dir, as_of), month_start(as_of, -1))
 
 
 def nightly_run(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """How each job of the midnight run ends, when the run is stopped after the first and then resumed."""
     source = ParquetSource(spark, data_dir)
     warehouse = _trial_warehouse(source)
-    run = partial(run_nightly, source, warehouse, warehouse.targets(), as_of, retry_delay=timedelta(0))
+    options = {"tables": REPLICATED_TABLES, "retry_delay": timedelta(0)}
+    run = partial(run_nightly, source, warehouse, warehouse.targets(), as_of, **options)
     run(stop_after=OUTPATIENT_LOAD.job_id)
     return from_rows(spark, map(astuple, run()), columns(job_id=TEXT, status=TEXT, row_count=BIGINT))
 

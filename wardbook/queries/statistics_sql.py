@@ -87,9 +87,11 @@ SELECT facility_id, "year", "month", {_FINAL_FIGURES},
 FROM facility_stats GROUP BY ALL
 """
 
-STATISTICS_DRIFT = f"WITH fresh AS ({FACILITY_SNAPSHOT}), closed AS ({STATS_MONTH_CLOSE})" + " UNION ALL ".join(
+_CLOSED_LAST_MONTH = f"""FROM ({STATS_MONTH_CLOSE}) WHERE "year" = 2023 AND "month" = 12"""
+
+STATISTICS_DRIFT = f"WITH fresh AS ({FACILITY_SNAPSHOT}), closed AS ({_CLOSED_LAST_MONTH})" + " UNION ALL ".join(
     f"""SELECT facility_id, "year", "month", '{name}' AS measure, c.{name} AS stored_value, f.{name} AS source_value
-    FROM fresh f LEFT JOIN closed c USING (facility_id, "year", "month") WHERE c.{name} IS DISTINCT FROM f.{name}"""
+    FROM fresh f FULL JOIN closed c USING (facility_id, "year", "month") WHERE c.{name} IS DISTINCT FROM f.{name}"""
     for name in OUTPATIENT_MEASURES + _LATER_MEASURES
 )
 

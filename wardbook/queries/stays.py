@@ -20,9 +20,9 @@ def midnight_bed_census(
     return stays.midnight_census(*read(spark, data_dir, "admissions"), nights)
 
 
-def peak_bed_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_bed_occupancy(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Each facility's highest number of inpatients in every month, which a midnight census understates."""
-    return stays.peak_occupancy(*read(spark, data_dir, "admissions"))
+    return stays.peak_occupancy(*read(spark, data_dir, "admissions"), as_of)
 
 
 def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

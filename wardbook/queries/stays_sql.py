@@ -29,21 +29,26 @@ GROUP BY ALL
 
 PEAK_BED_OCCUPANCY = f"""
 WITH stays AS (SELECT * FROM {NUMBERED_STAYS} WHERE started < coalesce(ended, TIMESTAMP 'infinity')),
+moments AS (
+    SELECT facility_id, started AS moment FROM stays
+    UNION
+    SELECT facility_id, unnest(generate_series(date_trunc('month', started), {NOW}, INTERVAL 1 MONTH)) FROM stays),
 levels AS (
-    SELECT s.facility_id, s.started, count(*) AS inpatients
-    FROM stays s JOIN stays o ON o.facility_id = s.facility_id AND o.started <= s.started
-        AND s.started < coalesce(o.ended, TIMESTAMP 'infinity')
-    GROUP BY s.facility_id, s.admission_no, s.started)
-SELECT facility_id, {year_month("started")}, max(inpatients) AS peak_inpatients,
-    first(started ORDER BY inpatients DESC, started) AS peak_at
+    SELECT facility_id, moment, count(*) AS inpatients FROM moments JOIN stays USING (facility_id)
+    WHERE started <= moment AND moment < coalesce(ended, TIMESTAMP 'infinity') GROUP BY ALL)
+SELECT facility_id, {year_month("moment")}, max(inpatients) AS peak_inpatients,
+    first(moment ORDER BY inpatients DESC, moment) AS peak_at
 FROM levels GROUP BY ALL
 """
 
 DEPARTMENT_TRANSFERS = f"""
-SELECT facility_id, from_dept, dept_code AS to_dept, count(*) AS transfers, count(DISTINCT admission_no) AS stays
-FROM (SELECT *, lag(dept_code) OVER (PARTITION BY facility_id, admission_no ORDER BY entered_at, dept_code) AS from_dept
-      FROM {LIVE_RECORDS} WHERE admission_no IS NOT NULL AND entered_at IS NOT NULL AND dept_code IS NOT NULL)
-WHERE from_dept <> dept_code GROUP BY ALL
+WITH reached AS (
+    SELECT facility_id, admission_no, dept_code, min(entered_at) AS since FROM {LIVE_RECORDS}
+    WHERE admission_no IS NOT NULL AND entered_at IS NOT NULL AND dept_code IS NOT NULL GROUP BY ALL)
+SELECT facility_id, from_dept, dept_code AS to_dept, count(*) AS transfers
+FROM (SELECT *, lag(dept_code) OVER (PARTITION BY facility_id, admission_no ORDER BY since, dept_code) AS from_dept
+      FROM reached)
+WHERE from_dept IS NOT NULL GROUP BY ALL
 """
 
 _FOLLOWS = "n.patient_id = s.patient_id AND n.started > s.ended AND n.started <= s.ended + INTERVAL 720 HOUR"

@@ -150,6 +150,8 @@ AUDIT_FAILURE = columns(
     facility_name=TEXT,
 )
 
+NOTICES = columns(outcome_id=BIGINT, job_id=TEXT, task_id=TEXT, run_at=TIME, subject=TEXT, body=TEXT)
+
 SOURCE_TABLES = {
     "facilities": FACILITIES,
     "visits": VISITS,
@@ -167,5 +169,5 @@ SOURCE_TABLES = {
 
 ACTIVITY_TABLES = ("visits", "visits_archive", "admissions", "patient_profiles", "requisitions")
 
-# The tables that the catalog may ask for, unless a replication job is given another list.
+# The tables that the named queries replicate. Jobs take whatever the catalog lists, unless given such a list.
 REPLICATED_TABLES = ("facilities", "patients", *ACTIVITY_TABLES)
