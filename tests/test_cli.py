@@ -63,6 +63,13 @@ def test_tables_stay_whole_when_all_that_is_listed_as_superseded_is_expired(comm
     assert warehouse.statistics.read().count() == 2 and command("merge-replica {site}") == 0
 
 
+def test_a_target_is_compacted_with_the_columns_it_has(spark, command, tmp_path):
+    assert command("initial-load {site} --target far={tmp}/far") == 0
+    assert command("compact requisitions --warehouse {tmp}/store --target far={tmp}/far") == 0
+    stored = spark.read.parquet(str(tmp_path / "far" / "requisitions"))
+    assert stored.where("startswith(wardbook_batch, 'month')").count() == stored.count() == len(SITE["requisitions"])
+
+
 def test_only_tables_in_the_catalog_are_copied(command):
     with pytest.raises(SystemExit, match="patients: the catalog does not list it"):
         command("catch-up patients {site}")
@@ -77,6 +84,8 @@ def test_only_tables_in_the_catalog_are_copied(command):
         ("close-months --warehouse {tmp}/store", "facility_months"),
         ("initial-load {site}", "targets/secondary/visits"),
         ("catch-up requisitions {site}", "targets/secondary/requisitions"),
+        ("follow-catalog {site} --catalog {source}", "targets/secondary/requisitions"),
+        ("purge-patients {site}", "purge_removals"),
         ("log-outcomes {site}", "audit_failure"),
         ("load-documents {site}", "documents"),
         ("validate-admissions {site}", "admissions_quarantine"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.cases import SITE
 from tests.support import NOW, assert_rows, at, physical_plan, records, rows_of, table, write_tables
-from wardbook.functions.periods import previous_month
+from wardbook.functions.periods import previous_month, same_day
 from wardbook.jobs import database as jobs
 from wardbook.jobs import replication
 from wardbook.jobs.audit import AuditLog
@@ -162,3 +162,21 @@ def test_a_database_target_takes_each_batch_once(spark, database, warehouse, tmp
     assert [outcome(), outcome()] == [[("succeeded", 2)], [("skipped", 2)]]
     held = DatabaseTarget("db", database).read("requisitions", REQUISITIONS)
     assert_rows(held, rows_of(source.table("requisitions").where("entered_at IS NOT NULL")))
+
+
+def test_tables_and_columns_are_found_whatever_their_letter_case(spark, database):
+    database.execute(['CREATE TABLE "People" (patient_id BIGINT, "Is_Valid" INTEGER)'])
+    people = DatabaseTable(database, "people", split_by="patient_id")
+    people.insert(table(spark, "patients", [{"patient_id": 1}, {"patient_id": 2}]).select("patient_id", "is_valid"))
+    assert people.update(spark.range(2, 4).selectExpr("id AS patient_id", "0 AS is_valid"), ["patient_id"]) == 1
+    assert_rows(people.read(), [(1, 1), (2, 0)])
+
+
+def test_without_a_split_column_all_readers_share_the_rows_of_the_window(spark, database):
+    rows = [{"visit_no": number, "entered_at": NOW - timedelta(hours=2000 - number)} for number in range(2000)]
+    database.append(table(spark, "visits", rows), "visits")
+    day = same_day("2024-01-14")
+    visits = DatabaseSource(database).focused_on(day).table("visits")
+    shares = visits.where(day.holds("entered_at")).groupBy(F.spark_partition_id()).count()
+    assert_rows(shares.select("count"), [(6,)] * 4)
+    assert visits.count() == 2000

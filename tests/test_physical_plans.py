@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tests.support import physical_plan
+from tests.support import physical_plan, table
+from wardbook.plans.cohorts import documents_for
 from wardbook.queries import named_queries
 
 QUERIES = named_queries()
@@ -87,3 +88,20 @@ def test_analyses_over_time_need_no_join_and_few_shuffles(plan_of, name, shuffle
     plan = plan_of(name)
     assert "Join" not in plan and "SinglePartition" not in plan
     assert plan.count("Exchange ") <= shuffles
+
+
+@pytest.mark.parametrize("name", ["catalog_tables", "catalog_columns"])
+def test_listing_the_catalog_reads_nothing_else(plan_of, name):
+    assert plan_of(name).count("FileScan") == len(scans(plan_of(name), "sync_catalog")) == 1
+
+
+def test_turnaround_reads_the_largest_table_once(plan_of):
+    assert len(scans(plan_of("approx_lab_turnaround"), "requisitions")) == 1
+
+
+def test_the_summaries_of_other_stays_are_dropped_before_any_shuffle(spark):
+    stays = [{"admission_no": number, "patient_id": 7, "discharged_at": "2023-12-05"} for number in range(50)]
+    summary = table(spark, "patient_profiles", [{"patient_id": 7}]).drop("admission_no")
+    history = summary.selectExpr("*", "explode(sequence(0L, 200000L)) AS admission_no")
+    kept = documents_for(table(spark, "admissions", stays), history)
+    assert kept.count() == 50 and "SortMergeJoin" not in physical_plan(kept)

@@ -12,7 +12,9 @@ from tests.support import NOW, UnreliableTarget, assert_rows, at, records, table
 from wardbook.jobs import replication
 from wardbook.jobs.audit import AuditedRun
 from wardbook.jobs.catch_up import CatchUpCopy
+from wardbook.jobs.onboarding import follow_catalog
 from wardbook.jobs.warehouse import Warehouse
+from wardbook.queries.replication import catalog_validation
 from wardbook.schemas import PATIENTS, REPLICATED_TABLES, VISITS
 from wardbook.sources.source import ParquetSource
 from wardbook.sources.targets import FolderTarget
@@ -180,3 +182,34 @@ def test_a_target_that_missed_catch_up_runs_gets_all_their_rows(spark, warehouse
     assert copy.forward(target, DESTINATION_NAMES) == []
     earlier = [(Decimal(1), "too old", at("2024-01-14 23:49:59.999999")), (Decimal(6), "undated", None)]
     assert_rows(arrived(spark, target), ARRIVED + earlier)
+
+
+def test_a_table_is_copied_as_soon_as_a_separately_stored_catalog_lists_it(spark, source, warehouse, tmp_path):
+    listing = records("table_name column_names scope_id", ("beds", ["bed", "since"], 100))
+    catalog = ParquetSource(spark, write_tables(tmp_path / "elsewhere", sync_catalog=listing))
+    pq.write_table(pa.table({"bed_no": [7], "entered_at": [NOW]}), source.path("beds"))
+    loads = replication.replicate(source, warehouse, warehouse.targets()[:1], NOW, catalog_source=catalog)
+    assert summary(loads) == [("beds", "primary", "succeeded", 1, 1)]
+
+
+def test_validation_sees_a_column_that_the_source_has_gained(spark, source):
+    stored = pq.read_table(source.path("visits"))
+    pq.write_table(stored.append_column("room", stored["visit_no"]), source.path("visits"))
+    verdicts = {row.table_name: row.verdict for row in catalog_validation(spark, source.folder).collect()}
+    assert (verdicts["visits"], verdicts["patients"]) == ("wrong_length", "ok")
+
+
+def test_a_listed_table_is_copied_whole_and_then_without_gap_or_overlap(spark, source, warehouse):
+    target = UnreliableTarget("far", warehouse.folder / "far")
+
+    def run(as_of, is_down=False):
+        target.is_down = is_down
+        copies = {copy.table_name: copy for copy in follow_catalog(source, source, warehouse, target, as_of)}
+        assert copies["admissions"].status == copies["../visits"].status == "failed"
+        return copies["patients"].status, copies["patients"].rows_copied, copies["patients"].rows_held
+
+    assert run("2024-01-14 23:50") == run("2024-01-14 23:50") == ("initial", 3, 3)
+    assert run("2024-01-14 23:56", is_down=True) == ("failed", 0, 3)
+    assert run(NOW) == ("incremental", 2, 5)
+    assert run("2024-01-14 23:50") == ("incremental", 0, 5)
+    assert_rows(spark.read.parquet((target.folder / "patients").path).select("id"), [(1,), (2,), (3,), (4,), (6,)])

@@ -1,7 +1,7 @@
 """The monthly loads, the snapshot jobs and the nightly run, on the site that is worked out by hand."""
 
 from dataclasses import astuple
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,9 +9,13 @@ from pyspark.errors import AnalysisException
 
 from tests.cases import SITE
 from tests.support import NOW, assert_rows, records, rows_of, table, write_tables
+from wardbook.functions import periods
 from wardbook.jobs import snapshots
+from wardbook.jobs.audit import AuditLog, audit_trail
 from wardbook.jobs.monthly import INPATIENT_LOAD, LAB_LOAD, OUTPATIENT_LOAD
 from wardbook.jobs.nightly import run_nightly
+from wardbook.jobs.warehouse import Warehouse
+from wardbook.schemas import REQUISITIONS
 from wardbook.sources.source import ParquetSource
 
 LOADS = (OUTPATIENT_LOAD, INPATIENT_LOAD, LAB_LOAD)
@@ -51,8 +55,8 @@ def seeded(warehouse, source):
     return warehouse
 
 
-def nightly(source, warehouse, **options):
-    results = run_nightly(source, warehouse, warehouse.targets()[:1], NOW, retry_delay=timedelta(0), **options)
+def nightly(source, warehouse, as_of=NOW, **options):
+    results = run_nightly(source, warehouse, warehouse.targets()[:1], as_of, retry_delay=timedelta(0), **options)
     return [astuple(result) for result in results]
 
 
@@ -139,12 +143,64 @@ def test_a_stopped_night_resumes_without_repeating_finished_jobs(source, seeded)
 def test_a_job_that_fails_once_is_tried_again(source, warehouse):
     flaky = FlakySource(source, "visits", failures=1)
     assert nightly(flaky, warehouse, stop_after="outpatient_monthly_load") == ALL_SUCCEEDED[:1]
-    assert_rows(warehouse.audit.failures.read().select("error_message"), [("ConnectionError: the source is away",)])
+    assert flaky.opened.count("visits") == 2
+    assert warehouse.audit.failures.read().isEmpty() and warehouse.notices.read().isEmpty()
 
 
 def test_the_updates_wait_for_a_failed_insert_but_replication_does_not(source, warehouse):
     flaky = FlakySource(source, "visits", failures=2)
     assert [status for _, status, _ in nightly(flaky, warehouse)] == ["failed", "skipped", "skipped", "succeeded"]
-    assert warehouse.audit.failures.read().count() == 1
+    assert_rows(warehouse.audit.failures.read().select("error_message"), [("ConnectionError: the source is away",)])
     assert nightly(flaky, warehouse) == ALL_SUCCEEDED
     assert_rows(warehouse.statistics.read(), [NORTH_TODAY])
+
+
+def test_a_night_restarted_without_a_run_time_ends_like_an_unbroken_one(source, folder, monkeypatch):
+    def start(site, now, **options):
+        with monkeypatch.context() as patch:
+            patch.setattr(periods, "_now", lambda zone: now)
+            return nightly(source, site, as_of=None, **options)
+
+    def written(site):
+        tables = (site.statistics.read(), site.targets()[0].read("requisitions", REQUISITIONS))
+        return [rows_of(rows) for rows in (*tables, site.audit.successes.read().drop("outcome_id"))]
+
+    unbroken, restarted = Warehouse(folder / "unbroken"), Warehouse(folder / "restarted")
+    start(unbroken, NOW)
+    start(restarted, NOW, stop_after="outpatient_monthly_load")
+    for minutes in (1, 600):
+        assert start(restarted, NOW + timedelta(minutes=minutes)) == ALL_SUCCEEDED
+    for found, expected in zip(written(restarted), written(unbroken), strict=True):
+        assert_rows(found, expected)
+
+    start(restarted, datetime(2024, 1, 16), stop_after="outpatient_monthly_load")
+    assert restarted.statistics.table.partitions() == ["2024-01-15", "2024-01-16"]
+
+
+def test_reports_and_replication_are_audited_apart_and_a_failure_gives_one_notice(source, warehouse):
+    logs = {"reports": warehouse.audit, "replication": AuditLog.in_folder(warehouse.folder / "elsewhere")}
+    for _ in range(2):
+        nightly(FlakySource(source, "requisitions", failures=99), warehouse, replication_audit=logs["replication"])
+    assert_rows(
+        audit_trail(logs, warehouse.notices.read(), NOW),
+        [
+            ("reports", "outpatient_monthly_load", 1, None, None, "succeeded", None),
+            ("reports", "inpatient_monthly_load", 1, None, None, "succeeded", None),
+            ("reports", "inpatient_monthly_load", 2, None, None, "succeeded", None),
+            ("reports", "lab_monthly_load", None, None, None, "failed", "export failed in lab_monthly_load"),
+            ("replication", "catalog_replication", None, "requisitions", "primary", "succeeded", None),
+        ],
+    )
+    assert "Error: ConnectionError: the source is away" in warehouse.notices.read().first().body
+
+
+def test_a_failure_is_audited_even_if_its_notice_cannot_be_written(source, warehouse):
+    warehouse.folder.write_note("notices", "a file where a folder should be")
+    nightly(FlakySource(source, "visits", failures=99), warehouse, stop_after="outpatient_monthly_load")
+    assert warehouse.audit.failures.read().count() == 1
+
+
+def test_a_repeated_run_logs_a_new_kind_of_error_but_not_the_same_one(warehouse):
+    for error in ("timeout after 31 s in draft-0f3a9c1be2", "timeout after 32 s in draft-77aa0c94d1", "disk full"):
+        warehouse.audit.run("job", NOW).record([("load", "failed", error)])
+    assert warehouse.audit.failures.read().count() == 2

@@ -202,3 +202,21 @@ def test_a_running_stream_picks_up_files_however_long_ago_they_were_written(inbo
     finally:
         query.stop()
     assert_rows(job.read().select("a"), [(1,), (2,)])
+
+
+def test_a_late_summary_writes_one_row_until_the_batches_are_compacted(inbox, warehouse):
+    job = stays.SummaryMatching(inbox, warehouse)
+    job.batches_per_compaction = 3
+
+    def stored_rows_after(**tables):
+        inbox.deliver(**tables)
+        job.drain()
+        return job.table.read().count()
+
+    discharges = [{"admission_no": number, "patient_id": 7, "discharged_at": "2023-12-05"} for number in range(40)]
+    assert stored_rows_after(admissions=discharges, patient_profiles=[]) == 40
+    month = set(job.table.read().inputFiles())
+    assert stored_rows_after(patient_profiles=[{"admission_no": 1, "patient_id": 7}]) == 41
+    assert month < set(job.table.read().inputFiles()) and job.read().count() == 40
+    assert stored_rows_after(patient_profiles=[{"admission_no": 2, "patient_id": 7}]) == 40
+    assert_rows(job.read().where("has_summary").select("admission_no"), [(1,), (2,)])

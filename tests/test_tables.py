@@ -18,7 +18,7 @@ from wardbook.schemas import BIGINT, DATE, FLAG, TEXT, TIME, SchemaMismatch, col
 from wardbook.sources import scratch
 from wardbook.sources.local import fetch_if_small, from_rows
 from wardbook.sources.source import ParquetSource
-from wardbook.sources.tables import AppendTable, CsvStage, VersionedTable
+from wardbook.sources.tables import AppendTable, CsvStage, PublishedTable, VersionedTable
 
 LAYOUT = columns(x=BIGINT, day=DATE)
 MONDAY, TUESDAY = date(2024, 1, 15), date(2024, 1, 16)
@@ -112,6 +112,24 @@ def test_of_two_concurrent_writers_the_later_fails(folder, rows):
     assert_rows(table.read(), [(2, MONDAY)])
 
 
+def test_other_programs_see_only_the_current_rows_of_a_published_table(spark, folder, rows, failing):
+    table = PublishedTable(folder, LAYOUT, "day")
+    table.replace(rows((1, MONDAY), (2, TUESDAY)))
+    table.rewrite(lambda stored: stored.selectExpr("x * 10 AS x", "day"), [MONDAY])
+    with pytest.raises(SPARK_ERRORS, match="lost"):
+        table.replace(failing)
+    assert_rows(spark.read.parquet(folder.path).select("x", "day"), [(10, MONDAY), (2, TUESDAY)])
+    (replaced,) = table.superseded()
+    assert pq.read_table(replaced)["x"].to_pylist() == [1] and len(files_in(folder)) == 2
+
+
+def test_what_a_stopped_writer_left_in_a_published_table_is_set_aside_by_the_next(spark, folder, rows):
+    for value in (1, 2):
+        VersionedTable(folder, LAYOUT).replace(rows((value, MONDAY)))
+    PublishedTable(folder, LAYOUT).replace(rows((3, MONDAY)))
+    assert_rows(spark.read.parquet(folder.path).select("x"), [(3,)])
+
+
 CSV_LAYOUT = columns(first=TEXT, card=T.DecimalType(20, 0), day=DATE, time=TIME, flag=FLAG, last=TEXT)
 csv_texts = st.one_of(st.sampled_from([*TEXTS, "\r", '"', "\\", "﻿", "\0"]), st.text(' ,"\\\r\n#a\t'), st.text())
 csv_rows = st.tuples(
@@ -145,8 +163,8 @@ def test_csv_staging_replaces_earlier_files_and_binds_by_position(folder, rows):
     CsvStage(folder, LAYOUT).replace(rows((2, TUESDAY)))
     renamed = CsvStage(folder, columns(day=BIGINT, x=DATE)).read()
     assert_rows(renamed, [(2, TUESDAY)])
-    (staged,) = renamed.inputFiles()
-    assert Path(staged.removeprefix("file:")).read_text() == f"x,day\n2,{TUESDAY}\n"
+    (staged,) = Path(folder.path).rglob("*.csv")
+    assert staged.read_text() == f"x,day\n2,{TUESDAY}\n"
 
 
 @pytest.mark.parametrize("line", ["1", "1,2024-01-15,3", "one,2024-01-15"])

@@ -12,21 +12,21 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import SparkSession
 
 from wardbook.codes import FAILED
 from wardbook.functions.periods import MINUTE, month_start, run_clock
-from wardbook.jobs import maintenance, monthly, replication, snapshots
+from wardbook.jobs import compaction, maintenance, monthly, onboarding, replication, snapshots
 from wardbook.jobs.audit import AuditLog
 from wardbook.jobs.catch_up import CatchUpCopy
 from wardbook.jobs.intake import AdmissionIntake, DocumentIntake
 from wardbook.jobs.nightly import JobResult, run_nightly
+from wardbook.jobs.purge import PatientPurge
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.queries import named_queries
-from wardbook.schemas import REPLICATED_TABLES
 from wardbook.session import build_session, local_session
 from wardbook.sources.database import Database, DatabaseSource, DatabaseTable
 from wardbook.sources.folders import Folder
@@ -49,7 +49,7 @@ STREAMS = {
     "audit": feeds.AuditRouting,
 }
 
-Outcomes = Sequence[JobResult | replication.Load]
+Outcomes = Sequence[JobResult | replication.Load | onboarding.Copy]
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -69,10 +69,12 @@ OPTIONS = {
         "action": "append",
         "type": _pair,
         "metavar": "TABLE=COLUMN",
-        "help": "read a database table in parallel ranges of this column",
+        "help": "read a database table in parallel ranges of this column (default: its first number)",
     },
     "--warehouse": {"required": True, "metavar": "FOLDER", "help": "where jobs keep tables and progress"},
     "--audit": {"metavar": "PLACE", "help": "where the audit logs are (default: the warehouse)"},
+    "--replication-audit": {"metavar": "PLACE", "help": "where replication is audited (default: with the reports)"},
+    "--catalog": {"metavar": "PLACE", "help": "where sync_catalog is (default: the source)"},
     "--statistics": {"metavar": "db:NAME", "help": "the database that holds facility_stats (default: the warehouse)"},
     "--target": {
         "action": "append",
@@ -85,7 +87,9 @@ OPTIONS = {
     "--include-last-day": {"action": "store_true", "help": "count the month's last day in all reports"},
     "--lookback": {"type": _minutes, "default": LOOKBACK, "metavar": "MINUTES", "help": "default: 10"},
     "--retry-delay": {"type": _minutes, "default": MINUTE, "metavar": "MINUTES", "help": "default: 1"},
-    "--tables": {"nargs": "+", "default": REPLICATED_TABLES, "help": "the tables that the catalog may ask for"},
+    "--tables": {"nargs": "+", "help": "the tables that the catalog may ask for (default: any)"},
+    "--time-column": {"default": "entered_at", "metavar": "COLUMN", "help": "the target's name for the time of entry"},
+    "--file-mb": {"type": int, "default": compaction.FILE_BYTES >> 20, "help": "the wanted size of a file"},
     "--first-month": {"type": run_clock, "metavar": "DATE", "help": "a day of the first month (default: earliest)"},
     "--last-month": {"type": run_clock, "metavar": "DATE", "help": "a day of the last month (default: last month)"},
     "--every": {"type": _minutes, "metavar": "MINUTES", "help": "keep running (default: stop when caught up)"},
@@ -106,19 +110,21 @@ class Site:
 
     @cached_property
     def source(self) -> Source:
-        if database := self._database(self.options.source):
-            return DatabaseSource(database, dict(self.options.split or []))
-        return ParquetSource(self.spark, self.options.source)
+        return self._source(self.options.source)
+
+    @cached_property
+    def catalog(self) -> Source:
+        return self._source(self.options.catalog or self.options.source)
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        place = self.options.audit or self.options.warehouse
-        if database := self._database(place):
-            logs = (DatabaseTable(database, name) for name in ("audit_success", "audit_failure"))
-            audit = AuditLog(self.spark, *logs)
-        else:
-            audit = AuditLog.in_folder(Folder(self.spark, place))
-        return Warehouse(Folder(self.spark, self.options.warehouse), audit)
+        return Warehouse(Folder(self.spark, self.options.warehouse), self.audit_log(self.options.audit))
+
+    def audit_log(self, place: str | None) -> AuditLog | None:
+        if place is None:
+            return None
+        database = self._database(place)
+        return AuditLog.in_database(database) if database else AuditLog.in_folder(Folder(self.spark, place))
 
     @cached_property
     def statistics(self) -> Statistics:
@@ -139,12 +145,18 @@ class Site:
         return self.source
 
     def catalog_entry(self, table_name: str) -> replication.Entry:
-        entries = {entry.table_name: entry for entry in replication.catalog_entries(self.source, [table_name])}
+        listed = replication.catalog_entries(self.source, [table_name], self.catalog)
+        entries = {entry.table_name: entry for entry in listed}
         entry = entries.get(table_name, replication.Entry(table_name, error="the catalog does not list it"))
         if entry.error:
             raise SystemExit(f"{table_name}: {entry.error}")
         return entry
 
+    def _source(self, place: str) -> Source:
+        if database := self._database(place):
+            return DatabaseSource(database, dict(self.options.split or []))
+        return ParquetSource(self.spark, place)
+
     def _target(self, name: str, place: str) -> Target:
         database = self._database(place)
         return DatabaseTarget(name, database) if database else FolderTarget(name, Folder(self.spark, place))
@@ -154,7 +166,7 @@ class Site:
 
 
 def nightly(site: Site, options: argparse.Namespace) -> Outcomes:
-    """Run the three monthly loads and replication; repeat with the same --as-of to resume."""
+    """Run the three monthly loads and replication; start it again on the same day to resume."""
     return run_nightly(
         site.source,
         site.warehouse,
@@ -165,6 +177,8 @@ def nightly(site: Site, options: argparse.Namespace) -> Outcomes:
         statistics=site.statistics,
         lookback=options.lookback,
         tables=options.tables,
+        catalog_source=site.catalog,
+        replication_audit=site.audit_log(options.replication_audit),
         retry_delay=options.retry_delay,
     )
 
@@ -194,16 +208,31 @@ def close_months(site: Site, options: argparse.Namespace) -> None:
 def replicate(site: Site, options: argparse.Namespace) -> Outcomes:
     """Copy the recent rows of every catalog table to the targets."""
     return replication.replicate(
-        site.source, site.warehouse, site.targets, options.as_of, options.lookback, options.tables
+        site.source, site.warehouse, site.targets, options.as_of, options.lookback, options.tables, site.catalog
     )
 
 
 def initial_load(site: Site, options: argparse.Namespace) -> Outcomes:
     """Fill new targets with the full history of every catalog table."""
-    entries = replication.catalog_entries(site.source, options.tables)
+    entries = replication.catalog_entries(site.source, options.tables, site.catalog)
     return [done for target in site.targets for done in replication.load_history(entries, site.warehouse, target)]
 
 
+def follow_catalog(site: Site, options: argparse.Namespace) -> Outcomes:
+    """Copy each newly listed table whole, and of the others the rows entered since the last run."""
+    as_of = run_clock(options.as_of)
+    follow = partial(onboarding.follow_catalog, site.source, site.catalog, site.warehouse, as_of=as_of)
+    return [copy for target in site.targets for copy in follow(target)]
+
+
+def compact(site: Site, options: argparse.Namespace) -> None:
+    """Rewrite the small batches of a table in each folder target as large files, kept by month."""
+    for target in site.targets:
+        if not isinstance(target, FolderTarget):
+            raise SystemExit(f"{target.name} is a database, which needs no compaction")
+        compaction.compact(target.stored_table(options.table), options.time_column, options.file_mb << 20)
+
+
 def catch_up(site: Site, options: argparse.Namespace) -> Outcomes:
     """Copy all rows of a catalog table that have become visible since the last run to the targets."""
     entry = site.catalog_entry(options.table)
@@ -242,6 +271,15 @@ def merge_replica(site: Site, options: argparse.Namespace) -> None:
     replica.merge(site.source.checked("patients"))
 
 
+def purge_patients(site: Site, options: argparse.Namespace) -> None:
+    """Remove the patients whom the master has purged from the warehouse's tables, which start as the source's."""
+    purge = PatientPurge(site.warehouse)
+    for name, table in purge.tables.items():
+        if not table.current().number:
+            table.replace(site.source.checked(name))
+    purge.run(site.source.checked("patients"), options.as_of)
+
+
 def patient_history(site: Site, options: argparse.Namespace) -> None:
     """Write the dated history of addresses and deposits from the versions piled up in the source's copy."""
     master, copies = site.source.checked("patients"), site.source.checked("patients_replica")
@@ -288,25 +326,29 @@ def query(site: Site, options: argparse.Namespace) -> None:
 
 _SITE = ("--source", "--split", "--warehouse", "--audit")
 _REPORT = ("--as-of", "--facility", "--include-last-day")
+_COPY = (*_SITE, "--catalog", "--target")
 
 COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[str]] = {
-    nightly: (*_SITE, *_REPORT, "--statistics", "--target", "--lookback", "--tables", "--retry-delay"),
+    nightly: (*_COPY, *_REPORT, "--statistics", "--replication-audit", "--lookback", "--tables", "--retry-delay"),
     load: ("report", *_SITE, *_REPORT, "--statistics"),
     snapshot: (*_SITE, *_REPORT),
     backfill: (*_SITE, "--first-month", "--last-month", "--facility"),
     close_months: ("--warehouse", "--audit", "--statistics"),
-    replicate: (*_SITE, "--as-of", "--target", "--lookback", "--tables"),
-    initial_load: (*_SITE, "--target", "--tables"),
-    catch_up: ("table", *_SITE, "--as-of", "--target"),
+    replicate: (*_COPY, "--as-of", "--lookback", "--tables"),
+    initial_load: (*_COPY, "--tables"),
+    follow_catalog: (*_COPY, "--as-of"),
+    catch_up: ("table", *_COPY, "--as-of"),
+    compact: ("table", "--warehouse", "--audit", "--target", "--time-column", "--file-mb"),
     log_outcomes: _SITE,
     load_documents: _SITE,
     validate_admissions: (*_SITE, "--as-of"),
     merge_admissions: _SITE,
     merge_replica: _SITE,
+    purge_patients: (*_SITE, "--as-of"),
     patient_history: _SITE,
     archive_visits: (*_SITE, "--as-of"),
     stream: ("stream", *_SITE, "--every"),
-    stream_copy: ("table", *_SITE, "--target", "--every"),
+    stream_copy: ("table", *_COPY, "--every"),
     superseded: ("--warehouse", "--audit"),
     query: ("name", "--source", "--as-of", "--output"),
 }

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.codes import FAILED, SUCCEEDED
-from wardbook.functions.periods import run_label, wall_clock
-from wardbook.plans.outcomes import LOAD_TASK, failure_rows, success_rows
+from wardbook.functions.periods import Moment, run_label, wall_clock
+from wardbook.functions.sql import named
+from wardbook.functions.text import error_signature
+from wardbook.operators.merge import union_all
+from wardbook.plans.outcomes import LOAD_TASK, SUCCESS_MESSAGE, failure_rows, success_rows
 from wardbook.schemas import AUDIT_FAILURE, AUDIT_SUCCESS, BIGINT, TEXT, columns
-from wardbook.sources.database import DatabaseTable
+from wardbook.sources.database import Database, DatabaseTable
 from wardbook.sources.folders import Folder
 from wardbook.sources.local import from_rows
 from wardbook.sources.tables import AppendTable
@@ -40,12 +43,21 @@ class AuditLog:
     spark: SparkSession
     successes: AppendTable | DatabaseTable
     failures: AppendTable | DatabaseTable
+    logs_failures: bool = True
 
     @classmethod
     def in_folder(cls, folder: Folder) -> AuditLog:
         successes = AppendTable(folder / "audit_success", AUDIT_SUCCESS)
         return cls(folder.spark, successes, AppendTable(folder / "audit_failure", AUDIT_FAILURE))
 
+    @classmethod
+    def in_database(cls, database: Database) -> AuditLog:
+        return cls(database.spark, DatabaseTable(database, "audit_success"), DatabaseTable(database, "audit_failure"))
+
+    def before_retry(self) -> AuditLog:
+        """The same log for an attempt that will be repeated if it fails, so that only its successes count."""
+        return replace(self, logs_failures=False)
+
     def add_successes(self, outcomes: DataFrame, series: str | None = None) -> None:
         """Log the successful loads among ``outcomes`` that the log, or this ``series`` of it, lacks."""
         self.successes.append_missing(success_rows(outcomes), ["outcome_id"], series)
@@ -61,7 +73,7 @@ class AuditLog:
 
 @dataclass(frozen=True)
 class AuditedRun:
-    """Writes the audit rows of one run. Repeating the run repeats none of them."""
+    """Writes the audit rows of one run. Repeating the run repeats none of them, but does log a new kind of error."""
 
     audit: AuditLog
     job_id: str
@@ -74,14 +86,13 @@ class AuditedRun:
         statuses = {status for _, status, _ in tasks}
         if SUCCEEDED in statuses:
             self.audit.add_successes(outcomes, self.series)
-        if FAILED in statuses:
+        if FAILED in statuses and self.audit.logs_failures:
             self.audit.add_failures(outcomes, self.series)
 
     def record_facilities(self, report: DataFrame) -> None:
         """Log a successful load for each facility in a report."""
-        tasks = report.selectExpr(
-            f"'{LOAD_TASK}' AS task_id", f"'{SUCCEEDED}' AS status", "facility_id", "facility_name"
-        )
+        constants = named(task_id=f"'{LOAD_TASK}'", status=f"'{SUCCEEDED}'", error_message="string(NULL)")
+        tasks = report.select(*constants, "facility_id", "facility_name")
         self.audit.add_successes(self._outcomes(tasks), self.series)
 
     @contextmanager
@@ -97,11 +108,35 @@ class AuditedRun:
             raise
 
     def _outcomes(self, tasks: DataFrame) -> DataFrame:
+        # Numbers and generated names in an error change from one attempt to the next.
+        wording = F.regexp_replace("error_message", "[0-9a-f-]{8,}", "0")
+        cause = F.when(F.col("error_message").isNotNull(), error_signature(wording))
         return tasks.withColumns(
             {
-                "outcome_id": F.xxhash64(F.lit(self.series), "task_id", "status", "facility_id"),
+                "outcome_id": F.xxhash64(F.lit(self.series), "task_id", "status", "facility_id", cause),
                 "job_id": F.lit(self.job_id),
                 "run_at": wall_clock(self.run_at),
                 "retry_count": F.lit(RETRIES),
             }
         )
+
+
+def audit_trail(logs: Mapping[str, AuditLog], notices: DataFrame, run_at: Moment) -> DataFrame:
+    """What several logs hold of one run: each row's place, job, facility, table, target, status and notice."""
+    entries = []
+    for place, audit in logs.items():
+        task_id = F.regexp_extract("message", SUCCESS_MESSAGE % ("(.*)", ".*", ".*"), 1)
+        tables = {SUCCEEDED: audit.successes.read().withColumn("task_id", task_id), FAILED: audit.failures.read()}
+        for status, rows in tables.items():
+            rows = rows.where(F.col("run_at") == wall_clock(run_at))
+            rows = rows.select("outcome_id", "job_id", "task_id", "facility_id")
+            entries.append(rows.withColumns({"audit_place": F.lit(place), "status": F.lit(status)}))
+    target, table_name = (
+        F.nullif(F.regexp_extract("task_id", f"(?s)^{LOAD_TASK}_([^:]+)(:.*)", part), F.lit("")) for part in (1, 2)
+    )
+    return (
+        union_all(entries)
+        .join(notices.selectExpr("outcome_id", "subject AS notice_subject"), "outcome_id", "left")
+        .withColumns({"table_name": F.substr(table_name, F.lit(2)), "target": target})
+        .select("audit_place", "job_id", "facility_id", "table_name", "target", "status", "notice_subject")
+    )

@@ -9,8 +9,9 @@ from wardbook.functions.periods import Moment, run_clock
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.quality import admission_problems
 from wardbook.schemas import ADMISSIONS, BIGINT, INT, PATIENT_PROFILES, TEXT, columns, extended
+from wardbook.sources.scratch import materialized
 from wardbook.sources.source import Source
-from wardbook.sources.tables import AppendTable, VersionedTable
+from wardbook.sources.tables import AppendTable, PublishedTable
 
 HEADER = "header"
 IS_LOADED = f"status = '{LOADED}'"
@@ -40,12 +41,9 @@ class DocumentIntake:
 
     def load(self, lines: DataFrame) -> None:
         """Add the records among ``lines`` that no earlier load has added."""
-        parsed = parse_documents(lines).persist()
-        try:
+        with materialized(parse_documents(lines), "documents") as parsed:
             self.documents.append_missing(parsed.where(IS_LOADED), _LINE.names)
             self.quarantine.append_missing(parsed.where(IS_REJECTED), _LINE.names)
-        finally:
-            parsed.unpersist()
 
     def read(self) -> DataFrame:
         """Every record taken in, with its status, and with its values if it was loaded."""
@@ -58,16 +56,17 @@ class AdmissionIntake:
     """The clean table and the quarantine that inpatient records are split into before reporting."""
 
     def __init__(self, warehouse: Warehouse):
-        self.clean = VersionedTable(warehouse.folder / "admissions_clean", ADMISSIONS)
-        self.quarantine = VersionedTable(
+        self.clean = PublishedTable(warehouse.folder / "admissions_clean", ADMISSIONS)
+        self.quarantine = PublishedTable(
             warehouse.folder / "admissions_quarantine", extended(ADMISSIONS, problems=ArrayType(TEXT))
         )
 
     def validate(self, source: Source, as_of: Moment | None = None) -> None:
         """Check the source's layout and then each record, replacing the outcome of an earlier run."""
-        checked = admission_problems(source.checked("admissions"), source.checked("facilities"), run_clock(as_of))
-        self.quarantine.replace(checked.where("size(problems) > 0"))
-        self.clean.replace(checked.where("size(problems) = 0"))
+        records = admission_problems(source.checked("admissions"), source.checked("facilities"), run_clock(as_of))
+        with materialized(records, "checked") as checked:
+            self.quarantine.replace(checked.where("size(problems) > 0"))
+            self.clean.replace(checked.where("size(problems) = 0"))
 
     def read(self) -> DataFrame:
         """Every record with its ``problems``."""

@@ -20,7 +20,7 @@ from wardbook.sources.tables import VersionedTable
 _MOVE = "move"
 
 
-def _by_entry_month(folder: Folder, schema: StructType) -> VersionedTable:
+def by_entry_month(folder: Folder, schema: StructType) -> VersionedTable:
     return VersionedTable(folder, schema, "entry_month", "trunc(entered_at, 'MM')")
 
 
@@ -51,7 +51,7 @@ class CurrentAdmissions:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = _by_entry_month(warehouse.folder / "current_admissions", ADMISSIONS)
+        self.table = by_entry_month(warehouse.folder / "current_admissions", ADMISSIONS)
 
     def merge(self, records: DataFrame) -> None:
         """Apply new records, rewriting only the months that gain or lose one."""
@@ -72,7 +72,7 @@ class VisitStore:
 
     def __init__(self, warehouse: Warehouse):
         self.live = VersionedTable(warehouse.folder / "visits", VISITS)
-        self.archive = _by_entry_month(warehouse.folder / "visits_archive", VISITS)
+        self.archive = by_entry_month(warehouse.folder / "visits_archive", VISITS)
 
     def archive_before(self, cutoff: Moment) -> None:
         """Move the live visits entered before ``cutoff`` to the archive, in place of its copies of them.

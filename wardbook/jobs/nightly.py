@@ -6,19 +6,20 @@ import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from wardbook.codes import FAILED, SKIPPED, SUCCEEDED
-from wardbook.functions.periods import MINUTE, Moment, run_clock, run_label
+from wardbook.functions.periods import MINUTE, Moment, run_clock, run_label, wall_clock
 from wardbook.jobs import replication
-from wardbook.jobs.audit import RETRIES
+from wardbook.jobs.audit import RETRIES, AuditLog
 from wardbook.jobs.monthly import INPATIENT_LOAD, LAB_LOAD, OUTPATIENT_LOAD, MonthlyLoad
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.plans.cohorts import FacilityIds
-from wardbook.schemas import REPLICATED_TABLES
+from wardbook.plans.outcomes import notices
 from wardbook.session import in_parallel
-from wardbook.sources.folders import Folder
 from wardbook.sources.source import Source
 from wardbook.sources.statistics import Statistics
 from wardbook.sources.targets import Target
@@ -33,6 +34,9 @@ class JobResult:
     row_count: int = 0
 
 
+Job = Callable[[Warehouse], JobResult]
+
+
 def run_nightly(
     source: Source,
     warehouse: Warehouse,
@@ -43,26 +47,31 @@ def run_nightly(
     include_last_day: bool = False,
     statistics: Statistics | None = None,
     lookback: timedelta = LOOKBACK,
-    tables: Collection[str] = REPLICATED_TABLES,
+    tables: Collection[str] | None = None,
+    catalog_source: Source | None = None,
+    replication_audit: AuditLog | None = None,
     retry_delay: timedelta = MINUTE,
     stop_after: str | None = None,
 ) -> list[JobResult]:
     """Run the four jobs for ``as_of``, or only those up to ``stop_after``.
 
-    A job that has succeeded for this run time is not run again, so a stopped run is resumed by
-    passing its ``as_of``. A failed job is tried once more and stops no other, except that the two
-    updates wait for the insert: made any earlier, they would be wiped out by it. Replication writes
-    no table that the loads use, so it runs beside them.
+    Without ``as_of`` the run time is that of today's first start. A job that has succeeded for it is not
+    run again, so a stopped run is resumed by starting it once more. A failed job is tried once more
+    and stops no other, except that the two updates wait for the insert: made any earlier, they would
+    be wiped out by it. Replication writes no table that the loads use, so it runs beside them.
+
+    Replication is audited in ``replication_audit`` if given, and all else in the warehouse's log. A failure
+    that outlasts its retry is logged, and gives a row in the warehouse's notices.
     """
-    as_of = run_clock(as_of)
+    as_of = warehouse.tonight() if as_of is None else run_clock(as_of)
     log.info("nightly run for %s", as_of.isoformat())
 
-    def monthly(load: MonthlyLoad) -> Callable[[], JobResult]:
-        arguments = (source, warehouse, as_of, facility_ids, include_last_day, statistics)
-        return lambda: JobResult(load.job_id, SUCCEEDED, load.run(*arguments))
+    def monthly(load: MonthlyLoad) -> Job:
+        arguments = (as_of, facility_ids, include_last_day, statistics)
+        return lambda site: JobResult(load.job_id, SUCCEEDED, load.run(source, site, *arguments))
 
-    def replicate() -> JobResult:
-        loads = replication.replicate(source, warehouse, targets, as_of, lookback, tables)
+    def replicate(site: Warehouse) -> JobResult:
+        loads = replication.replicate(source, site, targets, as_of, lookback, tables, catalog_source)
         status = FAILED if any(load.status == FAILED for load in loads) else SUCCEEDED
         return JobResult(replication.JOB_ID, status, sum(load.rows_held for load in loads))
 
@@ -73,7 +82,7 @@ def run_nightly(
         if stop_after not in jobs:
             raise ValueError(f"stop_after must be one of {due}")
         due = due[: due.index(stop_after) + 1]
-    finished = warehouse.folder / "finished_jobs" / run_label(as_of)
+    sites = {replication.JOB_ID: warehouse.with_audit(replication_audit or warehouse.audit)}
 
     def in_turn(job_ids: Sequence[str]) -> list[JobResult]:
         """Run jobs one after another, the later ones only if the first has succeeded."""
@@ -82,7 +91,7 @@ def run_nightly(
             if results and results[0].status != SUCCEEDED:
                 results.append(JobResult(job_id, SKIPPED))
             else:
-                results.append(_finish(job_id, jobs[job_id], finished / job_id, retry_delay))
+                results.append(_finish(job_id, jobs[job_id], sites.get(job_id, warehouse), as_of, retry_delay))
         return results
 
     loads = [job_id for job_id in due if job_id != replication.JOB_ID]
@@ -90,15 +99,16 @@ def run_nightly(
     return [result for results in in_parallel(source.spark, in_turn, [loads, copies]) for result in results]
 
 
-def _finish(job_id: str, job: Callable[[], JobResult], receipt: Folder, retry_delay: timedelta) -> JobResult:
-    """The job's recorded result if it has succeeded before; else run it, and record a success."""
+def _finish(job_id: str, job: Job, site: Warehouse, as_of: datetime, retry_delay: timedelta) -> JobResult:
+    """The job's recorded result if it has succeeded before; else run it, and record a success or give notice."""
+    receipt = site.folder / "finished_jobs" / run_label(as_of) / job_id
     if receipt.exists():
         return JobResult(**receipt.read_note("result.json"))
     for attempt in range(1 + RETRIES):
         if attempt:
             time.sleep(retry_delay.total_seconds())
         try:
-            result = job()
+            result = job(site if attempt == RETRIES else site.with_audit(site.audit.before_retry()))
         except Exception:
             log.exception("attempt %d of %s failed", attempt + 1, job_id)
             result = JobResult(job_id, FAILED)
@@ -106,5 +116,16 @@ def _finish(job_id: str, job: Callable[[], JobResult], receipt: Folder, retry_de
             with receipt.draft() as draft:
                 draft.write_note("result.json", asdict(result))
                 draft.publish()
-            break
+            return result
+    _give_notice(job_id, site, as_of)
     return result
+
+
+def _give_notice(job_id: str, site: Warehouse, as_of: datetime) -> None:
+    """Notices are made from the log, so a failure is audited even if they cannot be written."""
+    try:
+        failures = site.audit.failures.read().where(F.col("job_id") == job_id)
+        failures = failures.where(F.col("run_at") == wall_clock(as_of))
+        site.notices.append_missing(notices(failures), ["outcome_id"], f"{job_id}-{run_label(as_of)}")
+    except Exception:
+        log.exception("the notices of %s could not be written", job_id)

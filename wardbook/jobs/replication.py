@@ -11,20 +11,21 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from wardbook.codes import FAILED, SKIPPED, SUCCEEDED
-from wardbook.functions.periods import Moment, run_clock, run_label
-from wardbook.functions.text import checked_identifier
+from wardbook.functions.periods import Moment, Period, run_clock, run_label
+from wardbook.functions.text import checked_identifier, is_identifier
 from wardbook.jobs.audit import AuditedRun, describe
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.columns import empty_to_null, rename_by_position
 from wardbook.plans import catalog
 from wardbook.plans.outcomes import EXPORT_TASK, LOAD_TASK
-from wardbook.schemas import REPLICATED_TABLES
 from wardbook.session import in_parallel
 from wardbook.sources.local import fetch_if_small
 from wardbook.sources.source import Source
+from wardbook.sources.tables import write_counted
 from wardbook.sources.targets import Target
 
 log = logging.getLogger(__name__)
@@ -67,6 +68,7 @@ class ChangeWindow:
     def __init__(self, warehouse: Warehouse, as_of: Moment | None = None, lookback: timedelta = catalog.LOOKBACK):
         self.as_of: datetime = run_clock(as_of)
         self.lookback = lookback
+        self.days = Period((self.as_of - lookback).date(), self.as_of.date())
         since = run_label(self.as_of - lookback)
         self.batch = warehouse.batch_name(f"{since}-{run_label(self.as_of)}")
         self.folder = warehouse.staging(JOB_ID, self.as_of) / f"since-{since}"
@@ -80,8 +82,7 @@ class ChangeWindow:
             recent = catalog.recent_rows(read(), self.as_of, self.lookback)
             reader = reader.schema(recent.schema)
             with home.draft() as draft:
-                recent.write.parquet(draft.path)
-                if reader.parquet(draft.path).isEmpty():
+                if not write_counted(recent, draft):
                     return None
                 draft.publish()
         return reader.parquet(home.path)
@@ -93,16 +94,17 @@ def replicate(
     targets: Sequence[Target],
     as_of: Moment | None = None,
     lookback: timedelta = catalog.LOOKBACK,
-    tables: Collection[str] = REPLICATED_TABLES,
+    tables: Collection[str] | None = None,
+    catalog_source: Source | None = None,
 ) -> list[Load]:
-    """Copy the recent rows of every table in the source's catalog to every target, and audit the loads.
+    """Copy the recent rows of every table in the catalog to every target, and audit the loads.
 
-    ``tables`` are those that the catalog may ask for. A load is skipped if the table has no recent
-    rows, or if the target holds them from an earlier attempt.
+    ``tables`` and ``catalog_source`` are as for ``catalog_entries``. A load is skipped if the table has no
+    recent rows, or if the target holds them from an earlier attempt.
     """
     window = ChangeWindow(warehouse, as_of, lookback)
     with window.audited.task(EXPORT_TASK):
-        entries = catalog_entries(source, tables)
+        entries = catalog_entries(source.focused_on(window.days), tables, catalog_source)
 
     def copy(entry: Entry) -> list[Load]:
         if entry.error:
@@ -135,12 +137,15 @@ def extract(
     warehouse: Warehouse,
     as_of: Moment | None = None,
     lookback: timedelta = catalog.LOOKBACK,
-    tables: Collection[str] = REPLICATED_TABLES,
+    tables: Collection[str] | None = None,
+    catalog_source: Source | None = None,
 ) -> dict[str, DataFrame]:
     """Only stage the recent rows of every listed table, and return the slices that are not empty."""
     window = ChangeWindow(warehouse, as_of, lookback)
+    source = source.focused_on(window.days)
     with window.audited.task(EXPORT_TASK):
-        listed = catalog.listed_among(source.table("sync_catalog"), tables)
+        listing = (catalog_source or source).table("sync_catalog")
+        listed = _listed_names(listing) if tables is None else catalog.listed_among(listing, tables)
         slices = in_parallel(source.spark, lambda name: window.stage(name, lambda: source.stored(name)), listed)
     return {name: rows for name, rows in zip(listed, slices, strict=True) if rows is not None}
 
@@ -161,8 +166,15 @@ def load_history(
     return loads
 
 
-def catalog_entries(source: Source, tables: Collection[str] = REPLICATED_TABLES) -> list[Entry]:
-    """Check the source's catalog against the columns that its tables really have."""
+def catalog_entries(
+    source: Source, tables: Collection[str] | None = None, catalog_source: Source | None = None
+) -> list[Entry]:
+    """Check the catalog against the columns that the source's tables really have.
+
+    Whatever it lists is looked for in the source, unless ``tables`` names those that it may ask for. It is
+    read from ``catalog_source``, if it is not kept in the source itself.
+    """
+    listing = (catalog_source or source).table("sync_catalog")
 
     def opened(name: str) -> Entry:
         try:
@@ -170,11 +182,10 @@ def catalog_entries(source: Source, tables: Collection[str] = REPLICATED_TABLES)
         except Exception as error:
             return Entry(name, error=describe(error))
 
-    found = {entry.table_name: entry for entry in in_parallel(source.spark, opened, tables)}
+    wanted = _listed_names(listing) if tables is None else tables
+    found = {entry.table_name: entry for entry in in_parallel(source.spark, opened, wanted)}
     widths = {name: len(entry.rows.columns) for name, entry in found.items() if not entry.error}
-    verdicts = fetch_if_small(catalog.validate(source.table("sync_catalog"), widths), MAX_CATALOG_TABLES)
-    if verdicts is None:
-        raise ValueError(f"the catalog lists more than {MAX_CATALOG_TABLES} tables")
+    verdicts = _fetch_catalog(catalog.validate(listing, widths))
 
     entries = []
     for name, _, verdict, column_names in sorted(verdicts):
@@ -187,6 +198,19 @@ def catalog_entries(source: Source, tables: Collection[str] = REPLICATED_TABLES)
     return entries
 
 
+def _listed_names(listing: DataFrame) -> list[str]:
+    """The listed names that are safe to look for in a source."""
+    safe = catalog.listed_tables(listing).where(is_identifier(F.col("table_name")))
+    return sorted(name for (name,) in _fetch_catalog(safe))
+
+
+def _fetch_catalog(per_table: DataFrame) -> list[Row]:
+    fetched = fetch_if_small(per_table, MAX_CATALOG_TABLES)
+    if fetched is None:
+        raise ValueError(f"the catalog lists more than {MAX_CATALOG_TABLES} tables")
+    return fetched
+
+
 def as_delivered(rows: DataFrame, column_names: Sequence[str] | None = None) -> DataFrame:
     """Rows as targets receive them: empty strings as null, and columns renamed by position."""
     return rename_by_position(empty_to_null(rows), column_names or rows.columns)

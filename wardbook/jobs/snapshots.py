@@ -12,7 +12,7 @@ from wardbook.plans import snapshot
 from wardbook.plans.cohorts import FacilityIds
 from wardbook.plans.outcomes import LOAD_TASK
 from wardbook.sources.source import Source
-from wardbook.sources.tables import VersionedTable
+from wardbook.sources.tables import PublishedTable
 
 
 def load_snapshot(
@@ -55,7 +55,7 @@ def backfill(
 def close_months(statistics: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Condense daily snapshots into the monthly table, replacing an earlier close, and return it."""
     closed = snapshot.month_close(statistics)
-    table = VersionedTable(warehouse.folder / "facility_months", closed.schema)
+    table = PublishedTable(warehouse.folder / "facility_months", closed.schema)
     table.replace(closed)
     return table.read()
 

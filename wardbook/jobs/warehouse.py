@@ -10,12 +10,13 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from wardbook.functions.periods import run_label
+from wardbook.functions.periods import run_clock, run_label
 from wardbook.jobs.audit import AuditLog
+from wardbook.schemas import NOTICES
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.statistics import FileStatistics
-from wardbook.sources.tables import VersionedTable
+from wardbook.sources.tables import AppendTable, VersionedTable
 from wardbook.sources.targets import FolderTarget
 
 DEFAULT_TARGETS = ("primary", "secondary")
@@ -29,24 +30,29 @@ class Warehouse:
         self.folder = folder
         self.audit = audit or AuditLog.in_folder(folder)
         self.statistics = FileStatistics(folder / "facility_stats")
+        self.notices = AppendTable(folder / "notices", NOTICES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the session's scratch space, for trying a job out."""
         return cls(scratch_folder(spark, "warehouse"))
 
+    def with_audit(self, audit: AuditLog) -> Warehouse:
+        """The same warehouse, for a job whose outcomes go to another log."""
+        return Warehouse(self.folder, audit)
+
     def batch_name(self, label: str) -> str:
         """The name under which targets know a batch, so that two sites can feed one target at the same hour."""
         return f"{label}-{self._identity}"
 
     @cached_property
     def _identity(self) -> str:
-        home = self.folder / "identity"
-        if not home.exists():
-            with suppress(FileExistsError), home.draft() as draft:
-                draft.write_note("identity.json", uuid.uuid4().hex[:12])
-                draft.publish()
-        return home.read_note("identity.json")
+        return _first_written(self.folder / "identity", "identity.json", uuid.uuid4().hex[:12])
+
+    def tonight(self) -> datetime:
+        """The run time of today's nightly run: the time at which it was first started."""
+        now = run_clock()
+        return run_clock(_first_written(self.folder / "nights" / str(now.date()), "run_time.json", now.isoformat()))
 
     def staging(self, job_id: str, as_of: datetime) -> Folder:
         """The staging area of one run of one job, which no other shares."""
@@ -62,5 +68,16 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The paths of table data that later versions have replaced, for a retention policy to expire."""
-        homes = [home / name for home in (self.folder, self.folder / "extracts") for name in home.names("")]
+        targets = self.folder / "targets"
+        parents = [self.folder, self.folder / "extracts", *(targets / name for name in targets.names("[^_]"))]
+        homes = [parent / name for parent in parents for name in parent.names("[^_]")]
         return [path for home in homes for path in VersionedTable(home, StructType()).superseded()]
+
+
+def _first_written(home: Folder, name: str, proposal: str) -> str:
+    """The note that the first caller proposed, which all later and concurrent ones get too."""
+    if not home.exists():
+        with suppress(FileExistsError), home.draft() as draft:
+            draft.write_note(name, proposal)
+            draft.publish()
+    return home.read_note(name)

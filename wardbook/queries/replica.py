@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from wardbook.functions.numbers import changed_by_double
 from wardbook.functions.periods import Moment, month_start
 from wardbook.jobs.maintenance import PatientReplica, VisitStore
+from wardbook.jobs.purge import PatientPurge
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.columns import decimals_to_double
 from wardbook.operators.merge import union_all
 from wardbook.plans import replica
 from wardbook.queries.common import ALL_VISITS, AS_OF, read
-from wardbook.session import side_by_side
+from wardbook.session import in_parallel, side_by_side
 from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.tables import CsvStage
 
@@ -42,6 +43,14 @@ def replica_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return PatientReplica(Warehouse.scratch(spark)).write_history(*read(spark, data_dir, *_MASTER_AND_COPY))
 
 
+def replica_patient_purge(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The rows that go from a destination, and those that stay, when it follows the master's purge of patients."""
+    purge = PatientPurge(Warehouse.scratch(spark))
+    in_parallel(spark, lambda name: purge.tables[name].replace(*read(spark, data_dir, name)), purge.tables)
+    purge.run(*read(spark, data_dir, "patients"), as_of)
+    return purge.report()
+
+
 def visits_archival(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """Both visit tables after the months closed by ``as_of`` have been moved to the archive."""
     visits, archive = read(spark, data_dir, *ALL_VISITS)

@@ -1,6 +1,6 @@
 """The queries on copies of tables in plain SQL."""
 
-from wardbook.schemas import PATIENTS
+from wardbook.schemas import ACTIVITY_TABLES, PATIENTS
 
 _NO_EMPTY_TEXT = "* REPLACE (nullif(full_name, '') AS full_name, nullif(address, '') AS address)"
 _MASTER = f"(SELECT {_NO_EMPTY_TEXT} FROM patients)"
@@ -78,3 +78,15 @@ SELECT {_AS_DOUBLES}, p.health_card::VARCHAR::DOUBLE::HUGEINT <> p.health_card::
 """
 
 REPLICA_AS_DOUBLES = f"SELECT {_AS_DOUBLES} FROM patients_replica"
+
+_FILED = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, facility_id, patient_id FROM {table}"
+    for table in ("patients_replica", *ACTIVITY_TABLES)
+)
+
+REPLICA_PATIENT_PURGE = f"""
+WITH purged AS (SELECT patient_id AS gone FROM patients_replica EXCEPT SELECT patient_id FROM patients)
+SELECT table_name, facility_id, count(gone) AS removed_rows, count(DISTINCT gone) AS removed_patients,
+    count(*) - count(gone) AS kept_rows
+FROM ({_FILED}) LEFT JOIN purged ON gone = patient_id GROUP BY ALL
+"""

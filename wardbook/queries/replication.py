@@ -25,25 +25,19 @@ _STAY_LIST_COLUMNS = ("stay_no", "site", "patient_id", "department", "keyed_at",
 
 
 def catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables that the catalog asks for, with the size of those that the source has."""
-    source = ParquetSource(spark, data_dir)
-    sizes = quality.row_counts(source.tables(REPLICATED_TABLES))
-    return catalog.listed_tables(source.table("sync_catalog")).join(sizes, "table_name", "left")
+    """The tables that the catalog asks for."""
+    return catalog.listed_tables(*read(spark, data_dir, "sync_catalog"))
 
 
 def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each destination column in the catalog, with the source column in its place and that column's values."""
-    source = ParquetSource(spark, data_dir)
-    feeding = quality.filled_counts(source.tables(REPLICATED_TABLES)).selectExpr(
-        "table_name", "column_no", "column_name AS source_column", "filled_rows"
-    )
-    return catalog.listed_columns(source.table("sync_catalog")).join(feeding, ["table_name", "column_no"], "left")
+    """The destination's name that the catalog gives to each column of each table, by position."""
+    return catalog.listed_columns(*read(spark, data_dir, "sync_catalog"))
 
 
 def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog entry checked against the source's columns, with its column list if that is usable."""
     source = ParquetSource(spark, data_dir)
-    widths = {name: len(rows.columns) for name, rows in source.tables(REPLICATED_TABLES).items()}
+    widths = {name: len(source.stored(name).columns) for name in REPLICATED_TABLES}
     return catalog.validate(source.table("sync_catalog"), widths)
 
 
@@ -68,8 +62,8 @@ def catalog_replication(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, lookback: timedelta = catalog.LOOKBACK
 ) -> DataFrame:
     """How the last ten minutes of each catalog table fare when copied to two targets."""
-    warehouse = Warehouse.scratch(spark)
-    loads = replication.replicate(ParquetSource(spark, data_dir), warehouse, warehouse.targets(), as_of, lookback)
+    source, warehouse = ParquetSource(spark, data_dir), Warehouse.scratch(spark)
+    loads = replication.replicate(source, warehouse, warehouse.targets(), as_of, lookback, REPLICATED_TABLES)
     return _as_rows(spark, loads)
 
 
@@ -88,7 +82,8 @@ def incremental_extract(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, lookback: timedelta = DAY
 ) -> DataFrame:
     """The last day's rows of every catalog table, staged and then listed from the staging area."""
-    slices = replication.extract(ParquetSource(spark, data_dir), Warehouse.scratch(spark), as_of, lookback)
+    source = ParquetSource(spark, data_dir)
+    slices = replication.extract(source, Warehouse.scratch(spark), as_of, lookback, REPLICATED_TABLES)
     listing = columns(table_name=TEXT, record_no=BIGINT, facility_id=BIGINT, entered_at=TIME)
     staged = [
         rows.select(F.lit(name), rows.columns[0], "facility_id", "entered_at").toDF(*listing.names)
@@ -101,7 +96,7 @@ def mapped_initial_load(spark: SparkSession, data_dir: str, as_of: Moment = AS_O
     """What each column of a new target receives when it is filled with every catalog table's full history."""
     warehouse = Warehouse.scratch(spark)
     target = warehouse.targets()[0]
-    entries = replication.catalog_entries(ParquetSource(spark, data_dir))
+    entries = replication.catalog_entries(ParquetSource(spark, data_dir), REPLICATED_TABLES)
     loads = replication.load_history(entries, warehouse, target, as_of)
     if broken := [load for entry, load in zip(entries, loads, strict=True) if load.error and not entry.error]:
         raise RuntimeError(f"tables with a usable catalog entry could not be loaded: {broken}")

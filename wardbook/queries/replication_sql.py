@@ -11,7 +11,7 @@ _SOURCE_ROWS = " UNION ALL ".join(
 
 _SOURCE_COLUMNS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, {place} AS column_no, '{name}' AS source_column, count(*) AS row_count,
-        count({name}) AS not_null, count(nullif({name}::VARCHAR, '')) AS not_empty FROM {table}"""
+        count(nullif({name}::VARCHAR, '')) AS not_empty FROM {table}"""
     for table in REPLICATED_TABLES
     for place, name in enumerate(SOURCE_TABLES[table].names, 1)
 )
@@ -24,19 +24,17 @@ _SOURCES = " UNION ALL ".join(
 _TARGETS = "(VALUES ('primary'), ('secondary')) targets(target)"
 _IDENTIFIER = "'[A-Za-z_][A-Za-z0-9_]*'"
 
-CATALOG_TABLES = f"""
-SELECT DISTINCT table_name, row_count FROM sync_catalog LEFT JOIN ({_SOURCES}) USING (table_name)
-WHERE table_name IS NOT NULL
-"""
+CATALOG_TABLES = "SELECT DISTINCT table_name FROM sync_catalog WHERE table_name IS NOT NULL"
 
-CATALOG_COLUMNS = f"""
-SELECT DISTINCT table_name, column_no, column_name, source_column, not_null AS filled_rows
-FROM (SELECT table_name, generate_subscripts(column_names, 1)::INT AS column_no, unnest(column_names) AS column_name
-      FROM sync_catalog WHERE scope_id = 100 AND table_name IS NOT NULL)
-LEFT JOIN ({_SOURCE_COLUMNS}) USING (table_name, column_no)
+CATALOG_COLUMNS = """
+SELECT DISTINCT table_name, generate_subscripts(column_names, 1)::INT AS column_no, unnest(column_names) AS column_name
+FROM sync_catalog WHERE scope_id = 100 AND table_name IS NOT NULL
 """
 
-CATALOG_VALIDATION = f"""
+
+def catalog_verdicts(catalog: str, widths: str) -> str:
+    """The verdict on each table of a catalog, given the ``table_name, width`` of the sources."""
+    return f"""
 SELECT table_name, catalog_rows,
     CASE WHEN NOT regexp_full_match(table_name, {_IDENTIFIER}) THEN 'bad_name'
          WHEN definitions = 0 THEN 'no_definition'
@@ -50,10 +48,13 @@ SELECT table_name, catalog_rows,
     CASE WHEN verdict = 'ok' THEN listed END AS column_names
 FROM (SELECT table_name, count(*) AS catalog_rows, count(DISTINCT column_names) FILTER (scope_id = 100) AS definitions,
           any_value(column_names) FILTER (scope_id = 100) AS listed
-      FROM sync_catalog WHERE table_name IS NOT NULL GROUP BY ALL)
-LEFT JOIN ({_SOURCES}) USING (table_name)
+      FROM {catalog} WHERE table_name IS NOT NULL GROUP BY ALL)
+LEFT JOIN ({widths}) USING (table_name)
 """
 
+
+CATALOG_VALIDATION = catalog_verdicts("sync_catalog", _SOURCES)
+
 CHANGE_COUNTS = f"""
 SELECT *, row_count > 0 AS has_changes FROM (
     SELECT table_name, lookback_minutes,

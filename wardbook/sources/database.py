@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 from itertools import pairwise
@@ -23,13 +24,20 @@ CONNECTION_SETTINGS = "spark.wardbook.connection"
 _ROWS_PER_TRIP = 10_000
 _HISTOGRAM_CELLS = 4096
 _WINTER_AND_SUMMER = [datetime(2024, 1, 15), datetime(2024, 7, 15)]
+_ENTRY_TIME = "entered_at"
 _ROW = "wardbook_row"
 _SENDING = "wardbook_sending"
 
 
 def quoted(column: str) -> str:
-    """A column name as it is written in standard SQL."""
-    return f'"{checked_identifier(column)}"'
+    """A name as it is written in standard SQL."""
+    return '"' + column.replace('"', '""') + '"'
+
+
+def _field(schema: T.StructType, name: str) -> T.StructField | None:
+    """The column of that name, in whatever letter case the database has stored it."""
+    alike = [field for field in schema if field.name.lower() == name.lower()]
+    return max(alike, key=lambda field: field.name == name, default=None)
 
 
 def within(column: str, period: Period, kind: str = "TIMESTAMP") -> str:
@@ -39,6 +47,10 @@ def within(column: str, period: Period, kind: str = "TIMESTAMP") -> str:
     return f"{quoted(column)} >= {start} AND {quoted(column)} < {end}"
 
 
+def _sql_time_type(field: T.StructField) -> str:
+    return "DATE" if field.dataType == T.DateType() else "TIMESTAMP"
+
+
 class Database:
     """A database that is sent at most ``connections`` statements at a time by one read or write.
 
@@ -87,17 +99,22 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **properties).load()
 
     def table(self, name: str, split_by: str | None = None, focus: Period | None = None) -> DataFrame:
-        """A whole table, read in parallel ranges of a number or time column with many values, if one is named.
+        """A whole table, read in parallel ranges of a number or time column; by default of the first there is.
 
-        Ranges of time are made even within ``focus``, for a reader that will filter on that period.
+        With a ``focus``, only the rows of that period are counted to find even ranges: those by the split
+        column if it is a time, else by their time of entry.
         """
-        whole = self.spark.read.jdbc(self.url, checked_identifier(name), properties=self._properties)
-        if split_by is None or self.connections == 1:
-            return whole
-        cuts = self._cuts(name, whole.schema[split_by], focus)
+        name = self.stored_name(name) or name
+        whole = self.spark.read.jdbc(self.url, name, properties=self._properties)
+        divisible = (T.IntegralType, T.DecimalType, T.DateType, T.TimestampNTZType)
+        if split_by is None:
+            field = next((field for field in whole.schema if isinstance(field.dataType, divisible)), None)
+        elif (field := _field(whole.schema, split_by)) is None:
+            raise KeyError(f"{name} has no column {split_by}")
+        cuts = self._cuts(name, whole.schema, field, focus) if field and self.connections > 1 else []
         if not cuts:
             return whole
-        column = quoted(split_by)
+        column = quoted(field.name)
         portions = [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)),
@@ -105,12 +122,16 @@ class Database:
         ]
         return self.spark.read.jdbc(self.url, name, predicates=portions, properties=self._properties)
 
-    def _cuts(self, table: str, field: T.StructField, focus: Period | None) -> list[str]:
+    def _cuts(self, table: str, schema: T.StructType, field: T.StructField, focus: Period | None) -> list[str]:
         """SQL literals that divide a column into ranges with about equally many rows.
 
         Ranges of equal width would not do: one mistyped year would leave all the work to one reader.
         """
-        cells = self._histogram(table, field, focus)
+        counted = f"{quoted(field.name)} IS NOT NULL"
+        clock = _field(schema, _ENTRY_TIME) if isinstance(field.dataType, T.NumericType) else field
+        if focus and clock:
+            counted += f" AND {within(clock.name, focus, _sql_time_type(clock))}"
+        cells = self._histogram(table, field, counted)
         portion = sum(rows for _, rows in cells) / self.connections
         cuts, filled = [], 0
         for start, rows in cells:
@@ -120,24 +141,22 @@ class Database:
             filled += rows
         return cuts
 
-    def _histogram(self, table: str, field: T.StructField, focus: Period | None) -> list[tuple[str, int]]:
-        """Ascending pairs of a cell's first value and its rows; a cell is a day or a range of numbers."""
+    def _histogram(self, table: str, field: T.StructField, counted: str) -> list[tuple[str, int]]:
+        """Ascending pairs of a cell's first value and its ``counted`` rows; a cell is a day or a range of numbers."""
         column = quoted(field.name)
-        filled = f"{column} IS NOT NULL"
 
-        def cells(cell: str, where: str) -> list[tuple]:
+        def cells(cell: str, where: str = "1 = 1") -> list[tuple]:
             """The least value, greatest value and rows of each cell."""
-            values = f"SELECT {column} AS v, {cell} AS cell FROM {table} WHERE {where}"
+            values = f"SELECT {column} AS v, {cell} AS cell FROM {table} WHERE {counted} AND {where}"
             counts = f"SELECT MIN(v) AS low, MAX(v) AS high, COUNT(*) AS n FROM ({values}) c GROUP BY cell"
             return sorted(self.query(counts).collect())
 
         if not isinstance(field.dataType, T.NumericType):
-            kind = "DATE" if field.dataType == T.DateType() else "TIMESTAMP"
-            days = cells(f"CAST({column} AS DATE)", within(field.name, focus, kind) if focus else filled)
-            return [(f"CAST('{low}' AS {kind})", rows) for low, _, rows in days]
+            days = cells(f"CAST({column} AS DATE)")
+            return [(f"CAST('{low}' AS {_sql_time_type(field)})", rows) for low, _, rows in days]
 
         # A cell with more than one reader's share is looked at again, more closely.
-        pending, fine = cells("0", filled), []
+        pending, fine = cells("0"), []
         share = sum(rows for _, _, rows in pending) / self.connections
         while pending:
             low, high, rows = pending.pop()
@@ -193,14 +212,27 @@ class Database:
         return changed
 
     def has_table(self, name: str) -> bool:
+        return self.stored_name(name) is not None
+
+    def stored_name(self, name: str) -> str | None:
+        """A table's name for use in SQL, in whatever letter case it was created; ``None`` if there is no such table."""
         with closing(self._connect()) as connection:
             about = connection.getMetaData()
-            stored = name.upper() if about.storesUpperCaseIdentifiers() else name.lower()
-            matches = about.getTables(connection.getCatalog(), connection.getSchema(), stored, None)
-            while matches.next():
-                if matches.getString("TABLE_NAME") == stored:
-                    return True
-        return False
+            folded = name.upper() if about.storesUpperCaseIdentifiers() else name.lower()
+            # In a pattern, an underscore stands for any one character.
+            for pattern in (checked_identifier(folded), "_" * len(name)):
+                matches = about.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
+                while matches.next():
+                    if (stored := matches.getString("TABLE_NAME")).lower() == name.lower():
+                        return quoted(stored)
+        return None
+
+    def stored_columns(self, table: str, names: Sequence[str]) -> dict[str, str]:
+        """Each of ``names`` with the table's own column of that name, for use in SQL."""
+        schema = self.query(f"SELECT * FROM {table}").schema
+        if lacking := [name for name in names if _field(schema, name) is None]:
+            raise KeyError(f"{table} lacks the columns {lacking}")
+        return {name: quoted(_field(schema, name).name) for name in names}
 
     def _connect(self):
         java = self.spark._jvm.java
@@ -215,6 +247,7 @@ class DatabaseTable:
 
     Spark's JDBC writer can only insert. Rows are therefore uploaded beside the table, in parallel,
     and the database applies them in one transaction. Columns that they lack take their defaults.
+    The table and its columns are found whatever their letter case.
     """
 
     def __init__(self, database: Database, name: str, split_by: str | None = None):
@@ -227,40 +260,66 @@ class DatabaseTable:
 
     def insert(self, rows: DataFrame, together_with: Callable[[int], str] | None = None) -> None:
         """Insert ``rows``; ``together_with`` turns their number into one more statement of the transaction."""
-        with self.database.upload(rows) as (upload, count):
-            more = [together_with(count)] if together_with else []
-            self.database.execute([*more, self._insert(upload, rows.columns)])
+        with self._change(rows) as change:
+            more = [together_with(change.count)] if together_with else []
+            self.database.execute([*more, change.insert()])
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], series: str | None = None) -> None:
-        """Insert those rows whose ``keys`` the table lacks, whatever ``series`` of loads brought the others."""
-        held = self.read().select(*keys).distinct()
-        self.insert(rows.join(held, list(keys), "left_anti"))
+        """Insert those rows whose ``keys`` the table lacks.
+
+        The few rows of one ``series`` are checked by the database, in the transaction that inserts them.
+        Any others may be a whole table's, and are compared with the table's keys before they are sent.
+        """
+        if series is None:
+            self.insert(rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti"))
+            return
+        with self._change(rows) as change:
+            held = f"SELECT 1 FROM {change.table} WHERE {change.match(keys)}"
+            self.database.execute([f"{change.insert()} WHERE NOT EXISTS ({held})"])
 
     def replace_by_key(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of the table's rows with the same non-null keys."""
-        with self.database.upload(rows) as (upload, _):
-            replaced = f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 {self._partner(upload, keys)})"
-            self.database.execute([replaced, self._insert(upload, rows.columns)])
+        with self._change(rows) as change:
+            replaced = f"DELETE FROM {change.table} WHERE EXISTS (SELECT 1 {change.partner(keys)})"
+            self.database.execute([replaced, change.insert()])
 
     def update(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Overwrite the other columns of ``rows``, which has each key once, and count the rows changed."""
-        with self.database.upload(rows) as (upload, _):
-            partner = self._partner(upload, keys)
-            changes = ", ".join(
-                f"{quoted(name)} = (SELECT u.{quoted(name)} {partner})" for name in rows.columns if name not in keys
-            )
-            return self.database.execute([f"UPDATE {self.name} SET {changes} WHERE EXISTS (SELECT 1 {partner})"])[0]
+        with self._change(rows) as change:
+            partner, others = change.partner(keys), [name for name in rows.columns if name not in keys]
+            values = ", ".join(f"{change.columns[name]} = (SELECT u.{quoted(name)} {partner})" for name in others)
+            return self.database.execute([f"UPDATE {change.table} SET {values} WHERE EXISTS (SELECT 1 {partner})"])[0]
+
+    @contextmanager
+    def _change(self, rows: DataFrame) -> Iterator[_Change]:
+        table = self.database.stored_name(self.name) or self.name
+        columns = self.database.stored_columns(table, rows.columns)
+        with self.database.upload(rows) as (upload, count):
+            yield _Change(table, columns, upload, count)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """The pieces of SQL that apply uploaded rows, under the alias ``u``, to a table."""
+
+    table: str
+    columns: Mapping[str, str]
+    upload: str
+    count: int
+
+    def insert(self) -> str:
+        given = ", ".join(map(quoted, self.columns))
+        return f"INSERT INTO {self.table} ({', '.join(self.columns.values())}) SELECT {given} FROM {self.upload} u"
 
-    def _insert(self, upload: str, columns: Sequence[str]) -> str:
-        names = ", ".join(map(quoted, columns))
-        return f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {upload}"
+    def match(self, keys: Sequence[str]) -> str:
+        return " AND ".join(f"u.{quoted(key)} = {self.table}.{self.columns[key]}" for key in keys)
 
-    def _partner(self, upload: str, keys: Sequence[str]) -> str:
-        return f"FROM {upload} u WHERE " + " AND ".join(f"u.{key} = {self.name}.{key}" for key in map(quoted, keys))
+    def partner(self, keys: Sequence[str]) -> str:
+        return f"FROM {self.upload} u WHERE {self.match(keys)}"
 
 
 class DatabaseSource(Source):
-    """The tables of a database. ``split_by`` names, for the large ones, a column to divide reads by."""
+    """The tables of a database. ``split_by`` names a column to divide reads by, where the first number will not do."""
 
     def __init__(self, database: Database, split_by: Mapping[str, str] | None = None, focus: Period | None = None):
         self.spark = database.spark

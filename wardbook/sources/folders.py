@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 # Spark's readers pass over names that start with an underscore.
 _DRAFTS = "_drafts"
+_HISTORY = "_history"
 
 
 class Folder:
@@ -47,6 +48,20 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._location)
+
+    def move_to(self, destination: Folder) -> None:
+        """Rename this folder to one that does not exist yet."""
+        self._files.mkdirs(destination._location.getParent())
+        if destination.exists() or not self._files.rename(self._location, destination._location):
+            raise OSError(f"could not move {self.path} to {destination.path}")
+
+    def history(self) -> Folder:
+        """Where a table keeps the data that it has replaced, out of the way of those who read its folder."""
+        parent, name = posixpath.split(self.path)
+        return Folder(self.spark, posixpath.join(parent, _HISTORY, name), self)
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with ``prefix``."""
         entries = self._files.globStatus((self / f"{prefix}*")._location) or []

@@ -12,7 +12,7 @@ from wardbook.operators.merge import latest_per_key, replace_by_key, update_wher
 from wardbook.schemas import FACILITY_STATS
 from wardbook.sources.database import DatabaseTable
 from wardbook.sources.folders import Folder
-from wardbook.sources.tables import VersionedTable
+from wardbook.sources.tables import PublishedTable
 
 ROW_KEY = ["facility_id", "year", "month", "snapshot_date"]
 
@@ -37,7 +37,7 @@ class FileStatistics(Statistics):
     """Statistics in Parquet files kept by ``snapshot_date``. A load reads and writes only its own day."""
 
     def __init__(self, folder: Folder):
-        self.table = VersionedTable(folder, FACILITY_STATS, partition_by="snapshot_date")
+        self.table = PublishedTable(folder, FACILITY_STATS, partition_by="snapshot_date")
 
     def start_from(self, rows: DataFrame) -> None:
         """Make a copy of an existing statistics table the content of this one."""

@@ -21,6 +21,9 @@ from wardbook.sources.local import from_rows
 _BATCH = "wardbook_batch="
 _VERSION = "version="
 _CONTENTS = "_contents.json"
+_ROW_COUNT = "_rows.json"
+_EXCHANGE = "_exchange"
+_EXCHANGED = "_exchanged"
 _WHOLE_TABLE = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,6 +38,12 @@ _CSV_DIALECT = {
 }
 
 
+def write_counted(rows: DataFrame, folder: Folder) -> int:
+    """Write ``rows`` as Parquet, and count them from the files' footers."""
+    rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path).count()
+
+
 class AppendTable:
     """A Parquet table that grows by named batches, each of which it takes only once.
 
@@ -46,11 +55,20 @@ class AppendTable:
         self.schema = schema
 
     def batches(self, prefix: str = "") -> list[str]:
-        """The sorted names of the batches held."""
+        """The sorted names of the batches that lie in the folder."""
+        self._finish_exchange()
         return [name.removeprefix(_BATCH) for name in self.folder.names(_BATCH + prefix)]
 
     def holds(self, batch: str) -> bool:
-        return self._home(batch).exists()
+        """Whether the table has taken a batch, even if it has been exchanged for others since."""
+        return self._home(batch).exists() or (self.folder / _EXCHANGED / batch).exists()
+
+    def rows_taken(self, batch: str) -> int | None:
+        """How many rows a batch brought; ``None`` if the table has not taken it."""
+        home = self._home(batch)
+        if not home.exists():
+            return next(map(int, (self.folder / _EXCHANGED / batch).names("")), None)
+        return home.read_note(_ROW_COUNT) if (home / _ROW_COUNT).exists() else self.read([batch]).count()
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all that are held now."""
@@ -62,7 +80,7 @@ class AppendTable:
         """Add ``rows`` as ``batch``, unless a batch of that name is held already."""
         if not self.holds(batch):
             with self._home(batch).draft() as draft:
-                _only(rows, self.schema).write.parquet(draft.path)
+                draft.write_note(_ROW_COUNT, write_counted(_only(rows, self.schema), draft))
                 draft.publish()
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], series: str | None = None) -> None:
@@ -77,10 +95,34 @@ class AppendTable:
             rows = rows.join(self.read(earlier), list(keys), "left_anti")
         number = 1 + max((int(batch.removeprefix(prefix)) for batch in own), default=0)
         with self._home(f"{prefix}{number:06d}").draft() as draft:
-            _only(rows, self.schema).write.parquet(draft.path)
-            if not (earlier and self.folder.spark.read.schema(self.schema).parquet(draft.path).isEmpty()):
+            if write_counted(_only(rows, self.schema), draft) or not earlier:
                 draft.publish()
 
+    def exchange(self, batches: Sequence[str], rows: DataFrame, batch_column: str, rows_per_file: int) -> None:
+        """Put ``rows``, in the new batches that one of their columns names, in place of the given ``batches``.
+
+        Those count as taken for good, and their files are kept in the table's history. One rename decides
+        the exchange. Should the job stop while it carries that out, the next use of the table finishes it.
+        """
+        with (self.folder / _EXCHANGE).draft() as draft:
+            by_batch = rows.withColumnRenamed(batch_column, _BATCH.rstrip("=")).write.partitionBy(_BATCH.rstrip("="))
+            by_batch.option("maxRecordsPerFile", rows_per_file).parquet(draft.path)
+            draft.write_note(_CONTENTS, {batch: self.rows_taken(batch) for batch in batches})
+            draft.publish()
+        self._finish_exchange()
+
+    def _finish_exchange(self) -> None:
+        decided, history = self.folder / _EXCHANGE, self.folder.history()
+        if not decided.exists():
+            return
+        for batch, count in decided.read_note(_CONTENTS).items():
+            (self.folder / _EXCHANGED / batch / str(count)).create()
+            if self._home(batch).exists():
+                self._home(batch).move_to(history / f"{_BATCH}{batch}")
+        for name in decided.names(_BATCH):
+            (decided / name).move_to(self.folder / name)
+        decided.move_to(history / f"exchange-{uuid.uuid4().hex}")
+
     def _home(self, batch: str) -> Folder:
         return self.folder / f"{_BATCH}{batch}"
 
@@ -168,7 +210,11 @@ class VersionedTable:
         latest = self.current()
         earlier = [self.version(number) for number in self._numbers() if number < latest.number]
         places = {place for version in earlier for place in version.folders.values()} - set(latest.folders.values())
-        return [home.path for home in (self.folder / place for place in sorted(places)) if home.exists()]
+        history = self.folder.history()
+        moved = [history / name for name in history.names("")]
+        moved = [part for home in moved for part in [home / name for name in home.names("*=")] or [home]]
+        in_place = [self.folder / place for place in sorted(places)]
+        return [home.path for home in in_place + moved if home.names("")]
 
     def _numbers(self) -> list[int]:
         return [int(name.removeprefix(_VERSION)) for name in self.folder.names(_VERSION)]
@@ -207,7 +253,29 @@ class VersionedTable:
         return rows.write.format("parquet")
 
 
-class CsvStage(VersionedTable):
+class PublishedTable(VersionedTable):
+    """A versioned table that other programs can read as it is, since its folder holds only current rows.
+
+    What a change replaces is moved to the table's history as soon as the change is published, so a read
+    must not be planned before a change and run after it.
+    """
+
+    def _publish(
+        self, rows: DataFrame, base: Version, kept: dict[str, str], marks: Mapping[str, object] | None
+    ) -> None:
+        # The last writer may have stopped between publishing and moving.
+        if self._home(base.number - 1).exists():
+            self._set_aside(self.version(base.number - 1), base)
+        super()._publish(rows, base, kept, marks)
+        self._set_aside(base, self._known)
+
+    def _set_aside(self, earlier: Version, later: Version) -> None:
+        for place in set(earlier.folders.values()) - set(later.folders.values()):
+            if (self.folder / place).exists():
+                (self.folder / place).move_to(self.folder.history() / place)
+
+
+class CsvStage(PublishedTable):
     """A staging area of CSV files with a header line, in which each staging replaces the one before.
 
     Fields are read back by position, and a malformed record fails the read. Text, long numbers and

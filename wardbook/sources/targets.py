@@ -40,18 +40,22 @@ class FolderTarget(Target):
 
     def held(self, table: str, batch: str) -> int | None:
         # Counting needs no columns.
-        stored = self._table(table, StructType())
-        return stored.read([batch]).count() if stored.holds(batch) else None
+        return self.table(table, StructType()).rows_taken(batch)
 
     def load(self, table: str, batch: str, rows: DataFrame) -> None:
-        self._table(table, rows.schema).append(rows, batch)
+        self.table(table, rows.schema).append(rows, batch)
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        return self._table(table, schema).read()
+        return self.table(table, schema).read()
 
-    def _table(self, table: str, schema: StructType) -> AppendTable:
+    def table(self, table: str, schema: StructType) -> AppendTable:
         return AppendTable(self.folder / checked_identifier(table), schema)
 
+    def stored_table(self, table: str) -> AppendTable:
+        """A table with all the columns that any of its batches has, so that rewriting it loses none."""
+        files = self.table(table, StructType()).read().inputFiles()
+        return self.table(table, self.folder.spark.read.option("mergeSchema", True).parquet(*files).schema)
+
 
 class DatabaseTarget(Target):
     """A database whose tables exist already. A batch's rows and its receipt are committed together."""

@@ -20,7 +20,7 @@ from wardbook.session import side_by_side
 from wardbook.sources.source import ParquetSource
 from wardbook.sources.tables import AppendTable, VersionedTable
 from wardbook.sources.targets import Target
-from wardbook.streaming.base import STATE_ON_DISK, StreamJob, accumulate, first_arrivals, upsert
+from wardbook.streaming.base import STATE_ON_DISK, StreamJob, accumulate, upsert
 
 
 class Replication(StreamJob):
@@ -146,7 +146,7 @@ class AuditRouting(StreamJob):
         self.table = VersionedTable(warehouse.folder / "job_reliability", schema, "year", "year(run_day)")
 
     def changes(self) -> DataFrame:
-        return first_arrivals(self.source.stream("task_outcomes").select(*AUDIT_FAILURE.names, "status"))
+        return self.source.stream("task_outcomes").select(*AUDIT_FAILURE.names, "status").dropDuplicates(["outcome_id"])
 
     def apply(self, changes: DataFrame, batch: str) -> None:
         routed = changes.select(

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from wardbook.functions.sql import named
+from wardbook.jobs.compaction import compact, loose_batches
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.cohorts import ADMISSION, IS_LIVE, STAY, finished_summaries, having
 from wardbook.plans.inpatient import current_records
 from wardbook.schemas import BIGINT, DATE, FLAG, INT, TIME, columns
 from wardbook.sources.source import ParquetSource
-from wardbook.sources.tables import VersionedTable
-from wardbook.streaming.base import STATE_ON_DISK, StreamJob, upsert
+from wardbook.sources.tables import AppendTable, VersionedTable
+from wardbook.streaming.base import STATE_ON_DISK, StreamJob
 
 _OPEN_STAYS = columns(facility_id=BIGINT, admission_no=BIGINT, dept_code=INT, admitted_at=TIME)
 _OCCUPANCY = columns(facility_id=BIGINT, dept_code=INT, open_stays=BIGINT, oldest_admitted_at=TIME)
@@ -50,17 +51,18 @@ class SummaryMatching(StreamJob):
 
     An outer join of two streams would need a limit on how long one side waits for the other. Both
     feed one aggregate per stay instead, in which either can wait for any length of time.
+
+    A micro-batch appends only the discharges that it changes, and reading takes each one's latest state.
+    The appended batches are compacted whenever there are ``batches_per_compaction`` of them.
     """
 
     job_id = "stream_summary_matching"
     default_settings = STATE_ON_DISK
-    # A micro-batch rewrites the periods whose discharges it touches. Large sites want WEEK or DAY.
-    period = "MONTH"
+    batches_per_compaction = 500
 
     def __init__(self, source: ParquetSource, warehouse: Warehouse):
         super().__init__(source, warehouse)
-        period_start = f"to_date(date_trunc('{self.period}', discharge_day))"
-        self.table = VersionedTable(warehouse.folder / "matched_discharges", _DISCHARGES, "period", period_start)
+        self.table = AppendTable(warehouse.folder / "matched_discharges", _DISCHARGES)
 
     def changes(self) -> DataFrame:
         records = having(self.source.stream("admissions").where(IS_LIVE), "discharged_at")
@@ -74,7 +76,15 @@ class SummaryMatching(StreamJob):
         )
 
     def apply(self, changes: DataFrame, batch: str) -> None:
-        upsert(self.table, changes, [*STAY, "discharge_day"])
+        self.table.append(changes, batch)
+        if len(loose_batches(self.table)) >= self.batches_per_compaction:
+            compact(self.table, "discharge_day", combine=_latest_state)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return _latest_state(self.table.read())
+
+
+def _latest_state(discharges: DataFrame) -> DataFrame:
+    """A discharge only ever gains a summary, or an earlier one, so the order of its states does not matter."""
+    latest = named(has_summary="bool_or(has_summary)", summary_at="min(summary_at)")
+    return discharges.groupBy(*STAY, "discharge_day").agg(*latest)
