@@ -1,19 +1,27 @@
 """What the operators share: the shape of their input, their intermediate tables and their training samples."""
 
 from collections import Counter
+from collections.abc import Callable
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardbook.operators.skew import possibly_in, sift
+from wardbook.sources.folders import OwnFolder
 from wardbook.sources.scratch import scratch_folder
 
 MAX_CLASSES = 1_000
+# The bound on a broadcast Bloom filter. It is sharp up to about two million keys, and useless far beyond.
+FILTER_BYTES = 8 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups let the next step split the files finely. Hashes and texts gain nothing from a dictionary.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.enable.dictionary": False}
 
+_interim: ContextVar[list[OwnFolder]] = ContextVar("interim tables")
+
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Leave out rows without a ``doc_id``, and of rows that share one keep that with the greatest text.
@@ -23,9 +31,8 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id IS NOT NULL")
     if rows.groupBy("doc_id").count().where("count > 1").isEmpty():
         return rows
-    others = [f"`{name}`" for name in rows.columns if name not in ("doc_id", "text")]
-    greatest = rows.groupBy("doc_id").agg(F.max(F.struct("text", *others)).alias("row"))
-    return greatest.select("doc_id", "row.*").select(*(f"`{name}`" for name in rows.columns))
+    wrapped = rows.select("doc_id", "text", F.struct("*").alias("row"))
+    return wrapped.groupBy("doc_id").agg(F.expr("max_by(row, struct(text, to_json(row))) AS row")).select("row.*")
 
 
 def documents_of(rows: DataFrame) -> DataFrame:
@@ -40,19 +47,48 @@ def documents_of(rows: DataFrame) -> DataFrame:
 def store(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     """Write ``rows`` as Parquet into the shared checkpoint folder and read them from there.
 
-    That cuts their lineage, so the shuffle files behind them are released at once. An operator then
-    needs the disk space of its largest step, and not that of all steps together. ``large_rows`` is for
+    That cuts their lineage, so the shuffle files behind them are released at once. ``large_rows`` is for
     rows of megabytes, of which a reader should hold only a few at a time.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
+    folder = scratch_folder(spark, purpose)
+    _interim.get([]).append(folder)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        rows.write.options(**_LAYOUT, maxRecordsPerFile=8 if large_rows else 0).parquet(path)
+        rows.write.options(**_LAYOUT, maxRecordsPerFile=8 if large_rows else 0).parquet(folder.path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def store_result(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``steps`` give, and remove the tables that they stored on the way.
+
+    An operator then needs the disk space of its largest part, and not that of all parts together.
+    """
+    own: list[OwnFolder] = []
+    outer = _interim.set(own)
+    try:
+        rows = steps()
+    finally:
+        _interim.reset(outer)
+    result = store(rows, purpose)
+    for folder in own:
+        folder.discard()
+    return result
+
+
+def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, one per key, whose key is in ``wanted``. Most others are dropped before the shuffle."""
+    return possibly_in(rows, wanted, [key], FILTER_BYTES).join(wanted.select(key).distinct(), key, "left_semi")
+
+
+def rows_except(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows``, one per key, whose key is not in ``unwanted``. Most of them are passed without a shuffle."""
+    wrapped = rows.select(F.col(key).cast(unwanted.schema[key].dataType), F.struct("*").alias("row"))
+    doubtful, cleared = sift(wrapped, unwanted, [key], FILTER_BYTES)
+    return cleared.union(doubtful.join(unwanted.select(key), key, "left_anti")).select("row.*")
 
 
 def with_fields(rows: DataFrame, function, column: str) -> DataFrame:
@@ -70,7 +106,7 @@ def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """
     texts = documents_of(documents)
     known = labels.where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
-    sizes = texts.selectExpr("doc_id", "octet_length(text) AS bytes", "pmod(xxhash64(doc_id), 1e9) / 1e9 AS draw")
+    sizes = texts.selectExpr("doc_id", "octet_length(text) AS bytes", f"(xxhash64(doc_id) >>> 11) / {2**53} AS draw")
     sizes = store(sizes.where("bytes > 0").join(known, "doc_id"), "labelled")
     classes = sizes.groupBy("label").count().take(MAX_CLASSES + 1)
     if len(classes) > MAX_CLASSES:
