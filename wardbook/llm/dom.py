@@ -45,6 +45,8 @@ _KIND_OF_TAG = {tag: number for number, tags in enumerate(_KINDS.values()) for t
 _CUE_OF_WORD = {word: 1 << number for number, words in enumerate(_CUES.values()) for word in words.split()}
 _CUE_OF_TAG = {tag: 1 << _PURPOSES.index(kind) for kind in _KINDS if kind in _CUES for tag in _KINDS[kind].split()}
 _TEXT, _PAGE, _BOX, _PARAGRAPH, _TITLE, _HEADING = range(6)
+# The first cue is the only one that speaks for content.
+_ARTICLE_CUE, _HEADER_CUE = _CUE_OF_WORD["article"], _CUE_OF_WORD["header"]
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 _UNSEEN = set("script style template noscript title svg iframe object select textarea button".split())
@@ -71,7 +73,8 @@ class _PageParser(HTMLParser):
 
     def _add(self, kind: int, depth: int, cues: int = 0, text: str = "") -> int:
         number = len(self.nodes)
-        self.nodes.append([self.blocks[-1][0], number + 1, depth, kind, cues, len(text), min(self.linked, len(text)), 0])
+        linked = min(self.linked, len(text))
+        self.nodes.append([self.blocks[-1][0], number + 1, depth, kind, cues, len(text), linked, 0])
         self.texts.append(text)
         return number
 
@@ -107,7 +110,7 @@ class _PageParser(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         self.unseen += hides
-        is_block = not self.unseen and (tag in _KIND_OF_TAG or cues > 1)
+        is_block = not self.unseen and (tag in _KIND_OF_TAG or cues > _ARTICLE_CUE)
         if is_block:
             self._end_run()
             self.blocks.append((self._add(_KIND_OF_TAG.get(tag, _BOX), len(self.blocks), cues), tag))
@@ -152,6 +155,7 @@ class Forest:
         self.offsets = np.append(np.flatnonzero(depth == 0), len(nodes))
         self.page, self.number = arrays.owners_of(self.offsets), np.arange(len(nodes))
         self.is_text = self.kind == _TEXT
+        self.in_heading = self.is_text & np.isin(self.kind[self.parent], (_TITLE, _HEADING))
         order = np.argsort(depth, kind="stable")
         self.levels = np.split(order, arrays.run_starts(depth[order])[1:])
 
@@ -171,6 +175,29 @@ class Forest:
     def _holds(self, outer: np.ndarray, inner: np.ndarray) -> np.ndarray:
         return (outer <= inner) & (inner < self.end[outer])
 
+    def _headline_and_cues(self, share: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's page's headline, or the page itself if it has none, and the cues that can be believed.
+
+        A form or a class like "has-sidebar" around the headline or the whole page says nothing about its parts.
+        """
+        echoed = np.zeros(len(self.number))
+        for node in np.flatnonzero(self.in_heading):
+            echoed[node] = self.chars[node] * (self.texts[node] in self.titles[self.page[node]])
+        is_article = np.isin(self.kind, (_KIND_OF_TAG["article"], _KIND_OF_TAG["main"]))
+        wraps = is_article | np.isin(self.kind, (_BOX, _KIND_OF_TAG["form"])) & (runs > 2)
+        cues = np.where(wraps & (share > 0.999), self.cues & _ARTICLE_CUE, self.cues)
+
+        in_article = self.within((cues == _ARTICLE_CUE) | is_article)
+        uncued = ~self.within(cues & ~_HEADER_CUE > _ARTICLE_CUE)
+        unframed = ~self.within((cues & _HEADER_CUE > 0) & ~in_article)
+        is_title = self.kind[self.parent] == _TITLE
+        eligible = self.in_heading & (unframed & (uncued | is_title) | (echoed > 0))
+        merit = np.sum([uncued, is_title, echoed > 0], axis=0)
+        headline = self._best(eligible, unframed, merit, self.linked < self.chars, echoed, is_title)
+        headline = np.where(eligible[headline], headline, self.offsets[self.page])
+        around = self._holds(self.number, headline) & unframed[headline]
+        return headline, np.where(around & (wraps | in_article), cues & _ARTICLE_CUE, cues)
+
     def features(self) -> np.ndarray:
         """A row per node: its kind, the cues on and above it, its text, and where it lies from the landmarks.
 
@@ -181,55 +208,40 @@ class Forest:
         chars, prose, runs = self.below(self.chars), self.below(own_prose), self.below(self.is_text)
         share = chars / (chars[root] + 1e-9)
         linked = 1 - (prose + 1e-9) / (chars + 1e-9)
-        in_heading = self.is_text & np.isin(self.kind[self.parent], (_TITLE, _HEADING))
-        echoed = np.zeros(len(root))
-        for node in np.flatnonzero(in_heading):
-            echoed[node] = self.chars[node] * (self.texts[node] in self.titles[self.page[node]])
+        headline, cues = self._headline_and_cues(share, runs)
+        clear = ~self.within(cues > _ARTICLE_CUE)
 
-        # A form or a class like "has-sidebar" around the whole page says nothing about its parts.
-        wraps = np.isin(self.kind, (_BOX, _KIND_OF_TAG["form"])) & (runs > 2)
-        wraps |= np.isin(self.kind, (_KIND_OF_TAG["article"], _KIND_OF_TAG["main"]))
-        cues = np.where(wraps & (share > 0.999), self.cues & 1, self.cues)
-        in_article = self.within((cues == 1) | (self.kind == _KIND_OF_TAG["main"]))
-        header = 1 << _PURPOSES.index("header")
-        uncued = ~self.within(cues & ~header > 1)
-        unframed = ~self.within((cues & header > 0) & ~in_article)
-        is_title = self.kind[self.parent] == _TITLE
-        headline = self._best(in_heading & uncued & unframed, in_heading, linked < 0.5, echoed, is_title)
-        headline = np.where((in_heading & (uncued & unframed | (echoed > 0)))[headline], headline, root)
-        around = self._holds(self.number, headline)
-        cues = np.where(wraps & around & (share > 0.5) | around & in_article, cues & 1, cues)
-        clear = ~self.within(cues > 1)
-
-        is_prose = self.is_text & ~in_heading & (linked < 0.5)
-        holder = np.where(self.kind[self.parent] == _PARAGRAPH, self.parent[self.parent], self.parent)
+        is_prose = self.is_text & ~self.in_heading & (linked < 0.5)
+        in_paragraph = (self.kind[self.parent] == _PARAGRAPH) | self.in_heading
+        holder = np.where(in_paragraph, self.parent[self.parent], self.parent)
         lead = self._best(is_prose, clear, self.number > headline)
-        weight = np.bincount(holder, own_prose * is_prose * np.where(clear, 1, 0.01), len(root))
-        heart = self._best(weight)
+        heart = self._best(np.bincount(holder, own_prose * is_prose * np.where(clear, 1, 0.01), len(root)))
         places = []
-        for landmark in (self.parent[self.parent[headline]], holder[lead], self.parent[holder[lead]], heart):
-            inside = self._holds(landmark, self.number)
-            beside = inside & ((self.parent == landmark) | self.is_text & (holder == landmark))
-            places += [inside & (landmark != root), beside, self._holds(self.number, landmark)]
-        ended = self.below([text.endswith(_SENTENCE_ENDS) for text in self.texts])
+        for landmark in (holder[headline], holder[lead], self.parent[holder[lead]], heart):
+            inside, above = self._holds(landmark, self.number), self._holds(self.number, landmark)
+            beside = (holder == landmark) & clear
+            boxed = inside & self.within(inside & ~above & (self.kind == _BOX))
+            places += [inside & (landmark != root), above, ~inside & ~above, beside, beside & self.is_text, boxed]
         for tag in ("article", "main"):
             inside = self.within((self.kind == _KIND_OF_TAG[tag]) & clear)
             places += [inside & clear, (self.below(inside) == 0) & (self.below(inside)[root] > 0)]
+
+        holds_lead = self._holds(self.number, lead)
         columns = [
             *(self.kind == kind for kind in range(len(_KINDS))),
             *(self.is_text & (self.kind[self.parent] == kind) for kind in range(len(_KINDS))),
             *(self.within(cues >> purpose & 1) for purpose in range(len(_PURPOSES))),
             *places,
             clear,
-            around,
+            self._holds(self.number, headline),
             self.end <= headline,
-            self._holds(self.number, lead),
-            self.within((self.below(self.controls) > 0) & ~self._holds(self.number, lead)),
-            self.within((linked > 0.5) & (runs > 1) & ~self._holds(self.number, lead)),
+            holds_lead,
+            self.within((self.below(self.controls) > 0) & ~holds_lead),
+            self.within((linked > 0.5) & (runs > 1) & ~holds_lead),
             chars == 0,
             linked,
             linked > 0.9,
-            ended / (runs + 1e-9),
+            self.below([text.endswith(_SENTENCE_ENDS) for text in self.texts]) / (runs + 1e-9),
             np.log1p(prose) / 5,
             np.log1p(prose / (runs + 1e-9)) / 5,
             share,

@@ -73,15 +73,19 @@ def _fit(pages: list[str], main_texts: list[str], steps: int, l2: float = 0.3) -
     blocks = [{" ".join(line.split()) for line in text.split("\n")} for text in main_texts]
     content = forest.below([text in blocks[page] and text != "" for page, text in zip(forest.page, forest.texts)]) > 0
     observed = np.array([content, content & (forest.parent != forest.number)])
-    features = forest.features()
+    # Many features say nearly the same. They are decorrelated for the descent, which would otherwise crawl.
+    raw = forest.features()
+    spread, axes = np.linalg.eigh(raw.T @ raw / len(raw))
+    basis = axes / np.sqrt(spread + 1e-3)
+    features = raw @ basis
     weights, mean, square = np.zeros((3, features.shape[1], 2), np.float32)
     for step in range(1, steps + 1):
         surplus = np.array(marginals(forest, *(features @ weights).T), np.float32) - observed
-        gradient = (surplus @ features).T + l2 * weights
+        gradient = (surplus @ features).T + l2 * basis.T @ (basis @ weights)
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         weights -= 0.2 * (1 - step / steps) * mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-6)
-    return ContentModel(weights)
+    return ContentModel(basis @ weights)
 
 
 def extract(pages: DataFrame, model: ContentModel) -> DataFrame:
