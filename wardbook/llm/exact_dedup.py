@@ -28,8 +28,8 @@ def chunks_of(text: Column, mean_words: int, max_bytes: int) -> Column:
 
         def chunk(ends: Column, index: Column) -> Column:
             start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-            joined = F.concat_ws(" ", F.slice(words, start + 1, ends[index] - start), F.lit(""))
-            return let(joined.cast("binary"), bounded)
+            own = F.transform(F.sequence(start, ends[index] - 1), lambda position: words[position])
+            return let(F.concat_ws(" ", own, F.lit("")).cast("binary"), bounded)
 
         boundaries = F.filter(F.sequence(F.lit(1), F.size(words)), is_boundary)
         return let(boundaries, lambda ends: F.flatten(F.transform(ends, lambda _, index: chunk(ends, index))))
