@@ -1,3 +1,4 @@
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -32,14 +33,17 @@ def test_components_are_those_of_comparing_all_pairs(spark, width, threshold):
     assert_rows(found, [(doc_id, len(sets[doc_id]), components[doc_id]) for doc_id in sets])
 
 
-def test_no_link_is_lost_in_one_large_bucket(spark, small_hot_keys):
-    texts = {doc_id: text for doc_id, text in corpus().items() if words_of(text)}
+@pytest.mark.parametrize("buckets", [1, 8], ids=["large", "small"])
+def test_no_link_is_lost_within_a_bucket(spark, small_hot_keys, buckets):
+    texts = {doc_id: " ".join(words_of(text)) for doc_id, text in corpus().items() if words_of(text)}
+    components = {}
+    for bucket in range(buckets):
+        sets = {doc_id: runs_of(words_of(text), 4) for doc_id, text in texts.items() if doc_id % buckets == bucket}
+        components |= least_linked(sets, Fraction(17, 20))
+    sizes = Counter(components.values())
     rows = documents(spark, texts, clashing=False).toDF("id", "text")
-    components = least_linked({key: runs_of(words_of(text.encode().lower().decode()), 4) for key, text in texts.items()}, Fraction(17, 20))
-    sizes = {component: list(components.values()).count(component) for component in components.values()}
-    found = linking.similar_components(
-        rows.selectExpr("0L AS bucket", "id"), rows, lambda text: word_shingles(text, 4), Fraction(17, 20)
-    )
+    members = rows.selectExpr(f"pmod(id, {buckets}) AS bucket", "id")
+    found = linking.similar_components(members, rows, lambda text: word_shingles(text, 4), Fraction(17, 20))
     assert_rows(found, [pair for pair in components.items() if sizes[pair[1]] > 1])
 
 

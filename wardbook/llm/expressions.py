@@ -1,15 +1,12 @@
 """Column expressions over texts."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_CHAR_BYTES = 4
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
@@ -17,37 +14,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def word_shingles(text: Column, width: int) -> Column:
-    """The distinct runs of ``width`` words, with A-Z in lower case. Fewer words make one shingle."""
+    """The distinct runs of ``width`` words in a text that has one space between words. Fewer words make one shingle."""
 
     def runs(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.array_distinct(let(F.regexp_extract_all(lowered, F.lit(WORD), 0), runs))
-
-
-def fixed_width(text: Column) -> Column:
-    """A text as bytes in which any character can be reached in constant time."""
-    return F.encode(F.make_valid_utf8(text), "UTF-32")
-
+        # Within a lambda, ``slice`` would copy the whole array for every run.
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(width))))
 
-def shingle_starts(characters: Column, width: int) -> Column:
-    """Where the runs of ``width`` characters start in a ``fixed_width`` text. Fewer characters make one run."""
-    last = F.greatest(F.length(characters) - width * _CHAR_BYTES + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-
-
-def shingle_at(characters: Column, start: Column, width: int) -> Column:
-    return F.substring(characters, start, width * _CHAR_BYTES)
+    return F.array_distinct(let(F.split(text, " "), runs))
 
 
 def character_shingles(text: Column, width: int) -> Column:
-    """The distinct runs of ``width`` characters, in a form that is good only for comparing them."""
-
-    def runs(characters: Column) -> Column:
-        # Set functions hash strings, but compare binary values pair by pair.
-        starts = shingle_starts(characters, width)
-        return F.transform(starts, lambda start: shingle_at(characters, start, width).cast("string"))
-
-    return F.array_distinct(let(fixed_width(text), runs))
+    """The distinct runs of ``width`` characters. Fewer characters make one shingle."""
+    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
+    return F.when(F.length(text) < width, F.array(text)).otherwise(F.array_distinct(runs))

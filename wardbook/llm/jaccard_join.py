@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm import arrays
-from wardbook.llm.corpus import documents_of, store, with_fields
+from wardbook.llm.corpus import documents_of, rows_among, rows_except, store, store_result, with_fields
 from wardbook.llm.expressions import word_shingles
 from wardbook.llm.linking import exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
@@ -125,15 +125,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     def measure(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([scheme.measure(batch[part]) for part in arrays.slices(batch, 1 << 20)])
 
+    @F.arrow_udf("string")
+    def plain(batch: pa.Array) -> pa.Array:
+        parts = (arrays.Words.of(pc.ascii_lower(batch[part])) for part in arrays.slices(batch))
+        return pa.concat_arrays([words.joined(np.arange(words.offsets[-1]), words.offsets) for words in parts])
+
     measured = with_fields(texts, measure, "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
     measured = store(measured.drop("text"), "set-sizes")
     firsts = measured.where("n_shingles > 0").groupBy("digest").agg(*named(id="min(doc_id)"))
     classes = store(lookup_join(measured, firsts, ["digest"]).drop("digest"), "copies")
 
-    originals = classes.where("doc_id = id")
-    suspects = _with_possible_partners(texts.join(originals, "doc_id", "left_semi"), originals, scheme)
-    suspects = store(texts.join(suspects, "doc_id", "left_semi"), "suspects")
-    buckets = store(_allocated_buckets(store(scheme.entries_of(suspects, complete=True), "index")), "buckets")
+    originals = rows_except(texts, classes.where("doc_id <> id"), "doc_id")
+    suspects = _with_possible_partners(originals, classes.where("doc_id = id"), scheme)
+    suspects = store(rows_among(texts, suspects, "doc_id").withColumn("text", plain("text")), "suspects")
+    buckets = store_result(lambda: _allocated_buckets(scheme.entries_of(suspects, complete=True)), "buckets")
     roots = similar_components(
         buckets, suspects.toDF("id", "text"), lambda text: word_shingles(text, width), scheme.threshold
     )
@@ -161,6 +166,7 @@ def _allocated_buckets(entries: DataFrame) -> DataFrame:
         deletions="count_if(NOT visiting AND deleted)",
         useful="count(*) > 1 AND NOT min(deleted)",
     )
+    entries = store(entries, "index")
     lists = entries.groupBy("signature").agg(*lengths).where("useful")
     hits = store(lookup_join(entries, lists, ["signature"], "inner"), "hits")
 

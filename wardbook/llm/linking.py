@@ -1,8 +1,8 @@
 """From buckets of candidates to the exact components of a Jaccard graph, in DataFrame functions alone.
 
 Comparing all pairs of a bucket would be quadratic in a large group of near copies. Here each member
-is first compared with one central member, which settles nearly every bucket. Those that are left
-with members of several components go through an exact prefix filter, so that no link is lost.
+is first compared with one central member, which settles most buckets. Those that are left with members
+of several components go through exact filters, so that no link is lost.
 """
 
 from collections.abc import Callable
@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
-from wardbook.llm.corpus import store
+from wardbook.llm.corpus import FILTER_BYTES, rows_among, store
 from wardbook.llm.expressions import let
 from wardbook.operators.graph import component_roots
-from wardbook.operators.skew import lookup_join
+from wardbook.operators.skew import lookup_join, possibly_in
 
 Shingles = Callable[[Column], Column]
 
-_SKETCH_WORDS = 16
+_SKETCH = [f"sketch{word}" for word in range(16)]
 
 
 def exact_ratio(threshold: float) -> Fraction:
@@ -29,27 +29,34 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def similar_components(buckets: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction) -> DataFrame:
+def similar_components(
+    buckets: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction, small_bucket: int = 0
+) -> DataFrame:
     """The ``id`` of every linked text, and the least id that it reaches through links, ``component``.
 
     ``buckets`` has distinct rows ``bucket, id`` and ``texts`` one row ``id, text`` per id; both should be
     stored. Any two texts that share a bucket and reach the threshold end up in one component, and
     every link is verified on the shingles themselves.
+
+    Sketches alone tell short texts apart. For those, buckets of up to ``small_bucket`` members may skip the
+    prefix filter, which changes the cost but not the result.
     """
     sizes = store(buckets.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"), "bucket-sizes")
     # The original of a group of near copies is in more of its large buckets than any of the copies.
     centrality = F.sum("size").over(Window.partitionBy("id"))
-    members = store(lookup_join(buckets, sizes, ["bucket"], "inner").withColumn("centrality", centrality), "members")
-    texts = store(texts.join(members.select("id").distinct(), "id", "left_semi"), "candidates")
+    members = lookup_join(possibly_in(buckets, sizes, ["bucket"], FILTER_BYTES), sizes, ["bucket"], "inner", buckets)
+    members = store(members.withColumn("centrality", centrality), "members")
+    texts = store(rows_among(texts, members, "id"), "candidates")
 
     pivots = members.groupBy("bucket").agg(*named(b="min_by(id, struct(-centrality, id))"))
     spokes = lookup_join(members, pivots, ["bucket"], "inner").where("id <> b").selectExpr("id AS a", "b")
     roots = component_roots(_verified(spokes, texts, shingles, threshold)).toDF("id", "component")
 
-    unsettled = store(_unsettled(members, roots).join(texts, "id"), "unsettled")
+    unsettled = store(_unsettled(members, roots), "unsettled")
     if unsettled.isEmpty():
         return roots
-    bridges = store(_verified(_prefix_candidates(unsettled, shingles, threshold), texts, shingles, threshold), "links")
+    candidates = _pairs_across_components(unsettled, texts, shingles, threshold, small_bucket)
+    bridges = store(_verified(candidates, texts, shingles, threshold), "links")
     if bridges.isEmpty():
         return roots
     merged = component_roots(bridges.selectExpr("a_component AS a", "b_component AS b"))
@@ -78,50 +85,60 @@ def _enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The members of buckets that span several components and hold pairs not yet compared."""
-    placed = members.where("size > 2").join(roots, "id", "left")
-    placed = placed.selectExpr("bucket", "id", "centrality", "coalesce(component, id) AS component")
-    divided = placed.groupBy("bucket").agg(*named(divided="min(component) < max(component)")).where("divided")
-    return lookup_join(placed, divided, ["bucket"], "left_semi", census=members).drop("bucket").distinct()
+    placed = members.where("size > 2").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return lookup_join(placed, store(_contested(placed, "bucket"), "divided"), ["bucket"], "inner", census=members)
 
 
-def _prefix_candidates(sets: DataFrame, shingles: Shingles, threshold: Fraction) -> DataFrame:
-    """Pairs ``a, b`` from different components, among them all that reach the threshold.
+def _contested(rows: DataFrame, key: str, **more: str) -> DataFrame:
+    """The keys that several components hold, each with the ``leading`` one: that of its most central holder."""
+    facts = named(leading="max_by(component, centrality)", contested="min(component) < max(component)", **more)
+    return rows.groupBy(key).agg(*facts).where("contested").drop("contested")
 
-    Shingles are ordered by rarity. If one is the first that two sets share, they share no more than
-    what remains of either from there on, and no more than their parity sketches allow (Xiao et al.,
-    "Efficient similarity joins for near duplicate detection", 2008; Sandes et al., "Bitmap filter", 2020).
-    """
-    listed = sets.select("id", "component", "centrality", F.explode(F.array(shingles(F.col("text")))).alias("set"))
-    entries = listed.selectExpr("id", "component", "centrality", "bigint(size(set)) AS size", "explode(set) AS token")
-    entries = store(entries.withColumn("token", F.xxhash64("token")), "shingles")
-    facts = named(
-        holders="count(*)",
-        smallest="min(size)",
-        leading="max_by(component, centrality)",
-        contested="min(component) < max(component)",
-    )
-    contested = lookup_join(entries, entries.groupBy("token").agg(*facts).where("contested"), ["token"], "inner")
 
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
-    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    bit = "if(pmod(token >> 6, {words}) = {word}, 1L << int(token & 63), 0L)"
-    sketch = {
-        f"sketch{word}": F.bit_xor(F.expr(bit.format(words=_SKETCH_WORDS, word=word))).over(whole)
-        for word in range(_SKETCH_WORDS)
-    }
-    ranked = contested.withColumns(
-        {"remaining": F.row_number().over(commonest_first).cast("bigint"), "shareable": F.count("*").over(whole)}
-        | sketch
-    )
-    least_partner = F.expr(f"greatest(smallest, size * {threshold.numerator} DIV {threshold.denominator})")
-    prefixes = store(ranked.where(_enough(F.col("remaining"), F.col("size") + least_partner, threshold)), "prefixes")
+def _pairs_across_components(
+    members: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction, small_bucket: int
+) -> DataFrame:
+    """Pairs ``a, b`` from different components, among them all that share a bucket and reach the threshold.
+
+    Each shingle flips one bit of its set's sketch, so two sets differ in at least as many shingles as their
+    sketches do in bits (Sandes et al., "Bitmap filter", 2020).
+    """
 
-    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in sketch)
-    at_most = F.expr(f"least(a.remaining, b.remaining, (a.shareable + b.shareable - ({differing})) DIV 2)")
+    def entries(some: DataFrame) -> DataFrame:
+        sets = some.select("id", "component", "centrality").distinct().join(texts, "id")
+        listed = sets.withColumn("text", F.explode(F.array(shingles(F.col("text")))))
+        sized = listed.selectExpr("*", "bigint(size(text)) AS size").selectExpr("*", "explode(text) AS token")
+        return sized.drop("text").withColumn("token", F.xxhash64("token"))
+
+    flips = "coalesce(bit_xor(1L << int(token & 63)) FILTER (WHERE token >>> 60 = {}), 0)".format
+    sketch = named(**{name: flips(word) for word, name in enumerate(_SKETCH)})
+    sketches = entries(members).groupBy("id", "component", "size").agg(*sketch)
+    meetings = members.where(f"size <= {small_bucket}").selectExpr("id", "bucket AS token", "leading")
+    crowds = store(entries(members.where(f"size > {small_bucket}")), "shingles")
+    meetings = meetings.unionByName(_prefixes(crowds, threshold), allowMissingColumns=True)
+    meetings = store(meetings.join(sketches, "id"), "meetings")
+
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
+    at_most = F.expr(f"least(a.remaining, b.remaining, a.size, b.size, (a.size + b.size - ({differing})) DIV 2)")
     possible = _enough(at_most, F.expr("a.size + b.size"), threshold)
-    # One of any two components is not a shingle's leading one, whose members thus never meet each other.
-    outsiders = prefixes.where("component <> leading").alias("a")
-    met = outsiders.join(prefixes.alias("b"), F.expr("a.token = b.token AND a.component <> b.component") & possible)
+    # One of any two components is not the leading one, whose members thus never meet each other.
+    outsiders = meetings.where("component <> leading").alias("a")
+    met = outsiders.join(meetings.alias("b"), F.expr("a.token = b.token AND a.component <> b.component") & possible)
     return met.where("a.id < b.id OR b.component = b.leading").selectExpr(
         "a.id AS a", "b.id AS b", "a.component AS a_component", "b.component AS b_component"
     )
+
+
+def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The shingles of each set that can be the rarest one it shares with a similar set of another component.
+
+    From that one on, two sets share no more than what is ``remaining`` of either (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008).
+    """
+    tokens = _contested(entries, "token", holders="count(*)", smallest="min(size)")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
+    ranked = lookup_join(entries.select("id", "size", "token"), tokens, ["token"], "inner")
+    ranked = ranked.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
+    least_partner = F.expr(f"greatest(smallest, size * {threshold.numerator} DIV {threshold.denominator})")
+    reachable = _enough(F.col("remaining"), F.col("size") + least_partner, threshold)
+    return ranked.where(reachable).select("id", "token", "leading", "remaining")
