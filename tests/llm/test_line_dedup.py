@@ -41,5 +41,11 @@ def test_banding_finds_pairs_just_at_the_threshold_without_python(spark):
     assert "Python" not in physical_plan(bands) and "Arrow" not in physical_plan(bands)
 
 
+def test_long_lines_with_the_same_few_shingles_get_the_same_bands(spark):
+    lines = documents(spark, enumerate("ba do " * repeats for repeats in (5, 400, 30_000)), clashing=False)
+    buckets = [row.buckets for row in line_dedup.minhash_bands(lines.toDF("id", "text"), 8, 10, 4).collect()]
+    assert buckets == [buckets[0]] * 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()

@@ -7,39 +7,75 @@ union-find joins the verified ones. The first line of each component stays.
 
 import math
 import random
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
-from wardbook.llm.corpus import documents_of, store
-from wardbook.llm.expressions import WORD, character_shingles, fixed_width, shingle_at, shingle_starts
+from wardbook.llm.corpus import documents_of, rows_among, store, store_result
+from wardbook.llm.expressions import WORD, character_shingles, let
 from wardbook.llm.linking import exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
 
+# Of a long line's hashes, about this many per bin are small enough to be looked at for its minimum.
+_CONTENDERS = 4
+
 
 def bands_for(threshold: float, band_rows: int, recall: float) -> int:
-    """How many bands it takes to find a pair that is just at the threshold with probability ``recall``."""
+    """How many bands it takes to find a pair that is just at the threshold with probability ``recall``.
+
+    It allows for the bins whose minimum is a contender in the shorter of two lines but not in the longer.
+    """
     if not 0 < recall < 1:
         raise ValueError("the recall must lie between 0 and 1")
-    return 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(threshold**band_rows)))
+    agreement = threshold * (1 - math.exp(-_CONTENDERS) + math.exp(-_CONTENDERS / threshold))
+    return 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(agreement**band_rows)))
 
 
 def minhash_bands(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
     """For rows ``id, text``: the ``id`` and one hash per band of its signature, ``buckets``.
 
-    Shingles are exploded straight into the aggregate, so that all of it is one generated loop.
+    This is one-permutation MinHash: each shingle is hashed once, into one of the signature's bins, and
+    a bin keeps its least hash. An empty bin borrows from the others, in a fixed random order of its own
+    (Shrivastava, "Optimal densification for fast and accurate minwise hashing", 2017).
+
+    Of a long line only the small hashes can be minima. If they leave many bins empty, the line
+    repeats itself, and is hashed again with all of them.
     """
-    characters = F.col("characters")
-    encoded = lines.select("id", fixed_width(F.col("text")).alias("characters"))
-    placed = encoded.withColumn("start", F.explode_outer(shingle_starts(characters, width)))
-    shingle = F.shiftrightunsigned(F.xxhash64(shingle_at(characters, F.col("start"), width)), 32)
-    # Multiplying by an odd number permutes the 32-bit hashes, and 31 bits of it cannot overflow.
-    factors = random.Random(0).sample(range((1 << 28) + 1, 1 << 31, 2), bands * band_rows)
-    minima = [f"min(shingle * {factor}L & 4294967295L)" for factor in factors]
-    keys = [f"xxhash64({band}, {', '.join(minima[band::bands])})" for band in range(bands)]
-    hashed = placed.select("id", shingle.alias("shingle"))
-    return hashed.groupBy("id").agg(*named(buckets=f"array({', '.join(keys)})"))
+    quick = store(_signatures(lines, width, bands, band_rows, _CONTENDERS * bands * band_rows), "signatures")
+    repetitive = rows_among(lines, quick.where("sparse"), "id")
+    thorough = store(_signatures(repetitive, width, bands, band_rows, contenders=2**31 - 1), "signatures")
+    return quick.where("NOT sparse").union(thorough).drop("sparse")
+
+
+def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int, contenders: int) -> DataFrame:
+    """Shingles are exploded straight into the aggregate, so that all of it is one generated loop."""
+    bins, order = bands * band_rows, random.Random(0)
+    # With four bytes to a character, any shingle is reached in constant time.
+    encoded = lines.selectExpr("id", "encode(make_valid_utf8(text), 'UTF-32') AS characters")
+    counted = encoded.selectExpr("*", f"greatest((length(characters) >> 2) - {width - 1}, 1) AS shingles")
+    # Were the bound nullable, Spark would test it below the projection, and encode every line twice.
+    bounded = counted.select(
+        "*", *named(bound=f"coalesce({contenders << 32}L DIV shingles, 0)", thinned=f"shingles > {contenders}")
+    )
+    minima = {f"bin{number}": f"min(value) FILTER (WHERE bin = {number})" for number in range(bins)}
+    signature = [f"coalesce({', '.join([name, *order.sample(list(minima), bins)])})" for name in minima]
+    keys = ", ".join(f"xxhash64({', '.join(signature[band::bands])})" for band in range(bands))
+    empty = " + ".join(f"int({name} IS NULL)" for name in minima)
+    return (
+        bounded.selectExpr("*", "explode_outer(sequence(1, 4 * shingles, 4)) AS start")
+        .selectExpr("id", "thinned", "bound", f"xxhash64(substring(characters, start, {4 * width})) AS hash")
+        .where("hash >>> 32 < bound")
+        .selectExpr("id", "thinned", "hash >>> 32 AS value", f"(hash & 65535) * {bins} >> 16 AS bin")
+        .groupBy("id", "thinned")
+        .agg(*named(**minima))
+        .selectExpr(
+            "id",
+            f"transform(array({keys}), (key, band) -> xxhash64(key, band)) AS buckets",
+            f"thinned AND {empty} > {bins // 10} AS sparse",
+        )
+    )
 
 
 def remove_repeated_lines(
@@ -56,8 +92,16 @@ def remove_repeated_lines(
     and rows that share one count once.
     """
     ratio, bands = exact_ratio(threshold), bands_for(threshold, band_rows, recall)
-    split = documents_of(documents).select("doc_id", F.split("text", "\n").alias("lines"))
-    placed = split.select("doc_id", F.posexplode("lines").alias("line_no", "text")).where(F.col("text").rlike(WORD))
+    texts = documents_of(documents)
+    kept = store_result(lambda: _lines_to_keep(texts, width, ratio, bands, band_rows), "kept-lines")
+    left = let(F.split("text", "\n"), lambda split: _left_of(split, F.coalesce("kept", F.array())))
+    return texts.join(kept, "doc_id", "left").select("doc_id", F.inline(F.array(left)))
+
+
+def _lines_to_keep(texts: DataFrame, width: int, ratio: Fraction, bands: int, band_rows: int) -> DataFrame:
+    """For each document, the numbers of the lines that come first in their component, ``kept``."""
+    placed = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    placed = placed.withColumnRenamed("line", "text").where(F.col("text").rlike(WORD))
     firsts = placed.groupBy("text").agg(*named(place="min(struct(doc_id, line_no))"))
     lines = store(firsts.selectExpr("monotonically_increasing_id() AS id", "text", "place.*"), "lines")
 
@@ -67,24 +111,19 @@ def remove_repeated_lines(
     linked = store(lines.selectExpr("id", "struct(doc_id, line_no) AS place").join(roots, "id"), "linked-lines")
     keepers = linked.groupBy("component").agg(*named(keeper="min(place)"))
     dropped = lookup_join(linked, keepers, ["component"], "inner").where("place <> keeper")
-    return _reassembled(split, lines, dropped.select("place.*"))
-
-
-def _reassembled(split: DataFrame, firsts: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Put each document together from its blank lines and the lines that it is the first to have."""
-    numbered = F.transform("lines", lambda text, line_no: F.struct(line_no.alias("line_no"), text.alias("text")))
-    blanks = F.filter(numbered, lambda line: ~line["text"].rlike(WORD))
-    parts = (
-        split.select("doc_id", F.size("lines").cast("bigint").alias("n_lines"), blanks.alias("own"))
-        .unionByName(firsts.selectExpr("doc_id", "array(struct(line_no, text)) AS own"), allowMissingColumns=True)
-        .unionByName(dropped, allowMissingColumns=True)
-    )
-    # A dropped line sorts directly after a marker of its number without a text.
-    marker = "array(struct(line_no, string(NULL) AS text))"
-    ordered = f"sort_array(flatten(collect_list(coalesce(own, {marker}))))"
-    gathered = parts.repartition("doc_id").groupBy("doc_id").agg(*named(n_lines="max(n_lines)", entries=ordered))
-    stays = "(line, i) -> line.text IS NOT NULL AND (i = 0 OR entries[i - 1].text IS NOT NULL)"
-    kept = f"transform(array(entries), entries -> filter(entries, {stays}).text)[0] AS kept"
-    return gathered.selectExpr("doc_id", "n_lines", kept).selectExpr(
-        "doc_id", "n_lines", "n_lines - size(kept) AS n_removed", "array_join(kept, '\\n') AS text"
+    kept = lines.drop("text").join(dropped, "id", "left_anti")
+    return kept.groupBy("doc_id").agg(*named(kept="collect_list(line_no)"))
+
+
+def _left_of(lines: Column, kept: Column) -> Column:
+    """``n_lines, n_removed, text`` of a document that keeps its blank lines and those with the given numbers."""
+    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line_no: ~lines[line_no].rlike(WORD))
+    count = F.size(lines).cast("bigint")
+    return let(
+        F.sort_array(F.concat(kept, blank)),
+        lambda staying: F.struct(
+            count.alias("n_lines"),
+            (count - F.size(staying)).alias("n_removed"),
+            F.concat_ws("\n", F.transform(staying, lambda line_no: lines[line_no])).alias("text"),
+        ),
     )
