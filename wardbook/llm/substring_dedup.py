@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm import arrays
-from wardbook.llm.corpus import documents_of, store
+from wardbook.llm.corpus import FILTER_BYTES, documents_of, rows_among, store, store_result
 from wardbook.llm.suffix_automaton import SuffixAutomaton
-from wardbook.operators.skew import lookup_join
+from wardbook.operators.skew import lookup_join, possibly_in
 
 _BATCH_BYTES = 1 << 20
 # Stretches and streamed passages are cut after this many windows.
@@ -45,8 +45,12 @@ def remove_repeated_passages(
     Neither setting changes the result.
     """
     texts = documents_of(documents)
-    passages = store(_passages_that_may_repeat(texts, min_words), "passages")
-    spans = store(_matched_spans(passages, min_words, shard_words, broadcast_bytes), "spans")
+
+    def matched() -> DataFrame:
+        passages = store_result(lambda: _passages_that_may_repeat(texts, min_words), "passages")
+        return _matched_spans(passages, min_words, shard_words, broadcast_bytes)
+
+    spans = store_result(matched, "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches, _BATCH_BYTES):
@@ -88,7 +92,8 @@ def _span_rows(
     """Spans among a batch's words as rows of ``doc_id, start, stop``."""
     rows = np.searchsorted(words.offsets, starts, "right") - 1
     origin = words.offsets[rows] - (batch["start"].to_numpy()[rows] if "start" in batch.column_names else 0)
-    return pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts - origin, "stop": stops - origin} | more)
+    spans = {"doc_id": batch["doc_id"].take(rows), "start": starts - origin, "stop": stops - origin}
+    return pa.record_batch(spans | more)
 
 
 def _pieces(starts: np.ndarray, stops: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,12 +141,24 @@ def _single_windows(texts: DataFrame, spans: DataFrame, window: int) -> DataFram
     return _with_spans(texts, spans).mapInArrow(unfold, f"{_SPAN}, fingerprint bigint")
 
 
-def _with_source(spans: DataFrame, how: str) -> DataFrame:
-    """Add the ``source``, a ``doc_id, start, stop``, where a fingerprint of several documents first occurs."""
-    several = spans.groupBy("fingerprint").agg(*named(first="min(doc_id)", last="max(doc_id)")).where("first < last")
-    firsts = spans.join(several.selectExpr("fingerprint", "first AS doc_id"), ["fingerprint", "doc_id"])
-    sources = firsts.groupBy("fingerprint").agg(*named(source="min(struct(doc_id, start, stop))"))
-    return lookup_join(spans, sources, ["fingerprint"], how)
+def _sources(spans: DataFrame) -> DataFrame:
+    """For each fingerprint that several documents have, its first ``doc_id, start, stop``: the ``source``."""
+    found = spans.groupBy("fingerprint").agg(*named(source="min(struct(doc_id, start, stop))", last="max(doc_id)"))
+    return store(found.where("source.doc_id < last").drop("last"), "sources")
+
+
+def _joined(spans: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """An inner join with the facts about a small part of the keys."""
+    return lookup_join(possibly_in(spans, facts, [key], FILTER_BYTES), facts, [key], "inner", census=spans).drop(key)
+
+
+def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
+    """The stretches whose anchor is in several documents, whether its stretches are ``varied``, and their source."""
+    stretches = store(_stretches(texts, window), "stretches")
+    facts = named(shared="min(doc_id) < max(doc_id)", varied="min(fingerprint) < max(fingerprint)")
+    anchors = store(stretches.groupBy("anchor").agg(*facts).where("shared").drop("shared"), "anchors")
+    shared = store(_joined(stretches, anchors, "anchor"), "shared-stretches")
+    return lookup_join(shared, _sources(shared), ["fingerprint"]).drop("fingerprint")
 
 
 def _passages_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
@@ -150,21 +167,19 @@ def _passages_that_may_repeat(texts: DataFrame, window: int) -> DataFrame:
     A stretch that an earlier document has whole is sent there. Windows are fingerprinted one by one
     only where stretches share an anchor and yet differ, which is at the edges of repeated passages.
     """
-    stretches = store(_stretches(texts, window), "stretches")
-    facts = named(shared="min(doc_id) < max(doc_id)", varied="min(fingerprint) < max(fingerprint)")
-    anchors = stretches.groupBy("anchor").agg(*facts).where("shared").drop("shared")
-    candidates = store(lookup_join(stretches, anchors, ["anchor"], "inner").drop("anchor"), "shared-stretches")
-    candidates = store(_with_source(candidates, "left").drop("fingerprint"), "sources")
-    suspects = store(texts.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi"), "suspects")
+    candidates = store_result(lambda: _shared_stretches(texts, window), "candidates")
+    suspects = store(rows_among(texts, candidates, "doc_id"), "suspects")
 
     edges = candidates.where("varied AND (source IS NULL OR source.doc_id = doc_id)").select("doc_id", "start", "stop")
-    windows = _with_source(store(_single_windows(suspects, edges, window), "windows"), "inner")
+    windows = store(_single_windows(suspects, edges, window), "windows")
+    windows = _joined(windows, _sources(windows), "fingerprint")
     repeats = candidates.unionByName(windows, allowMissingColumns=True).where("source.doc_id < doc_id")
     wanted = repeats.selectExpr(
         f"xxhash64(source.doc_id, source.start DIV {_SECTION_WORDS}) AS section",
         "stack(2, false, doc_id, start, stop, true, source.doc_id, source.start, source.stop)"
         " AS (is_reference, doc_id, start, stop)",
-    ).distinct()
+    )
+    wanted = store(wanted.distinct(), "wanted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
