@@ -60,13 +60,15 @@ def test_deltas_edits_and_regenerations_fold_into_final_messages(spark):
 
 
 def test_a_long_conversation_is_cut_into_parts_and_read_back_whole(spark):
-    turns = [("assistant" if turn % 2 else "user", f"</s> {turn} 😀" * (200_000 if turn == 3 else 1)) for turn in range(300)]
+    turns = [("assistant" if turn % 2 else "user", f"</s> {turn} 😀") for turn in range(300)]
+    turns[3] = ("assistant", turns[3][1] * 200_000)
     events = [(7, turn, turn, "message", *message) for turn, message in enumerate(turns)]
     formatted = chat.format_conversations(log(spark, events), part_positions=32)
     parts = [row.text for row in formatted.collect()]
     whole, loss = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
     assert len(parts) == 10
-    assert_rows(chat.digest_conversations(formatted), [(7, 300, sha256(whole), len(loss), sha256(loss), len("".join(parts)))])
+    expected = (7, 300, sha256(whole), len(loss), sha256(loss), len("".join(parts)))
+    assert_rows(chat.digest_conversations(formatted), [expected])
 
 
 def test_an_empty_log_gives_no_rows(spark):

@@ -29,7 +29,7 @@ def test_edited_items_are_found_with_the_target_recall_and_nothing_beyond_the_bo
 
     def found(edit_rate: float) -> list[bool]:
         planted = [writer.misspelled(item, int(edit_rate * len(item))) for item in items * 15]
-        texts = [f"{writer.text(writer.randrange(20))}{passage}{writer.text(writer.randrange(20))}" for passage in planted]
+        texts = [writer.text(writer.randrange(20)) + passage + writer.text(writer.randrange(20)) for passage in planted]
         matches = {(text, item) for text, item, _ in index.matches(texts)}
         assert all(item == text % len(items) for text, item in matches)
         within = [
@@ -49,8 +49,9 @@ def test_edited_items_are_found_with_the_target_recall_and_nothing_beyond_the_bo
 @pytest.mark.parametrize("block_chars", [1_000_000, 200], ids=["one block", "several blocks"])
 def test_every_document_gets_a_verdict(spark, block_chars):
     writer = Writer(7)
-    first, second, unnamed, unspaced = writer.text(30), writer.text(45), writer.text(20), "".join(map(chr, range(0x4E00, 0x4E40)))
-    items = [(1, first), (1, first), (2, second), (3, second), (4, None), (5, ""), (6, "ba"), (None, unnamed), (7, unspaced)]
+    first, second, unnamed = writer.text(30), writer.text(45), writer.text(20)
+    unspaced = "".join(map(chr, range(0x4E00, 0x4E40)))
+    items = [(1, first), (None, unnamed), *enumerate([first, second, second, None, "", "ba", unspaced], 1)]
     texts = {
         10: first,
         11: f"{writer.text(40_000)} {first.upper().replace(' ', ',\n ')}!",
@@ -62,7 +63,8 @@ def test_every_document_gets_a_verdict(spark, block_chars):
         17: unnamed,
         18: f"語語語{unspaced}語",
     }
-    found = decontamination.contamination(documents(spark, with_odd_rows(texts)), benchmark(spark, items), block_chars=block_chars)
+    corpus = documents(spark, with_odd_rows(texts))
+    found = decontamination.contamination(corpus, benchmark(spark, items), block_chars=block_chars)
     held = [(10, 1, 1, 0), (11, 1, 1, 0), (12, 3, 1, 0), (13, 2, 2, 1), (17, 1, None, 0), (18, 1, 7, 0)]
     clean = [(doc_id, False, 0, None, None) for doc_id in (14, 15, 16)]
     assert_rows(found, [(doc_id, True, *rest) for doc_id, *rest in held] + clean)
@@ -71,4 +73,5 @@ def test_every_document_gets_a_verdict(spark, block_chars):
 def test_empty_tables_give_no_matches(spark):
     text = Writer(8).text(30)
     assert decontamination.contamination(documents(spark, []), benchmark(spark, {1: text})).isEmpty()
-    assert_rows(decontamination.contamination(documents(spark, {1: text}), benchmark(spark, [])), [(1, False, 0, None, None)])
+    found = decontamination.contamination(documents(spark, {1: text}), benchmark(spark, []))
+    assert_rows(found, [(1, False, 0, None, None)])

@@ -15,13 +15,16 @@ def corpus() -> dict[int, str | None]:
     return dict(enumerate([*texts, unbroken[1:], "a b", "b a", *[short] * 20], -3))
 
 
-@pytest.mark.parametrize("chunking", [{}, {"mean_words": 40, "max_bytes": 100, "digest_bits": 1}], ids=["usual", "colliding"])
+@pytest.mark.parametrize(
+    "chunking", [{}, {"mean_words": 40, "max_bytes": 100, "digest_bits": 1}], ids=["usual", "colliding"]
+)
 def test_only_identical_texts_are_grouped(spark, small_hot_keys, chunking):
     texts = {doc_id: text or "" for doc_id, text in corpus().items()}
     expected = []
     for doc_id, text in texts.items():
         equal = [other for other in texts if texts[other] == text]
-        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), hashlib.sha256(text.encode()).hexdigest()))
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((doc_id, max(equal), len(equal), doc_id == max(equal), digest))
     assert_rows(exact_dedup.exact_duplicates(documents(spark, with_odd_rows(corpus())), **chunking), expected)
 
 

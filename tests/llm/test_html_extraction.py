@@ -33,7 +33,8 @@ def labelled_pages(seed: int, count: int) -> list[tuple[str, str]]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return html_extraction.train(spark.createDataFrame([*labelled_pages(1, 60), (None, "x")], "html string, text string"))
+    pages = [*labelled_pages(1, 60), (None, "x")]
+    return html_extraction.train(spark.createDataFrame(pages, "html string, text string"))
 
 
 def extracted(spark, model, pages: list[str | None]) -> list[str]:

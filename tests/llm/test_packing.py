@@ -31,7 +31,8 @@ def test_a_length_goes_to_the_shortest_pack():
 def test_sequences_give_back_every_document(spark, vocabulary):
     writer, capacity, file = Writer(13), 96, queries.tokenizer_file().with_name(vocabulary)
     marks = [" ", " ", "  ", "\n", "\t", " ", " ", "　", "\x1c", "'s", "'", "a", "7", "…", "語", "<|endoftext|>"]
-    texts = [writer.text(30_000), None, "", " ", *(writer.text(writer.randrange(70)) for _ in range(150)), *["ba"] * 300]
+    texts = [writer.text(30_000), None, "", " "] + [writer.text(writer.randrange(70)) for _ in range(150)]
+    texts += ["ba"] * 300
     texts = dict(enumerate(texts + ["".join(writer.choices(marks, k=40)) for _ in range(100)]))
     packed = packing.pack(packing.token_pieces(documents(spark, with_odd_rows(texts)), file, capacity), capacity)
     rows = packing.sequences(packed, capacity, pad_id=7).collect()
@@ -46,13 +47,16 @@ def test_sequences_give_back_every_document(spark, vocabulary):
         assert end == row.tokens <= capacity and ids[end:] == [7] * (0 if end.bit_count() == 1 else capacity - end)
     tokenizer = Tokenizer.from_file(str(file))
     rebuilt = {doc_id: [token for start in sorted(own) for token in own[start]] for doc_id, own in pieces.items()}
-    assert rebuilt == {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for key, text in texts.items()}
+    encoded = {doc_id: tokenizer.encode(text or "", add_special_tokens=False) for doc_id, text in texts.items()}
+    assert rebuilt == {doc_id: [*encoding.ids, 0] for doc_id, encoding in encoded.items()}
     assert sorted(row.sequence_id for row in rows) == list(range(len(rows)))
     assert sum(row.tokens for row in rows) > 0.98 * capacity * len(rows)
 
 
 def test_places_do_not_depend_on_partitioning_and_other_columns_are_carried(spark):
-    pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS start", "1 + id % 3 AS length", "-id AS rank", "0 AS offset")
+    pieces = spark.range(900).selectExpr(
+        "id AS doc_id", "0 AS start", "1 + id % 3 AS length", "-id AS rank", "0 AS offset"
+    )
     packed = packing.pack(pieces, 16)
     assert packed.columns == ["doc_id", "start", "length", "rank", "sequence_id", "offset"]
     assert packed.where("rank <> -doc_id").isEmpty()

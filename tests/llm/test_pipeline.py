@@ -20,7 +20,8 @@ def tables(spark, tmp_path_factory) -> str:
     texts |= {203: "", 204: None, 205: writer.text(40_000)}
     documents(spark, with_odd_rows(texts)).write.parquet(str(folder / "documents.parquet"))
     labelled = list(range(0, 115))
-    pq.write_table(pa.table({"doc_id": labelled, "toxic": [int(key in TOXIC) for key in labelled]}), folder / "labels.parquet")
+    labels = pa.table({"doc_id": labelled, "toxic": [int(doc_id in TOXIC) for doc_id in labelled]})
+    pq.write_table(labels, folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), folder / "benchmark.parquet")
     return str(folder)
 
@@ -44,4 +45,5 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tables, monke
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
 @pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (None, "ba"), (2, "do"), (2, "do")]], ids=["empty", "odd"])
 def test_every_stage_takes_odd_input_by_itself(spark, tables, stage, rows):
-    assert sorted(row.doc_id for row in stage(spark, documents(spark, rows), tables).collect()) == ([1, 2] if rows else [])
+    kept = stage(spark, documents(spark, rows), tables)
+    assert sorted(row.doc_id for row in kept.collect()) == ([1, 2] if rows else [])

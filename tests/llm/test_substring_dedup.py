@@ -15,7 +15,7 @@ PASSAGES = st.lists(st.tuples(st.integers(0, 4), st.text("abc", min_size=1, max_
 @settings(max_examples=200)
 @given(PASSAGES, PASSAGES)
 def test_matching_statistics_are_the_longest_runs_that_earlier_documents_have(references, probes):
-    shard = pa.table({"doc_id": [doc_id for doc_id, _ in references], "text": [" ".join(text) for _, text in references]})
+    shard = pa.Table.from_pylist([{"doc_id": doc_id, "text": " ".join(text)} for doc_id, text in references])
     automaton = SuffixAutomaton.from_bytes(SuffixAutomaton.of(shard).to_bytes())
     words = Words.of(pa.array([" ".join(text) for _, text in probes]))
     expected = [
@@ -52,7 +52,8 @@ def test_exactly_the_words_of_repeated_windows_are_removed(spark, window, plan):
         runs = [tuple(words[start : start + window]) for start in range(len(words) - window + 1)]
         gone = {start + step for start, run in enumerate(runs) if run in seen for step in range(window)}
         seen.update(runs)
-        expected[doc_id] = len(words), len(gone), gone, " ".join(word for at, word in enumerate(words) if at not in gone)
+        left = " ".join(word for at, word in enumerate(words) if at not in gone)
+        expected[doc_id] = len(words), len(gone), gone, left
 
     rows = substring_dedup.remove_repeated_passages(documents(spark, with_odd_rows(texts)), window, **plan).collect()
     assert len(rows) == len(expected)
@@ -63,4 +64,5 @@ def test_exactly_the_words_of_repeated_windows_are_removed(spark, window, plan):
 
 @pytest.mark.parametrize("texts", [{}, {1: None, 2: "too short"}], ids=["empty", "no windows"])
 def test_nothing_is_removed_without_windows(spark, texts):
-    assert [row.n_removed for row in substring_dedup.remove_repeated_passages(documents(spark, texts)).collect()] == [0] * len(texts)
+    cleaned = substring_dedup.remove_repeated_passages(documents(spark, texts))
+    assert [row.n_removed for row in cleaned.collect()] == [0] * len(texts)

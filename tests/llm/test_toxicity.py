@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.samples import Writer, documents
 from tests.support import rows_of
@@ -17,7 +16,8 @@ def examples(spark, count: int = 200):
         if doc_id % 4 == 0:
             sentences.insert(writer.randrange(3), f"{writer.text(3)} {INSULT}{writer.text(1)} {writer.text(2)}!")
         texts[doc_id] = " ".join(sentences)
-    labels = spark.range(-3, count + 3).selectExpr("id AS doc_id", "if(id = 1, NULL, int(id % 4 = 0)) AS toxic", "0 AS text")
+    toxic = "if(id = 1, NULL, int(id % 4 = 0)) AS toxic"
+    labels = spark.range(-3, count + 3).selectExpr("id AS doc_id", toxic, "0 AS text")
     return documents(spark, texts | {-1: None, -2: ""}), labels.union(labels)
 
 
@@ -64,5 +64,6 @@ def test_the_training_sample_keeps_to_its_bounds(spark):
 def test_held_out_documents_are_judged_well(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = queries.document_toxicity(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
-    hits, flagged, toxic = rows.where("held_out").agg(*map(F.sum, (F.expr("predicted * toxic"), "predicted", "toxic"))).first()
+    counts = rows.where("held_out").selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)")
+    hits, flagged, toxic = counts.first()
     assert hits >= 0.95 * flagged and hits >= 0.85 * toxic

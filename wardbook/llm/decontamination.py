@@ -252,7 +252,8 @@ def benchmark_matches(
 
     def search(block: int) -> DataFrame:
         own = items.where(F.col("block") == block).toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
-        index = BenchmarkIndex(own["item_id"].to_pylist(), arrays.strings(own["text"]), max_edit_rate, recall, min_chars)
+        ids, passages = own["item_id"].to_pylist(), arrays.strings(own["text"])
+        index = BenchmarkIndex(ids, passages, max_edit_rate, recall, min_chars)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.small_batches(batches, 2 << 20):

@@ -63,7 +63,8 @@ class SuffixAutomaton:
         word = np.fromiter(chain.from_iterable(moves), np.int32)
         target = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
         order = np.argsort(cls._keys(degree, word))
-        numbers = (pa.array(np.asarray(part, np.int32)) for part in (longest, link, first, degree, word[order], target[order]))
+        parts = longest, link, first, degree, word[order], target[order]
+        numbers = (pa.array(np.asarray(part, np.int32)) for part in parts)
         return cls(words.values.dictionary, passages["doc_id"].combine_chunks(), *numbers)
 
     @staticmethod

@@ -83,7 +83,8 @@ class Encoder:
         words, offsets = _cut_before_words(texts)
         ids, counts = self._encode_distinct(words.dictionary)
         firsts = arrays.offsets_of(counts)
-        return (ids[arrays.ranges(firsts[own], counts[own])] for own in np.split(words.indices.to_numpy(), offsets[1:-1]))
+        per_text = np.split(words.indices.to_numpy(), offsets[1:-1])
+        return (ids[arrays.ranges(firsts[own], counts[own])] for own in per_text)
 
     def _encode_distinct(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many each has."""
