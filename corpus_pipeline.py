@@ -11,20 +11,19 @@ without a ``doc_id``, and of rows that share one takes that with the greatest te
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.llm import decontamination, exact_dedup, jaccard_join, packing, toxicity
-from wardbook.llm.corpus import one_row_per_id, store
+from wardbook.llm.corpus import one_row_per_id, rows_except, store, store_result
 from wardbook.llm.queries import SEQUENCE_TOKENS, TOXIC_FROM, read, tokenizer_file
 from wardbook.session import build_session
 from wardbook.sources.scratch import discard_scratch
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ids are stored first, so that Spark knows their size when it chooses between broadcast and shuffle."""
-    kept = one_row_per_id(docs).join(store(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti")
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return rows_except(one_row_per_id(docs), store(rejected.select("doc_id"), "rejected"), "doc_id")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
