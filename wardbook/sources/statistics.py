@@ -37,7 +37,7 @@ class FileStatistics(Statistics):
     """Statistics in Parquet files kept by ``snapshot_date``. A load reads and writes only its own day."""
 
     def __init__(self, folder: Folder):
-        self.table = PublishedTable(folder, FACILITY_STATS, partition_by="snapshot_date")
+        self.table = PublishedTable(folder, FACILITY_STATS, partition_by="snapshot_date", is_small=True)
 
     def start_from(self, rows: DataFrame) -> None:
         """Make a copy of an existing statistics table the content of this one."""

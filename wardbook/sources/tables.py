@@ -142,6 +142,8 @@ class VersionedTable:
     ``partition_by`` names a date or integer column. If the schema lacks it, ``partition_value`` is
     the SQL expression that gives it. Marks are saved in the same step as the rows, so a job can tell
     after a restart whether its change went through. Of two concurrent writers, the later one fails.
+
+    Each partition's rows are gathered into few files before they are written, unless the table ``is_small``.
     """
 
     def __init__(
@@ -150,11 +152,13 @@ class VersionedTable:
         schema: StructType,
         partition_by: str | None = None,
         partition_value: str | None = None,
+        is_small: bool = False,
     ):
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
         self.partition_value = partition_value or partition_by
+        self.is_small = is_small
         self._known: Version | None = None
 
     def version(self, number: int) -> Version:
@@ -239,6 +243,8 @@ class VersionedTable:
             self._writer(rows).save(draft.path)
             return {_WHOLE_TABLE: home}
         rows = rows.withColumn(self.partition_by, F.expr(self.partition_value))
+        if not self.is_small:
+            rows = rows.hint("rebalance", self.partition_by)
         self._writer(rows).partitionBy(self.partition_by).save(draft.path)
         prefix = f"{self.partition_by}="
         return {name.removeprefix(prefix): f"{home}/{name}" for name in draft.names(prefix)}
