@@ -10,13 +10,13 @@ from wardbook.llm import exact_dedup
 
 def corpus() -> dict[int, str | None]:
     writer = Writer(1)
-    long, short, unbroken = writer.text(60_000), writer.text(30), "語" * 40_000
+    long, short, unbroken = " ".join(writer.sentences(8_000)), writer.text(30), "語" * 40_000
     texts = [short, long, long + " ", long[:-1], long, short.upper(), f" {short}", None, "", " ", unbroken, unbroken]
     return dict(enumerate([*texts, unbroken[1:], "a b", "b a", *[short] * 20], -3))
 
 
 @pytest.mark.parametrize(
-    "chunking", [{}, {"mean_words": 40, "max_bytes": 100, "digest_bits": 1}], ids=["usual", "colliding"]
+    "chunking", [{}, {"mean_bytes": 200, "max_bytes": 100, "digest_bits": 1}], ids=["usual", "colliding"]
 )
 def test_only_identical_texts_are_grouped(spark, small_hot_keys, chunking):
     texts = {doc_id: text or "" for doc_id, text in corpus().items()}
@@ -29,10 +29,10 @@ def test_only_identical_texts_are_grouped(spark, small_hot_keys, chunking):
 
 
 def test_chunks_make_up_the_text_and_survive_an_insertion(spark):
-    text = Writer(2).text(3_000)
+    text = " ".join(Writer(2).sentences(400))
     chunked = documents(spark, {1: text, 2: f"new words {text}"}).orderBy("doc_id")
-    before, after = (row[0] for row in chunked.select(exact_dedup.chunks_of(F.col("text"), 50, 400)).collect())
-    assert b"".join(before) == f"{text} ".encode() and max(map(len, before)) == 400
+    before, after = (row[0] for row in chunked.select(exact_dedup.chunks_of(F.col("text"), 250, 400)).collect())
+    assert b"".join(before) == text.encode() and max(map(len, before)) == 400
     assert len(before) > 40 and before[5:] == after[-len(before) + 5 :]
 
 

@@ -1,6 +1,6 @@
 """Exact deduplication by content-defined chunk recipes, in DataFrame functions alone.
 
-A text is cut where its own words say so, every distinct chunk gets an identifier that is verified
+A text is cut where its own content says so, every distinct chunk gets an identifier that is verified
 against its bytes, and a document becomes the ordered list of its identifiers: its recipe. Two texts
 are equal exactly if their recipes are. Chunks cross the network once, after each task has dropped
 its own repeats; documents never do.
@@ -13,42 +13,44 @@ from wardbook.llm.corpus import documents_of, store
 from wardbook.llm.expressions import let
 from wardbook.operators.skew import lookup_join
 
+_SENTENCE = r"[^.\n]*[.\n]?"
 
-def chunks_of(text: Column, mean_words: int, max_bytes: int) -> Column:
-    """The chunks of a text as bytes; together they are the text and one more space.
 
-    A chunk ends wherever the hash of the last two words is divisible by ``mean_words``, so an edit
-    moves no boundary but its own. A stretch without such a place is cut every ``max_bytes``.
+def chunks_of(text: Column, mean_bytes: int, max_bytes: int) -> Column:
+    """The chunks of a text, as bytes.
+
+    A chunk may end after any sentence or line. It does if that one's hash, modulo ``mean_bytes``, is less than
+    its length, so an edit moves no boundary but its own. A stretch without one is cut every ``max_bytes``.
     """
 
-    def cut(words: Column) -> Column:
+    def cut(sentences: Column) -> Column:
         def is_boundary(count: Column) -> Column:
-            rolling = F.hash(F.get(words, count - 2), F.get(words, count - 1))
-            return (count == F.size(words)) | (rolling % mean_words == 0)
+            last = sentences[count - 1]
+            return (count == F.size(sentences)) | (F.pmod(F.crc32(last), mean_bytes) < F.octet_length(last))
 
         def chunk(ends: Column, index: Column) -> Column:
-            start = F.coalesce(F.get(ends, index - 1), F.lit(0))
-            own = F.transform(F.sequence(start, ends[index] - 1), lambda position: words[position])
-            return let(F.concat_ws(" ", own, F.lit("")).cast("binary"), bounded)
+            positions = F.sequence(F.coalesce(F.get(ends, index - 1), F.lit(0)), ends[index] - 1)
+            own = F.transform(positions, lambda position: sentences[position])
+            return let(F.concat_ws("", own).cast("binary"), bounded)
 
-        boundaries = F.filter(F.sequence(F.lit(1), F.size(words)), is_boundary)
+        boundaries = F.filter(F.sequence(F.lit(1), F.size(sentences)), is_boundary)
         return let(boundaries, lambda ends: F.flatten(F.transform(ends, lambda _, index: chunk(ends, index))))
 
     def bounded(content: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(content), F.lit(max_bytes))
+        starts = F.sequence(F.lit(1), F.greatest(F.length(content), F.lit(1)), F.lit(max_bytes))
         return F.transform(starts, lambda start: F.substring(content, start, max_bytes))
 
-    return let(F.split(text, " "), cut)
+    return let(F.regexp_extract_all(text, F.lit(_SENTENCE), 0), cut)
 
 
-def recipes(documents: DataFrame, mean_words: int = 256, max_bytes: int = 16_384, digest_bits: int = 64) -> DataFrame:
+def recipes(documents: DataFrame, mean_bytes: int = 2048, max_bytes: int = 16_384, digest_bits: int = 64) -> DataFrame:
     """Each document's ``doc_id``, ``text_sha256`` and recipe, which is ``digests`` and ``variants``.
 
     A chunk's identifier is its digest and its rank among the different chunks with that digest.
     ``variants`` lists ``position, rank`` only for the digests that do stand for several chunks.
     """
     texts = documents_of(documents)
-    chunks = chunks_of(F.col("text"), mean_words, max_bytes)
+    chunks = chunks_of(F.col("text"), mean_bytes, max_bytes)
 
     def digest(chunk: Column) -> Column:
         return F.shiftrightunsigned(F.xxhash64(chunk), 64 - digest_bits)
