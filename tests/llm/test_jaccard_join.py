@@ -43,7 +43,8 @@ def test_no_link_is_lost_within_a_bucket(spark, small_hot_keys, buckets):
     sizes = Counter(components.values())
     rows = documents(spark, texts, clashing=False).toDF("id", "text")
     members = rows.selectExpr(f"pmod(id, {buckets}) AS bucket", "id")
-    found = linking.similar_components(members, rows, lambda text: word_shingles(text, 4), Fraction(17, 20))
+    jaccard = linking.Jaccard(lambda text: word_shingles(text, 4), Fraction(17, 20))
+    found = linking.similar_components(members, rows, jaccard, small_bucket=64)
     assert_rows(found, [pair for pair in components.items() if sizes[pair[1]] > 1])
 
 

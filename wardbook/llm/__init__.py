@@ -1,6 +1,6 @@
 """Preparing text for language-model training: cleaning, filtering, deduplicating and packing it.
 
-Operators that judge rows one by one keep every row and column, and replace a column that has the name
+Operators that take rows one by one keep every row and column, and replace a column that has the name
 of one they add. Operators that compare documents read only ``doc_id`` and ``text``, by the rules of
 ``corpus.documents_of``, and return a table of their own.
 """

@@ -1,30 +1,34 @@
 """Column expressions over texts."""
 
 from collections.abc import Callable
+from string import whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def is_blank(text: Column) -> Column:
+    """Whether a text holds nothing but ASCII white space."""
+    return F.ltrim(text, F.lit(whitespace)) == ""
+
+
 def word_shingles(text: Column, width: int) -> Column:
-    """The distinct runs of ``width`` words in a text that has one space between words. Fewer words make one shingle."""
+    """The runs of ``width`` words in a text that has one space between words. Fewer words make one shingle."""
 
     def runs(words: Column) -> Column:
         # Within a lambda, ``slice`` would copy the whole array for every run.
         starts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
         return F.transform(starts, lambda at: F.concat_ws(" ", *(F.get(words, at + step) for step in range(width))))
 
-    return F.array_distinct(let(F.split(text, " "), runs))
+    return let(F.split(text, " "), runs)
 
 
 def character_shingles(text: Column, width: int) -> Column:
-    """The distinct runs of ``width`` characters. Fewer characters make one shingle."""
+    """The runs of ``width`` characters. Fewer characters make one shingle."""
     runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
-    return F.when(F.length(text) < width, F.array(text)).otherwise(F.array_distinct(runs))
+    return F.when(F.length(text) < width, F.array(text)).otherwise(runs)

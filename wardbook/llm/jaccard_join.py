@@ -10,18 +10,19 @@ partition based method for exact set similarity joins", 2015).
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm import arrays
 from wardbook.llm.corpus import documents_of, rows_among, rows_except, store, store_result, with_fields
 from wardbook.llm.expressions import word_shingles
-from wardbook.llm.linking import exact_ratio, similar_components
+from wardbook.llm.linking import Jaccard, exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
 
 # Neighbourhoods take an index entry per shingle, so only every so many segments have one.
@@ -111,6 +112,31 @@ class _Scheme:
         return texts.mapInArrow(emit, schema)
 
 
+@dataclass(frozen=True)
+class _WordJaccard(Jaccard):
+    """Verifies with Python's sets, which on whole documents are several times faster than Spark's."""
+
+    width: int
+
+    def verify(self, text: Column, other: Column) -> Column:
+        width, threshold = self.width, self.threshold
+
+        def shingle_set(plain: pa.Scalar) -> set[tuple]:
+            words = plain.as_buffer().to_pybytes().split()
+            return set(zip(*(words[start:] for start in range(min(width, len(words))))))
+
+        def is_similar(left: pa.Scalar, right: pa.Scalar) -> bool:
+            ours, theirs = shingle_set(left), shingle_set(right)
+            shared = len(ours & theirs)
+            return shared >= threshold * (len(ours) + len(theirs) - shared)
+
+        @F.arrow_udf("boolean")
+        def similar(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+            return pa.array(map(is_similar, lefts, rights), pa.bool_())
+
+        return similar(text, other)
+
+
 def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and the least id it reaches through links, ``component_id``.
 
@@ -139,9 +165,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     suspects = _with_possible_partners(originals, classes.where("doc_id = id"), scheme)
     suspects = store(rows_among(texts, suspects, "doc_id").withColumn("text", plain("text")), "suspects")
     buckets = store_result(lambda: _allocated_buckets(scheme.entries_of(suspects, complete=True)), "buckets")
-    roots = similar_components(
-        buckets, suspects.toDF("id", "text"), lambda text: word_shingles(text, width), scheme.threshold
-    )
+    jaccard = _WordJaccard(partial(word_shingles, width=width), scheme.threshold, width)
+    roots = similar_components(buckets, suspects.toDF("id", "text"), jaccard)
     return lookup_join(classes, roots, ["id"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(component, id, doc_id) AS component_id"
     )

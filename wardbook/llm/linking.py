@@ -6,6 +6,7 @@ of several components go through exact filters, so that no link is lost.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +18,6 @@ from wardbook.llm.expressions import let
 from wardbook.operators.graph import component_roots
 from wardbook.operators.skew import lookup_join, possibly_in
 
-Shingles = Callable[[Column], Column]
-
 _SKETCH = [f"sketch{word}" for word in range(16)]
 
 
@@ -29,9 +28,31 @@ def exact_ratio(threshold: float) -> Fraction:
     return Fraction(threshold).limit_denominator(10_000)
 
 
-def similar_components(
-    buckets: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction, small_bucket: int = 0
-) -> DataFrame:
+@dataclass(frozen=True)
+class Jaccard:
+    """When two texts are similar: how a text gives its ``shingles``, and the share of them that must be common."""
+
+    shingles: Callable[[Column], Column]
+    threshold: Fraction
+
+    def enough(self, shared: Column, sizes: Column) -> Column:
+        """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared`` elements."""
+        return shared * (self.threshold.denominator + self.threshold.numerator) >= sizes * self.threshold.numerator
+
+    def verify(self, text: Column, other: Column) -> Column:
+        """Whether two texts are similar, judged on the shingles themselves."""
+
+        def reaches(left: Column, right: Column) -> Column:
+            # A pair that is similar even if no shingle repeats need not have its repeats counted.
+            at_most = F.size(left).cast("bigint") + F.size(right)
+            exactly = F.size(F.array_distinct(left)).cast("bigint") + F.size(F.array_distinct(right))
+            shared = F.size(F.array_intersect(left, right)).cast("bigint")
+            return let(shared, lambda count: self.enough(count, at_most) | self.enough(count, exactly))
+
+        return let(self.shingles(text), lambda left: let(self.shingles(other), lambda right: reaches(left, right)))
+
+
+def similar_components(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard, small_bucket: int = 0) -> DataFrame:
     """The ``id`` of every linked text, and the least id that it reaches through links, ``component``.
 
     ``buckets`` has distinct rows ``bucket, id`` and ``texts`` one row ``id, text`` per id; both should be
@@ -50,13 +71,13 @@ def similar_components(
 
     pivots = members.groupBy("bucket").agg(*named(b="min_by(id, struct(-centrality, id))"))
     spokes = lookup_join(members, pivots, ["bucket"], "inner").where("id <> b").selectExpr("id AS a", "b")
-    roots = component_roots(_verified(spokes, texts, shingles, threshold)).toDF("id", "component")
+    roots = component_roots(_verified(spokes, texts, jaccard)).toDF("id", "component")
 
     unsettled = store(_unsettled(members, roots), "unsettled")
     if unsettled.isEmpty():
         return roots
-    candidates = _pairs_across_components(unsettled, texts, shingles, threshold, small_bucket)
-    bridges = store(_verified(candidates, texts, shingles, threshold), "links")
+    candidates = _pairs_across_components(unsettled, texts, jaccard, small_bucket)
+    bridges = store(_verified(candidates, texts, jaccard), "links")
     if bridges.isEmpty():
         return roots
     merged = component_roots(bridges.selectExpr("a_component AS a", "b_component AS b"))
@@ -64,23 +85,12 @@ def similar_components(
     return moved.selectExpr("id", "coalesce(root, component) AS component").union(merged).distinct()
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction) -> DataFrame:
-    """The distinct pairs ``a, b`` whose sets of shingles reach the threshold."""
-
-    def reaches(left: Column, right: Column) -> Column:
-        shared = F.size(F.array_intersect(left, right)).cast("bigint")
-        return _enough(shared, F.size(left).cast("bigint") + F.size(right), threshold)
-
+def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The distinct pairs ``a, b`` whose texts are similar."""
     pairs = store(pairs.distinct(), "pairs")
     half = lookup_join(pairs, texts.selectExpr("id AS b", "text AS b_text"), ["b"], "left")
     both = lookup_join(half, texts.selectExpr("id AS a", "text AS a_text"), ["a"], "left", census=pairs)
-    similar = let(shingles(F.col("a_text")), lambda a: let(shingles(F.col("b_text")), lambda b: reaches(a, b)))
-    return both.where(similar).select(*pairs.columns)
-
-
-def _enough(shared: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets whose sizes add up to ``sizes`` are similar if they share ``shared`` elements."""
-    return shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator
+    return both.where(jaccard.verify(F.col("a_text"), F.col("b_text"))).select(*pairs.columns)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -91,13 +101,12 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _contested(rows: DataFrame, key: str, **more: str) -> DataFrame:
     """The keys that several components hold, each with the ``leading`` one: that of its most central holder."""
-    facts = named(leading="max_by(component, centrality)", contested="min(component) < max(component)", **more)
+    leading = "max_by(component, struct(centrality, component))"
+    facts = named(leading=leading, contested="min(component) < max(component)", **more)
     return rows.groupBy(key).agg(*facts).where("contested").drop("contested")
 
 
-def _pairs_across_components(
-    members: DataFrame, texts: DataFrame, shingles: Shingles, threshold: Fraction, small_bucket: int
-) -> DataFrame:
+def _pairs_across_components(members: DataFrame, texts: DataFrame, jaccard: Jaccard, small_bucket: int) -> DataFrame:
     """Pairs ``a, b`` from different components, among them all that share a bucket and reach the threshold.
 
     Each shingle flips one bit of its set's sketch, so two sets differ in at least as many shingles as their
@@ -106,7 +115,7 @@ def _pairs_across_components(
 
     def entries(some: DataFrame) -> DataFrame:
         sets = some.select("id", "component", "centrality").distinct().join(texts, "id")
-        listed = sets.withColumn("text", F.explode(F.array(shingles(F.col("text")))))
+        listed = sets.withColumn("text", F.explode(F.array(F.array_distinct(jaccard.shingles(F.col("text"))))))
         sized = listed.selectExpr("*", "bigint(size(text)) AS size").selectExpr("*", "explode(text) AS token")
         return sized.drop("text").withColumn("token", F.xxhash64("token"))
 
@@ -115,12 +124,12 @@ def _pairs_across_components(
     sketches = entries(members).groupBy("id", "component", "size").agg(*sketch)
     meetings = members.where(f"size <= {small_bucket}").selectExpr("id", "bucket AS token", "leading")
     crowds = store(entries(members.where(f"size > {small_bucket}")), "shingles")
-    meetings = meetings.unionByName(_prefixes(crowds, threshold), allowMissingColumns=True)
+    meetings = meetings.unionByName(_prefixes(crowds, jaccard), allowMissingColumns=True)
     meetings = store(meetings.join(sketches, "id"), "meetings")
 
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
     at_most = F.expr(f"least(a.remaining, b.remaining, a.size, b.size, (a.size + b.size - ({differing})) DIV 2)")
-    possible = _enough(at_most, F.expr("a.size + b.size"), threshold)
+    possible = jaccard.enough(at_most, F.expr("a.size + b.size"))
     # One of any two components is not the leading one, whose members thus never meet each other.
     outsiders = meetings.where("component <> leading").alias("a")
     met = outsiders.join(meetings.alias("b"), F.expr("a.token = b.token AND a.component <> b.component") & possible)
@@ -129,7 +138,7 @@ def _pairs_across_components(
     )
 
 
-def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _prefixes(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The shingles of each set that can be the rarest one it shares with a similar set of another component.
 
     From that one on, two sets share no more than what is ``remaining`` of either (Xiao et al., "Efficient
@@ -139,6 +148,7 @@ def _prefixes(entries: DataFrame, threshold: Fraction) -> DataFrame:
     commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
     ranked = lookup_join(entries.select("id", "size", "token"), tokens, ["token"], "inner")
     ranked = ranked.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
-    least_partner = F.expr(f"greatest(smallest, size * {threshold.numerator} DIV {threshold.denominator})")
-    reachable = _enough(F.col("remaining"), F.col("size") + least_partner, threshold)
+    part, whole = jaccard.threshold.as_integer_ratio()
+    least_partner = F.expr(f"greatest(smallest, size * {part} DIV {whole})")
+    reachable = jaccard.enough(F.col("remaining"), F.col("size") + least_partner)
     return ranked.where(reachable).select("id", "token", "leading", "remaining")
