@@ -18,7 +18,12 @@ FILTER_BYTES = 8 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups let the next step split the files finely. Hashes and texts gain nothing from a dictionary.
-_LAYOUT = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.enable.dictionary": False}
+_LAYOUT = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 << 20,
+    "parquet.enable.dictionary": False,
+}
 
 _interim: ContextVar[list[OwnFolder]] = ContextVar("interim tables")
 

@@ -8,18 +8,21 @@ union-find joins the verified ones. The first line of each component stays.
 import math
 import random
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm.corpus import documents_of, rows_among, store, store_result
-from wardbook.llm.expressions import WORD, character_shingles, let
-from wardbook.llm.linking import exact_ratio, similar_components
+from wardbook.llm.expressions import character_shingles, is_blank, let
+from wardbook.llm.linking import Jaccard, exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
 
 # Of a long line's hashes, about this many per bin are small enough to be looked at for its minimum.
 _CONTENDERS = 4
+# The lines of a larger bucket meet only under their rarest shingles.
+_SMALL_BUCKET = 32
 
 
 def bands_for(threshold: float, band_rows: int, recall: float) -> int:
@@ -50,11 +53,14 @@ def minhash_bands(lines: DataFrame, width: int, bands: int, band_rows: int) -> D
 
 
 def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int, contenders: int) -> DataFrame:
-    """Shingles are exploded straight into the aggregate, so that all of it is one generated loop."""
+    """Shingles are exploded straight into the aggregate, so that all of it is one generated loop.
+
+    A line's first shingle always contends, so that no line is left without a row.
+    """
     bins, order = bands * band_rows, random.Random(0)
-    # With four bytes to a character, any shingle is reached in constant time.
-    encoded = lines.selectExpr("id", "encode(make_valid_utf8(text), 'UTF-32') AS characters")
-    counted = encoded.selectExpr("*", f"greatest((length(characters) >> 2) - {width - 1}, 1) AS shingles")
+    # With two bytes to a character, any shingle is reached in constant time. The rarest characters count as two.
+    encoded = lines.selectExpr("id", "encode(make_valid_utf8(text), 'UTF-16BE') AS characters")
+    counted = encoded.selectExpr("*", f"greatest((length(characters) >> 1) - {width - 1}, 1) AS shingles")
     # Were the bound nullable, Spark would test it below the projection, and encode every line twice.
     bounded = counted.select(
         "*", *named(bound=f"coalesce({contenders << 32}L DIV shingles, 0)", thinned=f"shingles > {contenders}")
@@ -62,18 +68,17 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int, conten
     minima = {f"bin{number}": f"min(value) FILTER (WHERE bin = {number})" for number in range(bins)}
     signature = [f"coalesce({', '.join([name, *order.sample(list(minima), bins)])})" for name in minima]
     keys = ", ".join(f"xxhash64({', '.join(signature[band::bands])})" for band in range(bands))
-    empty = " + ".join(f"int({name} IS NULL)" for name in minima)
     return (
-        bounded.selectExpr("*", "explode_outer(sequence(1, 4 * shingles, 4)) AS start")
-        .selectExpr("id", "thinned", "bound", f"xxhash64(substring(characters, start, {4 * width})) AS hash")
-        .where("hash >>> 32 < bound")
+        bounded.selectExpr("*", "explode_outer(sequence(1, 2 * shingles, 2)) AS start")
+        .selectExpr("*", f"xxhash64(substring(characters, start, {2 * width})) AS hash")
+        .where("hash >>> 32 < bound OR start = 1")
         .selectExpr("id", "thinned", "hash >>> 32 AS value", f"(hash & 65535) * {bins} >> 16 AS bin")
         .groupBy("id", "thinned")
-        .agg(*named(**minima))
+        .agg(*named(**minima, filled="bit_count(bit_or(1L << int(least(bin, 63))))"))
         .selectExpr(
             "id",
             f"transform(array({keys}), (key, band) -> xxhash64(key, band)) AS buckets",
-            f"thinned AND {empty} > {bins // 10} AS sparse",
+            f"thinned AND filled < {min(bins, 64) * 9 // 10} AS sparse",
         )
     )
 
@@ -101,13 +106,13 @@ def remove_repeated_lines(
 def _lines_to_keep(texts: DataFrame, width: int, ratio: Fraction, bands: int, band_rows: int) -> DataFrame:
     """For each document, the numbers of the lines that come first in their component, ``kept``."""
     placed = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    placed = placed.withColumnRenamed("line", "text").where(F.col("text").rlike(WORD))
+    placed = placed.withColumnRenamed("line", "text").where(~is_blank(F.col("text")))
     firsts = placed.groupBy("text").agg(*named(place="min(struct(doc_id, line_no))"))
     lines = store(firsts.selectExpr("monotonically_increasing_id() AS id", "text", "place.*"), "lines")
 
-    signatures = store(minhash_bands(lines, width, bands, band_rows), "signatures")
-    buckets = signatures.selectExpr("explode(buckets) AS bucket", "id")
-    roots = similar_components(buckets, lines.select("id", "text"), lambda text: character_shingles(text, width), ratio)
+    buckets = minhash_bands(lines, width, bands, band_rows).selectExpr("explode(buckets) AS bucket", "id")
+    jaccard = Jaccard(partial(character_shingles, width=width), ratio)
+    roots = similar_components(buckets, lines.select("id", "text"), jaccard, _SMALL_BUCKET)
     linked = store(lines.selectExpr("id", "struct(doc_id, line_no) AS place").join(roots, "id"), "linked-lines")
     keepers = linked.groupBy("component").agg(*named(keeper="min(place)"))
     dropped = lookup_join(linked, keepers, ["component"], "inner").where("place <> keeper")
@@ -117,7 +122,7 @@ def _lines_to_keep(texts: DataFrame, width: int, ratio: Fraction, bands: int, ba
 
 def _left_of(lines: Column, kept: Column) -> Column:
     """``n_lines, n_removed, text`` of a document that keeps its blank lines and those with the given numbers."""
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line_no: ~lines[line_no].rlike(WORD))
+    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line_no: is_blank(lines[line_no]))
     count = F.size(lines).cast("bigint")
     return let(
         F.sort_array(F.concat(kept, blank)),
