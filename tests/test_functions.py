@@ -107,8 +107,10 @@ def test_plain_words_ignore_case_accents_and_punctuation(spark):
 
 def test_near_spellings_meet_after_one_mistake_only(spark):
     spellings = ["tavori", "tavri", "taovri", "tavoli", "tovari x"]
-    right, *others = map(set, evaluate(spark, text.near_spellings("x"), TEXT, spellings))
-    assert [bool(right & other) for other in others] == [True, True, True, False]
+    right, typed = "array('tavori')", "split(x, ' ')"
+    candidate = f"arrays_overlap({text.letter_sums(right)}, {text.letter_sums(typed)})"
+    meets = F.expr(f"{candidate} AND {text.within_one_mistake(right, typed)}")
+    assert evaluate(spark, meets, TEXT, spellings) == [True, True, True, True, False]
 
 
 RECORD = columns(wide=BIGINT, narrow=INT, time=TIME, note=TEXT)
