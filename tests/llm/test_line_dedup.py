@@ -1,8 +1,12 @@
+from collections import Counter
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from tests.llm.samples import Writer, documents, least_linked, runs_of, with_odd_rows, words_of
 from tests.support import assert_rows, physical_plan
-from wardbook.llm import line_dedup
+from wardbook.llm import line_dedup, linking
+from wardbook.llm.expressions import character_shingles
 
 
 def corpus() -> dict[int, str | None]:
@@ -47,5 +51,26 @@ def test_long_lines_with_the_same_few_shingles_get_the_same_bands(spark):
     assert buckets == [buckets[0]] * 3
 
 
+def test_shingles_count_characters_of_every_width(spark):
+    lines = ["", "a", "abcdefgh", "abcdefghi", "\ufeffabcdefgh", "\0" * 9 + "a", "ä€😀" * 7, "😀😁" * 4 + "x"]
+    sizes = F.size(F.array_distinct(character_shingles(F.col("text"), 8)))
+    expected = [(number, max(len(runs_of(line, 8)), 1)) for number, line in enumerate(lines)]
+    assert_rows(documents(spark, enumerate(lines)).select("doc_id", sizes), expected)
+
+
+def test_lines_unlike_their_template_still_link_with_each_other(spark):
+    writer = Writer(6)
+    template, tail, stranger = writer.text(60), writer.text(30), writer.text(40)
+    lines = [template, *(writer.misspelled(template, writer.randint(2, 7)) for _ in range(60))]
+    # Pairs that share only a part of the template, the template and more, and nothing of it.
+    lines += [template[:150], template[:160], template + tail, template + tail[:-5], stranger, stranger + "!"]
+    components = least_linked({number: runs_of(line, 8) for number, line in enumerate(lines)}, Fraction(4, 5))
+    sizes = Counter(components.values())
+    rows = documents(spark, enumerate(lines), clashing=False).toDF("id", "text")
+    jaccard = linking.Jaccard(lambda text: character_shingles(text, 8), Fraction(4, 5))
+    found = linking.similar_components(rows.selectExpr("0L AS bucket", "id"), rows, jaccard, small_bucket=32)
+    assert_rows(found, [pair for pair in components.items() if sizes[pair[1]] > 1])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()

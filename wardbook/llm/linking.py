@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wardbook.functions.sql import named
 from wardbook.llm.corpus import FILTER_BYTES, rows_among, store
 from wardbook.llm.expressions import let
+from wardbook.operators import skew
 from wardbook.operators.graph import component_roots
 from wardbook.operators.skew import lookup_join, possibly_in
 
@@ -59,13 +60,14 @@ def similar_components(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard, s
     stored. Any two texts that share a bucket and reach the threshold end up in one component, and
     every link is verified on the shingles themselves.
 
-    Sketches alone tell short texts apart. For those, buckets of up to ``small_bucket`` members may skip the
-    prefix filter, which changes the cost but not the result.
+    ``small_bucket`` is for short texts that lie in few buckets each, and changes the cost but not the result.
+    Sketches alone then serve in buckets of up to that size, and larger ones are filtered against a template.
     """
     sizes = store(buckets.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1"), "bucket-sizes")
     # The original of a group of near copies is in more of its large buckets than any of the copies.
     centrality = F.sum("size").over(Window.partitionBy("id"))
-    members = lookup_join(possibly_in(buckets, sizes, ["bucket"], FILTER_BYTES), sizes, ["bucket"], "inner", buckets)
+    census = sizes if sizes.where(f"size >= {skew.MIN_HOT_ROWS}").isEmpty() else buckets
+    members = lookup_join(possibly_in(buckets, sizes, ["bucket"], FILTER_BYTES), sizes, ["bucket"], "inner", census)
     members = store(members.withColumn("centrality", centrality), "members")
     texts = store(rows_among(texts, members, "id"), "candidates")
 
@@ -94,9 +96,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of buckets that span several components and hold pairs not yet compared."""
+    """The members of buckets that span several components and hold pairs not yet compared.
+
+    Each comes with the most central member of its bucket, the ``head``.
+    """
     placed = members.where("size > 2").join(roots, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    return lookup_join(placed, store(_contested(placed, "bucket"), "divided"), ["bucket"], "inner", census=members)
+    divided = store(_contested(placed, "bucket", head="min_by(id, struct(-centrality, id))"), "divided")
+    return lookup_join(placed, divided, ["bucket"], "inner", census=members)
 
 
 def _contested(rows: DataFrame, key: str, **more: str) -> DataFrame:
@@ -112,43 +118,80 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, jaccard: Jacc
     Each shingle flips one bit of its set's sketch, so two sets differ in at least as many shingles as their
     sketches do in bits (Sandes et al., "Bitmap filter", 2020).
     """
-
-    def entries(some: DataFrame) -> DataFrame:
-        sets = some.select("id", "component", "centrality").distinct().join(texts, "id")
-        listed = sets.withColumn("text", F.explode(F.array(F.array_distinct(jaccard.shingles(F.col("text"))))))
-        sized = listed.selectExpr("*", "bigint(size(text)) AS size").selectExpr("*", "explode(text) AS token")
-        return sized.drop("text").withColumn("token", F.xxhash64("token"))
-
+    sets = members.select("id", "component").distinct().join(texts, "id")
     flips = "coalesce(bit_xor(1L << int(token & 63)) FILTER (WHERE token >>> 60 = {}), 0)".format
     sketch = named(**{name: flips(word) for word, name in enumerate(_SKETCH)})
-    sketches = entries(members).groupBy("id", "component", "size").agg(*sketch)
-    meetings = members.where(f"size <= {small_bucket}").selectExpr("id", "bucket AS token", "leading")
-    crowds = store(entries(members.where(f"size > {small_bucket}")), "shingles")
-    meetings = meetings.unionByName(_prefixes(crowds, jaccard), allowMissingColumns=True)
+    sketches = _entries(sets, jaccard).groupBy("id", "component", "size").agg(*sketch)
+
+    crowds = members.where(f"size > {small_bucket}")
+    entries = (_entries_beside_templates if small_bucket else _whole_entries)(crowds, texts, jaccard)
+    meetings = members.where(f"size <= {small_bucket}").selectExpr("id", "bucket AS token", "leading", "1L AS lanes")
+    meetings = meetings.unionByName(_prefixes(entries, jaccard), allowMissingColumns=True)
     meetings = store(meetings.join(sketches, "id"), "meetings")
 
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SKETCH)
     at_most = F.expr(f"least(a.remaining, b.remaining, a.size, b.size, (a.size + b.size - ({differing})) DIV 2)")
     possible = jaccard.enough(at_most, F.expr("a.size + b.size"))
     # One of any two components is not the leading one, whose members thus never meet each other.
-    outsiders = meetings.where("component <> leading").alias("a")
-    met = outsiders.join(meetings.alias("b"), F.expr("a.token = b.token AND a.component <> b.component") & possible)
-    return met.where("a.id < b.id OR b.component = b.leading").selectExpr(
-        "a.id AS a", "b.id AS b", "a.component AS a_component", "b.component AS b_component"
+    outsiders = meetings.where("component <> leading").selectExpr("*", "explode(sequence(0L, lanes - 1)) AS lane")
+    holders = meetings.selectExpr("*", "pmod(xxhash64(id), lanes) AS lane")
+    together = F.expr("a.token = b.token AND a.lane = b.lane AND a.component <> b.component")
+    once = F.expr("a.id < b.id OR b.component = b.leading")
+    met = outsiders.alias("a").join(holders.alias("b"), together & once & possible)
+    return met.selectExpr("a.id AS a", "b.id AS b", "a.component AS a_component", "b.component AS b_component")
+
+
+def _with_shingles(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The distinct ``shingles`` and their number, ``size``, in place of the ``text``."""
+    shingles = F.explode(F.array(F.array_distinct(jaccard.shingles(F.col("text")))))
+    return sets.withColumn("shingles", shingles).drop("text").selectExpr("*", "bigint(size(shingles)) AS size")
+
+
+def _entries(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """A row for each distinct shingle of each ``text``, with its hash, ``token``, and the ``size`` of the set."""
+    listed = _with_shingles(sets, jaccard).selectExpr("*", "explode(shingles) AS token")
+    return listed.drop("shingles").withColumn("token", F.xxhash64("token"))
+
+
+def _whole_entries(members: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The members' sets as the prefix filter takes them, with a token of weight 1 for every shingle."""
+    sets = members.select("id", "component", "centrality").distinct().join(texts, "id")
+    return store(_entries(sets, jaccard), "shingles").selectExpr("*", "0L AS template", "1L AS weight")
+
+
+def _entries_beside_templates(members: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """The members' sets as the prefix filter takes them, with one heavy token for all they share with a template.
+
+    A crowd of near copies then costs a row per departure from its original, not per shingle. Any text is a
+    valid template, as long as a whole bucket has the same. It is the head of the largest bucket of the bucket's
+    own head, so that most members have only one.
+    """
+    templates = members.groupBy("id").agg(F.expr("max_by(head, struct(size, head))")).toDF("head", "template")
+    sets = lookup_join(members, templates, ["head"], "inner").select("id", "component", "centrality", "template")
+    sets = store(sets.distinct(), "crowds")
+    originals = texts.selectExpr("id AS template", "text AS original")
+    sets = lookup_join(sets.join(texts, "id"), originals, ["template"], "inner", census=sets)
+    novel = F.explode(F.array(F.array_except("shingles", jaccard.shingles(F.col("original")))))
+    compared = _with_shingles(sets, jaccard).withColumn("novel", novel).selectExpr("*", "size - size(novel) AS common")
+    entries = compared.selectExpr("*", "explode(array_append(novel, NULL)) AS shingle").select(
+        *("id", "component", "centrality", "template", "size"),
+        *named(token="xxhash64(template, shingle)", weight="if(shingle IS NULL, common, 1)"),
     )
+    return store(entries, "shingles")
 
 
 def _prefixes(entries: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The shingles of each set that can be the rarest one it shares with a similar set of another component.
+    """The tokens of each set that can be the rarest one it shares with a similar set of another component.
 
-    From that one on, two sets share no more than what is ``remaining`` of either (Xiao et al., "Efficient
-    similarity joins for near duplicate detection", 2008).
+    From that one on, two sets share no more than the weight ``remaining`` of either (Xiao et al., "Efficient
+    similarity joins for near duplicate detection", 2008). The holders of a hot token meet in several ``lanes``.
     """
     tokens = _contested(entries, "token", holders="count(*)", smallest="min(size)")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
-    ranked = lookup_join(entries.select("id", "size", "token"), tokens, ["token"], "inner")
-    ranked = ranked.withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
+    commonest_first = Window.partitionBy("id", "template").orderBy(F.desc("holders"), "token")
+    ranked = lookup_join(entries.select("id", "template", "size", "token", "weight"), tokens, ["token"], "inner")
+    remaining = F.sum("weight").over(commonest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     part, whole = jaccard.threshold.as_integer_ratio()
     least_partner = F.expr(f"greatest(smallest, size * {part} DIV {whole})")
     reachable = jaccard.enough(F.col("remaining"), F.col("size") + least_partner)
-    return ranked.where(reachable).select("id", "token", "leading", "remaining")
+    prefixes = ranked.withColumn("remaining", remaining).where(reachable)
+    return prefixes.selectExpr("id", "token", "leading", "remaining", f"1 + holders DIV {skew.MIN_HOT_ROWS} AS lanes")
