@@ -62,23 +62,25 @@ def _signatures(lines: DataFrame, width: int, bands: int, band_rows: int, conten
     encoded = lines.selectExpr("id", "encode(make_valid_utf8(text), 'UTF-16BE') AS characters")
     counted = encoded.selectExpr("*", f"greatest((length(characters) >> 1) - {width - 1}, 1) AS shingles")
     # Were the bound nullable, Spark would test it below the projection, and encode every line twice.
-    bounded = counted.select(
-        "*", *named(bound=f"coalesce({contenders << 32}L DIV shingles, 0)", thinned=f"shingles > {contenders}")
-    )
+    bounded = counted.selectExpr("*", f"coalesce({contenders << 32}L DIV shingles, 0) AS bound")
+    # Spark moves no filter below a term that it takes for non-deterministic, so no shingle is hashed twice.
+    hashed = f"xxhash64(substring(characters, start, {2 * width})) | (spark_partition_id() & 0) AS hash"
     minima = {f"bin{number}": f"min(value) FILTER (WHERE bin = {number})" for number in range(bins)}
     signature = [f"coalesce({', '.join([name, *order.sample(list(minima), bins)])})" for name in minima]
-    keys = ", ".join(f"xxhash64({', '.join(signature[band::bands])})" for band in range(bands))
+    keys = ", ".join(f"xxhash64(xxhash64({', '.join(signature[band::bands])}), {band})" for band in range(bands))
+    filled = " + ".join(f"int({name} IS NOT NULL)" for name in minima)
     return (
         bounded.selectExpr("*", "explode_outer(sequence(1, 2 * shingles, 2)) AS start")
-        .selectExpr("*", f"xxhash64(substring(characters, start, {2 * width})) AS hash")
+        .selectExpr("id", "shingles", "bound", "start", hashed)
         .where("hash >>> 32 < bound OR start = 1")
-        .selectExpr("id", "thinned", "hash >>> 32 AS value", f"(hash & 65535) * {bins} >> 16 AS bin")
-        .groupBy("id", "thinned")
-        .agg(*named(**minima, filled="bit_count(bit_or(1L << int(least(bin, 63))))"))
+        .selectExpr("*", "hash >>> 32 AS value", f"int((hash & 65535) * {bins} >> 16) AS bin")
+        .groupBy("id")
+        .agg(*named(**minima, shingles="max(shingles) FILTER (WHERE start = 1)"))
         .selectExpr(
             "id",
-            f"transform(array({keys}), (key, band) -> xxhash64(key, band)) AS buckets",
-            f"thinned AND filled < {min(bins, 64) * 9 // 10} AS sparse",
+            # Inside a lambda, the many fallbacks are interpreted, which costs less than compiling them in each task.
+            f"transform(array(0), once -> array({keys}))[0] AS buckets",
+            f"shingles > {contenders} AND {filled} < {bins * 9 // 10} AS sparse",
         )
     )
 
