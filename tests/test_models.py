@@ -1,5 +1,7 @@
 """The models, on data that they have not learned from. The people in the matching tests are made up."""
 
+import random
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
@@ -9,6 +11,7 @@ from tests.awkward import awkward_tables
 from tests.support import NOW, assert_matches_sql, assert_rows, records, rows_of, sql_engine, table, write_tables
 from wardbook.functions.periods import Period, previous_month
 from wardbook.models import forecast, peers, risk
+from wardbook.plans import matching
 from wardbook.plans.matching import duplicate_registrations
 from wardbook.queries import predictions, predictions_sql
 from wardbook.schemas import BIGINT, DOUBLE, columns
@@ -168,6 +171,52 @@ def test_a_very_common_key_is_neither_dropped_nor_paired_in_full(spark, small_ho
     assert_rows(found.groupBy("person_id", "registrations").count(), [(0, 3_000, 3_000)])
 
 
+def test_a_namesake_born_in_between_does_not_hide_a_match(spark):
+    born = ["1980-03-12", "1980-03-17", "1980-08-12"]
+    rows = [(n, "Ravi Kumar", day, "12 Mill Road") for n, day in enumerate(born)]
+    found = duplicate_registrations(table(spark, "patients", records("patient_id full_name birth_date address", *rows)))
+    assert_rows(found, [(n, 0, 3, ["name+address"]) for n in range(3)])
+
+
+def matches_among_all_pairs(patients):
+    details = matching._normal_details(patients).localCheckpoint()
+    keys = matching._blocks(details)
+    pairs = keys.join(keys.withColumnRenamed("patient_id", "b"), ["key", "rule"]).drop("key").distinct()
+    others = details.select(F.col("patient_id").alias("b"), F.struct(*matching._DETAILS).alias("other"))
+    pairs = pairs.join(details, "patient_id").join(others, "b").where(F.struct(*matching._DETAILS) > F.col("other"))
+    people, rules = {}, {}
+    for a, b, rule in pairs.where(matching._is_same_person()).select("patient_id", "b", "rule").collect():
+        person = people.get(a, {a}) | people.get(b, {b})
+        people.update(dict.fromkeys(person, person))
+        for end in (a, b):
+            rules.setdefault(end, set()).add(list(matching.MATCH_RULES)[rule])
+    return [(n, min(person), len(person), sorted(rules[n])) for n, person in people.items()]
+
+
+def test_crowded_blocks_give_the_people_and_rules_of_all_pairs(spark):
+    choose, rows = random.Random(1).choice, []
+    for group in range(120):
+        year, card = 1600 + 3 * group, 10 * group
+        names = ["Tavori Melusk", "Melusk Tavori", "Tavori Melsuk", "Tavori Melus", "Irovat Melusk", "Zetra Okan", None]
+        days = ["03-12", "03-12", "12-03", "12-03", "03-17", "03-22", "08-12", "02-03", "05-30"]
+        born = [*(f"{year}-{day}" for day in days), f"{year + 1}-03-12", None]
+        homes = [*(f"{group} {street}" for street in ("Skel Lane", "Skell Lane", "Leks Lane", "Dorn Road")), None]
+        for _ in range(3 + group % 10):
+            rows.append((len(rows), choose(names), choose(born), choose(homes), choose([card, card + 1, None])))
+    for _ in range(300):
+        day = date(1950, 1, 1) + timedelta(choose(range(9_000)))
+        rows.append((len(rows), "Ravi Kumar", str(day), "12 Mill Road", None))
+    patients = table(spark, "patients", records("patient_id full_name birth_date address health_card", *rows))
+    assert_rows(duplicate_registrations(patients), matches_among_all_pairs(patients))
+
+
+def test_undated_registrations_match_every_namesake_at_a_crowded_address(spark, small_hot_keys):
+    born = [None] * 1_000 + [f"{year}-06-15" for year in range(1900, 2000, 2)] * 20
+    rows = [(n, "Ravi Kumar", day, "12 Mill Road", n) for n, day in enumerate(born)]
+    patients = table(spark, "patients", records("patient_id full_name birth_date address health_card", *rows))
+    assert_rows(duplicate_registrations(patients).groupBy("person_id", "registrations").count(), [(0, 2_000, 2_000)])
+
+
 def test_matching_without_cards_finds_those_who_share_one(spark, data_root):
     patients = ParquetSource(spark, data_root / "sf0.1").table("patients")
     found = duplicate_registrations(patients.withColumn("health_card", F.lit(None).cast("decimal(20,0)")))

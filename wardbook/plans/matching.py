@@ -1,8 +1,10 @@
 """Finding people who are registered under several patient numbers.
 
 Registrations that might be one person's are brought together by narrow blocking keys. Within a block
-they are sorted by their details and each is verified against the one before it. So a key that very
-many share costs one comparison for each, and is cut into ranges like any other hot key.
+they are sorted by their details and each is verified against the one before it, which chains all those
+with the same name and birth date. So a key that very many share costs one comparison for each, and is
+cut into ranges like any other hot key. The chains of a block then meet on finer keys, of which any two
+matching registrations share one. The result is that of verifying all pairs of every block.
 """
 
 from pyspark.sql import DataFrame
@@ -43,6 +45,7 @@ ADDRESS_WORDS = {
 }
 
 _DETAILS = ["birth_date", "name", "address", "health_card", "patient_id"]
+_house_numbers = "filter({}, word -> word RLIKE '[0-9]')".format
 
 
 def duplicate_registrations(patients: DataFrame) -> DataFrame:
@@ -55,9 +58,10 @@ def duplicate_registrations(patients: DataFrame) -> DataFrame:
     ``person_id`` is the person's least number and ``matched_on`` lists the ``MATCH_RULES`` behind its links.
     """
     details = materialize(_normal_details(patients), "details")
-    members = materialize(_blocks(details).join(details.select(_DETAILS), "patient_id"), "candidates")
+    members = materialize(_blocks(details).join(details.select(*_DETAILS, "birthday"), "patient_id"), "candidates")
     previous = {"other": last_before(F.struct(*_DETAILS))}
-    pairs = running(members, ["key", "rule"], _DETAILS, previous).where(_is_same_person())
+    neighbours = running(members, ["key", "rule"], _DETAILS, previous).drop("key", "birthday")
+    pairs = neighbours.unionByName(_with_details(_pairs_across_chains(members), details)).where(_is_same_person())
     links = materialize(pairs.selectExpr("patient_id AS a", "other.patient_id AS b", "rule").distinct(), "matches")
 
     rule_names = ", ".join(f"'{rule}'" for rule in MATCH_RULES)
@@ -77,14 +81,83 @@ def _is_same_person() -> str:
         "levenshtein(string(birth_date), string(other.birth_date), 1) >= 0"
         " AND abs(datediff(birth_date, other.birth_date)) <= 366"
     )
-    numbers = "filter({}, word -> word RLIKE '[0-9]')".format
-    same_house = f"{numbers('address')} = {numbers('other.address')}"
+    same_house = f"{_house_numbers('address')} = {_house_numbers('other.address')}"
     near_address = f"{same_house} AND {within_one_mistake('address', 'other.address')}"
     return f"""(name IS NULL OR other.name IS NULL OR {within_one_mistake('name', 'other.name')})
         AND ({mistyped} OR {swapped}) IS NOT FALSE
         AND (birth_date = other.birth_date OR health_card = other.health_card OR {near_address})"""
 
 
+def _pairs_across_chains(members: DataFrame) -> DataFrame:
+    """Candidates ``a, b, rule`` that include a matching pair for any two chains of a block that have one.
+
+    Registrations that agree in all that their finer key leaves open are verified alike, so the least stands for all.
+    """
+    mixed = named(mixed="min(struct(birth_date, name)) < max(struct(birth_date, name))")
+    blocks = materialize(members.groupBy("key", "rule").agg(*mixed).where("mixed"), "mixed-blocks")
+    keyed = lookup_join(members, blocks, ["key", "rule"], "left_semi")
+    keyed = keyed.selectExpr("rule", "patient_id", f"inline({_finer_keys()})").where("seeks OR offers")
+    stand_ins = keyed.groupBy("finer", "rule", "variant", "seeks", "offers").agg(*named(patient_id="min(patient_id)"))
+    stand_ins = materialize(stand_ins.drop("variant"), "stand-ins")
+    seeking = stand_ins.where("seeks").selectExpr("finer", "rule", "patient_id AS a")
+    offering = stand_ins.where("offers").selectExpr("finer", "rule", "patient_id AS b")
+    met = seeking.join(offering, ["finer", "rule"]).where("a <> b")
+    return materialize(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "rule").distinct(), "pairs")
+
+
+def _finer_keys() -> str:
+    """SQL for a member's keys within its block. Of two that match, one ``seeks`` a key that the other ``offers``.
+
+    These must allow for every difference that ``_is_same_person`` does.
+    """
+
+    def key(parts: str, seeks: str = "true", offers: str = "true", variant: str = "birth_date, name") -> str:
+        hashes = f"'finer', xxhash64(key, {parts}), 'variant', xxhash64({variant})"
+        return f"named_struct({hashes}, 'seeks', {seeks}, 'offers', {offers})"
+
+    def for_each(values: str, entry: str) -> str:
+        return f"transform(array_compact(coalesce({values}, array())), value -> {entry})"
+
+    # Dates within a year of each other can differ in a digit of the day or the month, or in the year's last.
+    mask = "overlay(string(birth_date) PLACING '?' FROM length(string(birth_date)) - back)"
+    masked_dates = f"transform(array(0, 1, 3, 4, 6), back -> {mask})"
+    near_dates = [
+        for_each(masked_dates, key("'mistyped', value")),
+        for_each("array(birthday)", key("'swapped', value")),
+        for_each("array('undated')", key("value", seeks="birth_date IS NULL")),
+    ]
+    near_names = [
+        for_each(letter_sums("name"), key("'spelling', value")),
+        for_each("array('unnamed')", key("value", seeks="name IS NULL")),
+    ]
+    # An address need only confirm a swapped date, so the two orders of day and month take opposite sides.
+    address_sums = f"if(day(birth_date) <= 12, {letter_sums('array_distinct(address)')}, NULL)"
+    sides = "day(birth_date) < month(birth_date)", "day(birth_date) > month(birth_date)"
+    by_address = for_each(address_sums, key("'address', house, value", *sides, "birth_date, name, address"))
+    confirmations = [
+        for_each("array(birth_date)", key("'date', value")),
+        for_each("array(health_card)", key("'card', value")),
+        f"transform(array(xxhash64({_house_numbers('address')})), house -> {by_address})[0]",
+    ]
+    left_open = {
+        "name+birth_date": confirmations,
+        "name+address": near_dates,
+        "name+health_card": near_dates,
+        "birth_date+health_card": near_names,
+    }
+    cases = (f"WHEN {number} THEN concat({', '.join(left_open[rule])})" for number, rule in enumerate(MATCH_RULES))
+    return f"CASE rule {' '.join(cases)} END"
+
+
+def _with_details(pairs: DataFrame, details: DataFrame) -> DataFrame:
+    """Each pair's ``rule``, the details of the registration that sorts later, and those of the ``other``."""
+    records = details.select("patient_id", F.struct(*_DETAILS))
+    half = lookup_join(pairs, records.toDF("a", "a_details"), ["a"], "inner")
+    both = lookup_join(half, records.toDF("b", "b_details"), ["b"], "inner", census=pairs)
+    ordered = named(later="greatest(a_details, b_details)", other="least(a_details, b_details)")
+    return both.select("rule", F.inline(F.array(F.struct(*ordered)))).select("rule", "later.*", "other")
+
+
 def _blocks(details: DataFrame) -> DataFrame:
     """The ``key, rule, patient_id`` of every key that several registrations share."""
     keys = [
