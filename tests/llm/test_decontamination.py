@@ -4,7 +4,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import Writer, documents, with_odd_rows
 from tests.support import assert_rows
-from wardbook.llm import decontamination
+from wardbook.llm import arrays, decontamination
 
 
 def benchmark(spark, rows):
@@ -46,6 +46,40 @@ def test_edited_items_are_found_with_the_target_recall_and_nothing_beyond_the_bo
     assert len(beyond) < 10
 
 
+@pytest.mark.parametrize("edit_rate", [0, 0.05, 0.15])
+def test_the_screen_passes_every_copy_within_the_bound(monkeypatch, edit_rate):
+    monkeypatch.setattr(decontamination, "_SCREENED_AT_ONCE", 1)
+    writer = Writer(9)
+    items = [writer.text(words) for words in range(8, 60, 3)]
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items, edit_rate, recall=0.97, min_chars=24)
+    # The misspellings are made up for the test.
+    planted = [writer.misspelled(item, int(edit_rate * len(item))) for item in items * 20]
+    texts = [writer.text(writer.randrange(3)) + passage + writer.text(writer.randrange(3)) for passage in planted]
+    points, offsets = arrays.plain_characters(texts)
+    spans = index.screen.passing(points)
+    for number, item in enumerate(items * 20):
+        own = spans[spans[:, 0] == number % len(items), 1:].clip(*offsets[number : number + 2])
+        parts = ["".join(map(chr, points[start:stop])) for start, stop in own if start < stop]
+        distance = decontamination.edit_distance_within(item, " ".join(texts[number].split()))
+        if distance <= edit_rate * len(item):
+            assert min(decontamination.edit_distance_within(item, part) for part in parts) <= distance
+    assert sum(item == text % len(items) for text, item, _ in index.matches(texts)) >= 0.97 * len(texts)
+
+
+def test_reworded_and_shortened_items_are_found_by_default(spark):
+    writer = Writer(10)
+    items, texts = [writer.text(words) for words in range(30, 60, 3)], []
+    # The changed words and the cuts are made up for the test.
+    for item in items:
+        words, tenth = item.split(), len(item) // 10
+        for place in writer.sample(range(len(words)), 2):
+            words[place] = "xyzzyqw"
+            texts.append(f"{writer.text(9)} {' '.join(words)} {writer.text(9)}")
+        texts += [item[tenth:], f"{writer.text(9)} {item[:-tenth]}", item[: 5 * tenth]]
+    found = decontamination.benchmark_matches(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert_rows(found.select("doc_id", "item_id"), [(n, n // 5) for n in range(len(texts)) if n % 5 < 4])
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 200], ids=["one block", "several blocks"])
 def test_every_document_gets_a_verdict(spark, block_chars):
     writer = Writer(7)

@@ -5,6 +5,7 @@ by a coin that depends on the step and the character. Two walks that an edit has
 fall back into it, so a small edit distance becomes a small Hamming distance. Sampling a few steps
 gives a locality-sensitive key, which is repeated until a measured recall is reached. Item-sized
 windows of the documents are looked up by these keys, and each hit is verified by exact edit distance.
+A lossless screen goes first: it settles unedited copies, and leaves few windows to embed.
 """
 
 import math
@@ -33,6 +34,10 @@ _LONGEST_WINDOW = 1_000
 _TRIALS = 300
 _MAX_REPETITIONS = 4_096
 _WALKERS = 1 << 16
+_SCREENED_AT_ONCE = 1 << 15
+# An item and a place share one integer. The place is negative where a text begins in the middle of an item.
+_PLACE_BITS = 36
+_FIRST_PLACE = 1 << 34
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -53,6 +58,12 @@ def edit_distance_within(item: str, text: str) -> int:
     return least
 
 
+def _missing_trigrams(item: str, text: str) -> int:
+    """How many trigrams of ``item`` are not in ``text``. An edit spoils three at most."""
+    held = set(zip(text, text[1:], text[2:]))
+    return sum(trigram not in held for trigram in zip(item, item[1:], item[2:]))
+
+
 def _windows(points: np.ndarray, starts: np.ndarray, limits: np.ndarray, size: int) -> np.ndarray:
     """A row of symbols from 1 to 63 per window. 0 fills it up beyond its text's limit, and ends it."""
     at = starts[:, None] + np.arange(size + 1)
@@ -137,24 +148,68 @@ class _Table:
             yield from set(zip(asking.tolist(), self.places[arrays.ranges(low, counts)].tolist(), strict=True))
 
 
-class BenchmarkIndex:
-    """The keys of some benchmark items, and a screen that spares most windows the embedding.
+class _Screen:
+    """Where in a text an item may lie, judged by the q-grams into which the item is cut.
 
-    A window within ``k`` edits of an item's window keeps all but ``k * q`` of its q-grams. The screen knows
-    which q-grams occur in the items of each size, so what it passes over cannot be a match.
+    An edit spoils one of these pieces at most, and shifts the later ones by one character at most. So a copy with
+    ``k`` edits holds all but ``k`` of them, at shifts within ``k`` of each other, and no match is passed over.
     """
 
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, items: np.ndarray, allowed: np.ndarray, rate: float):
+        lengths = np.diff(offsets) - 2
+        # Pieces are so short that about a quarter of them, and at least one of each item, must be left whole.
+        gram = int(np.clip(0.75 / (rate + 1e-9) + 0.01, 2, 12))
+        self.gram = int((lengths[items] // (allowed[items] + 1)).min(initial=gram))
+        self.allowed, self.needed, self.longest = allowed, lengths // self.gram - allowed, lengths + allowed
+        counts = lengths[items] // self.gram
+        owners, shifts = np.repeat(items, counts), 1 + self.gram * arrays.ranges(np.zeros_like(counts), counts)
+        self.bits = min(len(owners).bit_length() + 6, 24)
+        slots = self._slots(points)[offsets[owners] + shifts]
+        self.bounds = arrays.offsets_of(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
+        self.used = np.diff(self.bounds) > 0
+        self.origins = ((owners << _PLACE_BITS) + _FIRST_PLACE - shifts)[np.argsort(slots)]
+        self.reach = int(self.longest[items].max(initial=0))
+
+    def _slots(self, points: np.ndarray) -> np.ndarray:
+        """The slot of the q-gram that starts at each character."""
+        hashes = np.zeros(max(len(points) - self.gram + 1, 0), np.uint32)
+        for shift in range(self.gram):
+            hashes += points[shift : shift + len(hashes)]
+            hashes *= 0x9E3779B1
+        return hashes >> 32 - self.bits
+
+    def passing(self, points: np.ndarray) -> np.ndarray:
+        """Rows of an item and the start and stop of a span. Every copy of an item lies within one of its spans."""
+        step, passed = max(_SCREENED_AT_ONCE, self.reach), [np.zeros(0, np.int64)]
+        for first in range(0, len(points), step):
+            slots = self._slots(points[first : first + step + self.reach])
+            at = np.flatnonzero(self.used.take(slots))
+            low = self.bounds.take(slots[at])
+            counts = self.bounds.take(slots[at] + 1) - low
+            votes = np.sort(self.origins[arrays.ranges(low, counts)] + np.repeat(first + at, counts))
+            items = votes >> _PLACE_BITS
+            last = np.arange(-1, len(votes) - 1) + self.needed[items]
+            passed.append(votes[(last < len(votes)) & (votes.take(last, mode="clip") - votes <= self.allowed[items])])
+        votes = np.concatenate(passed)
+        items = votes >> _PLACE_BITS
+        spans = arrays.merge_spans(votes - self.allowed[items], votes + self.longest[items] + 2)
+        places = (np.array(spans) % (1 << _PLACE_BITS) - _FIRST_PLACE).clip(0, len(points))
+        return np.column_stack([spans[0] >> _PLACE_BITS, *places])
+
+
+class BenchmarkIndex:
+    """The keys of some benchmark items, and a screen that spares most windows the embedding."""
+
     def __init__(self, item_ids: list[int], texts: list[str], max_edit_rate: float, recall: float, min_chars: int):
         points, self.offsets = arrays.plain_characters(texts)
         self.item_ids, self.content = item_ids, points.tobytes().decode("utf-32-le")
         lengths = np.diff(self.offsets) - 2
         self.allowed = np.floor(lengths * max_edit_rate + 1e-9).astype(int)
-        self.gram = int(np.clip(0.5 / (max_edit_rate + 1e-9) + 0.5, 2, 12))
-        self.screen = np.zeros(8 << len(points).bit_length(), np.uint16)
-        grams = self._grams(points)
+        indexed = np.flatnonzero(lengths >= min_chars)
+        self.screen = _Screen(points, self.offsets, indexed, self.allowed, max_edit_rate)
 
         by_size = defaultdict(list)
-        for item in np.flatnonzero(lengths >= min_chars).tolist():
+        for item in indexed.tolist():
             parts = 1 + max(self.allowed[item] // (_EDITS_PER_WINDOW + 1), lengths[item] // _LONGEST_WINDOW)
             part = lengths[item] // parts
             size = int(_SIZE_STEP ** int(math.log(part - _STRIDE + 1, _SIZE_STEP)))
@@ -162,10 +217,10 @@ class BenchmarkIndex:
             by_size[size].append((item, starts, self.allowed[item] // parts))
 
         self.tables: list[_Table] = []
+        self.table_of = np.full(len(texts), -1)
         for size, members in sorted(by_size.items()):
             items, starts, edits = zip(*members, strict=True)
-            for item in items:
-                self.screen[grams[self.offsets[item] : self.offsets[item + 1]]] |= self._flag(len(self.tables))
+            self.table_of[list(items)] = len(self.tables)
             self.tables.append(self._table(points, np.concatenate(starts), size, max(edits), recall))
 
     @staticmethod
@@ -177,45 +232,48 @@ class BenchmarkIndex:
         order = np.argsort(keys)
         return _Table(size, edits, walks, keys[order], starts[order % len(starts)].astype(np.int32))
 
-    @staticmethod
-    def _flag(table: int) -> np.uint16:
-        return np.uint16(1 << table % 16)
+    def _item(self, item: int) -> str:
+        return self.content[self.offsets[item] + 1 : self.offsets[item + 1] - 1]
+
+    def _screened(self, points: np.ndarray, offsets: np.ndarray) -> tuple[set[tuple[int, int]], np.ndarray]:
+        """Pairs of a text and an item that it holds unedited, and rows ``text, item, start, stop`` still in doubt."""
+        unedited, doubtful = set(), []
+        for item, start, stop in self.screen.passing(points).tolist():
+            wanted = self._item(item)
+            for text in range(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(stop)):
+                low, high = max(start, offsets[text]), min(stop, offsets[text + 1])
+                part = points[low:high].tobytes().decode("utf-32-le")
+                if wanted in part:
+                    unedited.add((text, item))
+                elif _missing_trigrams(wanted, part) <= 3 * self.allowed[item]:
+                    doubtful.append((text, item, low, high))
+        return unedited, np.array([row for row in doubtful if row[:2] not in unedited], np.int64).reshape(-1, 4)
 
-    def _grams(self, points: np.ndarray) -> np.ndarray:
-        """The screen's slot for the q-gram that starts at each character."""
-        hashes = np.zeros(max(len(points) - self.gram + 1, 0), np.uint32)
-        for shift in range(self.gram):
-            hashes += points[shift : shift + len(hashes)]
-            hashes *= 0x9E3779B1
-        return hashes >> 33 - len(self.screen).bit_length()
-
-    def _worth_embedding(self, table: _Table, known: np.ndarray, total: int) -> np.ndarray:
-        """The starts of the windows that hold enough of the ``known`` q-grams."""
-        reach = table.size - self.gram
-        needed = reach + 1 - self.gram * table.edits
-        if needed <= 0:
-            return np.arange(total)
-        last = known[needed - 1 :]
-        dense = np.flatnonzero(last - known[: len(last)] <= reach)
-        starts, stops = arrays.merge_spans((last[dense] - reach).clip(min=0), known[dense] + 1)
+    @staticmethod
+    def _worth_embedding(table: _Table, spans: np.ndarray) -> np.ndarray:
+        """The starts of the windows that may line up with an item in one of the spans that passed the screen."""
+        starts, stops = spans.T
+        starts, stops = arrays.merge_spans(starts, (stops - table.size + _STRIDE).clip(starts + _STRIDE, stops))
         return arrays.ranges(starts, stops - starts)
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
         """The number of a text, the id of an item that it holds, and their edit distance."""
         points, offsets = arrays.plain_characters(texts)
-        flags = self.screen[self._grams(points)]
-        flagged = np.flatnonzero(flags)
-        flags, guesses = flags[flagged], defaultdict(list)
+        unedited, doubtful = self._screened(points, offsets)
+        yield from ((text, self.item_ids[item], 0) for text, item in unedited)
+
+        suspects, guesses = set(map(tuple, doubtful[:, :2].tolist())), defaultdict(list)
         for number, table in enumerate(self.tables):
-            starts = self._worth_embedding(table, flagged[flags & self._flag(number) > 0], len(points))
+            starts = self._worth_embedding(table, doubtful[self.table_of[doubtful[:, 1]] == number, 2:])
             owners = np.searchsorted(offsets, starts, "right") - 1
             aligned = (starts - offsets[owners]) % _STRIDE == 0
             for start, place in table.look_up(points, starts[aligned], offsets[owners[aligned] + 1]):
                 text, item = offsets.searchsorted(start, "right") - 1, self.offsets.searchsorted(place, "right") - 1
-                guesses[text, item].append(start - (place - self.offsets[item]))
+                if (text, item) in suspects:
+                    guesses[text, item].append(start - (place - self.offsets[item]))
 
         for (text, item), starts in guesses.items():
-            wanted = self.content[self.offsets[item] + 1 : self.offsets[item + 1] - 1]
+            wanted = self._item(item)
             slack = 2 * self.allowed[item] + 2 * _STRIDE
             spans = np.add.outer([-slack, len(wanted) + slack], starts).clip(offsets[text], offsets[text + 1])
             found = [points[low:high].tobytes().decode("utf-32-le") for low, high in zip(*arrays.merge_spans(*spans))]
@@ -227,7 +285,7 @@ class BenchmarkIndex:
 def benchmark_matches(
     documents: DataFrame,
     benchmark: DataFrame,
-    max_edit_rate: float = 0.05,
+    max_edit_rate: float = 0.15,
     recall: float = 0.97,
     min_chars: int = 24,
     block_chars: int = 1_000_000,
@@ -237,6 +295,7 @@ def benchmark_matches(
     Both sides are reduced to their letters and digits in lower case, with one space between words. A
     document holds an item if some part of it is within ``max_edit_rate`` edits per character of the whole
     item. Unedited items are always found, and those at the bound with probability ``recall`` or more.
+    The default allows for a word or two changed in a sentence, or a quote that lacks a tenth of it.
 
     Items that are null or shorter than ``min_chars`` could turn up by chance, and match nothing; nor
     does a null or empty document. An item without an id is reported under a null id. Items are
