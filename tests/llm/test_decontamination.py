@@ -99,11 +99,29 @@ def test_every_document_gets_a_verdict(spark, block_chars):
     }
     corpus = documents(spark, with_odd_rows(texts))
     found = decontamination.contamination(corpus, benchmark(spark, items), block_chars=block_chars)
-    held = [(10, 1, 1, 0), (11, 1, 1, 0), (12, 3, 1, 0), (13, 2, 2, 1), (17, 1, None, 0), (18, 1, 7, 0)]
-    clean = [(doc_id, False, 0, None, None) for doc_id in (14, 15, 16)]
+    assert [doc_id for doc_id, text in texts.items() if "ba" in (text or "").split()] == [11, 14]
+    held = [(10, 1, 1, 0), (11, 2, 1, 0), (12, 3, 1, 0), (13, 2, 2, 1), (14, 1, 6, 0), (17, 1, None, 0), (18, 1, 7, 0)]
+    clean = [(doc_id, False, 0, None, None) for doc_id in (15, 16)]
     assert_rows(found, [(doc_id, True, *rest) for doc_id, *rest in held] + clean)
 
 
+def test_short_items_match_as_whole_words_and_wordless_ones_are_reported(spark):
+    # The questions and documents are made up for the test.
+    items = {1: "Who rules Tupan?", 2: "图潘的首都是哪里？", 3: "who rules tupan", 4: "?!", 5: None}
+    texts = {
+        10: "Who rules Tupan?",
+        11: "Quiz: WHO rules\nTupan, and who rules Tupan now?",
+        12: "who rules tupania",
+        13: "anywho rules tupan",
+        14: "who rules",
+        15: "tupan",
+        16: "请问图潘的首都是哪里呢",
+    }
+    with pytest.warns(UserWarning, match=r"skipped: \[5, 4\]"):
+        found = decontamination.benchmark_matches(documents(spark, texts), benchmark(spark, items))
+    assert_rows(found, [(10, 1, 0), (10, 3, 0), (11, 1, 0), (11, 3, 0), (16, 2, 0)])
+
+
 def test_empty_tables_give_no_matches(spark):
     text = Writer(8).text(30)
     assert decontamination.contamination(documents(spark, []), benchmark(spark, {1: text})).isEmpty()

@@ -9,6 +9,7 @@ A lossless screen goes first: it settles unedited copies, and leaves few windows
 """
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -38,6 +39,10 @@ _SCREENED_AT_ONCE = 1 << 15
 # An item and a place share one integer. The place is negative where a text begins in the middle of an item.
 _PLACE_BITS = 36
 _FIRST_PLACE = 1 << 34
+# Scripts written without spaces: Thai to Myanmar, Khmer, kana and the Chinese characters, as half-open ranges.
+_UNSPACED = np.ravel(
+    [(0xE00, 0x10A0), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000)]
+)
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -197,6 +202,32 @@ class _Screen:
         return np.column_stack([spans[0] >> _PLACE_BITS, *places])
 
 
+class _Phrases:
+    """Items too short for windows, which are sought unedited and as whole words.
+
+    A word may end at a space, and on either side of any character of a script that is written without spaces.
+    """
+
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, items: np.ndarray):
+        self.items, self.hashes = defaultdict(list), defaultdict(list)
+        starts, stops = offsets[items] + 1, offsets[items + 1] - 1
+        for item, start, stop, hashed in zip(items.tolist(), starts, stops, arrays.span_hasher(points)(starts, stops)):
+            self.items[points[start:stop].tobytes()].append(item)
+            self.hashes[stop - start].append(hashed)
+
+    def held(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The number of a text and of an item, for each time that the one holds the other."""
+        if not self.items:
+            return
+        apart = (points == arrays.SPACE) | (_UNSPACED.searchsorted(points, "right") % 2 == 1)
+        breaks_after, hasher = apart[:-1] | apart[1:], arrays.span_hasher(points)
+        for length, hashes in self.hashes.items():
+            starts = np.flatnonzero(breaks_after[:-length] & breaks_after[length:]) + 1
+            starts = starts[np.isin(hasher(starts, starts + length), hashes)]
+            for start, text in zip(starts.tolist(), (offsets.searchsorted(starts, "right") - 1).tolist()):
+                yield from ((text, item) for item in self.items.get(points[start : start + length].tobytes(), ()))
+
+
 class BenchmarkIndex:
     """The keys of some benchmark items, and a screen that spares most windows the embedding."""
 
@@ -207,6 +238,8 @@ class BenchmarkIndex:
         self.allowed = np.floor(lengths * max_edit_rate + 1e-9).astype(int)
         indexed = np.flatnonzero(lengths >= min_chars)
         self.screen = _Screen(points, self.offsets, indexed, self.allowed, max_edit_rate)
+        self.phrases = _Phrases(points, self.offsets, np.flatnonzero((lengths > 0) & (lengths < min_chars)))
+        self.wordless_ids = [item_ids[item] for item in np.flatnonzero(lengths <= 0)]
 
         by_size = defaultdict(list)
         for item in indexed.tolist():
@@ -260,6 +293,7 @@ class BenchmarkIndex:
         """The number of a text, the id of an item that it holds, and their edit distance."""
         points, offsets = arrays.plain_characters(texts)
         unedited, doubtful = self._screened(points, offsets)
+        unedited.update(self.phrases.held(points, offsets))
         yield from ((text, self.item_ids[item], 0) for text, item in unedited)
 
         suspects, guesses = set(map(tuple, doubtful[:, :2].tolist())), defaultdict(list)
@@ -297,15 +331,16 @@ def benchmark_matches(
     item. Unedited items are always found, and those at the bound with probability ``recall`` or more.
     The default allows for a word or two changed in a sentence, or a quote that lacks a tenth of it.
 
-    Items that are null or shorter than ``min_chars`` could turn up by chance, and match nothing; nor
+    Items shorter than ``min_chars`` could turn up by chance if edited, and match only unedited and as whole
+    words. Items that are null or have no letter or digit are named in a warning, and match nothing; nor
     does a null or empty document. An item without an id is reported under a null id. Items are
     indexed and broadcast in blocks of ``block_chars``, each of which is one pass over the documents.
     """
     if not 0 <= max_edit_rate <= 0.25 or min_chars < 2 * _STRIDE:
         raise ValueError(f"the edit rate must be from 0 to 0.25, and min_chars at least {2 * _STRIDE}")
     texts = documents_of(documents)
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", "0 AS whole").distinct()
-    sized = running(items.where("text <> ''"), ["whole"], ["item_id", "text"], {"before": sum_before(F.length("text"))})
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "coalesce(string(text), '') AS text", "0 AS whole")
+    sized = running(items.distinct(), ["whole"], ["item_id", "text"], {"before": sum_before(F.length("text"))})
     items = store(sized.selectExpr("item_id", "text", f"before DIV {block_chars} AS block"), "benchmark")
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("distance", pa.int32())])
 
@@ -313,6 +348,8 @@ def benchmark_matches(
         own = items.where(F.col("block") == block).toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
         ids, passages = own["item_id"].to_pylist(), arrays.strings(own["text"])
         index = BenchmarkIndex(ids, passages, max_edit_rate, recall, min_chars)
+        if index.wordless_ids:
+            warnings.warn(f"benchmark items without a letter or digit are skipped: {index.wordless_ids}", stacklevel=2)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in arrays.small_batches(batches, 2 << 20):
