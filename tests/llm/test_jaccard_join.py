@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -33,6 +34,17 @@ def test_components_are_those_of_comparing_all_pairs(spark, width, threshold):
     assert_rows(found, [(doc_id, len(sets[doc_id]), components[doc_id]) for doc_id in sets])
 
 
+def test_link_counts_are_those_of_comparing_all_pairs(spark):
+    sets = {key: runs_of(words_of((text or "").encode().lower().decode()), 4) for key, text in corpus().items()}
+    links = Counter()
+    for a, b in combinations(sets, 2):
+        shared = len(sets[a] & sets[b])
+        if shared and shared >= Fraction(17, 20) * (len(sets[a]) + len(sets[b]) - shared):
+            links.update((a, b))
+    found = jaccard_join.link_counts(documents(spark, with_odd_rows(corpus())), 4, 0.85)
+    assert_rows(found, [(doc_id, links[doc_id]) for doc_id in sets])
+
+
 @pytest.mark.parametrize("buckets", [1, 8], ids=["large", "small"])
 def test_no_link_is_lost_within_a_bucket(spark, small_hot_keys, buckets):
     texts = {doc_id: " ".join(words_of(text)) for doc_id, text in corpus().items() if words_of(text)}

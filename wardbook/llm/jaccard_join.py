@@ -22,7 +22,7 @@ from wardbook.functions.sql import named
 from wardbook.llm import arrays
 from wardbook.llm.corpus import documents_of, rows_among, rows_except, store, store_result, with_fields
 from wardbook.llm.expressions import word_shingles
-from wardbook.llm.linking import Jaccard, exact_ratio, similar_components
+from wardbook.llm.linking import Jaccard, exact_ratio, similar_components, similar_pairs
 from wardbook.operators.skew import lookup_join
 
 # Neighbourhoods take an index entry per shingle, so only every so many segments have one.
@@ -145,6 +145,30 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     missed. A text that is null or has no word links with nothing. Rows without an id are left out,
     and rows that share one count once.
     """
+    classes, buckets, suspects, jaccard = _candidates(documents, width, threshold)
+    roots = similar_components(buckets, suspects, jaccard)
+    return lookup_join(classes, roots, ["id"]).selectExpr(
+        "doc_id", "n_shingles", "coalesce(component, id, doc_id) AS component_id"
+    )
+
+
+def link_counts(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row per document: ``doc_id`` and the exact number of other documents that it links with, ``n_links``.
+
+    Documents and links are those of ``near_duplicates``. Equal texts are compared once and weighted by their
+    number, but different texts pair by pair, so the cost is quadratic in the size of a group of near copies.
+    """
+    classes, buckets, suspects, jaccard = _candidates(documents, width, threshold)
+    copies = store(classes.where("id IS NOT NULL").groupBy("id").agg(*named(copies="count(*)")), "copy-counts")
+    pairs = store(similar_pairs(buckets, suspects, jaccard), "links")
+    ends = pairs.selectExpr("stack(2, a, b, b, a) AS (id, partner)")
+    others = lookup_join(ends, copies.toDF("partner", "links"), ["partner"], "inner").select("id", "links")
+    counts = others.union(copies.selectExpr("id", "copies - 1")).groupBy("id").agg(*named(n_links="sum(links)"))
+    return lookup_join(classes, counts, ["id"]).selectExpr("doc_id", "coalesce(n_links, 0) AS n_links")
+
+
+def _candidates(documents: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame, Jaccard]:
+    """Each document with the ``id`` of its first copy, then the buckets, texts and test that link these ids."""
     scheme, texts = _Scheme(width, exact_ratio(threshold)), documents_of(documents)
 
     @F.arrow_udf("n_shingles bigint, own_difference bigint, visiting_difference bigint")
@@ -166,10 +190,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8
     suspects = store(rows_among(texts, suspects, "doc_id").withColumn("text", plain("text")), "suspects")
     buckets = store_result(lambda: _allocated_buckets(scheme.entries_of(suspects, complete=True)), "buckets")
     jaccard = _WordJaccard(partial(word_shingles, width=width), scheme.threshold, width)
-    roots = similar_components(buckets, suspects.toDF("id", "text"), jaccard)
-    return lookup_join(classes, roots, ["id"]).selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, id, doc_id) AS component_id"
-    )
+    return classes, buckets, suspects.toDF("id", "text"), jaccard
 
 
 def _with_possible_partners(texts: DataFrame, sets: DataFrame, scheme: _Scheme) -> DataFrame:

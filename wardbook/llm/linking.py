@@ -20,6 +20,8 @@ from wardbook.operators.graph import component_roots
 from wardbook.operators.skew import lookup_join, possibly_in
 
 _SKETCH = [f"sketch{word}" for word in range(16)]
+# Where all pairs of a bucket are wanted, its members meet in lanes of about this many.
+_MEMBERS_PER_LANE = 100
 
 
 def exact_ratio(threshold: float) -> Fraction:
@@ -87,6 +89,16 @@ def similar_components(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard, s
     return moved.selectExpr("id", "coalesce(root, component) AS component").union(merged).distinct()
 
 
+def similar_pairs(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """All pairs ``a < b`` that share a bucket and reach the threshold, for inputs as of ``similar_components``."""
+    sizes = buckets.groupBy("bucket").agg(*named(size="count(*)")).where("size > 1")
+    lanes = store(sizes.selectExpr("bucket", f"1 + size DIV {_MEMBERS_PER_LANE} AS lanes"), "bucket-lanes")
+    members = store(lookup_join(buckets, lanes, ["bucket"], "inner"), "members")
+    lesser = members.selectExpr("bucket", "explode(sequence(0L, lanes - 1)) AS lane", "id AS a")
+    greater = members.selectExpr("bucket", "pmod(xxhash64(id), lanes) AS lane", "id AS b")
+    return _verified(lesser.join(greater, ["bucket", "lane"]).where("a < b").select("a", "b"), texts, jaccard)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The distinct pairs ``a, b`` whose texts are similar."""
     pairs = store(pairs.distinct(), "pairs")
