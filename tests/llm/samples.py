@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Columns that the operators make themselves, on the way or for their results.
-CLASHING = ["id", "score", "count", "digest", "start", "length", "spans", "component_id", "lang_pred", "row", "a.b"]
+CLASHING = "id score count digest start length spans component_id lang_pred row form cut a.b back`tick".split()
 
 _SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstv" for vowel in "aeiouä"]
 

@@ -4,11 +4,14 @@ import pytest
 from tests.support import assert_rows
 from wardbook.llm import queries, queries_sql
 
+STATED = ["exact_copies", "near_copies", "without_repeated_passages", "embedding_clusters", "infilling_examples"]
 
-@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "without_repeated_passages"])
+
+@pytest.mark.parametrize("name", STATED)
 def test_a_query_gives_what_its_statement_gives(spark, data_root, name):
     folder, engine = data_root / "sf0.01", duckdb.connect()
-    engine.read_parquet(str(folder / "documents.parquet")).create_view("documents")
+    for table in ("documents", "embeddings"):
+        engine.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
     found, expected = getattr(queries, name)(spark, str(folder)), engine.sql(getattr(queries_sql, name.upper()))
     assert found.columns == expected.columns
     assert_rows(found, expected.fetchall())

@@ -39,6 +39,14 @@ def strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
 
 
+def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, none of which may be null, and their offsets."""
+    wide = texts.cast(pa.large_binary())
+    _, bounds, content = wide.buffers()
+    offsets = np.frombuffer(bounds, np.int64)[wide.offset : wide.offset + len(wide) + 1]
+    return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -1,11 +1,11 @@
 """What the operators share: the shape of their input, their intermediate tables and their training samples."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.operators.skew import possibly_in, sift
@@ -96,11 +96,24 @@ def rows_except(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return cleared.union(doubtful.join(unwanted.select(key), key, "left_anti")).select("row.*")
 
 
+def valid_text(column: str) -> Column:
+    """A column as text in which null is empty, and bytes that are not UTF-8 are replacement characters."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
+def beside(rows: DataFrame, added: Collection[str], struct: str | None = None) -> list[str]:
+    """References to those columns of ``rows`` that are not ``added`` anew, whatever characters their names hold.
+
+    With ``struct``, they refer to the fields of a column of that name in which the rows have been wrapped.
+    """
+    names = [name.replace("`", "``") for name in rows.columns if name.lower() not in added]
+    return [f"{struct}.`{name}`" if struct else f"`{name}`" for name in names]
+
+
 def with_fields(rows: DataFrame, function, column: str) -> DataFrame:
     """Add the fields of the struct that a UDF gives for a text column, in place of any of the same names."""
     found = function(F.coalesce(F.col(column).cast("string"), F.lit("")))
-    kept = [f"`{name}`" for name in rows.columns if name.lower() not in function.returnType.names]
-    return rows.select(*kept, F.inline(F.array(found)))
+    return rows.select(*beside(rows, function.returnType.names), F.inline(F.array(found)))
 
 
 def training_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:

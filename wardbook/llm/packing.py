@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.llm import arrays
-from wardbook.llm.corpus import documents_of, store
+from wardbook.llm.corpus import beside, documents_of, store
 from wardbook.llm.tokenising import ID_TYPE, Encoder, Vocabulary
 from wardbook.schemas import BIGINT, columns
 from wardbook.sources.local import from_rows
@@ -102,7 +102,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     on the order or partitioning of the input.
     """
     spark = pieces.sparkSession
-    payload = F.struct(*(f"`{name}`" for name in pieces.drop("sequence_id", "offset").columns))
+    payload = F.struct(*beside(pieces, ("sequence_id", "offset")))
     rows = store(pieces.select(F.col("length").cast("bigint"), payload.alias("piece")), "pieces")
     histogram = dict(rows.groupBy("length").count().take(capacity + 1))
     if any(length is None or not 0 < length <= capacity for length in histogram):

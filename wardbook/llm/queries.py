@@ -6,13 +6,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardbook.functions.sql import named
 from wardbook.llm import (
+    clustering,
     decontamination,
     exact_dedup,
+    infilling,
     jaccard_join,
     language,
     line_dedup,
     packing,
+    personal_data,
+    personal_data_examples,
     substring_dedup,
     toxicity,
 )
@@ -87,3 +92,31 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = packing.token_pieces(read(spark, data_dir, "documents"), tokenizer_file(tokenizer_dir), SEQUENCE_TOKENS)
     digested = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digested, SEQUENCE_TOKENS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of what the patterns find, and a list of all spans."""
+    tagger = personal_data.train(personal_data_examples.starter_table(spark))
+    found = personal_data.find(read(spark, data_dir, "documents").select("doc_id", "text"), tagger)
+    count = "bigint(size(filter(base, span -> span.kind = '{}')))".format
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> NOT span.learned) AS base").select(
+        "doc_id",
+        *named(**{f"n_{kind}": count(kind) for kind in personal_data.PATTERNS}),
+        F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place among 40 clusters after five rounds, with the spread of its cluster and of all."""
+    return clustering.cluster(read(spark, data_dir, "embeddings"), dimensions=64, clusters=40, rounds=5, seed=2)
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut between lines and rearranged, with digests of the result and of its undoing."""
+    rearranged = infilling.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"), seed=7)
+    return rearranged.select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )

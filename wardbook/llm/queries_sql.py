@@ -47,3 +47,62 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+INFILLING_EXAMPLES = r"""
+WITH
+drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+        [('0x' || sha256('7:' || doc_id)[start:start + 7])::BIGINT FOR start IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+             WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+parts AS (
+    SELECT *, coalesce(array_to_string(lines[1:low], ''), '') AS head,
+        coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+        coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail
+    FROM cut)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                     WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle) ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+
+def _assignment(number: int) -> str:
+    return f"""
+nearest{number} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((p.x - c.x) * (p.x - c.x))::BIGINT AS distance
+    FROM points p JOIN centroids{number} c USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+
+def _move(number: int) -> str:
+    return f"""{_assignment(number)},
+centroids{number + 1} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce(mean, x) AS x FROM centroids{number} LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM points JOIN nearest{number} USING (vec_id) GROUP BY ALL) USING (cluster, axis)),"""
+
+
+EMBEDDING_CLUSTERS = f"""
+WITH
+usable AS (FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+points AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM usable),
+centroids0 AS MATERIALIZED (
+    SELECT cluster, axis, x FROM points JOIN (
+        SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster FROM usable
+        QUALIFY cluster < 40) USING (vec_id)),
+{"".join(map(_move, range(5)))}{_assignment(5)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM nearest5 JOIN (
+    SELECT cluster, sha256(string_agg(x, ',' ORDER BY axis)) AS centroid_sha256 FROM centroids5 GROUP BY cluster)
+    USING (cluster)
+"""
