@@ -26,11 +26,23 @@ def checked_identifier(name: str) -> str:
     return name
 
 
+def checked_table_name(name: str) -> str:
+    """``name`` itself, or a ``ValueError`` if it is neither a plain identifier nor ``schema.table`` of two."""
+    for part in name.split(".", 1):
+        checked_identifier(part)
+    return name
+
+
 def is_identifier(text: Column) -> Column:
     """Whether the whole text is a plain identifier; false for null."""
     return text.isNotNull() & text.rlike(rf"\A{IDENTIFIER}\z")
 
 
+def is_qualified_name(text: Column) -> Column:
+    """Whether the whole text is ``schema.table`` of two plain identifiers; false for null."""
+    return text.isNotNull() & text.rlike(rf"\A{IDENTIFIER}\.{IDENTIFIER}\z")
+
+
 def to_seconds_text(column: str) -> Column:
     """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``, fractions cut off, in any session time zone."""
     return F.expr(f"substring_index(string({column}), '.', 1)")

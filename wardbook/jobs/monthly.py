@@ -16,7 +16,7 @@ from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import inpatient, lab, outpatient
 from wardbook.plans.cohorts import FACILITY_MONTH, FacilityIds
 from wardbook.plans.outcomes import EXPORT_TASK, LOAD_TASK
-from wardbook.schemas import INPATIENT_MEASURES, LAB_MEASURES
+from wardbook.schemas import INPATIENT_MEASURES, LAB_MEASURES, REPORT_TIMES
 from wardbook.sources.source import Source
 from wardbook.sources.statistics import Statistics
 from wardbook.sources.tables import CsvStage
@@ -41,7 +41,8 @@ class MonthlyLoad:
         as_of = run_clock(as_of)
         audited = warehouse.audit.run(self.job_id, as_of)
         with audited.task(EXPORT_TASK):
-            report = self.report(source.focused_on(previous_month(as_of)), as_of, facility_ids, include_last_day)
+            last_month = source.focused_on(previous_month(as_of), REPORT_TIMES)
+            report = self.report(last_month, as_of, facility_ids, include_last_day)
             stage = CsvStage(warehouse.staging(self.job_id, as_of), report.schema, keep_empty=True)
             stage.replace(report)
         with audited.task(LOAD_TASK):

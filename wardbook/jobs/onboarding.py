@@ -3,12 +3,10 @@
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from wardbook.codes import FAILED, SUCCEEDED
-from wardbook.functions.periods import Moment, run_clock, run_label, wall_clock
+from wardbook.functions.periods import Moment, run_clock, run_label
 from wardbook.jobs.audit import describe
-from wardbook.jobs.replication import Entry, as_delivered, catalog_entries
+from wardbook.jobs.replication import Entry, as_delivered, catalog_entries, entered_between
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.outcomes import EXPORT_TASK, LOAD_TASK
 from wardbook.session import in_parallel
@@ -49,8 +47,8 @@ class _Progress:
     stopped in between is therefore completed by the next one, with neither a gap nor an overlap.
     """
 
-    def __init__(self, warehouse: Warehouse, target: Target, entry: Entry):
-        self.warehouse, self.target, self.entry = warehouse, target, entry
+    def __init__(self, source: Source, warehouse: Warehouse, target: Target, entry: Entry):
+        self.source, self.warehouse, self.target, self.entry = source, warehouse, target, entry
         self.folder = warehouse.checkpoint(JOB_ID) / target.name / entry.table_name
 
     def last(self) -> _Step | None:
@@ -79,10 +77,8 @@ class _Progress:
     def _load(self, step: _Step) -> int:
         if (held := self.target.held(self.entry.table_name, self._batch(step))) is not None:
             return held
-        entered = F.col("entered_at")
-        due = entered <= wall_clock(step.until)
-        due = due | entered.isNull() if step.after is None else due & (entered > wall_clock(step.after))
-        rows = as_delivered(self.entry.rows.where(due), self.entry.column_names)
+        due = entered_between(self.source, self.entry.table_name, step.after, step.until)
+        rows = as_delivered(due, self.entry.column_names)
         self.target.load(self.entry.table_name, self._batch(step), rows)
         return self.target.held(self.entry.table_name, self._batch(step))
 
@@ -105,7 +101,7 @@ def follow_catalog(
     begun = set((warehouse.checkpoint(JOB_ID) / target.name).names(""))
 
     def copy(entry: Entry) -> Copy:
-        progress, held = _Progress(warehouse, target, entry), 0
+        progress, held = _Progress(source, warehouse, target, entry), 0
         try:
             held = progress.rows_held() if entry.table_name in begun else 0
             if entry.error:

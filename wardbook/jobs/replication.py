@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardbook.codes import FAILED, SKIPPED, SUCCEEDED
-from wardbook.functions.periods import Moment, Period, run_clock, run_label
-from wardbook.functions.text import checked_identifier, is_identifier
+from wardbook.functions.periods import Moment, Period, run_clock, run_label, wall_clock
+from wardbook.functions.text import checked_table_name
 from wardbook.jobs.audit import AuditedRun, describe
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.columns import empty_to_null, rename_by_position
 from wardbook.plans import catalog
 from wardbook.plans.outcomes import EXPORT_TASK, LOAD_TASK
+from wardbook.schemas import ENTRY_TIME
 from wardbook.session import in_parallel
 from wardbook.sources.local import fetch_if_small
 from wardbook.sources.source import Source
-from wardbook.sources.tables import write_counted
+from wardbook.sources.staging import Staging, stage_as_parquet
 from wardbook.sources.targets import Target
 
 log = logging.getLogger(__name__)
@@ -65,9 +66,16 @@ class Entry:
 class ChangeWindow:
     """The time window of one run, and the slices staged for it."""
 
-    def __init__(self, warehouse: Warehouse, as_of: Moment | None = None, lookback: timedelta = catalog.LOOKBACK):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        as_of: Moment | None = None,
+        lookback: timedelta = catalog.LOOKBACK,
+        staging: Staging = stage_as_parquet,
+    ):
         self.as_of: datetime = run_clock(as_of)
         self.lookback = lookback
+        self.staging = staging
         self.days = Period((self.as_of - lookback).date(), self.as_of.date())
         since = run_label(self.as_of - lookback)
         self.batch = warehouse.batch_name(f"{since}-{run_label(self.as_of)}")
@@ -76,16 +84,8 @@ class ChangeWindow:
 
     def stage(self, table_name: str, read: Callable[[], DataFrame]) -> DataFrame | None:
         """The table's staged slice, or ``None`` if it is empty. ``read`` is called only to stage it."""
-        home = self.folder / checked_identifier(table_name)
-        reader = home.spark.read
-        if not home.exists():
-            recent = catalog.recent_rows(read(), self.as_of, self.lookback)
-            reader = reader.schema(recent.schema)
-            with home.draft() as draft:
-                if not write_counted(recent, draft):
-                    return None
-                draft.publish()
-        return reader.parquet(home.path)
+        home = self.folder / checked_table_name(table_name)
+        return self.staging(home, lambda: catalog.recent_rows(read(), self.as_of, self.lookback))
 
 
 def replicate(
@@ -96,13 +96,14 @@ def replicate(
     lookback: timedelta = catalog.LOOKBACK,
     tables: Collection[str] | None = None,
     catalog_source: Source | None = None,
+    staging: Staging = stage_as_parquet,
 ) -> list[Load]:
     """Copy the recent rows of every table in the catalog to every target, and audit the loads.
 
     ``tables`` and ``catalog_source`` are as for ``catalog_entries``. A load is skipped if the table has no
-    recent rows, or if the target holds them from an earlier attempt.
+    recent rows, or if the target holds them from an earlier attempt, which must have used the same ``staging``.
     """
-    window = ChangeWindow(warehouse, as_of, lookback)
+    window = ChangeWindow(warehouse, as_of, lookback, staging)
     with window.audited.task(EXPORT_TASK):
         entries = catalog_entries(source.focused_on(window.days), tables, catalog_source)
 
@@ -127,6 +128,7 @@ def replicate_table(
 ) -> list[Load]:
     """Copy the recent rows of one table without asking the catalog, as when a target has been down."""
     window = ChangeWindow(warehouse, as_of, lookback)
+    source = source.focused_on(window.days)
     loads = _copy_slice(window, table_name, lambda: source.stored(table_name), column_names, targets)
     record_loads(window.audited, loads)
     return loads
@@ -145,7 +147,7 @@ def extract(
     source = source.focused_on(window.days)
     with window.audited.task(EXPORT_TASK):
         listing = (catalog_source or source).table("sync_catalog")
-        listed = _listed_names(listing) if tables is None else catalog.listed_among(listing, tables)
+        listed = _listed_names(listing, source) if tables is None else catalog.listed_among(listing, tables)
         slices = in_parallel(source.spark, lambda name: window.stage(name, lambda: source.stored(name)), listed)
     return {name: rows for name, rows in zip(listed, slices, strict=True) if rows is not None}
 
@@ -172,7 +174,8 @@ def catalog_entries(
     """Check the catalog against the columns that the source's tables really have.
 
     Whatever it lists is looked for in the source, unless ``tables`` names those that it may ask for. It is
-    read from ``catalog_source``, if it is not kept in the source itself.
+    read from ``catalog_source``, if it is not kept in the source itself. A source of several schemas needs
+    that, and every name in its catalog must be qualified.
     """
     listing = (catalog_source or source).table("sync_catalog")
 
@@ -182,10 +185,10 @@ def catalog_entries(
         except Exception as error:
             return Entry(name, error=describe(error))
 
-    wanted = _listed_names(listing) if tables is None else tables
+    wanted = _listed_names(listing, source) if tables is None else tables
     found = {entry.table_name: entry for entry in in_parallel(source.spark, opened, wanted)}
     widths = {name: len(entry.rows.columns) for name, entry in found.items() if not entry.error}
-    verdicts = _fetch_catalog(catalog.validate(listing, widths))
+    verdicts = _fetch_catalog(catalog.validate(listing, widths, qualified=source.has_schemas))
 
     entries = []
     for name, _, verdict, column_names in sorted(verdicts):
@@ -198,9 +201,9 @@ def catalog_entries(
     return entries
 
 
-def _listed_names(listing: DataFrame) -> list[str]:
+def _listed_names(listing: DataFrame, source: Source) -> list[str]:
     """The listed names that are safe to look for in a source."""
-    safe = catalog.listed_tables(listing).where(is_identifier(F.col("table_name")))
+    safe = catalog.listed_tables(listing).where(catalog.has_safe_name(source.has_schemas))
     return sorted(name for (name,) in _fetch_catalog(safe))
 
 
@@ -211,6 +214,15 @@ def _fetch_catalog(per_table: DataFrame) -> list[Row]:
     return fetched
 
 
+def entered_between(source: Source, table_name: str, after: Moment | None, until: Moment) -> DataFrame:
+    """A table's rows entered after one time and up to another. Without a first time, undated rows are among them."""
+    entered = F.col(ENTRY_TIME)
+    if after is None:
+        return source.stored(table_name).where(entered.isNull() | (entered <= wall_clock(until)))
+    source = source.focused_on(Period(run_clock(after).date(), run_clock(until).date()))
+    return source.stored(table_name).where((entered > wall_clock(after)) & (entered <= wall_clock(until)))
+
+
 def as_delivered(rows: DataFrame, column_names: Sequence[str] | None = None) -> DataFrame:
     """Rows as targets receive them: empty strings as null, and columns renamed by position."""
     return rename_by_position(empty_to_null(rows), column_names or rows.columns)
@@ -244,6 +256,12 @@ def record_loads(audited: AuditedRun, loads: Sequence[Load]) -> None:
     )
 
 
+def record_outcomes(audited: AuditedRun, loads: Sequence[Load]) -> None:
+    """Audit loads of which each is a success unless it has failed, even if there was nothing to copy."""
+    tasks = [(f"{LOAD_TASK}_{load.target}:{load.table_name}", load.error) for load in loads]
+    audited.record([(task_id, FAILED if error else SUCCEEDED, error) for task_id, error in tasks])
+
+
 def _copy_slice(
     window: ChangeWindow,
     table_name: str,

@@ -1,6 +1,6 @@
 """Jobs that write whole statistics rows at once: the day's snapshot, past months and the month close."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import snapshot
 from wardbook.plans.cohorts import FacilityIds
 from wardbook.plans.outcomes import LOAD_TASK
+from wardbook.schemas import REPORT_TIMES
 from wardbook.sources.source import Source
 from wardbook.sources.tables import PublishedTable
 
@@ -26,8 +27,9 @@ def load_snapshot(
     as_of = run_clock(as_of)
     audited = warehouse.audit.run("facility_snapshot_load", as_of)
     with audited.task(LOAD_TASK):
-        rows = snapshot.daily_snapshot(_inputs(source, previous_month(as_of)), as_of, facility_ids, include_last_day)
-        stored = _replace_snapshots(warehouse, rows, lambda day: day == as_of.date(), facility_ids)
+        tables = report_inputs(source, previous_month(as_of))
+        rows = snapshot.daily_snapshot(tables, as_of, facility_ids, include_last_day)
+        stored = replace_snapshots(warehouse, rows, lambda day: day == as_of.date(), facility_ids)
     audited.record_facilities(stored)
     return stored
 
@@ -44,8 +46,8 @@ def backfill(
     months = Period.months(first_month, last_month or month_start(now, -1))
     audited = warehouse.audit.run("snapshot_backfill", now)
     with audited.task(LOAD_TASK):
-        rows = snapshot.month_end_snapshots(_inputs(source, months), months, facility_ids)
-        stored = _replace_snapshots(
+        rows = snapshot.month_end_snapshots(report_inputs(source, months), months, facility_ids)
+        stored = replace_snapshots(
             warehouse, rows, lambda day: day.day == 1 and months.first < day <= months.last + DAY, facility_ids
         )
     audited.record_facilities(stored)
@@ -60,12 +62,18 @@ def close_months(statistics: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table.read()
 
 
-def _inputs(source: Source, period: Period) -> dict[str, DataFrame]:
-    return {name: source.focused_on(period).checked(name) for name in snapshot.SNAPSHOT_INPUTS}
+def report_inputs(source: Source, period: Period) -> dict[str, DataFrame]:
+    """The checked tables from which the statistics of a period are made."""
+    source = source.focused_on(period, REPORT_TIMES)
+    return {name: source.checked(name) for name in snapshot.SNAPSHOT_INPUTS}
 
 
-def _replace_snapshots(
-    warehouse: Warehouse, rows: DataFrame, is_own_day: Callable[[date], bool], facility_ids: FacilityIds
+def replace_snapshots(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    is_own_day: Callable[[date], bool],
+    facility_ids: FacilityIds = None,
+    marks: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Put ``rows`` in place of what an equal run wrote before, even for facilities that now have none."""
     table = warehouse.statistics.table
@@ -76,5 +84,5 @@ def _replace_snapshots(
     def own_days() -> list[str]:
         return [day for day in table.partitions() if is_own_day(date.fromisoformat(day))]
 
-    table.rewrite(lambda stored: stored.where(~own).unionByName(rows), own_days())
+    table.rewrite(lambda stored: stored.where(~own).unionByName(rows), own_days(), marks)
     return table.read(own_days()).where(own)

@@ -47,12 +47,12 @@ class Warehouse:
 
     @cached_property
     def _identity(self) -> str:
-        return _first_written(self.folder / "identity", "identity.json", uuid.uuid4().hex[:12])
+        return first_written(self.folder / "identity", "identity.json", uuid.uuid4().hex[:12])
 
     def tonight(self) -> datetime:
         """The run time of today's nightly run: the time at which it was first started."""
         now = run_clock()
-        return run_clock(_first_written(self.folder / "nights" / str(now.date()), "run_time.json", now.isoformat()))
+        return run_clock(first_written(self.folder / "nights" / str(now.date()), "run_time.json", now.isoformat()))
 
     def staging(self, job_id: str, as_of: datetime) -> Folder:
         """The staging area of one run of one job, which no other shares."""
@@ -74,7 +74,7 @@ class Warehouse:
         return [path for home in homes for path in VersionedTable(home, StructType()).superseded()]
 
 
-def _first_written(home: Folder, name: str, proposal: str) -> str:
+def first_written[Note](home: Folder, name: str, proposal: Note) -> Note:
     """The note that the first caller proposed, which all later and concurrent ones get too."""
     if not home.exists():
         with suppress(FileExistsError), home.draft() as draft:

@@ -7,13 +7,13 @@ rows of the network-wide scope define such a list; any row is enough to ask for
 from collections.abc import Collection, Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.codes import NETWORK_SCOPE
 from wardbook.functions.periods import DAY, MICROSECOND, MINUTE, Moment, epoch_micros, trailing, whole_units
 from wardbook.functions.sql import named
-from wardbook.functions.text import checked_identifier, is_identifier
+from wardbook.functions.text import checked_identifier, is_identifier, is_qualified_name
 from wardbook.operators.merge import union_all
 from wardbook.plans.cohorts import having
 from wardbook.schemas import INT, TEXT, TIME, columns
@@ -45,7 +45,14 @@ def listed_columns(catalog: DataFrame, scope: int = NETWORK_SCOPE) -> DataFrame:
     )
 
 
-def validate(catalog: DataFrame, widths: Mapping[str, int], scope: int = NETWORK_SCOPE) -> DataFrame:
+def has_safe_name(qualified: bool = False) -> Column:
+    """Whether ``table_name`` is a plain identifier, or if names are ``qualified`` two of them, as ``schema.table``."""
+    return (is_qualified_name if qualified else is_identifier)(F.col("table_name"))
+
+
+def validate(
+    catalog: DataFrame, widths: Mapping[str, int], scope: int = NETWORK_SCOPE, qualified: bool = False
+) -> DataFrame:
     """Each listed table's ``verdict``, and its ``column_names`` if they are usable.
 
     ``widths`` gives the number of columns of each table that may be replicated.
@@ -59,7 +66,7 @@ def validate(catalog: DataFrame, widths: Mapping[str, int], scope: int = NETWORK
     known = from_rows(catalog.sparkSession, widths.items(), columns(table_name=TEXT, width=INT))
     all_different = F.expr("size(array_distinct(transform(names, name -> lower(name)))) = size(names)")
     verdict = (
-        F.when(~is_identifier(F.col("table_name")), "bad_name")
+        F.when(~has_safe_name(qualified), "bad_name")
         .when(F.expr("names IS NULL"), "no_definition")
         .when(F.expr("names <> other_names"), "conflicting")
         .when(~(F.expr("size(names) > 0") & F.forall("names", is_identifier) & all_different), "bad_columns")

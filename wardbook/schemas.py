@@ -13,6 +13,9 @@ FLAG = T.BooleanType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
+# The column that tells when a row was keyed in, by which replication finds new rows.
+ENTRY_TIME = "entered_at"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -169,5 +172,8 @@ SOURCE_TABLES = {
 
 ACTIVITY_TABLES = ("visits", "visits_archive", "admissions", "patient_profiles", "requisitions")
 
+# The time that decides in which month's report a row is. Documents count whenever they were entered.
+REPORT_TIMES = dict.fromkeys(("visits", "visits_archive", "admissions"), ENTRY_TIME) | {"requisitions": "required_at"}
+
 # The tables that the named queries replicate. Jobs take whatever the catalog lists, unless given such a list.
 REPLICATED_TABLES = ("facilities", "patients", *ACTIVITY_TABLES)

@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardbook.functions.periods import DAY, Period
-from wardbook.functions.text import checked_identifier
+from wardbook.functions.text import checked_identifier, checked_table_name
 from wardbook.sources.scratch import materialized
-from wardbook.sources.source import Source
+from wardbook.sources.source import Focus, Source
 
 CONNECTION_SETTINGS = "spark.wardbook.connection"
 
 _ROWS_PER_TRIP = 10_000
 _HISTOGRAM_CELLS = 4096
 _WINTER_AND_SUMMER = [datetime(2024, 1, 15), datetime(2024, 7, 15)]
-_ENTRY_TIME = "entered_at"
 _ROW = "wardbook_row"
 _SENDING = "wardbook_sending"
 
@@ -98,11 +97,10 @@ class Database:
     def _query(self, sql: str, properties: Mapping[str, str]) -> DataFrame:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql, **properties).load()
 
-    def table(self, name: str, split_by: str | None = None, focus: Period | None = None) -> DataFrame:
+    def table(self, name: str, split_by: str | None = None, focus: Focus | None = None) -> DataFrame:
         """A whole table, read in parallel ranges of a number or time column; by default of the first there is.
 
-        With a ``focus``, only the rows of that period are counted to find even ranges: those by the split
-        column if it is a time, else by their time of entry.
+        With a ``focus``, only the rows of its period are counted to find even ranges.
         """
         name = self.stored_name(name) or name
         whole = self.spark.read.jdbc(self.url, name, properties=self._properties)
@@ -122,15 +120,14 @@ class Database:
         ]
         return self.spark.read.jdbc(self.url, name, predicates=portions, properties=self._properties)
 
-    def _cuts(self, table: str, schema: T.StructType, field: T.StructField, focus: Period | None) -> list[str]:
+    def _cuts(self, table: str, schema: T.StructType, field: T.StructField, focus: Focus | None) -> list[str]:
         """SQL literals that divide a column into ranges with about equally many rows.
 
         Ranges of equal width would not do: one mistyped year would leave all the work to one reader.
         """
         counted = f"{quoted(field.name)} IS NOT NULL"
-        clock = _field(schema, _ENTRY_TIME) if isinstance(field.dataType, T.NumericType) else field
-        if focus and clock:
-            counted += f" AND {within(clock.name, focus, _sql_time_type(clock))}"
+        if focus and (clock := _field(schema, focus.column)):
+            counted += f" AND {within(clock.name, focus.period, _sql_time_type(clock))}"
         cells = self._histogram(table, field, counted)
         portion = sum(rows for _, rows in cells) / self.connections
         cuts, filled = [], 0
@@ -162,7 +159,9 @@ class Database:
             low, high, rows = pending.pop()
             if rows > share and high - low >= 2:
                 width = int(high - low) // _HISTOGRAM_CELLS + 1
-                pending += cells(f"FLOOR(({column} - ({low})) / {width})", f"{column} BETWEEN {low} AND {high}")
+                # Dividing comes first, since the difference of two 64-bit values need not fit into one.
+                cell = f"FLOOR({column} / {width} - ({int(low) // width}))"
+                pending += cells(cell, f"{column} BETWEEN {low} AND {high}")
             else:
                 fine.append((low, rows))
         return [(str(low), rows) for low, rows in sorted(fine)]
@@ -216,15 +215,18 @@ class Database:
 
     def stored_name(self, name: str) -> str | None:
         """A table's name for use in SQL, in whatever letter case it was created; ``None`` if there is no such table."""
+        schema, _, table = checked_table_name(name).rpartition(".")
         with closing(self._connect()) as connection:
             about = connection.getMetaData()
-            folded = name.upper() if about.storesUpperCaseIdentifiers() else name.lower()
+            fold = str.upper if about.storesUpperCaseIdentifiers() else str.lower
             # In a pattern, an underscore stands for any one character.
-            for pattern in (checked_identifier(folded), "_" * len(name)):
-                matches = about.getTables(connection.getCatalog(), connection.getSchema(), pattern, None)
+            for pattern in (fold, lambda part: "_" * len(part)):
+                home = pattern(schema) or connection.getSchema()
+                matches = about.getTables(connection.getCatalog(), home, pattern(table), None)
                 while matches.next():
-                    if (stored := matches.getString("TABLE_NAME")).lower() == name.lower():
-                        return quoted(stored)
+                    parts = [matches.getString("TABLE_SCHEM")] * bool(schema) + [matches.getString("TABLE_NAME")]
+                    if ".".join(parts).lower() == name.lower():
+                        return ".".join(map(quoted, parts))
         return None
 
     def stored_columns(self, table: str, names: Sequence[str]) -> dict[str, str]:
@@ -252,7 +254,7 @@ class DatabaseTable:
 
     def __init__(self, database: Database, name: str, split_by: str | None = None):
         self.database = database
-        self.name = checked_identifier(name)
+        self.name = checked_table_name(name)
         self.split_by = split_by
 
     def read(self) -> DataFrame:
@@ -319,19 +321,20 @@ class _Change:
 
 
 class DatabaseSource(Source):
-    """The tables of a database. ``split_by`` names a column to divide reads by, where the first number will not do."""
+    """The tables of a database, in the connection's own schema or in the given one.
 
-    def __init__(self, database: Database, split_by: Mapping[str, str] | None = None, focus: Period | None = None):
+    ``split_by`` names a column to divide the reads of a table by, where the first number will not do.
+    """
+
+    def __init__(self, database: Database, split_by: Mapping[str, str] | None = None, schema: str | None = None):
         self.spark = database.spark
         self.database = database
         self.split_by = dict(split_by or {})
-        self.focus = focus
-
-    def focused_on(self, period: Period) -> Source:
-        return DatabaseSource(self.database, self.split_by, period)
+        self.schema = schema
 
     def stored(self, name: str) -> DataFrame:
-        return self.database.table(name, self.split_by.get(name), self.focus)
+        table = f"{self.schema}.{name}" if self.schema else name
+        return self.database.table(table, self.split_by.get(name), self.focus_of(name))
 
     def declared(self, name: str, schema: T.StructType) -> DataFrame:
         return self.stored(name).select([F.col(field.name).cast(field.dataType) for field in schema])

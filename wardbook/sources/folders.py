@@ -69,8 +69,11 @@ class Folder:
 
     def read_note(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
+        return json.loads(self.read_text(name))
+
+    def read_text(self, name: str) -> str:
         with closing(self._files.open((self / name)._location)) as stream:
-            return json.loads(stream.readAllBytes())
+            return stream.readAllBytes().decode()
 
     def write_note(self, name: str, content: Any) -> None:
         """Create a small JSON file in this folder."""

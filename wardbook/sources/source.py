@@ -4,23 +4,44 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from copy import copy
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from wardbook.functions.periods import Period
-from wardbook.schemas import SOURCE_TABLES, require_columns
+from wardbook.schemas import ENTRY_TIME, SOURCE_TABLES, require_columns
 from wardbook.sources.folders import Folder
+from wardbook.sources.layouts import TimeFolders
+
+# The folder of a Parquet source in which ``<name>.json`` holds the fields of that table's ``TimeFolders``.
+LAYOUTS = "_layouts"
 
 # By default Spark passes over a file that was written a week before the newest, however late it is delivered.
 _ANY_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class Focus:
+    """A job's promise to use only those rows of a table whose time ``column`` lies in ``period``."""
+
+    column: str
+    period: Period
+
+
 class Source(ABC):
     """A set of named tables. Those in ``schemas.SOURCE_TABLES`` are read with their declared schema."""
 
     spark: SparkSession
+    # Whether tables are named ``schema.table``.
+    has_schemas = False
+
+    _period: Period | None = None
+    _times: Mapping[str, str] | None = None
 
     @abstractmethod
     def stored(self, name: str) -> DataFrame:
@@ -42,9 +63,19 @@ class Source(ABC):
         """Like ``table``, but fails at once if the table cannot supply its declared columns."""
         return self.table(name)
 
-    def focused_on(self, period: Period) -> Source:
-        """The same tables, read in the way that best suits a job that wants only one period of them."""
-        return self
+    def focused_on(self, period: Period, times: Mapping[str, str] | None = None) -> Self:
+        """The same tables, for a job that wants only one period of them and filters its rows accordingly.
+
+        ``times`` gives the column that it filters in each table, and all other tables stay whole. By default it is
+        the time of entry in every table. Rows outside the period may be left out, but need not be.
+        """
+        focused = copy(self)
+        focused._period, focused._times = period, times
+        return focused
+
+    def focus_of(self, name: str) -> Focus | None:
+        column = ENTRY_TIME if self._times is None else self._times.get(name)
+        return Focus(column, self._period) if column and self._period else None
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
@@ -53,23 +84,48 @@ class Source(ABC):
 class ParquetSource(Source):
     """A folder that holds each table as ``<name>.parquet``: one file, or a folder of files.
 
+    ``layouts`` describes tables that are kept in folders by time, where the source does not do so itself.
     Streams take at most ``files_per_batch`` files in one micro-batch, which bounds the work of each.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | os.PathLike, files_per_batch: int = 10_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | os.PathLike,
+        files_per_batch: int = 10_000,
+        layouts: Mapping[str, TimeFolders] | None = None,
+    ):
         self.spark = spark
         self.folder = os.fspath(folder).rstrip("/")
         self.files_per_batch = files_per_batch
+        self._home = Folder(spark, folder)
+        self._layouts = dict(layouts or {})
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def layout_of(self, name: str) -> TimeFolders | None:
+        if name not in self._layouts and f"{name}.json" in self._described:
+            self._layouts[name] = TimeFolders(**(self._home / LAYOUTS).read_note(f"{name}.json"))
+        return self._layouts.get(name)
+
+    @cached_property
+    def _described(self) -> set[str]:
+        return set((self._home / LAYOUTS).names(""))
+
     def stored(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self._read(self.spark.read, name)
 
     def declared(self, name: str, schema: StructType) -> DataFrame:
-        # Folder names such as month=2024-01 would add columns of their own.
-        return self.spark.read.schema(schema).parquet(self.path(name)).selectExpr(*schema.names)
+        # Folder names such as region=north would add columns of their own.
+        return self._read(self.spark.read.schema(schema), name).selectExpr(*schema.names)
+
+    def _read(self, reader: DataFrameReader, name: str) -> DataFrame:
+        layout, focus = self.layout_of(name), self.focus_of(name)
+        if layout is None:
+            return reader.parquet(self.path(name))
+        period = focus.period if focus and focus.column.lower() == layout.column.lower() else None
+        return layout.read(reader, Folder(self.spark, self.path(name), self._home), period)
 
     def checked(self, name: str) -> DataFrame:
         """Parquet reads a missing column as nulls, which a report would turn into plausible zeros."""
@@ -78,7 +134,7 @@ class ParquetSource(Source):
 
     def stream(self, name: str) -> DataFrame:
         """A table's files as they arrive. A file must be complete when it appears, and never change."""
-        if not Folder(self.spark, self.folder).exists():
+        if not self._home.exists():
             raise FileNotFoundError(f"there is no source folder {self.folder}")
         reader = self.spark.readStream.schema(self.schema_of(name))
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,16 @@ _CSV_DIALECT = {
 }
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """Reads what ``csv_writer`` writes. Fields are taken by position, and a malformed record fails the read."""
+    return spark.read.format("csv").options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    # A null alone on its line would be an empty line, which readers skip.
+    return rows.write.format("csv").options(**_CSV_DIALECT, quoteAll=len(rows.columns) == 1)
+
+
 def write_counted(rows: DataFrame, folder: Folder) -> int:
     """Write ``rows`` as Parquet, and count them from the files' footers."""
     rows.write.parquet(folder.path)
@@ -294,13 +304,12 @@ class CsvStage(PublishedTable):
         self.keep_empty = keep_empty
 
     def _reader(self) -> DataFrameReader:
-        reader = self.folder.spark.read.format("csv").options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST")
+        reader = csv_reader(self.folder.spark)
         # Spark reads as null the unquoted empty fields, and all that equal nullValue: here, none.
         return reader.option("nullValue", uuid.uuid4().hex) if self.keep_empty else reader
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # A null alone on its line would be an empty line, which readers skip.
-        return rows.write.format("csv").options(**_CSV_DIALECT, quoteAll=len(self.schema) == 1)
+        return csv_writer(rows)
 
 
 def _only(rows: DataFrame, schema: StructType) -> DataFrame:

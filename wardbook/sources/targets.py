@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from wardbook.functions.text import checked_identifier
+from wardbook.functions.text import checked_table_name
 from wardbook.sources.database import Database, DatabaseTable
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import AppendTable
@@ -49,7 +49,7 @@ class FolderTarget(Target):
         return self.table(table, schema).read()
 
     def table(self, table: str, schema: StructType) -> AppendTable:
-        return AppendTable(self.folder / checked_identifier(table), schema)
+        return AppendTable(self.folder / checked_table_name(table), schema)
 
     def stored_table(self, table: str) -> AppendTable:
         """A table with all the columns that any of its batches has, so that rewriting it loses none."""
@@ -93,4 +93,4 @@ class DatabaseTarget(Target):
 def _receipt_key(table: str, batch: str) -> str:
     if not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"{batch!r} cannot be the name of a batch")
-    return f"'{checked_identifier(table)}/{batch}'"
+    return f"'{checked_table_name(table)}/{batch}'"
