@@ -90,7 +90,7 @@ def lookup_join(
     keys = list(keys)
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"the keys {keys} must have the same types on both sides")
-    hot = None if _fits_broadcast(table) else hot_key_test(rows if census is None else census, keys)
+    hot = None if fits_broadcast(table) else hot_key_test(rows if census is None else census, keys)
     if hot is None:
         return rows.join(table, keys, how)
     in_place = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
@@ -104,7 +104,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's threshold, by the same estimate that Spark's planner goes by."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= broadcast_limit(table.sparkSession)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.codes import DISCHARGE_SUMMARY, FINISHED, LIVE, UNREPORTED_VISIT_TYPE
 from wardbook.functions.sql import named
-from wardbook.operators.skew import possibly_in
+from wardbook.operators.key_filter import thinned
 
 # Each facility numbers its admissions by itself. Documents must name the patient as well.
 ADMISSION = ["facility_id", "admission_no"]
@@ -74,7 +74,8 @@ def documents_for(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
     A report on one month then shuffles that month's summaries, and not those of all history.
     """
-    return possibly_in(finished_summaries(profiles), having(records, "discharged_at"), STAY)
+    by_number = ["admission_no", "facility_id", "patient_id"]
+    return thinned(finished_summaries(profiles), having(records, "discharged_at"), by_number)
 
 
 def with_summary(rows: DataFrame, profiles: DataFrame) -> DataFrame:

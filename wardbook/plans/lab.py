@@ -17,8 +17,9 @@ from wardbook.functions.periods import (
     year_month,
 )
 from wardbook.functions.sql import named
+from wardbook.operators.key_filter import semi_join
 from wardbook.operators.skew import per_key
-from wardbook.plans.cohorts import FacilityIds, at_facilities, having, with_facility_name
+from wardbook.plans.cohorts import IS_LIVE, FacilityIds, at_facilities, having, with_facility_name
 from wardbook.schemas import LAB_MEASURES
 
 # The stages are counted independently: a result counts even if no collection was recorded.
@@ -107,3 +108,8 @@ def _repeats_per_patient(orders: DataFrame, within: timedelta) -> DataFrame:
         .groupBy(*keys)
         .agg(*named(orders="sum(orders)", repeats="sum(if(follows, orders, orders - 1))"))
     )
+
+
+def requests_of_inpatients(requisitions: DataFrame, admissions: DataFrame) -> DataFrame:
+    """The requests of patients who have a record in force at the same facility, before, during or after the stay."""
+    return semi_join(requisitions, admissions.where(IS_LIVE), ["patient_id", "facility_id"])

@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 from wardbook.codes import DELETED, LIVE
 from wardbook.functions.periods import DAY, Moment, elapsed, epoch_micros, on_last_day, wall_clock, year_month
 from wardbook.functions.sql import named
+from wardbook.operators.key_filter import thinned
 from wardbook.operators.merge import union_all
-from wardbook.operators.skew import lookup_join, per_key, possibly_in
+from wardbook.operators.skew import lookup_join, per_key
 from wardbook.plans.cohorts import IS_LIVE, IS_REPORTABLE_VISIT, STAY, counted_visits, having
 from wardbook.schemas import INT, TEXT, TIME, columns
 from wardbook.sources.local import from_rows
@@ -125,7 +126,7 @@ def _per_column(counts: DataFrame, values: _ColumnValues, **totals: str) -> Data
 
 def live_archive_overlap(visits: DataFrame, archive: DataFrame) -> DataFrame:
     """The visit numbers held both live and in the archive, and how many rows too many each adds to totals."""
-    archive = possibly_in(archive, visits, ["visit_no"])
+    archive = thinned(archive, visits, ["visit_no"])
     both = visits.withColumn("is_live", F.lit(True)).unionByName(archive.withColumn("is_live", F.lit(False)))
     return per_key(having(both, "visit_no"), ["visit_no"], _overlap)
 
