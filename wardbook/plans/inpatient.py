@@ -13,7 +13,7 @@ from wardbook.functions.numbers import rounded_percent
 from wardbook.functions.periods import Moment, previous_month, year_month
 from wardbook.functions.sql import named
 from wardbook.operators.joins import scalar_lookup
-from wardbook.operators.merge import latest_per_key
+from wardbook.operators.merge import latest_per_key, union_all
 from wardbook.plans.cohorts import (
     ADMISSION,
     FACILITY_MONTH,
@@ -103,7 +103,26 @@ def monthly_report(
     """
     records = reported_records(admissions, as_of, facility_ids, include_last_day)
     completion = count_completion(records, documents_for(records, at_facilities(profiles, facility_ids)))
-    measures = combine_counts(count_admissions(records), completion)
+    return _as_report(combine_counts(count_admissions(records), completion), facilities)
+
+
+def report_of_matches(records: DataFrame, summarised: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The monthly report, where the reported ``records`` have met their documents already.
+
+    ``summarised`` has the admission, ``dept_code`` and ``day`` of each discharge with a summary, any number of times.
+    """
+    credited = summarised.select(*ADMISSION, "dept_code", "day").distinct()
+    discharges = having(records, "admission_no", "discharged_at")
+    tallies = [
+        credited.select("facility_id", *year_month("day"), *named(discharges="0", summaries="1")),
+        discharges.select("facility_id", *year_month("discharged_at"), *named(discharges="1", summaries="0")),
+    ]
+    sums = named(discharges="sum(discharges)", summaries="sum(summaries)")
+    completion = union_all(tallies).groupBy(FACILITY_MONTH).agg(*sums)
+    return _as_report(combine_counts(count_admissions(records), completion), facilities)
+
+
+def _as_report(measures: DataFrame, facilities: DataFrame) -> DataFrame:
     return (
         scalar_lookup(measures, facilities, "facility_id", "facility_name")
         .select("month", "year", "facility_id", "facility_name", *INPATIENT_MEASURES)

@@ -4,7 +4,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardbook.functions.periods import DAY, Moment, Period, run_clock
+from wardbook.functions.periods import DAY, Moment, Period, previous_month, run_clock
+from wardbook.schemas import REPORT_TIMES
 from wardbook.sources.source import ParquetSource
 
 # Named queries are repeatable: unless told otherwise they look at the data as of this fixed time, and
@@ -20,6 +21,11 @@ def read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return list(ParquetSource(spark, data_dir).tables(names).values())
 
 
+def read_for_report(spark: SparkSession, data_dir: str, as_of: Moment, *names: str) -> list[DataFrame]:
+    """Like ``read``, but where a table is kept by month only the month before ``as_of`` is opened."""
+    return list(ParquetSource(spark, data_dir).focused_on(previous_month(as_of), REPORT_TIMES).tables(names).values())
+
+
 def days_before(as_of: Moment, first_day: Moment) -> Period:
     """The whole days from ``first_day`` that have passed by ``as_of``."""
     return Period(run_clock(first_day).date(), run_clock(as_of).date() - DAY)

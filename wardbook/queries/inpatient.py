@@ -8,14 +8,14 @@ from wardbook.jobs.maintenance import CurrentAdmissions
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import inpatient, summaries
 from wardbook.plans.cohorts import FacilityIds
-from wardbook.queries.common import AS_OF, read
+from wardbook.queries.common import AS_OF, read, read_for_report
 
 
 def inpatient_monthly_report(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, facility_ids: FacilityIds = None
 ) -> DataFrame:
     """Last month's admissions, discharges, summaries and completion percentage per facility."""
-    tables = read(spark, data_dir, "admissions", "patient_profiles", "facilities")
+    tables = read_for_report(spark, data_dir, as_of, "admissions", "patient_profiles", "facilities")
     return inpatient.monthly_report(*tables, as_of, facility_ids)
 
 

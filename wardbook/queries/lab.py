@@ -5,14 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from wardbook.functions.periods import Moment
 from wardbook.plans import estimates, lab
 from wardbook.plans.cohorts import FacilityIds
-from wardbook.queries.common import AS_OF, read
+from wardbook.queries.common import AS_OF, read, read_for_report
 
 
 def lab_monthly(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, facility_ids: FacilityIds = None
 ) -> DataFrame:
     """Last month's requests, collected samples and validated results per facility."""
-    return lab.monthly_report(*read(spark, data_dir, "requisitions", "facilities"), as_of, facility_ids)
+    tables = read_for_report(spark, data_dir, as_of, "requisitions", "facilities")
+    return lab.monthly_report(*tables, as_of, facility_ids)
 
 
 def lab_funnel_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +34,8 @@ def repeat_lab_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lab_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the time from sample to result, per facility and per test."""
     return estimates.lab_turnaround(*read(spark, data_dir, "requisitions"))
+
+
+def inpatient_lab_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lab request of the patients whom the same facility has ever admitted, for following them up."""
+    return lab.requests_of_inpatients(*read(spark, data_dir, "requisitions", "admissions"))

@@ -47,3 +47,8 @@ WITH r AS (
 SELECT 'facility' AS level, facility_id AS group_id, list_sort(list(taken)) AS turnarounds FROM r GROUP BY ALL
 UNION ALL SELECT 'test', test_code, list_sort(list(taken)) FROM r GROUP BY ALL
 """
+
+INPATIENT_LAB_HISTORY = """
+SELECT * FROM requisitions r
+WHERE EXISTS (FROM admissions a WHERE is_valid = 1 AND a.patient_id = r.patient_id AND a.facility_id = r.facility_id)
+"""

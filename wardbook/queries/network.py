@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.periods import Moment
+from wardbook.jobs.contacts import ContactSummaries
+from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import estimates, matching, network, patients
 from wardbook.queries.common import ALL_VISITS, AS_OF, FIRST_DAY, days_before, read
+from wardbook.sources.source import ParquetSource
 
 _SERVICES = (*ALL_VISITS, "admissions", "requisitions")
 
@@ -44,3 +47,10 @@ def linked_patient_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_patient_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """People who seem to be registered under several numbers, which inflates the count of new patients."""
     return matching.duplicate_registrations(*read(spark, data_dir, "patients"))
+
+
+def patients_served_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly how many patients each service reached, alone and together, from stored daily summaries."""
+    summaries = ContactSummaries(Warehouse.scratch(spark))
+    summaries.summarise(ParquetSource(spark, data_dir))
+    return summaries.patients_served()

@@ -1,6 +1,6 @@
 """The queries across services in plain SQL, and the exact figures behind those that estimate or iterate."""
 
-from wardbook.queries.common_sql import ALL_VISITS, COUNTED_VISITS, LIVE_RECORDS, days_until
+from wardbook.queries.common_sql import ALL_VISITS, COUNTED_VISITS, LIVE_RECORDS, days_until, year_month
 
 DAILY_ACTIVITY_SERIES = f"""
 WITH grid AS (SELECT facility_id, "day" FROM facilities, {days_until("2024-01-14")}),
@@ -70,3 +70,22 @@ SELECT facility_id, list(patient_id) AS patient_ids FROM (
     UNION SELECT facility_id, patient_id FROM requisitions)
 WHERE facility_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY ALL
 """
+
+PATIENTS_SERVED_ROLLUP = f"""
+WITH contacts AS (
+    SELECT facility_id, {year_month("seen_at")}, patient_id, service
+    FROM (SELECT facility_id, entered_at AS seen_at, patient_id, 'o' AS service FROM {COUNTED_VISITS}
+          UNION ALL SELECT facility_id, admitted_at, patient_id, 'i' FROM {LIVE_RECORDS}
+          UNION ALL SELECT facility_id, required_at, patient_id, 'l' FROM requisitions)
+    WHERE facility_id IS NOT NULL AND seen_at IS NOT NULL),
+served AS (
+    SELECT ['facility_month', 'facility', 'month', 'network'][1 + grouping(facility_id, "month")] AS level,
+        facility_id, "year", "month", patient_id, list(DISTINCT service) AS services, count(*) AS n
+    FROM contacts GROUP BY patient_id, CUBE (facility_id, ("year", "month")))
+SELECT level, facility_id, "year", "month", count(patient_id) FILTER ('o' IN services) AS outpatients,
+    count(patient_id) FILTER ('i' IN services) AS inpatients,
+    count(patient_id) FILTER ('l' IN services) AS lab_patients,
+    count(patient_id) AS patients, count(patient_id) FILTER (len(services) = 3) AS all_service_patients,
+    sum(if(patient_id IS NULL, n, 0))::BIGINT AS unnumbered_contacts
+FROM served GROUP BY ALL
+"""

@@ -6,7 +6,7 @@ from wardbook.functions.periods import Moment
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import estimates, outpatient
 from wardbook.plans.cohorts import FacilityIds
-from wardbook.queries.common import ALL_VISITS, AS_OF, FIRST_DAY, days_before, read
+from wardbook.queries.common import ALL_VISITS, AS_OF, FIRST_DAY, days_before, read, read_for_report
 from wardbook.sources.tables import VersionedTable
 
 
@@ -14,7 +14,8 @@ def outpatient_monthly(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, facility_ids: FacilityIds = None
 ) -> DataFrame:
     """Last month's new, returning, total and prescription visits per facility."""
-    return outpatient.monthly_report(*read(spark, data_dir, *ALL_VISITS, "facilities"), as_of, facility_ids)
+    tables = read_for_report(spark, data_dir, as_of, *ALL_VISITS, "facilities")
+    return outpatient.monthly_report(*tables, as_of, facility_ids)
 
 
 def outpatient_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

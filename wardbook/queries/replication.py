@@ -6,15 +6,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import DAY, HOUR, Moment, month_start
-from wardbook.jobs import replication
+from wardbook.functions.periods import DAY, HOUR, Moment, Period, month_start, run_clock
+from wardbook.jobs import landing, pseudonyms, replication
 from wardbook.jobs.catch_up import CatchUpCopy
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.merge import union_all
 from wardbook.plans import catalog, quality
 from wardbook.queries.common import AS_OF, read
 from wardbook.schemas import BIGINT, INT, REPLICATED_TABLES, TEXT, TIME, columns
+from wardbook.session import in_parallel
 from wardbook.sources.local import from_rows
+from wardbook.sources.scratch import scratch_folder
 from wardbook.sources.source import ParquetSource
 from wardbook.streaming.feeds import Replication
 
@@ -44,7 +46,8 @@ def catalog_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_counts(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """The recently entered rows of each catalog table, under a ten-minute and a one-day lookback."""
     source = ParquetSource(spark, data_dir)
-    tables = source.tables(REPLICATED_TABLES)
+    today = run_clock(as_of).date()
+    tables = source.focused_on(Period(today - DAY, today)).tables(REPLICATED_TABLES)
     return catalog.change_counts(source.table("sync_catalog"), tables, as_of, [catalog.LOOKBACK, DAY])
 
 
@@ -92,6 +95,33 @@ def incremental_extract(
     return union_all(staged or [from_rows(spark, [], listing)])
 
 
+def partitioned_extract(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The last day's rows of every catalog table, from sources landed by month of entry, of which one is opened."""
+    landed = landing.land(ParquetSource(spark, data_dir), scratch_folder(spark, "landed"), landing.FOR_REPLICATION)
+    return incremental_extract(spark, landed.folder, as_of)
+
+
+def pseudonymised_copy(spark: SparkSession, data_dir: str, secret: str = "trial") -> DataFrame:
+    """Each row of a development copy of the patient tables: its pseudonym, and how many values are left in it."""
+    warehouse = Warehouse.scratch(spark)
+    target = warehouse.targets()[0]
+    loads = pseudonyms.copy_pseudonymised(ParquetSource(spark, data_dir), warehouse, target, secret, as_of=AS_OF)
+    if broken := [load for load in loads if load.error]:
+        raise RuntimeError(f"tables could not be copied: {broken}")
+
+    def listed(name: str) -> DataFrame:
+        rows = target.stored_table(name).read()
+        return rows.selectExpr(
+            f"'{name}' AS table_name",
+            f"{'bigint(NULL)' if name == 'patients' else rows.columns[0]} AS record_no",
+            *("patient_key", "facility_id", "entered_at"),
+            "birth_year" if name == "patients" else "int(NULL) AS birth_year",
+            f"{' + '.join(f'int({column} IS NOT NULL)' for column in rows.columns)} AS filled_values",
+        )
+
+    return union_all(in_parallel(spark, listed, pseudonyms.PATIENT_TABLES))
+
+
 def mapped_initial_load(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
     """What each column of a new target receives when it is filled with every catalog table's full history."""
     warehouse = Warehouse.scratch(spark)

@@ -84,7 +84,7 @@ SELECT 'visits' AS table_name, target, if(n > 0, 'succeeded', 'skipped') AS stat
 FROM (SELECT count(*) AS n FROM visits WHERE entered_at BETWEEN {NOW} - INTERVAL 1 DAY AND {NOW}), {_TARGETS}
 """
 
-INCREMENTAL_EXTRACT = f"""
+INCREMENTAL_EXTRACT = PARTITIONED_EXTRACT = f"""
 SELECT * FROM ({_SOURCE_ROWS})
 WHERE entered_at BETWEEN {NOW} - INTERVAL 1 DAY AND {NOW} AND table_name IN (SELECT table_name FROM sync_catalog)
 """
@@ -128,3 +128,16 @@ WHERE copied_at IS NOT NULL
 """
 
 STREAMED_ADMISSIONS = f"SELECT target, admissions.* FROM admissions, {_TARGETS}"
+
+
+def _pseudonymised(table: str) -> str:
+    kept = [name for name in SOURCE_TABLES[table].names if name not in ("full_name", "address", "health_card", "note")]
+    record_no, birth_year = ("NULL", "year(birth_date)") if table == "patients" else (kept[0], "NULL")
+    return f"""
+    SELECT '{table}' AS table_name, {record_no}::BIGINT AS record_no, sha256('trial:' || patient_id) AS patient_key,
+        facility_id, entered_at, {birth_year}::INT AS birth_year,
+        {" + ".join(f"({name} IS NOT NULL)::INT" for name in kept)} AS filled_values
+    FROM {table}"""
+
+
+PSEUDONYMISED_COPY = " UNION ALL ".join(_pseudonymised(table) for table in REPLICATED_TABLES if table != "facilities")

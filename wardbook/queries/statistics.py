@@ -7,14 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.functions.periods import Moment, month_start, run_clock, same_day
-from wardbook.jobs import snapshots
+from wardbook.jobs import landing, snapshots
 from wardbook.jobs.monthly import INPATIENT_LOAD, LAB_LOAD, OUTPATIENT_LOAD, MonthlyLoad
 from wardbook.jobs.nightly import run_nightly
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.merge import update_where
 from wardbook.plans import snapshot
 from wardbook.plans.cohorts import FacilityIds
-from wardbook.queries.common import AS_OF, read
+from wardbook.queries.common import AS_OF, read, read_for_report
 from wardbook.queries.inpatient import discharge_counts
 from wardbook.queries.lab import lab_monthly
 from wardbook.queries.outpatient import outpatient_monthly
@@ -61,7 +61,15 @@ def facility_snapshot(
     spark: SparkSession, data_dir: str, as_of: Moment = AS_OF, facility_ids: FacilityIds = None
 ) -> DataFrame:
     """The day's statistics row of each facility, with all ten measures, computed but not stored."""
-    return snapshot.daily_snapshot(ParquetSource(spark, data_dir).tables(snapshot.SNAPSHOT_INPUTS), as_of, facility_ids)
+    tables = read_for_report(spark, data_dir, as_of, *snapshot.SNAPSHOT_INPUTS)
+    return snapshot.daily_snapshot(dict(zip(snapshot.SNAPSHOT_INPUTS, tables, strict=True)), as_of, facility_ids)
+
+
+def partitioned_snapshot(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """The day's statistics rows from sources that are landed in monthly folders, of which one each is opened."""
+    folder = scratch_folder(spark, "landed")
+    landed = landing.land(ParquetSource(spark, data_dir), folder, landing.FOR_REPORTS, snapshot.SNAPSHOT_INPUTS)
+    return snapshots.load_snapshot(landed, Warehouse.scratch(spark), as_of)
 
 
 def facility_snapshot_load(

@@ -47,7 +47,7 @@ STATS_UPDATE_UNKEYED = _updated(
     ["discharges"],
 )
 
-FACILITY_SNAPSHOT = FACILITY_SNAPSHOT_LOAD = f"""
+FACILITY_SNAPSHOT = FACILITY_SNAPSHOT_LOAD = PARTITIONED_SNAPSHOT = f"""
 SELECT o.*, {", ".join(_LATER_MEASURES)}, {TODAY} AS snapshot_date
 FROM ({OUTPATIENT_MONTHLY}) o
 LEFT JOIN ({INPATIENT_MONTHLY_REPORT}) i USING (facility_id, "year", "month")
