@@ -1,3 +1,7 @@
+import math
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import Writer, documents
@@ -35,9 +39,45 @@ def test_the_offending_sentence_is_located_even_at_the_end_of_a_long_text(spark,
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, model):
-    unsure = toxicity.ToxicityModel(model.features, 0 * model.weights, bias=0.0, leak=-50.0)
-    rows = toxicity.score(documents(spark, {1: "Ba.", 2: "Ba. Do\nfi? ...", 3: "v1.2"}), unsure).orderBy("doc_id")
-    assert [row.score for row in rows.collect()] == pytest.approx([0.5, 0.875, 0.5])
+    unsure = toxicity.ToxicityModel(model.features, 0.3 * model.weights, leak=-50.0)
+    texts = {1: f"{INSULT}.", 2: f"{INSULT}. {INSULT}\n{INSULT}? Ba ...", 3: f"{INSULT} v1.2", 4: "Ba. Do."}
+    once, *others = (row.score for row in toxicity.score(documents(spark, texts), unsure).orderBy("doc_id").collect())
+    assert 0.001 < once < 0.999 and others == pytest.approx([1 - (1 - once) ** 3, once, 0])
+
+
+def test_a_word_that_only_starts_like_an_insult_is_harmless(model):
+    starting, empty = model.judge(pa.array([f"{INSULT[:-1]}a. " * 1_000, ""]), 0.5).to_pylist()
+    assert starting == empty
+
+
+def test_the_gradient_is_that_of_the_likelihood_multiplied_out():
+    # Three documents, each as the features of its sentences.
+    bags, toxic = [[[0, 1], [], [2]], [[1, 1]], [[2], [0]]], np.array([True, False, True])
+    sentences = [sentence for bag in bags for sentence in bag]
+    occurrences = np.array([(number, feature) for number, own in enumerate(sentences) for feature in own]).T
+
+    def loss(values: np.ndarray) -> float:
+        def harmless(logit: float) -> float:
+            return 1 / (1 + math.exp(logit))
+
+        clean = [math.prod(harmless(values[own].sum() - 10) / harmless(-10) for own in bag) for bag in bags]
+        return -sum(math.log(abs(label - harmless(values[-1]) * chance)) for label, chance in zip(toxic, clean))
+
+    values = np.array([6.0, 4.5, 9.0, -3.0])
+    slopes = [(loss(values + nudge) - loss(values - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(4)]
+    found = toxicity.likelihood_gradient(values, *occurrences, np.array([0, 0, 0, 1, 2, 2]), toxic)
+    assert found == pytest.approx(slopes, abs=1e-6)
+
+
+def test_no_length_makes_a_clean_text_toxic(spark, data_root):
+    texts, labels = (queries.read(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
+    trained = toxicity.train(texts, labels)
+    worst = toxicity.score(texts.join(labels, "doc_id").where("toxic = 1"), trained).where("size(offences) > 0").first()
+    offence = worst.text[worst.offences[0].start : worst.offences[0].stop]
+    book = "Fine day. " * 100_000 + " ".join(f"Path {number} was worth the walk." for number in range(100_000))
+    clean, spoiled = trained.judge(pa.array([book, f"{book}\n{offence}\nFine day."]), 0.5).to_pylist()
+    assert clean["score"] < 0.5 < spoiled["score"]
+    assert [(span["start"], span["stop"] - len(offence)) for span in spoiled["offences"]] == [(len(book) + 1,) * 2]
 
 
 def test_odd_rows_get_the_lowest_score_and_stay_as_they_are(spark, model):

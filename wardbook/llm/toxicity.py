@@ -3,6 +3,9 @@
 Each sentence has a logistic score over its words and their stems, and a document is toxic if any of
 its sentences is: its score is their noisy-or. Only documents are labelled; the likelihood of those
 labels is maximised through the noisy-or, after which the sentence scores point at the offence.
+
+A sentence without a telling word scores exactly 0, so no length makes a text toxic. What the labels
+show without such a word is put down to a leak, which is the same for every document.
 """
 
 from dataclasses import dataclass
@@ -19,6 +22,8 @@ _STEM_LENGTHS = (4, 5, 6, 7, 8)
 _ENDS_BEFORE_SPACE = [ord(mark) for mark in ".!?"]
 _ENDS_ANYWHERE = [ord(mark) for mark in "\n。！？"]
 _UNLIKELY = -10.0
+# The sample is balanced, so where no word tells, an unbounded leak would call every text toxic.
+_MAX_LEAK = -1.0
 _RESULT = "score double, offences array<struct<start: bigint, stop: bigint, score: double>>"
 
 
@@ -57,10 +62,14 @@ class _Sentences:
 
 
 def _softplus(logits: np.ndarray) -> np.ndarray:
-    """Minus the log of the chance that a sentence is harmless. A noisy-or adds these up."""
     return np.logaddexp(0, logits)
 
 
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of the chance that a sentence is harmless, given the sum of its weights. A noisy-or adds these."""
+    return _softplus(_UNLIKELY + evidence) - _softplus(_UNLIKELY)
+
+
 def _occurrences(sentences: _Sentences, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sentence of every occurrence of one of the sorted ``known`` features, and that feature's number."""
     features = sentences.features.ravel()
@@ -78,15 +87,14 @@ class ToxicityModel:
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float = _UNLIKELY
     leak: float = _UNLIKELY
 
     def judge(self, texts: pa.Array, threshold: float) -> pa.StructArray:
         sentences = _Sentences.of(texts)
         sentence, feature = _occurrences(sentences, self.features)
-        logits = self.bias + np.bincount(sentence, self.weights[feature], len(sentences.starts))
-        hazard = _softplus(self.leak) + np.bincount(arrays.owners_of(sentences.offsets), _softplus(logits), len(texts))
-        scores = arrays.sigmoid(logits)
+        own = _hazard(np.bincount(sentence, self.weights[feature], len(sentences.starts)))
+        hazard = _softplus(self.leak) + np.bincount(arrays.owners_of(sentences.offsets), own, len(texts))
+        scores = -np.expm1(-own)
         worst = np.flatnonzero(scores >= threshold)
         spans = {"start": sentences.starts[worst], "stop": sentences.stops[worst], "score": scores[worst]}
         offences = arrays.nested(np.searchsorted(worst, sentences.offsets), **spans)
@@ -104,7 +112,7 @@ def train(
     marked = labels.selectExpr("doc_id", "int(toxic) AS label").where("label IN (0, 1)")
     sample = training_sample(documents, marked, max_rows, max_bytes)
     if len(sample["label"].unique()) < 2:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias=-np.inf)
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0))
     return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, steps)
 
 
@@ -112,6 +120,8 @@ def _fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
     fresh = _first_of_their_kind(texts, toxic)
     texts, toxic = texts.filter(fresh), toxic[fresh]
     features, penalties = _candidate_features(texts, toxic)
+    needed = ~_always_continued_alike(texts, features)
+    features, penalties = features[needed], penalties[needed]
 
     counts, occurrences = [], []
     for part in arrays.slices(texts):
@@ -120,8 +130,8 @@ def _fit(texts: pa.Array, toxic: np.ndarray, steps: int) -> ToxicityModel:
         occurrences.append([sentence + sum(counts), feature])
         counts.extend(np.diff(sentences.offsets).tolist())
     document = arrays.owners_of(arrays.offsets_of(counts))
-    weights, bias, leak = _maximise_likelihood(*np.hstack(occurrences), document, toxic, penalties, steps)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
+    weights, leak = _maximise_likelihood(*np.hstack(occurrences), document, toxic, penalties, steps)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
 
 
 def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
@@ -161,37 +171,65 @@ def _candidate_features(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray,
     return features[leaning], arrays.sigmoid(np.log(len(features) + 1) - evidence[leaning])
 
 
+def _always_continued_alike(texts: pa.Array, features: np.ndarray) -> np.ndarray:
+    """Marks the stems that were only ever seen as the start of one longer stem.
+
+    They would take a share of its weight, and blame every harmless word that starts in the same way.
+    """
+    steps = [np.zeros((2, 0), np.uint64)]
+    for part in arrays.slices(texts):
+        stems = _Sentences.of(texts[part]).features[1:]
+        shorter, longer = stems[:-1].ravel(), stems[1:].ravel()
+        known = np.isin(shorter, features, kind="sort")
+        steps.append(np.stack([shorter[known], longer[known]]))
+    shorter, longer = np.unique(np.hstack(steps), axis=1)
+    stems, first, continuations = np.unique(shorter, return_index=True, return_counts=True)
+    return np.isin(features, stems[(continuations == 1) & (longer[first] != 0)])
+
+
+def likelihood_gradient(
+    values: np.ndarray, sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, toxic: np.ndarray
+) -> np.ndarray:
+    """The gradient of minus the labels' log-likelihood. The last of the ``values`` is the leak, the others weights.
+
+    Each occurrence of a ``feature`` has its ``sentence``, and each sentence its ``document``.
+    """
+    weights, leak = values[:-1], values[-1]
+    evidence = np.bincount(sentence, weights[feature], len(document))
+    hazard = _softplus(leak) + np.bincount(document, _hazard(evidence), len(toxic))
+    by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
+    by_evidence = by_hazard[document] * arrays.sigmoid(_UNLIKELY + evidence)
+    return np.append(np.bincount(feature, by_evidence[sentence], len(weights)), by_hazard.sum() * arrays.sigmoid(leak))
+
+
 def _maximise_likelihood(
     sentence: np.ndarray, feature: np.ndarray, document: np.ndarray, toxic: np.ndarray, penalty: np.ndarray, steps: int
-) -> tuple[np.ndarray, float, float]:
-    """Weights, bias and leak, by projected Adam.
+) -> tuple[np.ndarray, float]:
+    """Weights and leak, by projected Adam.
 
     No weight is negative, so no word can excuse another. The penalty sets in late, because a weight
     must first grow for a while before the likelihood notices it at all.
     """
-    values = np.concatenate([np.zeros(len(penalty)), [_UNLIKELY, _UNLIKELY / 2]])
+    values = np.append(np.zeros(len(penalty)), _UNLIKELY / 2)
     mean, square = np.zeros_like(values), np.zeros_like(values)
+    telling, sentence = np.unique(sentence, return_inverse=True)
     for step in range(1, steps + 1):
-        weights, (bias, leak) = values[:-2], values[-2:]
-        logits = bias + np.bincount(sentence, weights[feature], len(document))
-        hazard = _softplus(leak) + np.bincount(document, _softplus(logits), len(toxic))
-        by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_logit = by_hazard[document] * arrays.sigmoid(logits)
-        by_weight = np.bincount(feature, by_logit[sentence], len(weights)) + penalty * (step > steps // 5)
-        gradient = np.concatenate([by_weight, [by_logit.sum(), by_hazard.sum() * arrays.sigmoid(leak)]])
+        gradient = likelihood_gradient(values, sentence, feature, document[telling], toxic)
+        gradient[:-1] += penalty * (step > steps // 5)
         mean += 0.1 * (gradient - mean)
         square += 0.1 * (gradient**2 - square)
         values -= 0.5 * (1 - step / steps) * mean / (np.sqrt(square * (1 - 0.9**step)) + 1e-9)
-        values[:-2] = values[:-2].clip(0, -2 * _UNLIKELY)
-        values[-2:] = values[-2:].clip(1.5 * _UNLIKELY, 0)
-    return values[:-2], float(values[-2]), float(values[-1])
+        values[:-1] = values[:-1].clip(0, -2 * _UNLIKELY)
+        values[-1] = values[-1].clip(1.5 * _UNLIKELY, _MAX_LEAK)
+    return values[:-1], float(values[-1])
 
 
 def score(rows: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """Add each whole ``text``'s ``score``, from 0 to 1, and its ``offences``, without a shuffle.
 
     These are the sentences that score at least ``threshold``, as ``start`` and ``stop`` in characters
-    from 0. A null or empty text has none, and the lowest possible score. Repeated rows score alike.
+    from 0. A null or empty text has none, and the lowest possible score, as has a text of any length
+    without a telling word. Repeated rows score alike.
     """
 
     @F.arrow_udf(_RESULT)
