@@ -2,6 +2,7 @@
 
 import hashlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -71,5 +72,24 @@ def test_a_long_conversation_is_cut_into_parts_and_read_back_whole(spark):
     assert_rows(chat.digest_conversations(formatted), [expected])
 
 
+@pytest.mark.parametrize("part_positions", [1, 1_024, 1_000_000])
+def test_the_parts_join_up_to_the_same_text_and_mask_wherever_they_are_cut(spark, part_positions):
+    messages = {1_023: ("user", "Q?"), 1_024: ("assistant", "A."), 5_000: ("user", "<s>"), 5_001: ("assistant", "B.")}
+    events = [(conv_id, at, 0, "message", *message) for conv_id in (1, None) for at, message in messages.items()]
+    parts = chat.format_conversations(log(spark, [*events, (1, -2_000, 0, "retract", None, None)]), part_positions)
+    joined = {1: ("", []), None: ("", [])}
+    for part in parts.orderBy("part").collect():
+        text, spans = joined[part.conv_id]
+        joined[part.conv_id] = text + part.text, spans + [(len(text) + a, len(text) + b) for a, b in part.loss_spans]
+    assert list(joined.values()) == [chat.render(messages.values())] * 2
+
+
+def test_finished_messages_with_equal_or_null_turns_have_a_fixed_order(spark):
+    ordered = [(1, None, "user", "z"), (1, 0, None, "y"), (1, 0, "user", ""), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    given = [(*row[:3], row[3] or None) for row in reversed(ordered)]
+    placed = chat.positioned(spark.createDataFrame(given, "conv_id bigint, turn int, role string, text string"))
+    assert_rows(placed, [(*row, position) for position, row in enumerate(ordered)])
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert chat.digest_conversations(chat.format_conversations(log(spark, []))).isEmpty()

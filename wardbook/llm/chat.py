@@ -18,8 +18,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardbook.llm.corpus import store
+from wardbook.operators.ordered import running, sum_before
+
 ASSISTANT = "assistant"
 
 # The template's control strings. An assistant turn is its text and END; any role not named here is spelled out.
@@ -120,11 +124,22 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_pylist(held, schema)
 
 
+def positioned(messages: DataFrame) -> DataFrame:
+    """Finished messages ``conv_id, turn, role, text``, each with the ``position`` under which a log would hold it.
+
+    Every row is a message of its own, also a repeated one. They are ordered by turn, role and text, nulls first.
+    A null text is empty.
+    """
+    rows = messages.selectExpr("conv_id", "turn", "role", "coalesce(text, '') AS text")
+    return running(rows, ["conv_id"], ["turn", "role", "text"], {"position": sum_before(F.lit(1))})
+
+
 def format_conversations(events: DataFrame, part_positions: int = 1_024) -> DataFrame:
     """Rows of ``conv_id, part, text, loss_spans``; the spans are ``start, stop`` in characters of that row's text.
 
-    A conversation gives one row for every ``part_positions`` positions, each a training example of its
-    own, so that an endless one is spread over many tasks.
+    A conversation gives one row for every ``part_positions`` positions, so that an endless one is spread
+    over many tasks. Its rows are one training example: joined in the order of ``part``, they are the same
+    text and mask whatever that number is. Only the first of them starts with ``BEGIN``.
 
     An event that is delivered twice counts once, and different events with one ``seq`` are ordered by
     kind, role and text. A null text is empty, a null kind is ``message`` and other kinds are ignored. A
@@ -144,7 +159,21 @@ def format_conversations(events: DataFrame, part_positions: int = 1_024) -> Data
 
     order = ["conv_id", "part", "position", "seq", "kind", "role", "text"]
     ordered = log.repartition("conv_id", "part").sortWithinPartitions(*order)
-    return ordered.mapInArrow(lambda batches: _batches(parts(batches), _PARTS), from_arrow_schema(_PARTS))
+    rendered = ordered.mapInArrow(lambda batches: _batches(parts(batches), _PARTS), from_arrow_schema(_PARTS))
+    return _begun_once(store(rendered, "conversation-parts"))
+
+
+def _begun_once(parts: DataFrame) -> DataFrame:
+    """A task cannot know whether its part is a conversation's first. This takes ``BEGIN`` off those that are not."""
+    numbered = running(parts.select("conv_id", "part"), ["conv_id"], ["part"], {"earlier": sum_before(F.lit(1))})
+    later = numbered.where("earlier > 0").selectExpr("struct(conv_id, part) AS later", f"{len(BEGIN)} AS surplus")
+    marked = parts.join(store(later, "later-parts"), F.expr("struct(conv_id, part) = later"), "left")
+    return marked.fillna(0, ["surplus"]).selectExpr(
+        "conv_id",
+        "part",
+        "substring(text, surplus + 1) AS text",
+        "transform(loss_spans, s -> struct(s.start - surplus AS start, s.stop - surplus AS stop)) AS loss_spans",
+    )
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
