@@ -50,6 +50,7 @@ _ARTICLE_CUE, _HEADER_CUE = _CUE_OF_WORD["article"], _CUE_OF_WORD["header"]
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 _UNSEEN = set("script style template noscript title svg iframe object select textarea button".split())
+_INLINE = set("a abbr b cite code del dfn em font i ins kbd label mark q s small span strong sub sup time u".split())
 _CONTROLS = {"input", "select", "textarea", "button"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # The open elements that a start tag closes without an end tag.
@@ -58,6 +59,18 @@ _CLOSES = {"li": {"li"}, "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS,
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_ENDS = tuple(".!?。！？")
+_CUE_FIELD = 4
+
+
+def _words(name: str | None) -> list[str]:
+    return [word.lower() for word in _NAME_PART.findall(name or "")]
+
+
+def _cues_of(words: list[str]) -> int:
+    cues = 0
+    for word in words:
+        cues |= _CUE_OF_WORD.get(word) or _CUE_OF_WORD.get(word.removesuffix("s"), 0)
+    return cues
 
 
 class _PageParser(HTMLParser):
@@ -66,8 +79,11 @@ class _PageParser(HTMLParser):
     def __init__(self, nodes: list[list[int]], texts: list[str]):
         super().__init__()
         self.nodes, self.texts, self.title = nodes, texts, ""
-        self.open: list[tuple[str, bool, bool]] = []
-        self.counts, self.unseen, self.pieces, self.linked = Counter(), 0, [], 0
+        # For each open element: its tag, whether it is a block, whether it hides, and the cues of inline elements.
+        self.open: list[tuple[str, bool, bool, int]] = []
+        self.counts, self.unseen, self.pieces, self.piece_cues, self.linked = Counter(), 0, [], set(), 0
+        # Blocks without any text yet whose id gave them cues: the node, the words of the id, and its other cues.
+        self.anchors: list[tuple[int, list[str], int]] = []
         self.blocks = [(len(nodes), "")]
         self._add(_PAGE, depth=0)
 
@@ -79,13 +95,19 @@ class _PageParser(HTMLParser):
         return number
 
     def _end_run(self) -> None:
+        """Inline elements never break a run. Their names count only if all of its text is within such elements."""
         if self.pieces:
             if text := " ".join("".join(self.pieces).split()):
-                self._add(_TEXT, len(self.blocks), text=text)
-            self.pieces, self.linked = [], 0
+                self._add(_TEXT, len(self.blocks), min(self.piece_cues), text)
+                # An id that spells out the heading below it tells the subject of a section, and not its purpose.
+                for node, words, other_cues in self.anchors:
+                    if words == _words(text):
+                        self.nodes[node][_CUE_FIELD] = other_cues
+                self.anchors.clear()
+            self.pieces, self.piece_cues, self.linked = [], set(), 0
 
     def _pop(self) -> str:
-        tag, is_block, hides = self.open.pop()
+        tag, is_block, hides, _ = self.open.pop()
         self.counts[tag] -= 1
         self.unseen -= hides
         if is_block:
@@ -98,11 +120,12 @@ class _PageParser(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
-        cues, hides = _CUE_OF_TAG.get(tag, 0), tag in _UNSEEN
+        cues, id_words, hides = _CUE_OF_TAG.get(tag, 0), [], tag in _UNSEEN
         for name, value in attrs:
-            if name in ("class", "id", "role"):
-                for word in map(str.lower, _NAME_PART.findall(value or "")):
-                    cues |= _CUE_OF_WORD.get(word) or _CUE_OF_WORD.get(word.removesuffix("s"), 0)
+            if name in ("class", "role"):
+                cues |= _cues_of(_words(value))
+            elif name == "id" and tag not in _HEADINGS and self.blocks[-1][1] not in _HEADINGS:
+                id_words = _words(value)
             hides = hides or name == "hidden" or name == "style" and bool(_HIDING.search(value or ""))
         if tag in _KIND_OF_TAG and not self.unseen:
             while (inner := self.blocks[-1][1]) == "p" or inner in _HEADINGS or inner in _CLOSES.get(tag, ()):
@@ -110,13 +133,21 @@ class _PageParser(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         self.unseen += hides
-        is_block = not self.unseen and (tag in _KIND_OF_TAG or cues > _ARTICLE_CUE)
+        all_cues = cues | _cues_of(id_words)
+        is_block = not self.unseen and (tag in _KIND_OF_TAG or tag not in _INLINE and all_cues > _ARTICLE_CUE)
         if is_block:
             self._end_run()
-            self.blocks.append((self._add(_KIND_OF_TAG.get(tag, _BOX), len(self.blocks), cues), tag))
-        self.open.append((tag, is_block, hides))
+            node = self._add(_KIND_OF_TAG.get(tag, _BOX), len(self.blocks), all_cues | self._inline_cues())
+            self.blocks.append((node, tag))
+            # The last word of a name says what the thing is, so "reader-comments" are comments in any case.
+            if all_cues != cues and not _cues_of(id_words[-1:]):
+                self.anchors.append((node, id_words, cues))
+        self.open.append((tag, is_block, hides, 0 if is_block else all_cues & ~_ARTICLE_CUE | self._inline_cues()))
         self.counts[tag] += 1
 
+    def _inline_cues(self) -> int:
+        return self.open[-1][-1] if self.open else 0
+
     def handle_endtag(self, tag: str) -> None:
         if self.counts[tag]:
             while self._pop() != tag:
@@ -127,6 +158,8 @@ class _PageParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.pieces.append(data)
+            if data.strip():
+                self.piece_cues.add(self._inline_cues())
             self.linked += len(data) if self.counts["a"] else 0
         elif self.counts["title"] and not self.title:
             self.title = " ".join(data.split())

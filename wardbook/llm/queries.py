@@ -11,11 +11,13 @@ from wardbook.llm import (
     clustering,
     decontamination,
     exact_dedup,
+    html_extraction,
     infilling,
     jaccard_join,
     language,
     line_dedup,
     packing,
+    page_examples,
     personal_data,
     personal_data_examples,
     substring_dedup,
@@ -44,6 +46,13 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    model = html_extraction.train(page_examples.starter_table(spark))
+    pages = html_extraction.extract(read(spark, data_dir, "pages"), model)
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model from which a quarter of the documents is held out."""
     documents, held_out = read(spark, data_dir, "documents"), _in_fold(2, 4)
