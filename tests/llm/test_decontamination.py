@@ -25,7 +25,7 @@ def test_the_edit_distance_is_that_of_the_full_table(item, text):
 def test_edited_items_are_found_with_the_target_recall_and_nothing_beyond_the_bound():
     writer = Writer(6)
     items = [writer.text(words) for words in (*range(8, 80, 4), 150, 400)]
-    index = decontamination.BenchmarkIndex(list(range(len(items))), items, 0.05, recall=0.97, min_chars=24)
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items, 0.05, recall=0.97)
 
     def found(edit_rate: float) -> list[bool]:
         planted = [writer.misspelled(item, int(edit_rate * len(item))) for item in items * 15]
@@ -51,12 +51,12 @@ def test_the_screen_passes_every_copy_within_the_bound(monkeypatch, edit_rate):
     monkeypatch.setattr(decontamination, "_SCREENED_AT_ONCE", 1)
     writer = Writer(9)
     items = [writer.text(words) for words in range(8, 60, 3)]
-    index = decontamination.BenchmarkIndex(list(range(len(items))), items, edit_rate, recall=0.97, min_chars=24)
+    index = decontamination.BenchmarkIndex(list(range(len(items))), items, edit_rate, recall=0.97)
     # The misspellings are made up for the test.
     planted = [writer.misspelled(item, int(edit_rate * len(item))) for item in items * 20]
     texts = [writer.text(writer.randrange(3)) + passage + writer.text(writer.randrange(3)) for passage in planted]
     points, offsets = arrays.plain_characters(texts)
-    spans = index.screen.passing(points)
+    spans = index.passing(points)
     for number, item in enumerate(items * 20):
         own = spans[spans[:, 0] == number % len(items), 1:].clip(*offsets[number : number + 2])
         parts = ["".join(map(chr, points[start:stop])) for start, stop in own if start < stop]
@@ -105,21 +105,53 @@ def test_every_document_gets_a_verdict(spark, block_chars):
     assert_rows(found, [(doc_id, True, *rest) for doc_id, *rest in held] + clean)
 
 
-def test_short_items_match_as_whole_words_and_wordless_ones_are_reported(spark):
+def test_short_items_have_the_same_bound_and_wordless_ones_are_reported(spark):
     # The questions and documents are made up for the test.
     items = {1: "Who rules Tupan?", 2: "图潘的首都是哪里？", 3: "who rules tupan", 4: "?!", 5: None}
+    items |= {6: "Where do Tupan owls fly", 7: "Quiz"}
     texts = {
         10: "Who rules Tupan?",
         11: "Quiz: WHO rules\nTupan, and who rules Tupan now?",
-        12: "who rules tupania",
-        13: "anywho rules tupan",
+        12: "who rulez tupan",
+        13: "quizzical: why ruled tupon",
         14: "who rules",
         15: "tupan",
         16: "请问图潘的首都是哪里呢",
+        17: "so where do tupan owlz fly",
     }
     with pytest.warns(UserWarning, match=r"skipped: \[5, 4\]"):
         found = decontamination.benchmark_matches(documents(spark, texts), benchmark(spark, items))
-    assert_rows(found, [(10, 1, 0), (10, 3, 0), (11, 1, 0), (11, 3, 0), (16, 2, 0)])
+    unedited = [(10, 1, 0), (10, 3, 0), (11, 1, 0), (11, 3, 0), (11, 7, 0), (16, 2, 0)]
+    assert_rows(found, [*unedited, (12, 1, 1), (12, 3, 1), (17, 6, 1)])
+
+
+def test_one_typo_is_found_at_every_length_that_allows_one():
+    letters = Writer(11).text(40).replace(" ", "")
+    for length in range(7, 41):
+        index = decontamination.BenchmarkIndex([5], [letters[:length]], 0.15, recall=0.97)
+        assert list(index.matches([f"so {letters[:3]}x{letters[4:length]} it is"])) == [(0, 5, 1)], length
+
+
+@pytest.mark.parametrize("screened", [True, False], ids=["screened", "embedding alone"])
+def test_matches_are_those_of_all_documents_against_all_items(screened):
+    writer = Writer(12)
+    items = [writer.text(words) for words in (2, 3, 4, 6, 9, 14, 20, 28, 40, 55)]
+    planted = [writer.misspelled(item, int(rate * len(item))) for item in items for rate in (0, 0.1, 0.15, 0.15, 0.3)]
+    texts = [" ".join(f"{writer.text(15)} {passage} {writer.text(15)}".split()) for passage in planted]
+    distances = {
+        (text, item): decontamination.edit_distance_within(items[item], texts[text])
+        for text in range(len(texts))
+        for item in range(len(items))
+    }
+    truth = {(*pair, distance) for pair, distance in distances.items() if distance <= 0.15 * len(items[pair[1]])}
+    found = set(decontamination.BenchmarkIndex(list(range(len(items))), items, 0.15, 0.97, screened).matches(texts))
+    assert len(truth) >= 40 and found <= truth and len(found) >= 0.97 * len(truth)
+
+
+def test_without_the_embedding_not_even_an_unedited_item_is_found(monkeypatch):
+    item = Writer(13).text(30)
+    monkeypatch.setattr(decontamination, "_repetitions_for", lambda *_: 0)
+    assert not list(decontamination.BenchmarkIndex([1], [item], 0.15, recall=0.97).matches([item]))
 
 
 def test_empty_tables_give_no_matches(spark):

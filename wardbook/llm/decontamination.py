@@ -5,15 +5,15 @@ by a coin that depends on the step and the character. Two walks that an edit has
 fall back into it, so a small edit distance becomes a small Hamming distance. Sampling a few steps
 gives a locality-sensitive key, which is repeated until a measured recall is reached. Item-sized
 windows of the documents are looked up by these keys, and each hit is verified by exact edit distance.
-A lossless screen goes first: it settles unedited copies, and leaves few windows to embed.
+A lossless screen goes first and leaves few windows to embed. It only rules out, and finds nothing itself.
 """
 
 import math
 import warnings
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,16 @@ _SIZE_STEP = 1.15
 # An item that may hold more edits is indexed in parts, one of which then holds no more.
 _EDITS_PER_WINDOW = 20
 _LONGEST_WINDOW = 1_000
+# A shorter item leaves too little of a window under all its shifts, and goes straight to the exact distance.
+_SHORTEST_EMBEDDED = 3 * _STRIDE
+# Each sampled step tells about four bits, which makes a chance meeting of two windows rare.
+_SAMPLES = 6
 _TRIALS = 300
 _MAX_REPETITIONS = 4_096
 _WALKERS = 1 << 16
 _SCREENED_AT_ONCE = 1 << 15
+# Beyond so many pieces a screen takes fewer characters at once, since each of them meets more pieces.
+_FEW_PIECES = 1 << 16
 # An item and a place share one integer. The place is negative where a text begins in the middle of an item.
 _PLACE_BITS = 36
 _FIRST_PLACE = 1 << 34
@@ -44,6 +50,13 @@ _UNSPACED = np.ravel(
     [(0xE00, 0x10A0), (0x1780, 0x1800), (0x3000, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000)]
 )
 
+# The number of a text and of an item, and the start and stop of a part of that text.
+_Span = tuple[int, int, int, int]
+
+
+def _text(points: np.ndarray) -> str:
+    return points.tobytes().decode("utf-32-le")
+
 
 def edit_distance_within(item: str, text: str) -> int:
     """The least edit distance between ``item`` and any part of ``text`` (Myers's bit-vector algorithm, 1999)."""
@@ -87,11 +100,13 @@ class _Walks:
     factors: np.ndarray
 
     @classmethod
-    def draw(cls, size: int, samples: int, repetitions: int, random: np.random.Generator) -> "_Walks":
-        coins = random.integers(0, 1 << 63, (2 * size, repetitions)) << 1
-        factors = np.zeros_like(coins)
-        for column in factors.T:
-            column[random.integers(0, 2 * size, samples)] = random.integers(1, 1 << 63, samples)
+    def draw(cls, size: int, repetitions: range) -> "_Walks":
+        """Each repetition follows from its number, so a task needs to be told only how many there are."""
+        coins, factors = np.zeros((2, 2 * size, len(repetitions)), np.int64)
+        for column, repetition in enumerate(repetitions):
+            random = np.random.default_rng([size, repetition])
+            coins[:, column] = random.integers(0, 1 << 63, 2 * size) << 1
+            factors[random.integers(0, 2 * size, _SAMPLES), column] = random.integers(1, 1 << 63, _SAMPLES)
         return cls(coins, factors)
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
@@ -106,22 +121,31 @@ class _Walks:
             at += coins >> seen & 1
         return keys
 
-    @classmethod
-    def reaching(cls, recall: float, windows: np.ndarray, edits: int) -> "_Walks":
-        """As many repetitions as it takes to find ``recall`` of some copies of ``windows`` with random edits."""
-        size, random = windows.shape[1] - 1, np.random.default_rng(0)
-        originals = windows[random.integers(0, len(windows), _TRIALS)]
-        copies = np.array([_edited(window[:-1].tolist(), edits, random) for window in originals], np.uint8)
-        # Each sampled character tells about four bits, so chance meetings stay rare however many items there are.
-        samples, repetitions = 4 + math.ceil(math.log(len(windows), 16)), 16
-        while repetitions <= _MAX_REPETITIONS:
-            walks = cls.draw(size, samples, repetitions, random)
-            found = np.logical_or.accumulate(walks.keys(originals) == walks.keys(copies)).mean(axis=1)
-            if found[-1] >= recall:
-                needed = np.argmax(found >= recall) + 1
-                return cls(walks.coins[:, :needed], walks.factors[:, :needed])
-            repetitions *= 2
-        raise ValueError(f"{_MAX_REPETITIONS} repetitions do not reach a recall of {recall}")
+    def meetings(self, asking: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The numbers of an ``asking`` and an ``indexed`` window that share a key in some repetition."""
+        step = _WALKERS // max(self.coins.shape[1], 16)
+        keys = np.hstack([self.keys(indexed[first : first + step]) for first in range(0, len(indexed), step)]).ravel()
+        order = np.argsort(keys)
+        keys, owners = keys[order], order % len(indexed)
+        for first in range(0, len(asking), step):
+            sought = self.keys(asking[first : first + step])
+            low = np.searchsorted(keys, sought.ravel())
+            counts = np.searchsorted(keys, sought.ravel(), "right") - low
+            askers = first + np.repeat(np.arange(sought.size) % sought.shape[1], counts)
+            yield from set(zip(askers.tolist(), owners[arrays.ranges(low, counts)].tolist(), strict=True))
+
+
+def _repetitions_for(recall: float, originals: np.ndarray, edits: int) -> int:
+    """How many repetitions it takes to find ``recall`` of some windows again after random edits."""
+    size, random = originals.shape[1] - 1, np.random.default_rng(0)
+    copies = np.array([_edited(window[:-1].tolist(), edits, random) for window in originals], np.uint8)
+    missed, repetitions = np.arange(len(originals)), 0
+    while len(missed) > (1 - recall) * len(originals):
+        if repetitions >= _MAX_REPETITIONS:
+            raise ValueError(f"{repetitions} repetitions do not reach a recall of {recall}")
+        walks = _Walks.draw(size, range(repetitions, repetitions := repetitions + 8 + repetitions // 2))
+        missed = missed[(walks.keys(originals[missed]) != walks.keys(copies[missed])).all(axis=0)]
+    return repetitions
 
 
 def _edited(symbols: list[int], edits: int, random: np.random.Generator) -> list[int]:
@@ -132,25 +156,21 @@ def _edited(symbols: list[int], edits: int, random: np.random.Generator) -> list
 
 
 @dataclass(frozen=True)
-class _Table:
-    """The sorted keys of all item windows of one size, each with its window's place among the items' characters."""
+class _Family:
+    """The items whose windows have one ``size``, each with the ``places`` at which its windows start."""
 
     size: int
-    edits: int
-    walks: _Walks
-    keys: np.ndarray
-    places: np.ndarray
-
-    def look_up(self, points: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Pairs of the start of a text's window and the place of an item's window that share a key."""
-        step = _WALKERS // max(self.walks.coins.shape[1], 16)
-        for first in range(0, len(starts), step):
-            some = starts[first : first + step]
-            keys = self.walks.keys(_windows(points, some, limits[first : first + step], self.size)).ravel()
-            low = np.searchsorted(self.keys, keys)
-            counts = np.searchsorted(self.keys, keys, "right") - low
-            asking = np.repeat(np.resize(some, len(keys)), counts)
-            yield from set(zip(asking.tolist(), self.places[arrays.ranges(low, counts)].tolist(), strict=True))
+    repetitions: int
+    places: dict[int, np.ndarray]
+
+    @cached_property
+    def first_walk(self) -> _Walks:
+        """One repetition is enough for an unedited copy, so the others are tried only on what it leaves."""
+        return _Walks.draw(self.size, range(self.repetitions)[:1])
+
+    @cached_property
+    def other_walks(self) -> _Walks:
+        return _Walks.draw(self.size, range(1, self.repetitions))
 
 
 class _Screen:
@@ -160,11 +180,8 @@ class _Screen:
     ``k`` edits holds all but ``k`` of them, at shifts within ``k`` of each other, and no match is passed over.
     """
 
-    def __init__(self, points: np.ndarray, offsets: np.ndarray, items: np.ndarray, allowed: np.ndarray, rate: float):
-        lengths = np.diff(offsets) - 2
-        # Pieces are so short that about a quarter of them, and at least one of each item, must be left whole.
-        gram = int(np.clip(0.75 / (rate + 1e-9) + 0.01, 2, 12))
-        self.gram = int((lengths[items] // (allowed[items] + 1)).min(initial=gram))
+    def __init__(self, points: np.ndarray, offsets: np.ndarray, items: np.ndarray, allowed: np.ndarray, gram: int):
+        self.gram, lengths = gram, np.diff(offsets) - 2
         self.allowed, self.needed, self.longest = allowed, lengths // self.gram - allowed, lengths + allowed
         counts = lengths[items] // self.gram
         owners, shifts = np.repeat(items, counts), 1 + self.gram * arrays.ranges(np.zeros_like(counts), counts)
@@ -185,7 +202,8 @@ class _Screen:
 
     def passing(self, points: np.ndarray) -> np.ndarray:
         """Rows of an item and the start and stop of a span. Every copy of an item lies within one of its spans."""
-        step, passed = max(_SCREENED_AT_ONCE, self.reach), [np.zeros(0, np.int64)]
+        step = max(_SCREENED_AT_ONCE // (1 + len(self.origins) // _FEW_PIECES), self.reach)
+        passed = [np.zeros(0, np.int64)]
         for first in range(0, len(points), step):
             slots = self._slots(points[first : first + step + self.reach])
             at = np.flatnonzero(self.used.take(slots))
@@ -203,7 +221,7 @@ class _Screen:
 
 
 class _Phrases:
-    """Items too short for windows, which are sought unedited and as whole words.
+    """Items of a few letters, to which the bound allows no edit. Inside another word they would be no quotation.
 
     A word may end at a space, and on either side of any character of a script that is written without spaces.
     """
@@ -229,91 +247,111 @@ class _Phrases:
 
 
 class BenchmarkIndex:
-    """The keys of some benchmark items, and a screen that spares most windows the embedding."""
+    """Some benchmark items, ready to be sought in texts.
 
-    def __init__(self, item_ids: list[int], texts: list[str], max_edit_rate: float, recall: float, min_chars: int):
+    It holds little more than their characters. Screens and keys are made by the task that needs them. Unless it is
+    ``screened``, every window of every text is embedded and looked up among the windows of all items.
+    """
+
+    def __init__(
+        self, item_ids: list[int], texts: list[str], max_edit_rate: float, recall: float, screened: bool = True
+    ):
         points, self.offsets = arrays.plain_characters(texts)
-        self.item_ids, self.content = item_ids, points.tobytes().decode("utf-32-le")
+        self.item_ids, self.content, self.screened = item_ids, _text(points), screened
         lengths = np.diff(self.offsets) - 2
-        self.allowed = np.floor(lengths * max_edit_rate + 1e-9).astype(int)
-        indexed = np.flatnonzero(lengths >= min_chars)
-        self.screen = _Screen(points, self.offsets, indexed, self.allowed, max_edit_rate)
-        self.phrases = _Phrases(points, self.offsets, np.flatnonzero((lengths > 0) & (lengths < min_chars)))
+        self.allowed = np.floor(lengths.clip(0) * max_edit_rate + 1e-9).astype(int)
         self.wordless_ids = [item_ids[item] for item in np.flatnonzero(lengths <= 0)]
+        is_phrase, is_embedded = (lengths < _STRIDE) & (self.allowed == 0), lengths >= _SHORTEST_EMBEDDED
+        self.phrases = _Phrases(points, self.offsets, np.flatnonzero(is_phrase & (lengths > 0)))
+        # Pieces are so short that about a quarter of them, and at least one of each item, must be left whole.
+        grams = np.minimum(int(np.clip(0.75 / (max_edit_rate + 1e-9) + 0.01, 2, 12)), lengths // (self.allowed + 1))
+        self.grams, self.is_embedded = grams * (~is_phrase & (screened | ~is_embedded)), is_embedded
 
-        by_size = defaultdict(list)
-        for item in indexed.tolist():
+        places, edits = defaultdict(dict), defaultdict(int)
+        for item in np.flatnonzero(is_embedded).tolist():
             parts = 1 + max(self.allowed[item] // (_EDITS_PER_WINDOW + 1), lengths[item] // _LONGEST_WINDOW)
             part = lengths[item] // parts
             size = int(_SIZE_STEP ** int(math.log(part - _STRIDE + 1, _SIZE_STEP)))
-            starts = self.offsets[item] + 1 + np.add.outer(np.arange(parts) * part, np.arange(_STRIDE)).ravel()
-            by_size[size].append((item, starts, self.allowed[item] // parts))
-
-        self.tables: list[_Table] = []
-        self.table_of = np.full(len(texts), -1)
-        for size, members in sorted(by_size.items()):
-            items, starts, edits = zip(*members, strict=True)
-            self.table_of[list(items)] = len(self.tables)
-            self.tables.append(self._table(points, np.concatenate(starts), size, max(edits), recall))
-
-    @staticmethod
-    def _table(points: np.ndarray, starts: np.ndarray, size: int, edits: int, recall: float) -> _Table:
-        groups = np.array_split(starts, len(starts) // 1_000 + 1)
-        windows = [_windows(points, some, some + size, size) for some in groups]
-        walks = _Walks.reaching(recall, np.vstack(windows), edits)
-        keys = np.hstack([walks.keys(some) for some in windows]).ravel()
-        order = np.argsort(keys)
-        return _Table(size, edits, walks, keys[order], starts[order % len(starts)].astype(np.int32))
+            places[size][item] = self.offsets[item] + 1 + np.add.outer(np.arange(parts) * part, range(_STRIDE)).ravel()
+            edits[size] = max(edits[size], self.allowed[item] // parts)
+        self.families = []
+        for size, own in places.items():
+            trials = np.random.default_rng(0).choice(np.concatenate(list(own.values())), _TRIALS)
+            repetitions = _repetitions_for(recall, _windows(points, trials, trials + size, size), edits[size])
+            self.families.append(_Family(size, repetitions, own))
+
+    @cached_property
+    def points(self) -> np.ndarray:
+        return arrays.code_points([self.content])[0]
+
+    @cached_property
+    def screens(self) -> list[_Screen]:
+        grams = np.unique(self.grams[self.grams > 0]).tolist()
+        return [_Screen(self.points, self.offsets, np.flatnonzero(self.grams == q), self.allowed, q) for q in grams]
+
+    def passing(self, points: np.ndarray) -> np.ndarray:
+        """What ``_Screen.passing`` gives, for all items that have a screen."""
+        return np.vstack([np.zeros((0, 3), np.int64), *(screen.passing(points) for screen in self.screens)])
+
+    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
+        """The number of a text, the id of an item that it holds, and their edit distance."""
+        points, offsets = arrays.plain_characters(texts)
+        distances = dict.fromkeys(self.phrases.held(points, offsets), 0)
+
+        def verify(spans: Iterable[_Span]) -> None:
+            for text, item, start, stop in spans:
+                wanted, part = self._item(item), _text(points[start:stop])
+                distance = 0 if wanted in part else edit_distance_within(wanted, part)
+                if distance <= distances.get((text, item), self.allowed[item]):
+                    distances[text, item] = distance
+
+        suspects = list(self._suspects(points, offsets))
+        verify(span for span in suspects if not self.is_embedded[span[1]])
+        for family in self.families:
+            if self.screened:
+                own = [span for span in suspects if span[1] in family.places]
+            else:
+                own = [(text, item, *offsets[text : text + 2]) for text in range(len(texts)) for item in family.places]
+            if own:
+                verify(self._located(points, offsets, own, family, family.first_walk))
+            if own := [span for span in own if distances.get(span[:2]) != 0]:
+                verify(self._located(points, offsets, own, family, family.other_walks))
+        return ((text, self.item_ids[item], distance) for (text, item), distance in distances.items())
 
     def _item(self, item: int) -> str:
         return self.content[self.offsets[item] + 1 : self.offsets[item + 1] - 1]
 
-    def _screened(self, points: np.ndarray, offsets: np.ndarray) -> tuple[set[tuple[int, int]], np.ndarray]:
-        """Pairs of a text and an item that it holds unedited, and rows ``text, item, start, stop`` still in doubt."""
-        unedited, doubtful = set(), []
-        for item, start, stop in self.screen.passing(points).tolist():
-            wanted = self._item(item)
+    def _suspects(self, points: np.ndarray, offsets: np.ndarray) -> Iterator[_Span]:
+        """The spans that neither the screens nor a count of trigrams can rule out."""
+        for item, start, stop in self.passing(points).tolist():
             for text in range(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(stop)):
                 low, high = max(start, offsets[text]), min(stop, offsets[text + 1])
-                part = points[low:high].tobytes().decode("utf-32-le")
-                if wanted in part:
-                    unedited.add((text, item))
-                elif _missing_trigrams(wanted, part) <= 3 * self.allowed[item]:
-                    doubtful.append((text, item, low, high))
-        return unedited, np.array([row for row in doubtful if row[:2] not in unedited], np.int64).reshape(-1, 4)
-
-    @staticmethod
-    def _worth_embedding(table: _Table, spans: np.ndarray) -> np.ndarray:
-        """The starts of the windows that may line up with an item in one of the spans that passed the screen."""
-        starts, stops = spans.T
-        starts, stops = arrays.merge_spans(starts, (stops - table.size + _STRIDE).clip(starts + _STRIDE, stops))
-        return arrays.ranges(starts, stops - starts)
-
-    def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int]]:
-        """The number of a text, the id of an item that it holds, and their edit distance."""
-        points, offsets = arrays.plain_characters(texts)
-        unedited, doubtful = self._screened(points, offsets)
-        unedited.update(self.phrases.held(points, offsets))
-        yield from ((text, self.item_ids[item], 0) for text, item in unedited)
-
-        suspects, guesses = set(map(tuple, doubtful[:, :2].tolist())), defaultdict(list)
-        for number, table in enumerate(self.tables):
-            starts = self._worth_embedding(table, doubtful[self.table_of[doubtful[:, 1]] == number, 2:])
-            owners = np.searchsorted(offsets, starts, "right") - 1
-            aligned = (starts - offsets[owners]) % _STRIDE == 0
-            for start, place in table.look_up(points, starts[aligned], offsets[owners[aligned] + 1]):
-                text, item = offsets.searchsorted(start, "right") - 1, self.offsets.searchsorted(place, "right") - 1
-                if (text, item) in suspects:
-                    guesses[text, item].append(start - (place - self.offsets[item]))
-
-        for (text, item), starts in guesses.items():
-            wanted = self._item(item)
-            slack = 2 * self.allowed[item] + 2 * _STRIDE
-            spans = np.add.outer([-slack, len(wanted) + slack], starts).clip(offsets[text], offsets[text + 1])
-            found = [points[low:high].tobytes().decode("utf-32-le") for low, high in zip(*arrays.merge_spans(*spans))]
-            distance = min(0 if wanted in part else edit_distance_within(wanted, part) for part in found)
-            if distance <= self.allowed[item]:
-                yield int(text), self.item_ids[item], distance
+                if _missing_trigrams(self._item(item), _text(points[low:high])) <= 3 * self.allowed[item]:
+                    yield text, item, low, high
+
+    def _located(
+        self, points: np.ndarray, offsets: np.ndarray, suspects: list[_Span], family: _Family, walks: _Walks
+    ) -> Iterator[_Span]:
+        """The spans in which an item would lie, going by the suspects' windows that share a key with one of its own."""
+        _, items, starts, stops = np.array(suspects).T
+        starts, stops = arrays.merge_spans(starts, (stops - family.size + _STRIDE).clip(starts + _STRIDE, stops))
+        starts = arrays.ranges(starts, stops - starts)
+        texts = offsets.searchsorted(starts, "right") - 1
+        aligned = (starts - offsets[texts]) % _STRIDE == 0
+        starts, texts = starts[aligned], texts[aligned]
+        places = np.concatenate([family.places[item] for item in np.unique(items)])
+        items = self.offsets.searchsorted(places, "right") - 1
+
+        asking = _windows(points, starts, offsets[texts + 1], family.size)
+        guesses = {span[:2]: [] for span in suspects}
+        for asker, held in walks.meetings(asking, _windows(self.points, places, places + family.size, family.size)):
+            guesses.get((texts[asker], items[held]), []).append(starts[asker] - places[held])
+        for (text, item), shifts in guesses.items():
+            if shifts:
+                slack = 2 * self.allowed[item] + 2 * _STRIDE
+                around = np.add.outer(self.offsets[item : item + 2] + [-slack, slack], shifts)
+                spans = arrays.merge_spans(*around.clip(offsets[text], offsets[text + 1]))
+                yield from ((text, item, start, stop) for start, stop in zip(*spans, strict=True))
 
 
 def benchmark_matches(
@@ -321,8 +359,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     max_edit_rate: float = 0.15,
     recall: float = 0.97,
-    min_chars: int = 24,
-    block_chars: int = 1_000_000,
+    block_chars: int = 8_000_000,
 ) -> DataFrame:
     """The items (``item_id, text``) that documents hold, as ``doc_id, item_id, distance``.
 
@@ -331,13 +368,13 @@ def benchmark_matches(
     item. Unedited items are always found, and those at the bound with probability ``recall`` or more.
     The default allows for a word or two changed in a sentence, or a quote that lacks a tenth of it.
 
-    Items shorter than ``min_chars`` could turn up by chance if edited, and match only unedited and as whole
-    words. Items that are null or have no letter or digit are named in a warning, and match nothing; nor
-    does a null or empty document. An item without an id is reported under a null id. Items are
-    indexed and broadcast in blocks of ``block_chars``, each of which is one pass over the documents.
+    The bound is the same at every length. An item of so few letters that it allows no edit must stand as
+    whole words. Items that are null or have no letter or digit are named in a warning, and match nothing;
+    nor does a null or empty document. An item without an id is reported under a null id. Tasks are sent
+    the items' text in blocks of ``block_chars``, each of which is one pass over the documents.
     """
-    if not 0 <= max_edit_rate <= 0.25 or min_chars < 2 * _STRIDE:
-        raise ValueError(f"the edit rate must be from 0 to 0.25, and min_chars at least {2 * _STRIDE}")
+    if not 0 <= max_edit_rate <= 0.25 or not 0 < recall < 1:
+        raise ValueError("the edit rate must be from 0 to 0.25, and the recall between 0 and 1")
     texts = documents_of(documents)
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "coalesce(string(text), '') AS text", "0 AS whole")
     sized = running(items.distinct(), ["whole"], ["item_id", "text"], {"before": sum_before(F.length("text"))})
@@ -347,7 +384,7 @@ def benchmark_matches(
     def search(block: int) -> DataFrame:
         own = items.where(F.col("block") == block).toArrow().sort_by([("text", "ascending"), ("item_id", "ascending")])
         ids, passages = own["item_id"].to_pylist(), arrays.strings(own["text"])
-        index = BenchmarkIndex(ids, passages, max_edit_rate, recall, min_chars)
+        index = BenchmarkIndex(ids, passages, max_edit_rate, recall)
         if index.wordless_ids:
             warnings.warn(f"benchmark items without a letter or digit are skipped: {index.wordless_ids}", stacklevel=2)
 
