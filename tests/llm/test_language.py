@@ -1,3 +1,6 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +57,45 @@ def test_document_frequencies_count_every_text_once(spark):
     assert np.unique(np.round(4 / np.exp(idf - 1) - 1)).tolist() == [0, 1, 2, 3]
 
 
+def test_vectors_have_the_weights_of_plain_tf_idf(spark):
+    texts = ["Abab ab!", "ba", "C, ab"]
+    padded = [" abab ab ", " ba ", " c ab "]
+    counts = [Counter(text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)) for text in padded]
+    corpus = documents(spark, enumerate(texts))
+    _, values, offsets = language._tf_idf(texts, language.inverse_document_frequencies(corpus))
+    for own, found in zip(counts, np.split(values, offsets[1:-1]), strict=True):
+        idf = {gram: 1 + math.log(4 / (1 + sum(gram in other for other in counts))) for gram in own}
+        plain = np.array([(1 + math.log(count)) * idf[gram] for gram, count in own.items()])
+        assert np.sort(found) == pytest.approx(np.sort(plain) / np.linalg.norm(plain), rel=1e-5)
+
+
+def test_the_weights_follow_the_regularised_leader_step_by_step():
+    # Together these make one batch, and so one step in each epoch.
+    texts, labels = ["ab ab", "ba", "cc a", "c"] * 8, np.array([0, 1, 2, 2] * 8)
+    settings, idf = language.Ftrl(l1=0.8, epochs=6), np.ones(language._FEATURES, np.float32)
+    grams, values, offsets = language._tf_idf(texts, idf)
+    used, column = np.unique(grams, return_inverse=True)
+    vectors = np.zeros((len(texts), len(used)))
+    vectors[np.repeat(range(len(texts)), np.diff(offsets)), column] = values
+
+    # Each step minimises all linear losses so far, the penalties, and a pull towards each earlier step.
+    weights, gradients, anchors, strengths = np.zeros((3, len(used))), [], [], [0]
+    for _ in range(settings.epochs):
+        odds = np.exp(weights @ vectors.T)
+        gradients.append((odds / odds.sum(axis=0) - np.eye(3)[:, labels]) @ vectors)
+        strengths.append(np.sqrt(sum(gradient**2 for gradient in gradients)) / settings.alpha)
+        anchors.append((strengths[-1] - strengths[-2]) * weights)
+        slope, curvature = sum(gradients) - sum(anchors), strengths[-1] + settings.beta / settings.alpha + settings.l2
+        weights = (slope.clip(-settings.l1, settings.l1) - slope) / curvature
+    assert (weights == 0).any() and settings.fit(texts, labels, 3, idf)[:, used] == pytest.approx(weights, abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    undecided = language.LanguageModel(model.languages, model.idf, 0 * model.weights)
+    found = language.identify(documents(spark, {1: "word"}), undecided).first()
+    assert (found.lang_pred, found.score) == ("greek", pytest.approx(1 / 3))
+
+
 def test_calibration_recovers_the_temperature_behind_the_labels():
     random = np.random.default_rng(0)
     margins = random.normal(0, 6, (3, 20_000))

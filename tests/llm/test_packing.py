@@ -23,6 +23,23 @@ def test_patterns_hold_every_length_once_and_leave_at_most_one_pack_half_empty(h
     assert sum(count for pattern, count in patterns if sum(pattern) <= 32) <= 1
 
 
+@settings(max_examples=300)
+@given(st.lists(st.integers(1, 20), max_size=60))
+def test_the_histogram_gives_the_packs_of_placing_piece_by_piece(lengths):
+    packs, waiting = [], sorted(lengths, reverse=True)
+    while waiting:
+        length = waiting.pop(0)
+        shortest = min(packs, key=lambda pack: (sum(pack), pack), default=None)
+        if shortest is not None and sum(shortest) + length <= 20:
+            shortest.append(length)
+            continue
+        packs.append([length])
+        while waiting[:1] == [length] and sum(packs[-1]) + length <= 20:
+            packs[-1].append(waiting.pop(0))
+    patterns = packing.shortest_pack_first(Counter(lengths), 20)
+    assert sorted(list(pattern) for pattern, count in patterns for _ in range(count)) == sorted(packs)
+
+
 def test_a_length_goes_to_the_shortest_pack():
     assert sorted(packing.shortest_pack_first({8: 2, 6: 1, 2: 1}, 10)) == [((6, 2), 1), ((8,), 2)]
 
