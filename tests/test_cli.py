@@ -1,5 +1,6 @@
 """The command line, on the site that is worked out by hand."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -100,3 +101,42 @@ def test_only_tables_in_the_catalog_are_copied(command):
 def test_each_job_writes_its_table(command, warehouse, line, written):
     assert command(line) == 0
     assert any(Path(warehouse.folder.path, written).rglob("*.parquet"))
+
+
+def test_sites_and_schemas_are_described_in_files(spark, command, tmp_path):
+    assert command("land reports --source {source} --into {tmp}/landed") == 0
+    (tmp_path / "sites.json").write_text(json.dumps({"north": {"place": f"{tmp_path}/landed"}}))
+    assert command("load-sites {site} --sites {tmp}/sites.json --as-of 2024-01-15") == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/store/site_stats").select("site", "total_visits"), [("north", 4)])
+
+    schemas = {"schemas": {"north": {"place": f"{tmp_path}/landed", "tables": {"lab": "requisitions"}}}}
+    (tmp_path / "schemas.json").write_text(json.dumps(schemas))
+    listing = [SITE["sync_catalog"][0] | {"table_name": "north.lab"}]
+    options = "--source {tmp}/schemas.json --catalog {source} --warehouse {tmp}/store --as-of 2024-01-15 --staging csv"
+    assert command(f"replicate {options}", sync_catalog=listing) == 0
+    assert spark.read.parquet(f"{tmp_path}/store/targets/secondary/north.lab").count() == 2
+
+
+def test_stores_are_filled_and_asked(spark, command, warehouse, tmp_path):
+    command("load-store first {site} --buckets 2")
+    command("store-report {site} --as-of 2024-01-15 --facility 1 --output {tmp}/report")
+    assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(12, 2023, 1, "North", 4, 4, 2, 50)])
+    command("summarise-contacts {site} --days 2023-12-02..2023-12-07")
+    command("patients-served --warehouse {tmp}/store --days 2023-12-07 --output {tmp}/served")
+    assert spark.read.parquet(f"{tmp_path}/served").where("level = 'network'").first().inpatients == 2
+    command("start-upkeep {site} --as-of 2024-01-15")
+    write_tables(tmp_path / "gone", visits=SITE["visits"][:1])
+    command("apply-changes monday {site} --removed {tmp}/gone --as-of 2024-01-15")
+    assert warehouse.statistics.read().first().total_visits == 3
+
+
+def test_targets_are_polled_repaired_and_pseudonymised(spark, command, tmp_path, capsys):
+    far = "{site} --target far={tmp}/far"
+    assert command(f"poll {far} --as-of 2024-01-15 --delay 4.5", sync_catalog=SITE["sync_catalog"][:1]) == 0
+    assert command(f"repair requisitions {far}", requisitions=SITE["requisitions"][2:]) == 0
+    assert "far: 1 rows added, 2 removed" in capsys.readouterr().out
+    assert command(f"replicate-evolving visits {far}") == 0
+    assert spark.read.parquet(f"{tmp_path}/far/visits").count() == len(SITE["visits"])
+    (tmp_path / "secret").write_text("made up for the test\n")
+    assert command("pseudonymise {site} --target dev={tmp}/dev --secret-file {tmp}/secret") == 0
+    assert "patient_key" in spark.read.parquet(f"{tmp_path}/dev/admissions").columns

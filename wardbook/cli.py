@@ -1,40 +1,62 @@
 """The command line: run a job against a site's warehouse, or evaluate a named query.
 
 A place is a folder, or ``db:NAME`` for the database that the Spark settings
-``spark.wardbook.connection.NAME.*`` describe. The exit status is 1 if any job or load failed.
+``spark.wardbook.connection.NAME.*`` describe. A source may also be a file ``*.json`` that describes one, with the
+site's own names, schemas or folder layouts. The exit status is 1 if any job or load failed.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property, partial
+from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wardbook.codes import FAILED
-from wardbook.functions.periods import MINUTE, month_start, run_clock
-from wardbook.jobs import compaction, maintenance, monthly, onboarding, replication, snapshots
+from wardbook.functions.periods import MINUTE, Period, month_start, run_clock
+from wardbook.jobs import (
+    compaction,
+    evolution,
+    landing,
+    maintenance,
+    monthly,
+    onboarding,
+    pseudonyms,
+    replication,
+    resync,
+    sites,
+    snapshots,
+    upkeep,
+)
 from wardbook.jobs.audit import AuditLog
 from wardbook.jobs.catch_up import CatchUpCopy
+from wardbook.jobs.contacts import ContactSummaries
 from wardbook.jobs.intake import AdmissionIntake, DocumentIntake
 from wardbook.jobs.nightly import JobResult, run_nightly
 from wardbook.jobs.purge import PatientPurge
+from wardbook.jobs.reporting_store import ReportingStore
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.queries import named_queries
+from wardbook.schemas import ACTIVITY_TABLES, ENTRY_TIME
 from wardbook.session import build_session, local_session
-from wardbook.sources.database import Database, DatabaseSource, DatabaseTable
+from wardbook.sources.configured import database_at, described_source
+from wardbook.sources.database import DatabaseTable
 from wardbook.sources.folders import Folder
 from wardbook.sources.scratch import discard_scratch
 from wardbook.sources.source import ParquetSource, Source
+from wardbook.sources.staging import stage_as_csv, stage_as_parquet
 from wardbook.sources.statistics import DatabaseStatistics, Statistics
 from wardbook.sources.targets import DatabaseTarget, FolderTarget, Target
 from wardbook.streaming import feeds, indicators, stays
+from wardbook.streaming.polling import CatalogPolling
 
 LOADS = {"outpatient": monthly.OUTPATIENT_LOAD, "inpatient": monthly.INPATIENT_LOAD, "lab": monthly.LAB_LOAD}
 
@@ -49,7 +71,10 @@ STREAMS = {
     "audit": feeds.AuditRouting,
 }
 
-Outcomes = Sequence[JobResult | replication.Load | onboarding.Copy]
+LAYOUTS = {"reports": landing.FOR_REPORTS, "replication": landing.FOR_REPLICATION}
+STAGINGS = {"parquet": stage_as_parquet, "csv": stage_as_csv}
+
+Outcomes = Sequence[JobResult | replication.Load | onboarding.Copy | sites.SiteLoad]
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -63,6 +88,11 @@ def _minutes(text: str) -> timedelta:
     return float(text) * MINUTE
 
 
+def _days(text: str) -> Period:
+    first, _, last = text.partition("..")
+    return Period(run_clock(first).date(), run_clock(last or first).date())
+
+
 OPTIONS = {
     "--source": {"required": True, "metavar": "PLACE", "help": "where the source tables are"},
     "--split": {
@@ -94,6 +124,19 @@ OPTIONS = {
     "--last-month": {"type": run_clock, "metavar": "DATE", "help": "a day of the last month (default: last month)"},
     "--every": {"type": _minutes, "metavar": "MINUTES", "help": "keep running (default: stop when caught up)"},
     "--output": {"metavar": "FOLDER", "help": "a new folder for the result as Parquet (default: show some rows)"},
+    "--staging": {"choices": STAGINGS, "default": "parquet", "help": "the format in which slices are staged"},
+    "--into": {"required": True, "metavar": "FOLDER", "help": "the folder of the new source"},
+    "--sites": {"required": True, "type": Path, "metavar": "FILE", "help": "JSON that describes each site's source"},
+    "--days": {"type": _days, "metavar": "FIRST[..LAST]", "help": "only these days (default: all)"},
+    "--buckets": {"type": int, "help": "how many a new store has (default: as many as a shuffle has parts)"},
+    "--removed": {"metavar": "FOLDER", "help": "the removed rows, as <table>.parquet"},
+    "--added": {"metavar": "FOLDER", "help": "the added rows, as <table>.parquet"},
+    "--until": {"type": run_clock, "metavar": "TIME", "help": "leave rows entered later to the job that copies them"},
+    "--delay": {"type": _minutes, "default": timedelta(0), "metavar": "MINUTES", "help": "how long rows take to show"},
+    "--secret-file": {"required": True, "type": Path, "metavar": "FILE", "help": "holds the secret of the pseudonyms"},
+    "layout": {"choices": LAYOUTS, "help": "the jobs that are to read the new source"},
+    "batch": {"help": "a name for these rows; a name that has been seen is not taken again"},
+    "tables": {"nargs": "+", "metavar": "TABLE", "help": "the names of source tables"},
     "report": {"choices": LOADS},
     "stream": {"choices": STREAMS},
     "table": {"help": "the name of a source table"},
@@ -123,14 +166,14 @@ class Site:
     def audit_log(self, place: str | None) -> AuditLog | None:
         if place is None:
             return None
-        database = self._database(place)
+        database = database_at(self.spark, place)
         return AuditLog.in_database(database) if database else AuditLog.in_folder(Folder(self.spark, place))
 
     @cached_property
     def statistics(self) -> Statistics:
         if self.options.statistics is None:
             return self.warehouse.statistics
-        if database := self._database(self.options.statistics):
+        if database := database_at(self.spark, self.options.statistics):
             return DatabaseStatistics(DatabaseTable(database, "facility_stats"))
         raise SystemExit("--statistics must name a database")
 
@@ -153,17 +196,14 @@ class Site:
         return entry
 
     def _source(self, place: str) -> Source:
-        if database := self._database(place):
-            return DatabaseSource(database, dict(self.options.split or []))
-        return ParquetSource(self.spark, place)
+        if place.endswith(".json"):
+            return described_source(self.spark, json.loads(Path(place).read_text()))
+        return described_source(self.spark, {"place": place, "split": dict(self.options.split or [])})
 
     def _target(self, name: str, place: str) -> Target:
-        database = self._database(place)
+        database = database_at(self.spark, place)
         return DatabaseTarget(name, database) if database else FolderTarget(name, Folder(self.spark, place))
 
-    def _database(self, place: str) -> Database | None:
-        return Database.named(self.spark, place.removeprefix("db:")) if place.startswith("db:") else None
-
 
 def nightly(site: Site, options: argparse.Namespace) -> Outcomes:
     """Run the three monthly loads and replication; start it again on the same day to resume."""
@@ -207,9 +247,99 @@ def close_months(site: Site, options: argparse.Namespace) -> None:
 
 def replicate(site: Site, options: argparse.Namespace) -> Outcomes:
     """Copy the recent rows of every catalog table to the targets."""
-    return replication.replicate(
-        site.source, site.warehouse, site.targets, options.as_of, options.lookback, options.tables, site.catalog
-    )
+    window, staging = (options.as_of, options.lookback), STAGINGS[options.staging]
+    places = site.source, site.warehouse, site.targets
+    return replication.replicate(*places, *window, options.tables, site.catalog, staging)
+
+
+def replicate_evolving(site: Site, options: argparse.Namespace) -> Outcomes:
+    """Copy the new rows of tables whose columns may have been added to or widened."""
+    copy = partial(evolution.replicate_evolving, site.source, site.warehouse, as_of=run_clock(options.as_of))
+    return [done for target in site.targets for done in copy(target, options.tables)]
+
+
+def poll(site: Site, options: argparse.Namespace) -> Outcomes | None:
+    """Copy each catalog table from its stored position in entry time."""
+    polling = CatalogPolling(site.source, site.warehouse, site.targets, options.tables, site.catalog)
+    if options.every is None:
+        return polling.poll(run_clock(options.as_of) - options.delay)
+    for running in polling.follow(options.every, options.delay):
+        running.awaitTermination()
+    return None
+
+
+def repair(site: Site, options: argparse.Namespace) -> None:
+    """Find and mend all differences between a catalog table and its copy in each folder target."""
+    entry, as_of = site.catalog_entry(options.table), run_clock(options.as_of)
+    rows = replication.as_delivered(entry.rows, entry.column_names)
+    time_column = dict(zip(map(str.lower, entry.rows.columns), entry.column_names, strict=True))[ENTRY_TIME]
+    for target in site.targets:
+        if not isinstance(target, FolderTarget):
+            raise SystemExit(f"{target.name} is a database, whose rows cannot be repaired without a key")
+        copy, name = target.table(entry.table_name, rows.schema), f"{target.name}_{entry.table_name}"
+        done = resync.resync(rows, copy, site.warehouse, name, as_of, time_column, options.until)
+        print(f"{target.name}: {done.rows_added} rows added, {done.rows_removed} removed")
+
+
+def pseudonymise(site: Site, options: argparse.Namespace) -> Outcomes:
+    """Copy the patient tables to development targets, under pseudonyms and without names, addresses or notes."""
+    if not options.target:
+        raise SystemExit("name a --target, as the default ones hold real data")
+    copy = partial(pseudonyms.copy_pseudonymised, site.source, site.warehouse)
+    return [done for target in site.targets for done in copy(target, options.secret_file.read_text().strip())]
+
+
+def land(site: Site, options: argparse.Namespace) -> None:
+    """Copy the source into monthly folders, of which the nightly jobs then open only one."""
+    landing.land(site.source, Folder(site.spark, options.into), LAYOUTS[options.layout])
+
+
+def load_sites(site: Site, options: argparse.Namespace) -> Outcomes:
+    """Add the day's statistics of several sites to one table. The source holds the facility master."""
+    described = json.loads(options.sites.read_text())
+    sources = {name: described_source(site.spark, description) for name, description in described.items()}
+    return sites.load_sites(sources, site.source, site.warehouse, options.as_of, options.include_last_day)
+
+
+def start_upkeep(site: Site, options: argparse.Namespace) -> None:
+    """Write last month's statistics from the tables as they stand, ready to be kept current by apply-changes."""
+    upkeep.StatisticsUpkeep(site.warehouse, site.source.checked("facilities"), options.as_of).start(site.source)
+
+
+def apply_changes(site: Site, options: argparse.Namespace) -> None:
+    """Bring last month's statistics up to date with a batch of removed and added rows."""
+
+    def rows(place: str | None, name: str) -> DataFrame | None:
+        there = place and (Folder(site.spark, place) / f"{name}.parquet").exists()
+        return ParquetSource(site.spark, place).stored(name) if there else None
+
+    changes = {name: upkeep.Change(rows(options.removed, name), rows(options.added, name)) for name in ACTIVITY_TABLES}
+    if all(change.removed is None and change.added is None for change in changes.values()):
+        raise SystemExit("neither --removed nor --added holds any of the activity tables")
+    statistics = upkeep.StatisticsUpkeep(site.warehouse, site.source.checked("facilities"), options.as_of)
+    statistics.apply(options.batch, changes)
+
+
+def load_store(site: Site, options: argparse.Namespace) -> None:
+    """Add the source's inpatient records and documents to the reporting store."""
+    tables = map(site.source.checked, ("admissions", "patient_profiles"))
+    ReportingStore(site.warehouse, options.buckets).load(options.batch, *tables)
+
+
+def store_report(site: Site, options: argparse.Namespace) -> None:
+    """Give the inpatient report of any month from the reporting store."""
+    scope = run_clock(options.as_of), options.facility, options.include_last_day
+    _deliver(ReportingStore(site.warehouse).report(site.source.checked("facilities"), *scope), options)
+
+
+def summarise_contacts(site: Site, options: argparse.Namespace) -> None:
+    """Store which patients each facility and service saw on each day."""
+    ContactSummaries(site.warehouse).summarise(site.source, options.days)
+
+
+def patients_served(site: Site, options: argparse.Namespace) -> None:
+    """Count the different patients per facility, month and network, from the stored daily summaries."""
+    _deliver(ContactSummaries(site.warehouse).patients_served(options.days), options)
 
 
 def initial_load(site: Site, options: argparse.Namespace) -> Outcomes:
@@ -317,7 +447,10 @@ def query(site: Site, options: argparse.Namespace) -> None:
     """Evaluate a named query on a folder of source tables."""
     evaluate = named_queries()[options.name]
     dated = options.as_of is not None and "as_of" in inspect.signature(evaluate).parameters
-    result = evaluate(site.spark, options.source, **({"as_of": options.as_of} if dated else {}))
+    _deliver(evaluate(site.spark, options.source, **({"as_of": options.as_of} if dated else {})), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -334,7 +467,19 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
     snapshot: (*_SITE, *_REPORT),
     backfill: (*_SITE, "--first-month", "--last-month", "--facility"),
     close_months: ("--warehouse", "--audit", "--statistics"),
-    replicate: (*_COPY, "--as-of", "--lookback", "--tables"),
+    load_sites: (*_SITE, "--sites", "--as-of", "--include-last-day"),
+    start_upkeep: (*_SITE, "--as-of"),
+    apply_changes: ("batch", *_SITE, "--removed", "--added", "--as-of"),
+    land: ("layout", "--source", "--split", "--into"),
+    load_store: ("batch", *_SITE, "--buckets"),
+    store_report: (*_SITE, *_REPORT, "--output"),
+    summarise_contacts: (*_SITE, "--days"),
+    patients_served: ("--warehouse", "--audit", "--days", "--output"),
+    replicate: (*_COPY, "--as-of", "--lookback", "--tables", "--staging"),
+    replicate_evolving: ("tables", *_SITE, "--target", "--as-of"),
+    poll: (*_COPY, "--as-of", "--tables", "--every", "--delay"),
+    repair: ("table", *_COPY, "--as-of", "--until"),
+    pseudonymise: (*_SITE, "--target", "--secret-file"),
     initial_load: (*_COPY, "--tables"),
     follow_catalog: (*_COPY, "--as-of"),
     catch_up: ("table", *_COPY, "--as-of"),

@@ -4,7 +4,7 @@ from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from wardbook.codes import FAILED, SUCCEEDED
-from wardbook.functions.periods import Moment, run_clock, run_label
+from wardbook.functions.periods import Moment, run_clock, run_label, same_day
 from wardbook.jobs.audit import describe
 from wardbook.jobs.replication import Entry, as_delivered, catalog_entries, entered_between
 from wardbook.jobs.warehouse import Warehouse
@@ -97,7 +97,7 @@ def follow_catalog(
     as_of = run_clock(as_of)
     audited = warehouse.audit.run(JOB_ID, as_of)
     with audited.task(EXPORT_TASK):
-        entries = catalog_entries(source, catalog_source=catalog_source)
+        entries = catalog_entries(source.focused_on(same_day(as_of)), catalog_source=catalog_source)
     begun = set((warehouse.checkpoint(JOB_ID) / target.name).names(""))
 
     def copy(entry: Entry) -> Copy:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wardbook.codes import FAILED, SKIPPED, SUCCEEDED
-from wardbook.functions.periods import HOME_ZONE, Moment, run_clock, run_label
+from wardbook.functions.periods import HOME_ZONE, Moment, run_clock, run_label, same_day
 from wardbook.jobs.audit import describe
 from wardbook.jobs.replication import (
     Entry,
@@ -146,7 +146,7 @@ class CatalogPolling:
 
     def _pollers(self, run_at: datetime) -> tuple[list[TablePoller], list[Load]]:
         with self.warehouse.audit.run(JOB_ID, run_at).task(EXPORT_TASK):
-            entries = catalog_entries(self.source, self.tables, self.catalog_source)
+            entries = catalog_entries(self.source.focused_on(same_day(run_at)), self.tables, self.catalog_source)
         refused = [
             Load(entry.table_name, target.name, FAILED, error=entry.error)
             for entry in entries
