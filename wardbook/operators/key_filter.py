@@ -12,7 +12,9 @@ Building and probing are thus an aggregate and a join on whole numbers, in gener
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import batched, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,8 @@ class KeyFilter:
     def __init__(
         self, wanted: DataFrame, keys: Sequence[str], shard_bytes: int, shards_per_scan: int = SHARDS_PER_SCAN
     ):
-        self.keys = list(keys)
+        self.keys, self._types = list(keys), [wanted.schema[key].dataType for key in keys]
+        self._is_keyed = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         self._shard_blocks, self._shards_per_scan = max(shard_bytes // _BLOCK_BYTES, 1), shards_per_scan
         self._hashes = self._hashed(wanted).select(self.keys[0], "_hash")
         count = self._hashes.selectExpr(_DISTINCT_KEYS).first()[0]
@@ -56,15 +59,23 @@ class KeyFilter:
         self.scans = [scan for in_range, own in self._ranges(count) for scan in self._scans(in_range, own)]
 
     def passing(self, rows: DataFrame) -> DataFrame:
-        """All ``rows`` with a wanted key, and few others. Several scans are run and stored one after the other."""
-        parts = [self._probed(self._hashed(rows), scan).drop("_hash") for scan in self.scans]
-        if len(parts) > 1:
-            parts = [materialize(part, "passing") for part in parts]
-        return union_all(parts) if parts else rows.limit(0)
+        """All ``rows`` with a wanted key, and few others."""
+        return union_all([rows.limit(0), *self._scanned(rows, "NOT _ruled_out")])
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """All the ``rows`` that are not ``passing``. None of them has a wanted key."""
+        in_any_range = reduce(or_, (scan.in_range for scan in self.scans), F.lit(False))
+        return union_all([rows.where(~(self._is_keyed & in_any_range)), *self._scanned(rows, "_ruled_out")])
+
+    def _scanned(self, rows: DataFrame, test: str) -> list[DataFrame]:
+        """Several scans are run and stored one after the other, so that only the shards of one are held at a time."""
+        if [rows.schema[key].dataType for key in self.keys] != self._types:
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
+        parts = [self._probed(self._hashed(rows), scan).where(test).drop("_hash", "_ruled_out") for scan in self.scans]
+        return [materialize(part, "sifted") for part in parts] if len(parts) > 1 else parts
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        keyed = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
-        return keyed.withColumn("_hash", F.xxhash64(*self.keys))
+        return rows.where(self._is_keyed).withColumn("_hash", F.xxhash64(*self.keys))
 
     def _ranges(self, count: int) -> list[tuple[Column, int]]:
         """Tests of the bare first key, which reach the scan, each with about as many keys as one scan can take."""
@@ -91,11 +102,13 @@ class KeyFilter:
         bits = {f"_word{word}": f"(1L << int((_hash >>> {6 * word}) & 63))" for word in range(_WORDS)}
         words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
         lacks_a_bit = F.expr(" OR ".join(f"{word} & {bit} = 0" for word, bit in bits.items()))
-        ruled_out = (block == F.col("_block")) & lacks_a_bit
         rows = rows.where(scan.in_range & block.between(scan.shards[0][0], scan.shards[-1][-1]))
-        for shard in scan.shards:
-            own = self._hashes.where(scan.in_range & block.between(shard[0], shard[-1]))
-            rows = rows.join(F.broadcast(own.groupBy(block.alias("_block")).agg(*words)), ruled_out, "left_anti")
+        rows = rows.withColumn("_ruled_out", F.lit(False))
+        for numbers in scan.shards:
+            own = self._hashes.where(scan.in_range & block.between(numbers[0], numbers[-1]))
+            shard = own.groupBy(block.alias("_block")).agg(*words)
+            refuted = rows.join(F.broadcast(shard), (block == F.col("_block")) & lacks_a_bit, "left")
+            rows = refuted.withColumn("_ruled_out", F.expr("_ruled_out OR _block IS NOT NULL")).drop(*shard.columns)
         return rows
 
 
@@ -106,8 +119,6 @@ def thinned(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     exceeds the session's threshold, and a session that allows none gets all rows back. Keys that are within the
     threshold themselves need no filter.
     """
-    if any(rows.schema[key].dataType != wanted.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {keys} must have the same types on both sides")
     limit, wanted = broadcast_limit(rows.sparkSession), wanted.select(*keys)
     if limit <= 0:
         return rows
