@@ -17,6 +17,7 @@ from wardbook.queries import predictions, predictions_sql
 from wardbook.schemas import BIGINT, DOUBLE, columns
 from wardbook.sources.local import from_rows
 from wardbook.sources.source import ParquetSource
+from wardbook.sources.scratch import materialize
 
 DECEMBER = previous_month(NOW)
 
@@ -179,7 +180,7 @@ def test_a_namesake_born_in_between_does_not_hide_a_match(spark):
 
 
 def matches_among_all_pairs(patients):
-    details = matching._normal_details(patients).localCheckpoint()
+    details = materialize(matching._normal_details(patients), "details")
     keys = matching._blocks(details)
     pairs = keys.join(keys.withColumnRenamed("patient_id", "b"), ["key", "rule"]).drop("key").distinct()
     others = details.select(F.col("patient_id").alias("b"), F.struct(*matching._DETAILS).alias("other"))
@@ -193,7 +194,8 @@ def matches_among_all_pairs(patients):
     return [(n, min(person), len(person), sorted(rules[n])) for n, person in people.items()]
 
 
-def test_crowded_blocks_give_the_people_and_rules_of_all_pairs(spark):
+def test_crowded_blocks_give_the_people_and_rules_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(matching, "_PAIRS_PER_LANE", 8)
     choose, rows = random.Random(1).choice, []
     for group in range(120):
         year, card = 1600 + 3 * group, 10 * group

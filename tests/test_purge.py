@@ -26,6 +26,8 @@ def test_a_purge_that_is_stopped_between_tables_is_finished_by_the_next_run(spar
     kept = {name: 1 if name == "patients_replica" else 3 for name in purge.tables}
     assert_rows(purge.report(), [(name, 1, 2, 1, rows) for name, rows in kept.items()])
     assert purge.tables["admissions"].current().folders["2023-11-01"] == untouched
+    for stored in purge.tables.values():
+        assert spark.read.parquet(stored.folder.path).where("patient_id = 2").isEmpty()
     assert_rows(warehouse.audit.successes.read().select("run_at", "facility_id"), [(NOW, None)] * 6)
 
     purge.run(master)

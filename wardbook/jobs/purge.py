@@ -1,7 +1,7 @@
 """Carrying deletions to a destination: patients purged from the master go, with all that is filed under them.
 
-The tables' earlier versions still hold the removed rows. To erase them for good, expire what
-``Warehouse.superseded`` lists.
+The tables' earlier versions still hold the removed rows, and are moved out of the tables' folders into their
+history. To erase them for good, expire what ``Warehouse.superseded`` lists.
 """
 
 from pyspark.sql import DataFrame
@@ -73,6 +73,9 @@ class PatientPurge:
             if not gone.isEmpty():
                 partitions = table.partitions_of(gone) if table.partition_by else None
                 table.rewrite(lambda stored: lookup_join(stored, purged, ["patient_id"], "left_anti"), partitions)
+        for path in table.superseded():
+            if (place := path.removeprefix(f"{table.folder.path}/")) != path:
+                (table.folder / place).move_to(table.folder.history() / place)
 
     def report(self) -> DataFrame:
         """Per table and facility, what the last purge removed, and the rows that are stored now."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.operators.skew import lookup_join
-from wardbook.sources.scratch import materialize
+from wardbook.sources.scratch import Steps, materialize
 
 _STEPS_PER_STORE = 8
 # A node's edges are dealt into lanes of about this many, so that no task has to take all those of a hub.
@@ -26,12 +26,12 @@ def star_links(members: DataFrame, group: Sequence[str], node: str) -> DataFrame
     return spokes.selectExpr(*group, "a", f"{node} AS b").distinct()
 
 
-def _measured(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, Row]:
+def _measured(steps: Steps, rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, Row]:
     """Store ``rows``, and take aggregates of them.
 
     ``observe`` would save a job, but in Spark 4.1 it leaves the session unable to apply fitted MLlib models.
     """
-    stored = materialize(rows, purpose)
+    stored = steps.store(rows, purpose)
     return stored, stored.agg(*named(**measures)).first()
 
 
@@ -42,12 +42,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     as its parent. In each step it moves on to its grandparent, which halves every path, and hands its
     other links up to the parents, which unites their trees. The links never grow in number.
     """
+    steps = Steps()
     while True:
         edges = links.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS lower").distinct()
-        edges = materialize(edges, "edges")
+        edges = steps.store(edges, "edges")
         ends = edges.selectExpr("stack(2, node, lower, lower, bigint(NULL)) AS (node, lower)")
         tree = ends.groupBy("node").agg(*named(parent="min(lower)", unsettled="count(lower) > 0 AND count(*) > 1"))
-        tree = materialize(tree, "parents")
+        tree = steps.store(tree, "parents")
         parents = tree.selectExpr("node", "coalesce(parent, node) AS component")
         if tree.where("unsettled").isEmpty():
             return parents
@@ -75,7 +76,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
     """
     ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
     nodes = ends.groupBy("node").agg(*named(outflow="sum(weight)", lanes=f"1 + count(*) DIV {_EDGES_PER_LANE}"))
-    nodes, totals = _measured(nodes, "nodes", mass="count(*)", passed="count_if(outflow > 0)")
+    steps = Steps()
+    nodes, totals = _measured(steps, nodes, "nodes", mass="count(*)", passed="count_if(outflow > 0)")
     count, scores = totals["mass"], nodes.withColumn("score", F.lit(1.0))
     if not count:
         return scores.select("node", "score")
@@ -90,7 +92,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13)
         for _ in range(_STEPS_PER_STORE):
             scores = _pass_on(scores, shares, damping, alike)
         measures = {"mass": "sum(score)", "passed": "sum(if(outflow > 0, score, 0))", "change": "sum(abs(score - old))"}
-        scores, totals = _measured(scores, "scores", **measures)
+        scores, totals = _measured(steps, scores, "scores", **measures)
         if 2 * totals["change"] / totals["mass"] * damping / (1 - damping) <= tolerance:
             return scores.select("node", (F.col("score") / totals["mass"]).alias("score"))
 

@@ -44,6 +44,7 @@ ADDRESS_WORDS = {
     "street": "st",
 }
 
+_PAIRS_PER_LANE = 20_000
 _DETAILS = ["birth_date", "name", "address", "health_card", "patient_id"]
 _house_numbers = "filter({}, word -> word RLIKE '[0-9]')".format
 
@@ -92,6 +93,7 @@ def _pairs_across_chains(members: DataFrame) -> DataFrame:
     """Candidates ``a, b, rule`` that include a matching pair for any two chains of a block that have one.
 
     Registrations that agree in all that their finer key leaves open are verified alike, so the least stands for all.
+    The offers under a crowded key, such as that of a block's undated members, are dealt into lanes.
     """
     mixed = named(mixed="min(struct(birth_date, name)) < max(struct(birth_date, name))")
     blocks = materialize(members.groupBy("key", "rule").agg(*mixed).where("mixed"), "mixed-blocks")
@@ -99,9 +101,13 @@ def _pairs_across_chains(members: DataFrame) -> DataFrame:
     keyed = keyed.selectExpr("rule", "patient_id", f"inline({_finer_keys()})").where("seeks OR offers")
     stand_ins = keyed.groupBy("finer", "rule", "variant", "seeks", "offers").agg(*named(patient_id="min(patient_id)"))
     stand_ins = materialize(stand_ins.drop("variant"), "stand-ins")
-    seeking = stand_ins.where("seeks").selectExpr("finer", "rule", "patient_id AS a")
-    offering = stand_ins.where("offers").selectExpr("finer", "rule", "patient_id AS b")
-    met = seeking.join(offering, ["finer", "rule"]).where("a <> b")
+    lanes = named(lanes=f"least(1 + (1 + count_if(seeks)) * count_if(offers) DIV {_PAIRS_PER_LANE}, count_if(offers))")
+    crowded = materialize(stand_ins.groupBy("finer", "rule").agg(*lanes).where("lanes > 1"), "crowded-keys")
+    stand_ins = lookup_join(stand_ins, crowded, ["finer", "rule"]).fillna(1, ["lanes"])
+    every_lane, one_lane = "explode(sequence(0L, lanes - 1)) AS lane", "pmod(xxhash64(patient_id), lanes) AS lane"
+    seeking = stand_ins.where("seeks").selectExpr("finer", "rule", every_lane, "patient_id AS a")
+    offering = stand_ins.where("offers").selectExpr("finer", "rule", one_lane, "patient_id AS b")
+    met = seeking.join(offering, ["finer", "rule", "lane"]).where("a <> b")
     return materialize(met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "rule").distinct(), "pairs")
 
 

@@ -56,6 +56,22 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Steps:
+    """The stored steps of an iteration, which needs the space of two of them and not of all."""
+
+    def __init__(self) -> None:
+        self._latest: dict[str, OwnFolder] = {}
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialize``. What was last stored for the same purpose is then removed, and cannot be read."""
+        folder = scratch_folder(rows.sparkSession, purpose)
+        stored = _stored(rows, folder)
+        if purpose in self._latest:
+            self._latest[purpose].discard()
+        self._latest[purpose] = folder
+        return stored
+
+
 def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
     rows.write.parquet(folder.path)
     return folder.spark.read.schema(rows.schema).parquet(folder.path)
