@@ -40,14 +40,21 @@ class UnreliableTarget(FolderTarget):
 
 
 @contextmanager
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Treat tables of a few rows like large ones: keys can be hot, and no table is small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        with patch.object(skew, "MIN_HOT_ROWS", 1):
-            yield
+        yield
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        for key in settings:
+            spark.conf.unset(key)
+
+
+@contextmanager
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Treat tables of a few rows like large ones: keys can be hot, and no table is small enough to broadcast."""
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), patch.object(skew, "MIN_HOT_ROWS", 1):
+        yield
 
 
 def at(text: str) -> datetime:

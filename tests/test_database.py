@@ -63,6 +63,15 @@ def test_readers_get_equal_shares_in_spite_of_mistyped_values(spark, database, s
     assert len(shares) == 4 and max(share["count"] for share in shares) < 700
 
 
+@pytest.mark.parametrize("step", [1, 2**54], ids=["crowded at both ends", "spread like hashes"])
+def test_a_split_column_may_span_the_whole_of_bigint(spark, database, step):
+    numbers = [*range(-(2**63), -(2**63) + 300 * step, step), *range(2**63 - 1, 2**63 - 1 - 300 * step, -step)]
+    database.append(table(spark, "admissions", [{"admission_no": number} for number in numbers]), "admissions")
+    read = database.table("admissions").select("admission_no")
+    assert_rows(read, zip(numbers))
+    assert read.groupBy(F.spark_partition_id()).count().count() == 4
+
+
 def test_all_readers_share_the_month_that_a_report_wants_from_a_long_history(spark, database):
     rows = [{"entered_at": NOW - timedelta(days=days)} for days in range(1000)]
     database.append(table(spark, "admissions", [*rows, {}]), "admissions")
