@@ -8,14 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardbook.operators.skew import possibly_in, sift
+from wardbook.operators.key_filter import KeyFilter
 from wardbook.sources.folders import OwnFolder
 from wardbook.sources.scratch import scratch_folder
 
 MAX_CLASSES = 1_000
-# The bound on a broadcast Bloom filter. It is sharp up to about two million keys, and useless far beyond.
-FILTER_BYTES = 8 << 20
 
+# The bound on each broadcast shard of a key filter. More keys take more shards.
+_SHARD_BYTES = 8 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups let the next step split the files finely. Hashes and texts gain nothing from a dictionary.
 _LAYOUT = {
@@ -84,15 +84,21 @@ def store_result(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
     return result
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and about a thousandth of the others, without a shuffle."""
+    return KeyFilter(wanted, [key], _SHARD_BYTES).passing(rows)
+
+
 def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows``, one per key, whose key is in ``wanted``. Most others are dropped before the shuffle."""
-    return possibly_in(rows, wanted, [key], FILTER_BYTES).join(wanted.select(key).distinct(), key, "left_semi")
+    return possibly_among(rows, wanted, key).join(wanted.select(key).distinct(), key, "left_semi")
 
 
 def rows_except(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The ``rows``, one per key, whose key is not in ``unwanted``. Most of them are passed without a shuffle."""
     wrapped = rows.select(F.col(key).cast(unwanted.schema[key].dataType), F.struct("*").alias("row"))
-    doubtful, cleared = sift(wrapped, unwanted, [key], FILTER_BYTES)
+    sieve = KeyFilter(unwanted, [key], _SHARD_BYTES)
+    doubtful, cleared = sieve.passing(wrapped), sieve.ruled_out(wrapped)
     return cleared.union(doubtful.join(unwanted.select(key), key, "left_anti")).select("row.*")
 
 

@@ -182,8 +182,10 @@ def _candidates(documents: DataFrame, width: int, threshold: float) -> tuple[Dat
 
     measured = with_fields(texts, measure, "text").withColumn("digest", F.unhex(F.sha2("text", 256)))
     measured = store(measured.drop("text"), "set-sizes")
-    firsts = measured.where("n_shingles > 0").groupBy("digest").agg(*named(id="min(doc_id)"))
-    classes = store(lookup_join(measured, firsts, ["digest"]).drop("digest"), "copies")
+    firsts = measured.groupBy("digest").agg(*named(id="min(doc_id)", copies="count(*)"))
+    firsts = store(firsts.where("copies > 1").drop("copies"), "repeated-digests")
+    first_copy = F.expr("if(n_shingles > 0, coalesce(id, doc_id), NULL)")
+    classes = store(lookup_join(measured, firsts, ["digest"]).withColumn("id", first_copy).drop("digest"), "copies")
 
     originals = rows_except(texts, classes.where("doc_id <> id"), "doc_id")
     suspects = _with_possible_partners(originals, classes.where("doc_id = id"), scheme)

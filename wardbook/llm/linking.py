@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
-from wardbook.llm.corpus import FILTER_BYTES, rows_among, store
+from wardbook.llm.corpus import possibly_among, rows_among, store
 from wardbook.llm.expressions import let
 from wardbook.operators import skew
 from wardbook.operators.graph import component_roots
-from wardbook.operators.skew import lookup_join, possibly_in
+from wardbook.operators.skew import lookup_join
 
 _SKETCH = [f"sketch{word}" for word in range(16)]
 # Where all pairs of a bucket are wanted, its members meet in lanes of about this many.
@@ -69,7 +69,7 @@ def similar_components(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard, s
     # The original of a group of near copies is in more of its large buckets than any of the copies.
     centrality = F.sum("size").over(Window.partitionBy("id"))
     census = sizes if sizes.where(f"size >= {skew.MIN_HOT_ROWS}").isEmpty() else buckets
-    members = lookup_join(possibly_in(buckets, sizes, ["bucket"], FILTER_BYTES), sizes, ["bucket"], "inner", census)
+    members = lookup_join(possibly_among(buckets, sizes, "bucket"), sizes, ["bucket"], "inner", census)
     members = store(members.withColumn("centrality", centrality), "members")
     texts = store(rows_among(texts, members, "id"), "candidates")
 

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm import arrays
-from wardbook.llm.corpus import FILTER_BYTES, documents_of, rows_among, store, store_result
+from wardbook.llm.corpus import documents_of, possibly_among, rows_among, store, store_result
 from wardbook.llm.suffix_automaton import SuffixAutomaton
-from wardbook.operators.skew import lookup_join, possibly_in
+from wardbook.operators.skew import lookup_join
 
 _BATCH_BYTES = 1 << 20
 # Stretches and streamed passages are cut after this many windows.
@@ -149,7 +149,7 @@ def _sources(spans: DataFrame) -> DataFrame:
 
 def _joined(spans: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """An inner join with the facts about a small part of the keys."""
-    return lookup_join(possibly_in(spans, facts, [key], FILTER_BYTES), facts, [key], "inner", census=spans).drop(key)
+    return lookup_join(possibly_among(spans, facts, key), facts, [key], "inner", census=spans).drop(key)
 
 
 def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
