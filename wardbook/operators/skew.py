@@ -12,8 +12,6 @@ MIN_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 20_000
 
 _BUCKETS_PER_CANDIDATE = 16
-# A broadcast row of a Bloom filter holds 64 bits and their place.
-_FILTER_ROW_BYTES = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -108,29 +106,3 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's threshold, by the same estimate that Spark's planner goes by."""
     estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= broadcast_limit(table.sparkSession)
-
-
-def possibly_in(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int | None = None) -> DataFrame:
-    """All ``rows`` whose keys occur in ``wanted``, and few others, without a shuffle of ``rows``.
-
-    It thins out a large table before an exact join with a small part of it. The Bloom filter takes at most
-    ``max_bytes``, by default the session's broadcast threshold, however many keys there are; too many
-    only blunt it.
-    """
-    return sift(rows, wanted, keys, max_bytes or broadcast_limit(rows.sparkSession))[0]
-
-
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` that a Bloom filter of the ``wanted`` keys lets through, and those that it rules out."""
-    if any(rows.schema[key].dataType != wanted.schema[key].dataType for key in keys):
-        raise TypeError(f"the keys {keys} must have the same types on both sides")
-    words = max_bytes // _FILTER_ROW_BYTES
-    if words <= 0:
-        return rows, rows.limit(0)
-    fingerprint = f"xxhash64({', '.join(keys)}) AS _hash"
-    word = f"(_hash >>> 24) % {words}"
-    mask = " | ".join(f"(1L << int((_hash >>> {shift}) & 63))" for shift in range(0, 24, 6))
-    bloom = wanted.selectExpr(fingerprint).groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({mask}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND ({mask}) & ~_bits = 0")
-    hashed = rows.selectExpr("*", fingerprint)
-    return tuple(hashed.join(F.broadcast(bloom), passes, how).drop("_hash") for how in ("left_semi", "left_anti"))
