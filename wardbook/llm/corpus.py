@@ -102,6 +102,12 @@ def rows_except(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return cleared.union(doubtful.join(unwanted.select(key), key, "left_anti")).select("row.*")
 
 
+def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """A left join with stored ``facts`` about some keys, one row per key on each side. Other rows are not shuffled."""
+    sieve = KeyFilter(facts, [key], _SHARD_BYTES)
+    return sieve.passing(rows).join(facts, key, "left").unionByName(sieve.ruled_out(rows), allowMissingColumns=True)
+
+
 def valid_text(column: str) -> Column:
     """A column as text in which null is empty, and bytes that are not UTF-8 are replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

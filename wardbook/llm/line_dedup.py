@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
-from wardbook.llm.corpus import documents_of, rows_among, store, store_result
+from wardbook.llm.corpus import documents_of, possibly_among, rows_among, rows_except, store, store_result, with_facts
 from wardbook.llm.expressions import character_shingles, is_blank, let
 from wardbook.llm.linking import Jaccard, exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
@@ -36,8 +36,8 @@ def bands_for(threshold: float, band_rows: int, recall: float) -> int:
     return 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(agreement**band_rows)))
 
 
-def minhash_bands(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """For rows ``id, text``: the ``id`` and one hash per band of its signature, ``buckets``.
+def minhash_bands(lines: DataFrame, skipped: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
+    """For the rows ``id, text`` whose id is not ``skipped``: the ``id`` and one hash per band of its signature, ``buckets``.
 
     This is one-permutation MinHash: each shingle is hashed once, into one of the signature's bins, and
     a bin keeps its least hash. An empty bin borrows from the others, in a fixed random order of its own
@@ -46,7 +46,8 @@ def minhash_bands(lines: DataFrame, width: int, bands: int, band_rows: int) -> D
     Of a long line only the small hashes can be minima. If they leave many bins empty, the line
     repeats itself, and is hashed again with all of them.
     """
-    quick = store(_signatures(lines, width, bands, band_rows, _CONTENDERS * bands * band_rows), "signatures")
+    wanted = rows_except(lines, skipped, "id")
+    quick = store(_signatures(wanted, width, bands, band_rows, _CONTENDERS * bands * band_rows), "signatures")
     repetitive = rows_among(lines, quick.where("sparse"), "id")
     thorough = store(_signatures(repetitive, width, bands, band_rows, contenders=2**31 - 1), "signatures")
     return quick.where("NOT sparse").union(thorough).drop("sparse")
@@ -100,37 +101,42 @@ def remove_repeated_lines(
     """
     ratio, bands = exact_ratio(threshold), bands_for(threshold, band_rows, recall)
     texts = documents_of(documents)
-    kept = store_result(lambda: _lines_to_keep(texts, width, ratio, bands, band_rows), "kept-lines")
-    left = let(F.split("text", "\n"), lambda split: _left_of(split, F.coalesce("kept", F.array())))
-    return texts.join(kept, "doc_id", "left").select("doc_id", F.inline(F.array(left)))
+    losses = store_result(lambda: _lines_to_remove(texts, width, ratio, bands, band_rows), "removed-lines")
+    left = let(F.split("text", "\n"), lambda lines: _left_of(F.col("text"), lines, F.col("removed")))
+    return with_facts(texts, losses, "doc_id").select("doc_id", F.inline(F.array(left)))
 
 
-def _lines_to_keep(texts: DataFrame, width: int, ratio: Fraction, bands: int, band_rows: int) -> DataFrame:
-    """For each document, the numbers of the lines that come first in their component, ``kept``."""
+def _lines_to_remove(texts: DataFrame, width: int, ratio: Fraction, bands: int, band_rows: int) -> DataFrame:
+    """For each document that has any, the numbers of the lines that are not first in their component, ``removed``."""
     placed = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     placed = placed.withColumnRenamed("line", "text").where(~is_blank(F.col("text")))
-    firsts = placed.groupBy("text").agg(*named(place="min(struct(doc_id, line_no))"))
-    lines = store(firsts.selectExpr("monotonically_increasing_id() AS id", "text", "place.*"), "lines")
+    lines = store(placed.selectExpr("monotonically_increasing_id() AS id", "*", "xxhash64(text) AS hash"), "lines")
+    copies = _later_copies(lines)
 
-    buckets = minhash_bands(lines, width, bands, band_rows).selectExpr("explode(buckets) AS bucket", "id")
+    signatures = minhash_bands(lines.select("id", "text"), copies, width, bands, band_rows)
+    buckets = signatures.selectExpr("explode(buckets) AS bucket", "id")
     jaccard = Jaccard(partial(character_shingles, width=width), ratio)
     roots = similar_components(buckets, lines.select("id", "text"), jaccard, _SMALL_BUCKET)
     linked = store(lines.selectExpr("id", "struct(doc_id, line_no) AS place").join(roots, "id"), "linked-lines")
     keepers = linked.groupBy("component").agg(*named(keeper="min(place)"))
-    dropped = lookup_join(linked, keepers, ["component"], "inner").where("place <> keeper")
-    kept = lines.drop("text").join(dropped, "id", "left_anti")
-    return kept.groupBy("doc_id").agg(*named(kept="collect_list(line_no)"))
-
-
-def _left_of(lines: Column, kept: Column) -> Column:
-    """``n_lines, n_removed, text`` of a document that keeps its blank lines and those with the given numbers."""
-    blank = F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line_no: is_blank(lines[line_no]))
-    count = F.size(lines).cast("bigint")
-    return let(
-        F.sort_array(F.concat(kept, blank)),
-        lambda staying: F.struct(
-            count.alias("n_lines"),
-            (count - F.size(staying)).alias("n_removed"),
-            F.concat_ws("\n", F.transform(staying, lambda line_no: lines[line_no])).alias("text"),
-        ),
+    near_copies = lookup_join(linked, keepers, ["component"], "inner").where("place <> keeper").select("place.*")
+    return copies.drop("id").union(near_copies).groupBy("doc_id").agg(*named(removed="collect_list(line_no)"))
+
+
+def _later_copies(lines: DataFrame) -> DataFrame:
+    """The lines that equal an earlier one. Only texts whose hash repeats are shuffled to be compared."""
+    repeated = store(lines.groupBy("hash").count().where("count > 1"), "repeated-hashes")
+    twins = possibly_among(lines, repeated, "hash")
+    firsts = twins.groupBy("text").agg(*named(id="min_by(id, struct(doc_id, line_no))"))
+    return store(twins.select("id", "doc_id", "line_no").join(firsts, "id", "left_anti"), "copied-lines")
+
+
+def _left_of(text: Column, lines: Column, removed: Column) -> Column:
+    """``n_lines, n_removed, text`` of a document that loses the lines with the given numbers, if there are any."""
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    rebuilt = F.concat_ws("\n", F.transform(staying, lambda line_no: lines[line_no]))
+    return F.struct(
+        F.size(lines).cast("bigint").alias("n_lines"),
+        F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint").alias("n_removed"),
+        F.when(removed.isNull(), text).otherwise(rebuilt).alias("text"),
     )
