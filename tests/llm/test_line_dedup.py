@@ -58,6 +58,17 @@ def test_shingles_count_characters_of_every_width(spark):
     assert_rows(documents(spark, enumerate(lines)).select("doc_id", sizes), expected)
 
 
+def test_pairs_are_verified_alike_on_numbers_and_on_strings(spark):
+    writer = Writer(7)
+    lines = [writer.text(words) + ending for words in range(1, 40) for ending in ("", "", "\0\xff", " €", " 😀" * 9)]
+    pairs = [(line, writer.misspelled(line, edits)) for line in lines for edits in range(3)]
+    expected = [(a, b) for a, b in pairs if least_linked({0: runs_of(a, 8), 1: runs_of(b, 8)}, Fraction(4, 5))[1] == 0]
+    jaccard = line_dedup._LineJaccard(lambda text: character_shingles(text, 8), Fraction(4, 5), 8)
+    assert len(lines) < len(expected) < len(pairs)
+    similar = jaccard.similar(spark.createDataFrame(pairs, ["a_text", "b_text"]))
+    assert_rows(similar.select("a_text", "b_text"), expected)
+
+
 def test_lines_unlike_their_template_still_link_with_each_other(spark):
     writer = Writer(6)
     template, tail, stranger = writer.text(60), writer.text(30), writer.text(40)

@@ -32,3 +32,14 @@ def character_shingles(text: Column, width: int) -> Column:
     """The runs of ``width`` characters. Fewer characters make one shingle."""
     runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{width}}}))."), 1)
     return F.when(F.length(text) < width, F.array(text)).otherwise(runs)
+
+
+def shingle_hashes(encoded: Column, width: int, bytes_each: int) -> Column:
+    """A hash of each of the ``character_shingles`` of a text that is encoded with ``bytes_each`` to a character."""
+
+    def hashes(content: Column) -> Column:
+        last = F.greatest(F.length(content) - bytes_each * width + 1, F.lit(1))
+        starts = F.sequence(F.lit(1), last, F.lit(bytes_each))
+        return F.transform(starts, lambda at: F.xxhash64(F.substring(content, at, bytes_each * width)))
+
+    return let(encoded, hashes)

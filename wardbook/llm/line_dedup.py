@@ -7,15 +7,17 @@ union-find joins the verified ones. The first line of each component stays.
 
 import math
 import random
+from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm.corpus import documents_of, possibly_among, rows_among, rows_except, store, store_result, with_facts
-from wardbook.llm.expressions import character_shingles, is_blank, let
+from wardbook.llm.expressions import character_shingles, is_blank, let, shingle_hashes
 from wardbook.llm.linking import Jaccard, exact_ratio, similar_components
 from wardbook.operators.skew import lookup_join
 
@@ -25,6 +27,33 @@ _CONTENDERS = 4
 _SMALL_BUCKET = 32
 
 
+@dataclass(frozen=True)
+class _LineJaccard(Jaccard):
+    """Works on numbers in place of strings, on which Spark's set functions are twice as fast, where that is exact.
+
+    XXH64 maps eight bytes to 64 bits one to one. So in Latin-1 text, shingles of eight characters are equal exactly
+    if their hashes are. All other pairs are verified on the strings.
+    """
+
+    width: int
+
+    def tokens(self, text: Column) -> Column:
+        return shingle_hashes(F.encode(F.make_valid_utf8(text), "UTF-32"), self.width, bytes_each=4)
+
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        if self.width != 8:
+            return super().similar(pairs)
+        texts = [F.col("a_text"), F.col("b_text")]
+        is_narrow = reduce(and_, (text.rlike(r"\A[\x00-\xFF]{8,}+\z") for text in texts))
+        codes = [F.when(is_narrow, shingle_hashes(F.encode(text, "ISO-8859-1"), 8, bytes_each=1)) for text in texts]
+        # Each generator makes its values once, and leaves the set functions after it in generated code.
+        coded = pairs.select("*", F.inline(F.array(F.struct(*codes))).alias("left", "right"))
+        counted = coded.withColumn("shared", F.expr("explode(array(bigint(size(array_intersect(left, right)))))"))
+        sizes = "bigint(size(left)) + size(right)", "bigint(size(array_distinct(left))) + size(array_distinct(right))"
+        reaches = reduce(or_, (self.enough(F.col("shared"), F.expr(total)) for total in sizes))
+        return counted.where(F.when(F.col("left").isNull(), self.verify(*texts)).otherwise(reaches))
+
+
 def bands_for(threshold: float, band_rows: int, recall: float) -> int:
     """How many bands it takes to find a pair that is just at the threshold with probability ``recall``.
 
@@ -36,7 +65,9 @@ def bands_for(threshold: float, band_rows: int, recall: float) -> int:
     return 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(agreement**band_rows)))
 
 
-def minhash_bands(lines: DataFrame, skipped: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
+def minhash_bands(
+    lines: DataFrame, width: int, bands: int, band_rows: int, skipped: DataFrame | None = None
+) -> DataFrame:
     """For the rows ``id, text`` whose id is not ``skipped``: the ``id`` and one hash per band of its signature, ``buckets``.
 
     This is one-permutation MinHash: each shingle is hashed once, into one of the signature's bins, and
@@ -46,7 +77,7 @@ def minhash_bands(lines: DataFrame, skipped: DataFrame, width: int, bands: int,
     Of a long line only the small hashes can be minima. If they leave many bins empty, the line
     repeats itself, and is hashed again with all of them.
     """
-    wanted = rows_except(lines, skipped, "id")
+    wanted = lines if skipped is None else rows_except(lines, skipped, "id")
     quick = store(_signatures(wanted, width, bands, band_rows, _CONTENDERS * bands * band_rows), "signatures")
     repetitive = rows_among(lines, quick.where("sparse"), "id")
     thorough = store(_signatures(repetitive, width, bands, band_rows, contenders=2**31 - 1), "signatures")
@@ -113,9 +144,9 @@ def _lines_to_remove(texts: DataFrame, width: int, ratio: Fraction, bands: int,
     lines = store(placed.selectExpr("monotonically_increasing_id() AS id", "*", "xxhash64(text) AS hash"), "lines")
     copies = _later_copies(lines)
 
-    signatures = minhash_bands(lines.select("id", "text"), copies, width, bands, band_rows)
+    signatures = minhash_bands(lines.select("id", "text"), width, bands, band_rows, skipped=copies)
     buckets = signatures.selectExpr("explode(buckets) AS bucket", "id")
-    jaccard = Jaccard(partial(character_shingles, width=width), ratio)
+    jaccard = _LineJaccard(partial(character_shingles, width=width), ratio, width)
     roots = similar_components(buckets, lines.select("id", "text"), jaccard, _SMALL_BUCKET)
     linked = store(lines.selectExpr("id", "struct(doc_id, line_no) AS place").join(roots, "id"), "linked-lines")
     keepers = linked.groupBy("component").agg(*named(keeper="min(place)"))

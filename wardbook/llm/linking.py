@@ -54,6 +54,14 @@ class Jaccard:
 
         return let(self.shingles(text), lambda left: let(self.shingles(other), lambda right: reaches(left, right)))
 
+    def similar(self, pairs: DataFrame) -> DataFrame:
+        """The rows whose ``a_text`` and ``b_text`` are similar."""
+        return pairs.where(self.verify(F.col("a_text"), F.col("b_text")))
+
+    def tokens(self, text: Column) -> Column:
+        """What stands for a text's shingles in the filters that come before the verification."""
+        return self.shingles(text)
+
 
 def similar_components(buckets: DataFrame, texts: DataFrame, jaccard: Jaccard, small_bucket: int = 0) -> DataFrame:
     """The ``id`` of every linked text, and the least id that it reaches through links, ``component``.
@@ -104,7 +112,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, jaccard: Jaccard) -> DataFrame
     pairs = store(pairs.distinct(), "pairs")
     half = lookup_join(pairs, texts.selectExpr("id AS b", "text AS b_text"), ["b"], "left")
     both = lookup_join(half, texts.selectExpr("id AS a", "text AS a_text"), ["a"], "left", census=pairs)
-    return both.where(jaccard.verify(F.col("a_text"), F.col("b_text"))).select(*pairs.columns)
+    return jaccard.similar(both).select(*pairs.columns)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -155,7 +163,7 @@ def _pairs_across_components(members: DataFrame, texts: DataFrame, jaccard: Jacc
 
 def _with_shingles(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The distinct ``shingles`` and their number, ``size``, in place of the ``text``."""
-    shingles = F.explode(F.array(F.array_distinct(jaccard.shingles(F.col("text")))))
+    shingles = F.explode(F.array(F.array_distinct(jaccard.tokens(F.col("text")))))
     return sets.withColumn("shingles", shingles).drop("text").selectExpr("*", "bigint(size(shingles)) AS size")
 
 
@@ -183,7 +191,7 @@ def _entries_beside_templates(members: DataFrame, texts: DataFrame, jaccard: Jac
     sets = store(sets.distinct(), "crowds")
     originals = texts.selectExpr("id AS template", "text AS original")
     sets = lookup_join(sets.join(texts, "id"), originals, ["template"], "inner", census=sets)
-    novel = F.explode(F.array(F.array_except("shingles", jaccard.shingles(F.col("original")))))
+    novel = F.explode(F.array(F.array_except("shingles", jaccard.tokens(F.col("original")))))
     compared = _with_shingles(sets, jaccard).withColumn("novel", novel).selectExpr("*", "size - size(novel) AS common")
     entries = compared.selectExpr("*", "explode(array_append(novel, NULL)) AS shingle").select(
         *("id", "component", "centrality", "template", "size"),
