@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 from wardbook.llm import arrays
-from wardbook.llm.corpus import documents_of, possibly_among, rows_among, store, store_result
+from wardbook.llm.corpus import documents_of, possibly_among, rows_among, store, store_result, with_facts
 from wardbook.llm.suffix_automaton import SuffixAutomaton
 from wardbook.operators.skew import lookup_join
 
@@ -48,7 +48,7 @@ def remove_repeated_passages(
 
     def matched() -> DataFrame:
         passages = store_result(lambda: _passages_that_may_repeat(texts, min_words), "passages")
-        return _matched_spans(passages, min_words, shard_words, broadcast_bytes)
+        return _listed(_matched_spans(passages, min_words, shard_words, broadcast_bytes))
 
     spans = store_result(matched, "spans")
 
@@ -70,13 +70,16 @@ def remove_repeated_passages(
             )
 
     schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, stop: bigint>>"
-    return _with_spans(texts, spans, "left").mapInArrow(remove, f"{schema}, text string")
+    return with_facts(texts, spans, "doc_id").mapInArrow(remove, f"{schema}, text string")
 
 
-def _with_spans(texts: DataFrame, spans: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each text its rows of ``spans`` as a list. There are never more than a few for each of its words."""
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
-    return texts.join(listed, "doc_id", how)
+def _listed(spans: DataFrame) -> DataFrame:
+    """Each document's rows of ``spans`` as a list. There are never more than a few for each of its words."""
+    return spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
+
+
+def _with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    return texts.join(_listed(spans), "doc_id")
 
 
 def _flat_spans(batch: pa.RecordBatch, words: arrays.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
