@@ -64,6 +64,13 @@ def test_the_field_alone_finds_the_spans_of_held_out_examples(tagger):
     assert len(found & truth) >= 0.96 * max(len(truth), len(found))
 
 
+def test_a_long_text_gives_the_same_spans_in_portions_of_any_size(tagger, monkeypatch):
+    texts = ["", "\n".join(example["text"] for example in made_up_examples(60, seed=2)), "ring 415-555-0132"]
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(personal_data, "_PORTION_CHARS", 100)
+    assert len(whole[1]) > 30 and tagger.spans(texts) == whole
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

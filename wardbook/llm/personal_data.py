@@ -21,6 +21,7 @@ from wardbook.llm.word_shapes import FEATURE_SLOTS, Tokens
 
 MAX_KINDS = 30
 
+_PORTION_CHARS = 300_000
 _SPANS = "array<struct<kind: string, start: bigint, stop: bigint, learned: boolean>>"
 _MAILBOX_CHARACTERS = f"{ascii_letters}{digits}._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -67,6 +68,22 @@ PATTERNS = {"email": _emails, "ip": _ip_addresses, "card": _cards, "phone": _pho
 Span = tuple[str, int, int, bool]
 
 
+def _portions(texts: list[str]) -> Iterator[tuple[list[int], list[int], list[str]]]:
+    """Runs of whole lines, which bound the memory that decoding takes: the text of each, its start, and the lines."""
+    held, room = [], _PORTION_CHARS
+    for number, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            stop = text.find("\n", start + room) + 1 or len(text)
+            held.append((number, start, text[start:stop]))
+            start, room = stop, room - (stop - start)
+            if room <= 0:
+                yield tuple(map(list, zip(*held, strict=True)))
+                held, room = [], _PORTION_CHARS
+    if held:
+        yield tuple(map(list, zip(*held, strict=True)))
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A field whose label 0 is no personal data; kind ``k`` begins with label ``2k + 1`` and goes on with the next."""
@@ -76,12 +93,14 @@ class Tagger:
 
     def tagged(self, texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
         """The number of the text, the kind, the start and the stop of each span that the field finds."""
-        tokens = Tokens.of(texts)
-        labels = self.field.decode(tokens.features, tokens.offsets)
-        first = np.flatnonzero(labels % 2)
-        last = np.flatnonzero((labels > 0) & (np.append(labels[1:], 0) != labels + labels % 2))
-        kinds = [self.kinds[label // 2] for label in labels[first]]
-        return zip(tokens.text[first].tolist(), kinds, tokens.starts[first].tolist(), tokens.stops[last].tolist())
+        for numbers, origins, pieces in _portions(texts):
+            tokens = Tokens.of(pieces)
+            labels = self.field.decode(tokens.features, tokens.offsets)
+            first = np.flatnonzero(labels % 2)
+            last = np.flatnonzero((labels > 0) & (np.append(labels[1:], 0) != labels + labels % 2))
+            found = np.column_stack([tokens.text[first], labels[first], tokens.starts[first], tokens.stops[last]])
+            for piece, label, start, stop in found.tolist():
+                yield numbers[piece], self.kinds[label // 2], origins[piece] + start, origins[piece] + stop
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """For each text the patterns' spans, and those of the field that no pattern's span covers."""
