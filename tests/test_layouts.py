@@ -114,3 +114,19 @@ def test_landing_again_changes_nothing(spark, folder, tmp_path):
     assert landing.land(given, folder, landing.FOR_REPORTS, ["visits"]).stored("visits").inputFiles() == files
     with pytest.raises(ValueError, match="columns of their own"):
         TimeFolders(keys=["visit_type"]).write(given.stored("visits"), folder / "clashing")
+
+
+@pytest.mark.parametrize("layout", [TimeFolders(), TimeFolders(keys=["year", "month"])], ids=["one key", "two keys"])
+def test_a_refresh_replaces_the_folders_of_some_days_and_no_others(spark, folder, tmp_path, layout):
+    def source(name: str, *visits: tuple) -> ParquetSource:
+        tables = {"visits": records("visit_no entered_at", *visits), "facilities": [{"facility_name": name}]}
+        return ParquetSource(spark, write_tables(tmp_path / name, **tables))
+
+    tables = ["visits", "facilities"]
+    landed = landing.land(source("empty"), folder, {"visits": layout}, tables)
+    old = source("old", (1, "2023-10-31"), (2, "2023-11-01"), (3, "2023-12-05"), (4, None))
+    landing.refresh(old, folder, Period.months("2023-01-01", "2023-12-01"), tables)
+    new = source("new", (5, "2023-10-31"), (6, "2023-12-05"), (7, "2024-01-31 23:59:59"), (8, "2024-02-01"), (9, None))
+    landing.refresh(new, folder, Period(date(2023, 11, 30), date(2024, 1, 1)), tables)
+    assert_rows(landed.table("visits").select("visit_no"), zip([1, 6, 7, 9]))
+    assert landed.table("facilities").first().facility_name == "new"

@@ -1,6 +1,7 @@
 """Differences between a source and its copy are found by descending into ranges, and repaired where they lie."""
 
 import random
+import uuid
 from collections import Counter
 from datetime import timedelta
 from unittest.mock import patch
@@ -15,7 +16,9 @@ from wardbook.jobs.resync import resync
 from wardbook.operators import range_digests
 from wardbook.operators.range_digests import RangeComparison, repeated
 from wardbook.schemas import REQUISITIONS
+from wardbook.sources.database import Database
 from wardbook.sources.tables import PublishedTable
+from wardbook.sources.targets import DatabaseTarget
 
 # Twelve days of requests, one every quarter of an hour, and what has become of their copy.
 SOURCE = [{"request_no": n, "entered_at": at("2023-10-01") + timedelta(minutes=15 * n)} for n in range(12 * 96)]
@@ -101,6 +104,18 @@ def test_a_replication_target_keeps_its_sound_batches_and_what_the_poller_has_ye
     assert {"sound", "late"} < set(target.batches()) and "faulty" not in target.batches() and target.holds("faulty")
 
 
+def test_a_table_in_a_database_is_repaired_without_a_key(spark, warehouse):
+    # These are right, and share their time of entry with rows that are not.
+    bystanders = [UPDATED | {"request_no": -1}, DELETED | {"request_no": -2}]
+    source = table(spark, "requisitions", SOURCE + bystanders)
+    database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=2)
+    database.append(table(spark, "requisitions", COPY + bystanders), "requisitions")
+    copy = DatabaseTarget("central", database).table("requisitions", REQUISITIONS)
+    repair = resync(source, copy, warehouse, "requisitions", NOW)
+    assert (repair.rows_added, repair.rows_removed) == (2, 3)
+    assert_rows(copy.read(), rows_of(source))
+
+
 def test_very_many_copies_of_a_row_are_made_by_several_tasks(spark):
     rows = repeated(spark.createDataFrame([("a", 850_001), ("b", 0), ("c", 1)], "name string, n bigint"), "n")
     made = rows.selectExpr("name", "spark_partition_id() AS task").groupBy("name", "task").count().collect()

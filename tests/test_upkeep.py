@@ -68,7 +68,8 @@ def test_a_batch_delivered_again_changes_nothing_and_a_later_day_keeps_the_earli
     tomorrow = StatisticsUpkeep(warehouse, upkeep.facilities, NOW + DAY)
     tomorrow.apply("a", removal)
     version = warehouse.statistics.table.current()
-    tomorrow.apply("a", removal)
+    for again in (tomorrow, upkeep):
+        again.apply("a", removal)
     assert warehouse.statistics.table.current() == version and warehouse.audit.successes.read().count() == 2
     assert inpatient_figures(upkeep) == [(4, 4, 2), (3, 3, 1)]
 

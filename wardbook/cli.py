@@ -125,9 +125,9 @@ OPTIONS = {
     "--every": {"type": _minutes, "metavar": "MINUTES", "help": "keep running (default: stop when caught up)"},
     "--output": {"metavar": "FOLDER", "help": "a new folder for the result as Parquet (default: show some rows)"},
     "--staging": {"choices": STAGINGS, "default": "parquet", "help": "the format in which slices are staged"},
-    "--into": {"required": True, "metavar": "FOLDER", "help": "the folder of the new source"},
+    "--into": {"required": True, "metavar": "FOLDER", "help": "the folder of the landed source"},
     "--sites": {"required": True, "type": Path, "metavar": "FILE", "help": "JSON that describes each site's source"},
-    "--days": {"type": _days, "metavar": "FIRST[..LAST]", "help": "only these days (default: all)"},
+    "--days": {"type": _days, "metavar": "FIRST[..LAST]", "help": "only these days"},
     "--buckets": {"type": int, "help": "how many a new store has (default: as many as a shuffle has parts)"},
     "--removed": {"metavar": "FOLDER", "help": "the removed rows, as <table>.parquet"},
     "--added": {"metavar": "FOLDER", "help": "the added rows, as <table>.parquet"},
@@ -269,13 +269,11 @@ def poll(site: Site, options: argparse.Namespace) -> Outcomes | None:
 
 
 def repair(site: Site, options: argparse.Namespace) -> None:
-    """Find and mend all differences between a catalog table and its copy in each folder target."""
+    """Find and mend all differences between a catalog table and its copy in each target."""
     entry, as_of = site.catalog_entry(options.table), run_clock(options.as_of)
     rows = replication.as_delivered(entry.rows, entry.column_names)
     time_column = dict(zip(map(str.lower, entry.rows.columns), entry.column_names, strict=True))[ENTRY_TIME]
     for target in site.targets:
-        if not isinstance(target, FolderTarget):
-            raise SystemExit(f"{target.name} is a database, whose rows cannot be repaired without a key")
         copy, name = target.table(entry.table_name, rows.schema), f"{target.name}_{entry.table_name}"
         done = resync.resync(rows, copy, site.warehouse, name, as_of, time_column, options.until)
         print(f"{target.name}: {done.rows_added} rows added, {done.rows_removed} removed")
@@ -294,6 +292,13 @@ def land(site: Site, options: argparse.Namespace) -> None:
     landing.land(site.source, Folder(site.spark, options.into), LAYOUTS[options.layout])
 
 
+def refresh(site: Site, options: argparse.Namespace) -> None:
+    """Bring the folders of a landed source up to date that hold any of the given days."""
+    if options.days is None:
+        raise SystemExit("name the --days to refresh")
+    landing.refresh(site.source, Folder(site.spark, options.into), options.days)
+
+
 def load_sites(site: Site, options: argparse.Namespace) -> Outcomes:
     """Add the day's statistics of several sites to one table. The source holds the facility master."""
     described = json.loads(options.sites.read_text())
@@ -471,6 +476,7 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
     start_upkeep: (*_SITE, "--as-of"),
     apply_changes: ("batch", *_SITE, "--removed", "--added", "--as-of"),
     land: ("layout", "--source", "--split", "--into"),
+    refresh: ("--source", "--split", "--into", "--days"),
     load_store: ("batch", *_SITE, "--buckets"),
     store_report: (*_SITE, *_REPORT, "--output"),
     summarise_contacts: (*_SITE, "--days"),

@@ -1,8 +1,12 @@
 """Copying a source into folders by time, so that the nightly jobs read a month or a day of it and not all history."""
 
+import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict
 
+from pyspark.sql import functions as F
+
+from wardbook.functions.periods import Period
 from wardbook.schemas import ENTRY_TIME, REPLICATED_TABLES, REPORT_TIMES
 from wardbook.session import in_parallel
 from wardbook.sources.folders import Folder
@@ -43,3 +47,34 @@ def land(
 
     in_parallel(folder.spark, copy, tables)
     return ParquetSource(folder.spark, folder.path)
+
+
+def refresh(source: Source, folder: Folder, days: Period, tables: Collection[str] = LANDED_TABLES) -> None:
+    """Copy anew the folders of a landed source that hold any of ``days``, its undated rows and its plain tables.
+
+    All other folders stay as they are. A new folder is written in full before it takes the place of the old one,
+    which moves to the table's history. That takes two renames, so run it again if it was stopped, and not while
+    a job reads the table.
+    """
+    landed, run = ParquetSource(folder.spark, folder.path), f"refresh-{uuid.uuid4().hex}"
+
+    def copy(name: str) -> None:
+        home, layout = folder / f"{name}.parquet", landed.layout_of(name)
+        with home.draft() as draft:
+            if layout is None:
+                source.stored(name).write.parquet(draft.path)
+                _replace(home, draft, home.history() / run)
+                return
+            places, period = layout.folders_of(days)
+            layout.write(source.stored(name).where(period.holds(layout.column) | F.isnull(layout.column)), draft)
+            for place in places:
+                _replace(home / place, draft / place, home.history() / run / place)
+
+    in_parallel(folder.spark, copy, tables)
+
+
+def _replace(old: Folder, new: Folder, aside: Folder) -> None:
+    if old.exists():
+        old.move_to(aside)
+    if new.exists():
+        new.move_to(old)

@@ -1,7 +1,8 @@
 """Repairing a copy's history: the updates, deletions, gaps and double loads that polling by entry time never sees.
 
 The differences are found range by range and stored. Each differing row is then given as many copies as the source
-has, in one step that rewrites only the parts of the destination that hold such a row.
+has, in one step that rewrites only the parts of the destination that hold such a row: partitions of a versioned table,
+batches of a replication target, or in a database the rows that were entered at the same instant.
 """
 
 import uuid
@@ -20,11 +21,12 @@ from wardbook.operators.merge import without_keys
 from wardbook.operators.range_digests import RangeComparison, repeated, row_hash
 from wardbook.plans.outcomes import LOAD_TASK
 from wardbook.schemas import ENTRY_TIME
+from wardbook.sources.database import DatabaseTable
 from wardbook.sources.tables import AppendTable, VersionedTable
 
 JOB_ID = "replica_range_resync"
 
-Destination = VersionedTable | AppendTable
+Destination = VersionedTable | AppendTable | DatabaseTable
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ def resync(
 
     Where a poller still feeds the destination, give its position as ``until``. Later rows are then left to it, which
     would otherwise deliver them a second time. A run that was stopped is finished by one with the same ``as_of``,
-    from the differences that it had found.
+    from the differences that it had found. A table in a database must be given its ``schema``.
     """
     as_of = run_clock(as_of)
     home = warehouse.staging(JOB_ID, as_of) / checked_table_name(name)
@@ -75,13 +77,13 @@ def resync(
         excess = "coalesce(sum(greatest({}_copies - {}_copies, 0)), 0)".format
         added, removed = differences.selectExpr(excess("source", "held"), excess("held", "source")).first()
         if (added or removed) and not (home / "_applied").exists():
-            _repair(destination, differences)
+            _repair(destination, differences, time_column)
             (home / "_applied").create()
     audited.record([(f"{LOAD_TASK}:{name} (rows added: {added}, removed: {removed})", SUCCEEDED, None)])
     return Repair(added, removed, differences)
 
 
-def _repair(destination: Destination, differences: DataFrame) -> None:
+def _repair(destination: Destination, differences: DataFrame, time_column: str) -> None:
     """It sets the copies of each row and does not add to them, so doing it twice does no harm."""
     names = destination.schema.names
     right = repeated(differences.drop("held_copies"), "source_copies")
@@ -91,10 +93,15 @@ def _repair(destination: Destination, differences: DataFrame) -> None:
 
     if isinstance(destination, VersionedTable):
         destination.rewrite(mended, destination.partitions_of(differences) if destination.partition_by else None)
-        return
-    touched = _batches_holding(destination, differences) if destination.batches() else []
-    rows = mended(destination.read(touched)).withColumn("_batch", F.lit(f"resync-{uuid.uuid4().hex[:12]}"))
-    destination.exchange(touched, rows.hint("rebalance"), "_batch", rows_per_file=0)
+    elif isinstance(destination, AppendTable):
+        touched = _batches_holding(destination, differences) if destination.batches() else []
+        rows = mended(destination.read(touched)).withColumn("_batch", F.lit(f"resync-{uuid.uuid4().hex[:12]}"))
+        destination.exchange(touched, rows.hint("rebalance"), "_batch", rows_per_file=0)
+    else:
+        # The hash of a time is one to one, and unlike the time itself it also matches null.
+        instants, instant = differences.select(time_column).distinct(), F.xxhash64(time_column).alias("_instant")
+        stored = semi_join(destination.read().select("*", instant), instants.select(instant), ["_instant"])
+        destination.replace_where(instants, mended(stored.drop("_instant")))
 
 
 def _batches_holding(table: AppendTable, rows: DataFrame) -> list[str]:

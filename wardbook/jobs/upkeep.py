@@ -107,9 +107,10 @@ class StatisticsUpkeep:
         self.figures.append(figures, batch)
 
     def _publish(self) -> None:
-        day, batches = self.as_of.date(), self.figures.batches()
-        marks = {JOB_ID: f"{day}+{len(batches)}"}
-        if not marks.items() <= self.warehouse.statistics.table.current().marks.items():
+        """Write the day's rows, unless these batches have been written under this day or a later one."""
+        day, batches, mark = self.as_of.date(), self.figures.batches(), f"{JOB_ID} {self._month}"
+        marks = {mark: [len(batches), str(day)]}
+        if marks[mark] > self.warehouse.statistics.table.current().marks.get(mark, []):
             rows = deltas.statistics_rows(self.figures.read(batches), self.facilities, self.as_of)
             replace_snapshots(self.warehouse, rows, lambda stored: stored == day, marks=marks)
 

@@ -31,7 +31,7 @@ _WORDS = 8
 _KEYS_PER_BLOCK = 32
 # What a block takes in a broadcast table: its words and number, and the table's own share.
 _BLOCK_BYTES = 112
-_DISTINCT_KEYS = "approx_count_distinct(_hash, 0.02)"
+_DISTINCT_KEYS = "approx_count_distinct(_hash)"
 
 
 @dataclass(frozen=True)
@@ -80,7 +80,7 @@ class KeyFilter:
     def _ranges(self, count: int) -> list[tuple[Column, int]]:
         """Tests of the bare first key, which reach the scan, each with about as many keys as one scan can take."""
         first = F.col(self.keys[0])
-        wanted = math.ceil(1.1 * count / (_KEYS_PER_BLOCK * self._shard_blocks * self._shards_per_scan))
+        wanted = math.ceil(1.15 * count / (_KEYS_PER_BLOCK * self._shard_blocks * self._shards_per_scan))
         if wanted < 2 or not isinstance(self._hashes.schema[0].dataType, IntegralType):
             return [(F.lit(True), count)]
         shares = [part / wanted for part in range(1, wanted)]

@@ -249,16 +249,18 @@ class DatabaseTable:
 
     Spark's JDBC writer can only insert. Rows are therefore uploaded beside the table, in parallel,
     and the database applies them in one transaction. Columns that they lack take their defaults.
-    The table and its columns are found whatever their letter case.
+    The table and its columns are found whatever their letter case. With a ``schema`` it is read as that.
     """
 
-    def __init__(self, database: Database, name: str, split_by: str | None = None):
+    def __init__(self, database: Database, name: str, split_by: str | None = None, schema: T.StructType | None = None):
         self.database = database
         self.name = checked_table_name(name)
         self.split_by = split_by
+        self.schema = schema
 
     def read(self) -> DataFrame:
-        return self.database.table(self.name, self.split_by)
+        rows = self.database.table(self.name, self.split_by)
+        return rows if self.schema is None else rows.to(self.schema)
 
     def insert(self, rows: DataFrame, together_with: Callable[[int], str] | None = None) -> None:
         """Insert ``rows``; ``together_with`` turns their number into one more statement of the transaction."""
@@ -285,6 +287,15 @@ class DatabaseTable:
             replaced = f"DELETE FROM {change.table} WHERE EXISTS (SELECT 1 {change.partner(keys)})"
             self.database.execute([replaced, change.insert()])
 
+    def replace_where(self, values: DataFrame, rows: DataFrame) -> None:
+        """Insert ``rows`` in place of all that have one of the ``values`` of a single column, null being a value."""
+        (name,) = values.columns
+        with self._change(values) as gone, self._change(rows) as change:
+            delete, given = f"DELETE FROM {gone.table} WHERE {gone.columns[name]}", quoted(name)
+            by_value = f"{delete} IN (SELECT u.{given} FROM {gone.upload} u)"
+            by_null = f"{delete} IS NULL AND EXISTS (SELECT 1 FROM {gone.upload} u WHERE u.{given} IS NULL)"
+            self.database.execute([by_value, by_null, change.insert()])
+
     def update(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Overwrite the other columns of ``rows``, which has each key once, and count the rows changed."""
         with self._change(rows) as change:

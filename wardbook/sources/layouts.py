@@ -10,10 +10,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from wardbook.functions.periods import Period
+from wardbook.functions.periods import DAY, Period, month_start
 from wardbook.functions.text import checked_identifier
 from wardbook.schemas import ENTRY_TIME
 from wardbook.sources.folders import Folder
+from wardbook.sources.tables import NULL_PARTITION
 
 _UNITS = ("year", "month", "day")
 
@@ -54,7 +55,7 @@ class TimeFolders:
         # If none matters, one is still needed to learn the columns from.
         paths = [(table / name).path for name in [name for name in names if self._may_hold(name, period)] or names[:1]]
         rows = reader.option("basePath", table.path).parquet(*paths) if paths else reader.parquet(table.path)
-        # A table without rows has no folders either.
+        # A table without rows may have no folders either.
         return rows.where(self._overlaps(period)).drop(*self.keys) if self.keys[0] in rows.columns else rows
 
     def write(self, rows: DataFrame, table: Folder) -> None:
@@ -69,18 +70,34 @@ class TimeFolders:
         arranged = placed.hint("rebalance", *self.keys).sortWithinPartitions(*self.keys, self.column)
         arranged.write.partitionBy(*self.keys).parquet(table.path)
         if not table.names(f"{self.keys[0]}="):
-            rows.limit(0).write.mode("append").parquet(table.path)
+            # Without a file, a table without rows would have no columns either.
+            rows.limit(0).write.parquet("/".join([table.path, *(f"{key}={NULL_PARTITION}" for key in self.keys)]))
+
+    def folders_of(self, period: Period) -> tuple[list[str], Period]:
+        """The folders that ``write`` gives to the days of a period and to undated rows, and all days that they hold."""
+        starts = sorted({self._first_day(period.first + DAY * number) for number in range(period.days)})
+        if len(self.keys) == 1:
+            values = [["-".join(start.isoformat().split("-")[: self._depth])] for start in starts]
+        else:
+            values = [start.timetuple()[: self._depth] for start in starts]
+        values.append([NULL_PARTITION] * len(self.keys))
+        names = ["/".join(f"{key}={value}" for key, value in zip(self.keys, own, strict=True)) for own in values]
+        after = period.last + DAY if self.unit == "day" else month_start(starts[-1], 12 if self.unit == "year" else 1)
+        return names, Period(starts[0], after - DAY)
+
+    def _first_day(self, day: date) -> date:
+        return date(*(*day.timetuple()[: self._depth], 1, 1)[:3])
 
     def _may_hold(self, name: str, period: Period) -> bool:
         spelled = name.partition("=")[2]
         if not re.fullmatch(r"[0-9]{4}(-[0-9]{1,2}){0,2}", spelled):
-            return True
+            return spelled != NULL_PARTITION
         start = tuple(map(int, spelled.split("-")))[: self._depth]
         return period.first.timetuple()[: len(start)] <= start <= period.last.timetuple()[: len(start)]
 
     def _overlaps(self, period: Period) -> Column:
         spelled = F.concat_ws("-", *self.keys)
         is_plain = spelled.rlike(f"^[0-9]{{4}}(-[0-9]{{1,2}}){{{self._depth - 1},2}}$")
-        earliest = date(*(*period.first.timetuple()[: self._depth], 1, 1)[:3])
+        earliest = self._first_day(period.first)
         in_period = F.coalesce(spelled.try_cast("date").between(earliest, period.last), F.lit(True))
         return F.col(self.keys[0]).isNotNull() & (in_period | ~is_plain)

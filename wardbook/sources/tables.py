@@ -25,7 +25,7 @@ _ROW_COUNT = "_rows.json"
 _EXCHANGE = "_exchange"
 _EXCHANGED = "_exchanged"
 _WHOLE_TABLE = ""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's defaults escape with backslashes, trim white space and cut times to milliseconds.
 _CSV_DIALECT = {
@@ -317,4 +317,4 @@ def _only(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _labels(values: Iterable) -> set[str]:
-    return {_NULL_PARTITION if value is None else str(value) for value in values}
+    return {NULL_PARTITION if value is None else str(value) for value in values}

@@ -27,8 +27,12 @@ class Target(ABC):
         """Append ``rows`` to a table, unless the batch has been taken already."""
 
     @abstractmethod
+    def table(self, table: str, schema: StructType) -> AppendTable | DatabaseTable:
+        """One of the target's tables, with the given columns."""
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """All rows that the target holds of a table."""
+        return self.table(table, schema).read()
 
 
 class FolderTarget(Target):
@@ -45,9 +49,6 @@ class FolderTarget(Target):
     def load(self, table: str, batch: str, rows: DataFrame) -> None:
         self.table(table, rows.schema).append(rows, batch)
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        return self.table(table, schema).read()
-
     def table(self, table: str, schema: StructType) -> AppendTable:
         return AppendTable(self.folder / checked_table_name(table), schema)
 
@@ -79,8 +80,8 @@ class DatabaseTarget(Target):
                 rows, together_with=lambda count: f"INSERT INTO {RECEIPTS_TABLE} VALUES ({key}, {count})"
             )
 
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        return self.database.table(table).to(schema)
+    def table(self, table: str, schema: StructType) -> DatabaseTable:
+        return DatabaseTable(self.database, table, schema=schema)
 
     def _prepare(self) -> None:
         with self._preparing:
