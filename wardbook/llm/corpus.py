@@ -1,11 +1,14 @@
 """What the operators share: the shape of their input, their intermediate tables and their training samples."""
 
+import threading
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardbook.operators.key_filter import KeyFilter
@@ -26,6 +29,9 @@ _LAYOUT = {
 }
 
 _interim: ContextVar[list[OwnFolder]] = ContextVar("interim tables")
+_settings_lock = threading.Lock()
+# For each session, the value that it had itself, once for every write that is under way.
+_own_settings: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
@@ -58,15 +64,27 @@ def store(rows: DataFrame, purpose: str, large_rows: bool = False) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
     _interim.get([]).append(folder)
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with _releasing_shuffles(spark):
         rows.write.options(**_LAYOUT, maxRecordsPerFile=8 if large_rows else 0).parquet(folder.path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting only for a whole session. Of writes that overlap, the last to end puts it back."""
+    with _settings_lock:
+        before = _own_settings.setdefault(spark, [])
+        before.append(before[0] if before else spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            original = before.pop()
+            if not before:
+                spark.conf.set(_RELEASE_SHUFFLES, original)
+
+
 def store_result(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Store what ``steps`` give, and remove the tables that they stored on the way.
 
