@@ -93,7 +93,7 @@ def test_new_shapes_land_beside_old_batches_and_a_narrowing_fails_only_its_table
     assert_rows(warehouse.audit.failures.read().select("task_id", "error_message"), [("load_primary:beds", failure)])
     assert warehouse.audit.successes.read().count() == 5
 
-    compact(target.table("beds", beds.shape()))
+    compact(target.stored_table("beds"))
     assert run(5, beds=wide) == [("succeeded", 0)]
     assert_rows(beds.read().selectExpr("ward", "code", "day(copied_at)"), expected)
 

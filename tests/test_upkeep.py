@@ -83,8 +83,8 @@ def test_a_batch_that_was_stopped_is_finished_by_the_next_run(spark, warehouse,
     assert inpatient_figures(upkeep) == [(3, 3, 1)]
 
 
-def test_only_the_shard_of_a_changed_admission_is_opened(spark, upkeep):
-    far = [SITE["admissions"][0] | {"admission_no": 10_000 * number} for number in range(1, 6)]
+def test_only_the_shard_and_the_page_of_a_changed_admission_are_read(spark, upkeep):
+    far = [SITE["admissions"][0] | {"admission_no": number} for number in (10_000, 11_000, 20_000, 30_000, 40_000)]
     upkeep.apply("a", change(spark, "admissions", added=far))
     with patch.object(deltas, "distinct_changes", wraps=deltas.distinct_changes) as settled:
         upkeep.apply("b", change(spark, "admissions", far[:1]))

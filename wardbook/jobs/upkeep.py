@@ -7,7 +7,8 @@ A batch goes through three steps, each of which is one rename and is skipped if
 3. The statistics rows are written from the sum of the settled figures.
 
 Nothing that is stored is ever rewritten, so a batch costs what it changes. Tuples are kept in shards by ranges of
-admission numbers, and settling opens only the shards that the batch has rows in.
+admission numbers, and there in order of finer pages. Settling opens only the shards that the batch has rows in, and
+the pages that it touches are a filter of that scan.
 """
 
 import re
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 
 from wardbook.codes import SUCCEEDED
 from wardbook.functions.periods import Moment, month_start, previous_month, run_clock
+from wardbook.functions.sql import named
 from wardbook.jobs.snapshots import replace_snapshots, report_inputs
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.operators.merge import union_all
 from wardbook.plans import deltas
 from wardbook.plans.outcomes import LOAD_TASK
-from wardbook.schemas import ACTIVITY_TABLES, SOURCE_TABLES, require_columns
+from wardbook.schemas import ACTIVITY_TABLES, INT, SOURCE_TABLES, extended, require_columns
 from wardbook.session import side_by_side
 from wardbook.sources.folders import Folder
-from wardbook.sources.local import from_rows
+from wardbook.sources.local import fetch_if_small, from_rows
 from wardbook.sources.source import Source
 from wardbook.sources.tables import AppendTable
 
@@ -37,6 +39,10 @@ FIRST_BATCH = "start"
 _BATCH = "batch="
 # Admission numbers rise with time, so recent changes fall into few ranges of 4,096, and those into few shards.
 _SHARD = "coalesce(pmod(admission_no >> 12, 64), 0)"
+_PAGE = "hash(facility_id, admission_no >> 8)"
+# A batch that touches more pages than this reads its shards whole.
+_MAX_PAGES = 20_000
+_STORED = extended(deltas.TUPLES, page=INT)
 
 
 @dataclass(frozen=True)
@@ -90,7 +96,8 @@ class StatisticsUpkeep:
         return union_all(sides)
 
     def _store(self, batch: str, signed: Mapping[str, DataFrame]) -> None:
-        tuples = deltas.tuple_changes(signed, self.as_of).withColumn("shard", F.expr(_SHARD)).hint("rebalance", "shard")
+        tuples = deltas.tuple_changes(signed, self.as_of).select("*", *named(page=_PAGE, shard=_SHARD))
+        tuples = tuples.hint("rebalance", "shard").sortWithinPartitions("shard", "page")
         with self._home(batch).draft() as draft:
             side_by_side(
                 self.folder.spark,
@@ -102,8 +109,10 @@ class StatisticsUpkeep:
     def _settle(self, batch: str) -> None:
         figures = self.folder.spark.read.schema(deltas.FIGURES).parquet((self._home(batch) / "counts").path)
         if shards := self._shards(batch):
-            earlier = self.tuples(self.figures.batches(), shards)
-            figures = figures.union(deltas.distinct_changes(earlier, self.tuples([batch], shards)))
+            earlier, changes = self._tuples(self.figures.batches(), shards), self._tuples([batch], shards)
+            if pages := fetch_if_small(changes.select("page").distinct(), _MAX_PAGES):
+                earlier = earlier.where(f"page IN ({', '.join(str(row.page) for row in pages)})")
+            figures = figures.union(deltas.distinct_changes(earlier, changes))
         self.figures.append(figures, batch)
 
     def _publish(self) -> None:
@@ -114,11 +123,11 @@ class StatisticsUpkeep:
             rows = deltas.statistics_rows(self.figures.read(batches), self.facilities, self.as_of)
             replace_snapshots(self.warehouse, rows, lambda stored: stored == day, marks=marks)
 
-    def tuples(self, batches: list[str], shards: set[str]) -> DataFrame:
+    def _tuples(self, batches: list[str], shards: set[str]) -> DataFrame:
         """The stored changes of tuples that some batches have in some shards."""
         spark = self.folder.spark
         paths = [(self._home(own) / "tuples" / shard).path for own in batches for shard in self._shards(own) & shards]
-        return spark.read.schema(deltas.TUPLES).parquet(*paths) if paths else from_rows(spark, [], deltas.TUPLES)
+        return spark.read.schema(_STORED).parquet(*paths) if paths else from_rows(spark, [], _STORED)
 
     def _shards(self, batch: str) -> set[str]:
         return set((self._home(batch) / "tuples").names("shard="))

@@ -56,3 +56,16 @@ def growth(held: T.StructType, offered: T.StructType) -> list[str]:
         for name, kind in new.items()
         if old.get(name) != kind
     ]
+
+
+def widest(first: T.StructType, second: T.StructType) -> T.StructType:
+    """The shape in which files of both can be read: every column of either, with the wider of its types."""
+    fields = {field.name.lower(): field for field in first}
+    for field in second:
+        other = fields.setdefault(field.name.lower(), field)
+        if holds_all_of(field.dataType, other.dataType):
+            fields[field.name.lower()] = field
+        elif not holds_all_of(other.dataType, field.dataType):
+            kinds = f"{other.dataType.simpleString()} and {field.dataType.simpleString()}"
+            raise SchemaMismatch(f"{field.name} is held both as {kinds}")
+    return T.StructType(list(fields.values()))

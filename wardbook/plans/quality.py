@@ -126,9 +126,9 @@ def _per_column(counts: DataFrame, values: _ColumnValues, **totals: str) -> Data
 
 def live_archive_overlap(visits: DataFrame, archive: DataFrame) -> DataFrame:
     """The visit numbers held both live and in the archive, and how many rows too many each adds to totals."""
-    archive = thinned(archive, visits, ["visit_no"])
+    shared = thinned(archive.select("visit_no"), visits, ["visit_no"])
     both = visits.withColumn("is_live", F.lit(True)).unionByName(archive.withColumn("is_live", F.lit(False)))
-    return per_key(having(both, "visit_no"), ["visit_no"], _overlap)
+    return per_key(thinned(having(both, "visit_no"), shared, ["visit_no"]), ["visit_no"], _overlap)
 
 
 def _overlap(both: DataFrame) -> DataFrame:

@@ -4,10 +4,12 @@ import re
 import threading
 from abc import ABC, abstractmethod
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wardbook.functions.text import checked_table_name
+from wardbook.operators.shapes import widest
 from wardbook.sources.database import Database, DatabaseTable
 from wardbook.sources.folders import Folder
 from wardbook.sources.tables import AppendTable
@@ -53,9 +55,18 @@ class FolderTarget(Target):
         return AppendTable(self.folder / checked_table_name(table), schema)
 
     def stored_table(self, table: str) -> AppendTable:
-        """A table with all the columns that any of its batches has, so that rewriting it loses none."""
+        """A table with all the columns that any of its batches has, at their widest, so that rewriting loses none."""
         files = self.table(table, StructType()).read().inputFiles()
-        return self.table(table, self.folder.spark.read.option("mergeSchema", True).parquet(*files).schema)
+        return self.table(table, self._shape_of(sorted(files)))
+
+    def _shape_of(self, files: list[str]) -> StructType:
+        """Spark merges added columns but not widened ones. Where it refuses, halves are merged by themselves."""
+        try:
+            return self.folder.spark.read.option("mergeSchema", True).parquet(*files).schema
+        except Py4JJavaError as error:
+            if len(files) < 2 or "CANNOT_MERGE" not in str(error):
+                raise
+        return widest(self._shape_of(files[: len(files) // 2]), self._shape_of(files[len(files) // 2 :]))
 
 
 class DatabaseTarget(Target):
