@@ -6,7 +6,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, physical_plan, rows_of, table, with_settings, write_tables
-from wardbook.operators.key_filter import KeyFilter, semi_join
+from wardbook.operators.key_filter import MAX_READS, KeyFilter, semi_join
 from wardbook.plans.cohorts import STAY
 from wardbook.queries import named_queries
 
@@ -32,9 +32,9 @@ def test_each_scan_pushes_its_range_of_keys_down_to_the_files(spark, folder):
     rows = spark.read.parquet(folder.path)
     sieve = KeyFilter(rows.where("key % 4 = 0"), ["key"], shard_bytes=7_000, shards_per_scan=2)
     with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        plans = [physical_plan(rows.where(scan.in_range)) for scan in sieve.scans]
+        plans = [physical_plan(rows.where(sieve.within(scan.bounds))) for scan in sieve.scans]
     bounds = [[int(bound) for bound in re.findall(r"OrEqual\(key,(\d+)\)", plan)] for plan in plans]
-    assert len(bounds) == 3 and [key for low, high in bounds for key in range(low, high + 1)] == list(range(39_997))
+    assert len(bounds) == 4 and [key for low, high in bounds for key in range(low, high + 1)] == list(range(39_997))
 
 
 def test_one_value_of_the_first_key_may_hold_most_keys_and_the_ends_of_the_type_occur(spark):
@@ -42,16 +42,24 @@ def test_one_value_of_the_first_key_may_hold_most_keys_and_the_ends_of_the_type_
     rows = spark.range(6_000).selectExpr(first, "if(id = 5, NULL, string(id)) AS b", "id")
     wanted = rows.where("id % 3 = 0")
     sieve = KeyFilter(wanted.union(wanted), ["a", "b"], shard_bytes=1_200, shards_per_scan=2)
-    passed = [row.id for row in sieve.passing(rows).collect()]
+    passed, ruled_out = ([row.id for row in part.collect()] for part in sieve.divided(rows))
     expected = {number for number in range(0, 6_000, 3) if number % 10 != 2}
     assert len(sieve.scans) > 2 and len(passed) == len(set(passed))
     assert expected <= set(passed) and len(passed) < len(expected) + 30
-    assert sorted(passed + [row.id for row in sieve.ruled_out(rows).collect()]) == list(range(6_000))
+    assert sorted(passed + ruled_out) == list(range(6_000))
+
+
+def test_many_scans_are_made_only_of_rows_that_lie_in_order(spark):
+    sieve = KeyFilter(spark.range(0, 6_000, 10), ["id"], shard_bytes=230, shards_per_scan=1)
+    ordered = spark.range(6_000, numPartitions=4)
+    scattered = ordered.selectExpr("id * 7919 % 6000 AS id")
+    assert len(sieve.scans) > MAX_READS and 600 <= sieve.passing(ordered).count() < 630
+    assert [part.count() for part in sieve.divided(scattered)] == [6_000, 0]
 
 
 def test_no_keys_let_nothing_pass_and_keys_must_have_one_type(spark):
     empty = KeyFilter(spark.range(0), ["id"], SHARD_BYTES)
-    assert empty.passing(spark.range(9)).isEmpty() and empty.ruled_out(spark.range(9)).count() == 9
+    assert empty.passing(spark.range(9)).isEmpty() and empty.divided(spark.range(9))[1].count() == 9
     with pytest.raises(TypeError, match="same types"):
         KeyFilter(spark.range(9).selectExpr("int(id) AS id"), ["id"], SHARD_BYTES).passing(spark.range(9))
 

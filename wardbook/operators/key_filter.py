@@ -3,7 +3,8 @@
 A Bloom filter of a fixed size fills up as the keys grow, until it lets everything pass. This one is sized from the
 number of keys, so the share of other rows that pass stays at about one in a thousand. It is cut into shards, each
 within the bound on a broadcast. Where even the shards are too many for an executor to hold, they are grouped by
-ranges of the first key, and each group serves a scan of only its own range.
+ranges of the first key, and each group serves a scan of only its own range. If the rows lie in such disorder that
+those scans would cost more than the shuffle they save, the filter stands aside and lets all rows pass.
 
 A block of the filter is a row of eight words, and a key sets one bit in each (Putze, Sanders and Singler, 2007).
 Building and probing are thus an aggregate and a join on whole numbers, in generated code.
@@ -26,6 +27,8 @@ from wardbook.operators.skew import broadcast_limit, fits_broadcast, lookup_join
 from wardbook.sources.scratch import materialize
 
 SHARDS_PER_SCAN = 16
+# How often the scans together may read a row, on average.
+MAX_READS = 8
 
 _WORDS = 8
 _KEYS_PER_BLOCK = 32
@@ -36,9 +39,9 @@ _DISTINCT_KEYS = "approx_count_distinct(_hash)"
 
 @dataclass(frozen=True)
 class Scan:
-    """One pass over the rows whose first key is ``in_range``. Each of its ``shards`` is some of the range's blocks."""
+    """One pass over the rows whose first key is within ``bounds``. Each of its ``shards`` is some of their blocks."""
 
-    in_range: Column
+    bounds: tuple[int, int] | None
     blocks: int
     shards: Sequence[range]
 
@@ -56,16 +59,33 @@ class KeyFilter:
         count = self._hashes.selectExpr(_DISTINCT_KEYS).first()[0]
         if count > _KEYS_PER_BLOCK * self._shard_blocks:
             self._hashes = materialize(self._hashes.distinct().sortWithinPartitions(self.keys[0]), "key-hashes")
-        self.scans = [scan for in_range, own in self._ranges(count) for scan in self._scans(in_range, own)]
+        self.scans = [scan for bounds, own in self._ranges(count) for scan in self._scans(bounds, own)]
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All ``rows`` with a wanted key, and few others."""
-        return union_all([rows.limit(0), *self._scanned(rows, "NOT _ruled_out")])
-
-    def ruled_out(self, rows: DataFrame) -> DataFrame:
-        """All the ``rows`` that are not ``passing``. None of them has a wanted key."""
-        in_any_range = reduce(or_, (scan.in_range for scan in self.scans), F.lit(False))
-        return union_all([rows.where(~(self._is_keyed & in_any_range)), *self._scanned(rows, "_ruled_out")])
+        return union_all([rows.limit(0), *self._scanned(rows, "NOT _ruled_out")]) if self._pays_on(rows) else rows
+
+    def divided(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that pass, and all the others. None of those has a wanted key."""
+        if not self._pays_on(rows):
+            return rows, rows.limit(0)
+        in_any_range = reduce(or_, (self.within(scan.bounds) for scan in self.scans), F.lit(False))
+        ruled_out = [rows.where(~(self._is_keyed & in_any_range)), *self._scanned(rows, "_ruled_out")]
+        return union_all([rows.limit(0), *self._scanned(rows, "NOT _ruled_out")]), union_all(ruled_out)
+
+    def within(self, bounds: tuple[int, int] | None) -> Column:
+        """A test of the bare first key, which reaches the files."""
+        return F.col(self.keys[0]).between(*bounds) if bounds else F.lit(True)
+
+    def _pays_on(self, rows: DataFrame) -> bool:
+        """A part of the input is read by every scan whose bounds overlap its own least and greatest key."""
+        if len(self.scans) <= MAX_READS or self.scans[0].bounds is None:
+            return len(self.scans) <= MAX_READS
+        extents = named(least=f"min({self.keys[0]})", most=f"max({self.keys[0]})", size="count(*)")
+        bounds = F.lit([list(scan.bounds) for scan in self.scans])
+        reads = F.size(F.filter(bounds, lambda own: (own[0] <= F.col("most")) & (own[1] >= F.col("least"))))
+        parts = rows.groupBy(F.spark_partition_id()).agg(*extents)
+        return (parts.select(F.sum((reads - MAX_READS) * F.col("size"))).first()[0] or 0) <= 0
 
     def _scanned(self, rows: DataFrame, test: str) -> list[DataFrame]:
         """Several scans are run and stored one after the other, so that only the shards of one are held at a time."""
@@ -77,35 +97,35 @@ class KeyFilter:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._is_keyed).withColumn("_hash", F.xxhash64(*self.keys))
 
-    def _ranges(self, count: int) -> list[tuple[Column, int]]:
-        """Tests of the bare first key, which reach the scan, each with about as many keys as one scan can take."""
+    def _ranges(self, count: int) -> list[tuple[tuple[int, int] | None, int]]:
+        """Bounds of the first key, each with its number of keys: about as many as one scan can take."""
         first = F.col(self.keys[0])
         wanted = math.ceil(1.15 * count / (_KEYS_PER_BLOCK * self._shard_blocks * self._shards_per_scan))
         if wanted < 2 or not isinstance(self._hashes.schema[0].dataType, IntegralType):
-            return [(F.lit(True), count)]
+            return [(None, count)]
         shares = [part / wanted for part in range(1, wanted)]
         least, cuts, most = self._hashes.select(F.min(first), F.percentile_approx(first, shares), F.max(first)).first()
         edges = sorted({least - 1, *cuts, most})
-        tests = [first.between(below + 1, last) for below, last in pairwise(edges)]
+        bounds = [(below + 1, last) for below, last in pairwise(edges)]
         number = F.size(F.filter(F.lit(edges[1:]), lambda last: last < first))
         counts = dict(self._hashes.groupBy(number).agg(F.expr(_DISTINCT_KEYS)).collect())
-        return [(tests[number], own) for number, own in sorted(counts.items())]
+        return [(bounds[number], own) for number, own in sorted(counts.items())]
 
-    def _scans(self, in_range: Column, count: int) -> Iterator[Scan]:
+    def _scans(self, bounds: tuple[int, int] | None, count: int) -> Iterator[Scan]:
         """As a rule one. A range that a single value of the first key overfills takes several."""
         blocks = range(math.ceil(count / _KEYS_PER_BLOCK))
         shards = (blocks[start : start + self._shard_blocks] for start in blocks[:: self._shard_blocks])
-        return (Scan(in_range, len(blocks), some) for some in batched(shards, self._shards_per_scan))
+        return (Scan(bounds, len(blocks), some) for some in batched(shards, self._shards_per_scan))
 
     def _probed(self, rows: DataFrame, scan: Scan) -> DataFrame:
         block = F.pmod(F.xxhash64("_hash"), F.lit(scan.blocks))
         bits = {f"_word{word}": f"(1L << int((_hash >>> {6 * word}) & 63))" for word in range(_WORDS)}
         words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
         lacks_a_bit = F.expr(" OR ".join(f"{word} & {bit} = 0" for word, bit in bits.items()))
-        rows = rows.where(scan.in_range & block.between(scan.shards[0][0], scan.shards[-1][-1]))
+        rows = rows.where(self.within(scan.bounds) & block.between(scan.shards[0][0], scan.shards[-1][-1]))
         rows = rows.withColumn("_ruled_out", F.lit(False))
         for numbers in scan.shards:
-            own = self._hashes.where(scan.in_range & block.between(numbers[0], numbers[-1]))
+            own = self._hashes.where(self.within(scan.bounds) & block.between(numbers[0], numbers[-1]))
             shard = own.groupBy(block.alias("_block")).agg(*words)
             refuted = rows.join(F.broadcast(shard), (block == F.col("_block")) & lacks_a_bit, "left")
             rows = refuted.withColumn("_ruled_out", F.expr("_ruled_out OR _block IS NOT NULL")).drop(*shard.columns)

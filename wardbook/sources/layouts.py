@@ -49,14 +49,15 @@ class TimeFolders:
         Spark prunes folders only after it has listed every file in them. So it is given only those folders of
         the top level that can matter, and its partition filter chooses among the levels below.
         """
+        added = [key for key in self.keys if key != self.column]
         if period is None:
-            return reader.parquet(table.path).drop(*self.keys)
+            return reader.parquet(table.path).drop(*added)
         names = table.names(f"{self.keys[0]}=")
         # If none matters, one is still needed to learn the columns from.
         paths = [(table / name).path for name in [name for name in names if self._may_hold(name, period)] or names[:1]]
         rows = reader.option("basePath", table.path).parquet(*paths) if paths else reader.parquet(table.path)
         # A table without rows may have no folders either.
-        return rows.where(self._overlaps(period)).drop(*self.keys) if self.keys[0] in rows.columns else rows
+        return rows.where(self._overlaps(period)).drop(*added) if self.keys[0] in rows.columns else rows
 
     def write(self, rows: DataFrame, table: Folder) -> None:
         """Write a new table in this layout, in order of time so that a short range skips most of a folder."""
