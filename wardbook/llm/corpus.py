@@ -115,15 +115,14 @@ def rows_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def rows_except(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """The ``rows``, one per key, whose key is not in ``unwanted``. Most of them are passed without a shuffle."""
     wrapped = rows.select(F.col(key).cast(unwanted.schema[key].dataType), F.struct("*").alias("row"))
-    sieve = KeyFilter(unwanted, [key], _SHARD_BYTES)
-    doubtful, cleared = sieve.passing(wrapped), sieve.ruled_out(wrapped)
+    doubtful, cleared = KeyFilter(unwanted, [key], _SHARD_BYTES).divided(wrapped)
     return cleared.union(doubtful.join(unwanted.select(key), key, "left_anti")).select("row.*")
 
 
 def with_facts(rows: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """A left join with stored ``facts`` about some keys, one row per key on each side. Other rows are not shuffled."""
-    sieve = KeyFilter(facts, [key], _SHARD_BYTES)
-    return sieve.passing(rows).join(facts, key, "left").unionByName(sieve.ruled_out(rows), allowMissingColumns=True)
+    doubtful, cleared = KeyFilter(facts, [key], _SHARD_BYTES).divided(rows)
+    return doubtful.join(facts, key, "left").unionByName(cleared, allowMissingColumns=True)
 
 
 def valid_text(column: str) -> Column:

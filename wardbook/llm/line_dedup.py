@@ -68,7 +68,7 @@ def bands_for(threshold: float, band_rows: int, recall: float) -> int:
 def minhash_bands(
     lines: DataFrame, width: int, bands: int, band_rows: int, skipped: DataFrame | None = None
 ) -> DataFrame:
-    """For the rows ``id, text`` whose id is not ``skipped``: the ``id`` and one hash per band of its signature, ``buckets``.
+    """For rows ``id, text`` that are not ``skipped``: the ``id`` and a hash per band of its signature, ``buckets``.
 
     This is one-permutation MinHash: each shingle is hashed once, into one of the signature's bins, and
     a bin keeps its least hash. An empty bin borrows from the others, in a fixed random order of its own
