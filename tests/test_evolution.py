@@ -1,5 +1,6 @@
 """Replication of tables that change shape."""
 
+import uuid
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,9 @@ from wardbook.jobs.compaction import compact
 from wardbook.jobs.evolution import EvolvingCopy, replicate_evolving
 from wardbook.operators.shapes import growth
 from wardbook.schemas import SchemaMismatch
+from wardbook.sources.database import Database
 from wardbook.sources.source import ParquetSource
+from wardbook.sources.targets import DatabaseTarget
 
 # A value of the old type, the new type, and what the value must read back as.
 WIDENINGS = [
@@ -104,3 +107,44 @@ def test_a_batch_that_never_landed_changes_neither_position_nor_shape(warehouse,
         (outcome,) = replicate_evolving(source, warehouse, target, ["beds"], at(f"2024-01-0{day}"))
         assert bool(outcome.error) == target.is_down
     assert_rows(EvolvingCopy(warehouse, target, "beds").read().select("code"), [(0,), (1,), (2,), (3,)])
+
+
+CENTS, FINER = ["CAST(id + 0.25 AS decimal(6,2)) AS fee"], ["CAST(id + 0.1234 AS decimal(8,4)) AS fee"]
+
+
+@pytest.fixture
+def database(spark):
+    """A database inside the test's own process, with a table for fees in cents."""
+    own = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=1)
+    own.execute(["CREATE TABLE beds (fee DECIMAL(6, 2), entered_at TIMESTAMP, copied_at TIMESTAMP)"])
+    return own
+
+
+def test_a_database_gets_no_row_that_its_columns_would_round(warehouse, shaped, database):
+    target, finer = DatabaseTarget("central", database), shaped(beds=FINER)
+    replicate_evolving(shaped(beds=CENTS), warehouse, target, ["beds"], "2024-01-01")
+    (refused,) = replicate_evolving(finer, warehouse, target, ["beds"], "2024-01-02")
+    assert_rows(database.table("beds").select("fee"), [(Decimal("0.25"),), (Decimal("1.25"),)])
+    assert refused.error == "SchemaMismatch: beds must be altered: fee is decimal(6,2) and has to hold decimal(8,4)"
+
+    by_its_owner = ["ALTER TABLE beds ADD finer DECIMAL(12, 6)", "UPDATE beds SET finer = fee"]
+    database.execute([*by_its_owner, "ALTER TABLE beds DROP fee", "RENAME COLUMN beds.finer TO fee"])
+    replicate_evolving(finer, warehouse, target, ["beds"], "2024-01-02")
+    fees = EvolvingCopy(warehouse, target, "beds").read().select("fee")
+    assert_rows(fees, [(Decimal(fee),) for fee in ("0.25", "1.25", "2.1234")])
+
+
+def test_a_database_is_given_new_columns_only_if_that_is_allowed_and_all_others_fit(warehouse, shaped, database):
+    def run(source: ParquetSource, day: int, add_columns: bool) -> str | None:
+        target = DatabaseTarget("central", database, add_columns)
+        return replicate_evolving(source, warehouse, target, ["beds"], date(2024, 1, day))[0].error
+
+    more = ["'east' AS ward", "id + 5000000000 AS `bed no`"]
+    grown = shaped(beds=[*more, *CENTS])
+    assert run(shaped(beds=CENTS), 1, add_columns=False) is None
+    assert "ward is missing and has to hold string" in run(grown, 2, add_columns=False)
+    assert "fee is decimal(6,2)" in run(shaped(beds=[*more, *FINER]), 2, add_columns=True)
+    assert len(database.table("beds").columns) == 3
+    assert run(grown, 2, add_columns=True) is None
+    expected = [(Decimal("0.25"), None, None), (Decimal("1.25"), None, None), (Decimal("2.25"), "east", 5_000_000_002)]
+    assert_rows(database.table("beds").select("fee", "ward", "bed no"), expected)

@@ -18,7 +18,7 @@ from wardbook.functions.text import checked_table_name
 from wardbook.jobs.audit import describe
 from wardbook.jobs.replication import Load, entered_between, record_outcomes
 from wardbook.jobs.warehouse import Warehouse
-from wardbook.operators.shapes import growth
+from wardbook.operators.shapes import changed_fields, growth
 from wardbook.session import in_parallel
 from wardbook.sources.source import Source
 from wardbook.sources.targets import Target
@@ -48,8 +48,8 @@ class EvolvingCopy:
     """One table in one target, with the time of the run that brought each row as ``copied_at``.
 
     A step is recorded before its batch is loaded, and counts only once the target holds that batch. Position, shape
-    and rows thus never disagree, wherever a run stops. A database's table must be altered by its owner; until then
-    the load fails and the position stays.
+    and rows thus never disagree, wherever a run stops. While a database's table cannot hold the new shape, the load
+    fails and the position stays.
     """
 
     def __init__(self, warehouse: Warehouse, target: Target, table_name: str):
@@ -75,7 +75,9 @@ class EvolvingCopy:
             return Outcome(self.table_name, self.target.name, SKIPPED)
         rows = entered_between(source, self.table_name, last and last.until, until)
         rows = rows.select("*", wall_clock(as_of).alias("copied_at"))
-        changes = growth(StructType.fromJson(last.shape), rows.schema) if last else []
+        held = StructType.fromJson(last.shape) if last else rows.schema
+        if changes := growth(held, rows.schema):
+            self.target.make_room(self.table_name, changed_fields(held, rows.schema))
 
         number = f"{len(self._steps.names('[0-9]')) + 1:09d}"
         step = _Step(self.warehouse.batch_name(f"step-{number}"), until, rows.schema.toNullable().jsonValue())

@@ -41,6 +41,12 @@ def _losses(held: T.StructType, offered: T.StructType) -> list[str]:
     ]
 
 
+def changed_fields(held: T.StructType, offered: T.StructType) -> list[T.StructField]:
+    """The columns of the ``offered`` shape that the ``held`` one lacks, or has with another type."""
+    old = {name: kind.simpleString() for name, kind in _types(held).items()}
+    return [field for field in offered if old.get(field.name.lower()) != field.dataType.simpleString()]
+
+
 def growth(held: T.StructType, offered: T.StructType) -> list[str]:
     """The columns that the ``offered`` shape adds or widens, in words. Columns go by name, in any order and case.
 

@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 
 from wardbook.functions.periods import DAY, Period
 from wardbook.functions.text import checked_identifier, checked_table_name
+from wardbook.operators.shapes import holds_all_of
+from wardbook.schemas import SchemaMismatch
 from wardbook.sources.scratch import materialized
 from wardbook.sources.source import Focus, Source
 
@@ -236,6 +238,12 @@ class Database:
             raise KeyError(f"{table} lacks the columns {lacking}")
         return {name: quoted(_field(schema, name).name) for name in names}
 
+    def column_type(self, kind: T.DataType) -> str:
+        """The type, in this database's SQL, that Spark would give a new column."""
+        sql = self.spark._jvm.org.apache.spark.sql
+        wanted, dialect = sql.types.DataType.fromJson(kind.json()), sql.jdbc.JdbcDialects.get(self.url)
+        return sql.execution.datasources.jdbc.JdbcUtils.getJdbcType(wanted, dialect).databaseTypeDefinition()
+
     def _connect(self):
         java = self.spark._jvm.java
         properties = java.util.Properties()
@@ -303,6 +311,27 @@ class DatabaseTable:
             values = ", ".join(f"{change.columns[name]} = (SELECT u.{quoted(name)} {partner})" for name in others)
             return self.database.execute([f"UPDATE {change.table} SET {values} WHERE EXISTS (SELECT 1 {partner})"])[0]
 
+    def make_room(self, fields: Sequence[T.StructField], add_columns: bool = False) -> None:
+        """Raise ``SchemaMismatch`` unless the table can hold every value of ``fields``.
+
+        An insert is no such test, since a database drops surplus decimals without a word. With ``add_columns``
+        the lacking ones are added, all or none. A column that is there is never altered: that is for the table's owner.
+        """
+        table = self.database.stored_name(self.name) or self.name
+        schema = self.database.query(f"SELECT * FROM {table}").schema
+        lacking, faults = [], []
+        for field in fields:
+            own = _field(schema, field.name)
+            if own is None and add_columns:
+                lacking.append(f"{quoted(field.name)} {self.database.column_type(field.dataType)}")
+            elif own is None or not holds_all_of(own.dataType, field.dataType):
+                state = own.dataType.simpleString() if own else "missing"
+                faults.append(f"{field.name} is {state} and has to hold {field.dataType.simpleString()}")
+        if faults:
+            raise SchemaMismatch(f"{self.name} must be altered: {'; '.join(faults)}")
+        if lacking:
+            self.database.execute([f"ALTER TABLE {table} ADD {column}" for column in lacking])
+
     @contextmanager
     def _change(self, rows: DataFrame) -> Iterator[_Change]:
         table = self.database.stored_name(self.name) or self.name

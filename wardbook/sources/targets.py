@@ -3,10 +3,11 @@
 import re
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wardbook.functions.text import checked_table_name
 from wardbook.operators.shapes import widest
@@ -32,6 +33,10 @@ class Target(ABC):
     def table(self, table: str, schema: StructType) -> AppendTable | DatabaseTable:
         """One of the target's tables, with the given columns."""
 
+    @abstractmethod
+    def make_room(self, table: str, fields: Sequence[StructField]) -> None:
+        """Get a table ready for added or widened columns, or raise an error if it would not keep their values."""
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """All rows that the target holds of a table."""
         return self.table(table, schema).read()
@@ -54,6 +59,9 @@ class FolderTarget(Target):
     def table(self, table: str, schema: StructType) -> AppendTable:
         return AppendTable(self.folder / checked_table_name(table), schema)
 
+    def make_room(self, table: str, fields: Sequence[StructField]) -> None:
+        """Every batch keeps its own shape, so there is nothing to do."""
+
     def stored_table(self, table: str) -> AppendTable:
         """A table with all the columns that any of its batches has, at their widest, so that rewriting loses none."""
         files = self.table(table, StructType()).read().inputFiles()
@@ -70,11 +78,15 @@ class FolderTarget(Target):
 
 
 class DatabaseTarget(Target):
-    """A database whose tables exist already. A batch's rows and its receipt are committed together."""
+    """A database whose tables exist already. A batch's rows and its receipt are committed together.
 
-    def __init__(self, name: str, database: Database):
+    With ``add_columns``, its tables are given the columns that their sources gain.
+    """
+
+    def __init__(self, name: str, database: Database, add_columns: bool = False):
         self.name = name
         self.database = database
+        self.add_columns = add_columns
         self._preparing = threading.Lock()
         self._prepared = False
 
@@ -94,6 +106,9 @@ class DatabaseTarget(Target):
     def table(self, table: str, schema: StructType) -> DatabaseTable:
         return DatabaseTable(self.database, table, schema=schema)
 
+    def make_room(self, table: str, fields: Sequence[StructField]) -> None:
+        DatabaseTable(self.database, table).make_room(fields, self.add_columns)
+
     def _prepare(self) -> None:
         with self._preparing:
             if not self._prepared and not self.database.has_table(RECEIPTS_TABLE):
