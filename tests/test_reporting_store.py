@@ -1,17 +1,20 @@
 """The reporting store gives the ordinary report, from one month's records and without shuffling a document."""
 
 import re
+import shutil
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.cases import SITE
-from tests.support import NOW, assert_rows, physical_plan, rows_of, table
-from wardbook.jobs.reporting_store import ReportingStore
+from tests.support import NOW, as_if_large, assert_rows, physical_plan, rows_of, table
+from wardbook.jobs.reporting_store import ReportingStore, superseded
 from wardbook.plans import inpatient
+from wardbook.sources.folders import Folder
 
 NAMES = ("admissions", "patient_profiles", "facilities")
 
@@ -105,3 +108,43 @@ def test_a_placeholder_stay_is_spread_over_the_buckets_and_still_matched(spark,
     for feeding in below_semi_joins(physical_plan(report))[:2]:
         assert "Exchange" not in feeding[feeding.index("FileScan") :]
     assert rows_of(report) == [(12, 2023, 1, "North", 502, 502, 452, 90)]
+
+
+def test_compaction_keeps_rows_reports_and_layout_and_what_it_replaces_can_expire(spark, warehouse):
+    admissions, profiles, facilities = frames(spark, SITE)
+    store, closed = ReportingStore(warehouse, buckets=2), table(spark, "admissions", [{"entered_at": "2023-10-01"}])
+    for name, records in (("first", admissions.union(closed)), ("second", admissions), ("third", admissions)):
+        store.load(name, records, profiles)
+    written, under_way = files_of(store), store.report(facilities, NOW)
+    expected = [(12, 2023, 1, "North", 4, 12, 2, 17), (12, 2023, 2, None, 1, 3, 1, 33)]
+
+    with patch.object(Folder, "write_note", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        store.compact(NOW)
+    assert superseded(warehouse) == [] and warehouse.audit.failures.read().first().task_id == "compact"
+    assert store.compact() == len(superseded(warehouse)) > 0 and store.compact() == 0
+    assert files_of(store) == written and rows_of(under_way) == expected
+
+    for path in superseded(warehouse):
+        shutil.rmtree(path)
+    store.load("second", admissions, profiles)
+    assert [file.parts[-3] for file in files_of(store)] == ["entry_month=2023-10-01"] and superseded(warehouse) == []
+    assert max(Counter(file.parent for file in Path(store.folder.path).rglob("*.parquet")).values()) <= 2
+    assert_rows(store.read(store.admissions), 3 * rows_of(admissions) + rows_of(closed))
+    assert_rows(store.read(store.profiles), 3 * rows_of(profiles))
+    report = store.report(facilities, NOW)
+    (feeding,) = below_semi_joins(physical_plan(report))
+    assert "Exchange" not in feeding and rows_of(report) == expected
+
+
+def test_compaction_spreads_a_placeholder_that_no_single_load_showed_and_merges_its_own_results(spark, warehouse):
+    documents = [{"admission_no": 1, "patient_id": 1, "profile_no": number} for number in range(100)]
+    admissions, profiles = table(spark, "admissions"), table(spark, "patient_profiles", documents)
+    store = ReportingStore(warehouse, buckets=4)
+    for names in (("first", "second"), ("third",)):
+        for name in names:
+            store.load(name, admissions, profiles)
+        with as_if_large(spark), patch.object(Folder, "size", return_value=1):
+            assert store.compact() == 2
+    per_bucket = [pq.read_metadata(file).num_rows for file in Path(store.folder.path).glob("merge=*2/**/*.parquet")]
+    assert len(files_of(store)) == 3 and len(per_bucket) == 4 and max(per_bucket) < 0.4 * sum(per_bucket)
+    assert_rows(store.read(store.profiles), 3 * rows_of(profiles))

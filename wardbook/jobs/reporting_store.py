@@ -6,9 +6,13 @@ their records where they lie, and are never shuffled.
 
 A stay number that a large part of a load shares, such as a placeholder, would overfill its bucket. Its rows are dealt
 over all buckets by a ``lane`` and kept in folders of their own, from which a report condenses them before it joins.
+
+Every load adds a file to each bucket. Compaction merges the small loads into one folder of the same layout.
 """
 
 import re
+from collections import defaultdict
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,20 +29,41 @@ from wardbook.schemas import ADMISSIONS, INT, PATIENT_PROFILES, extended, requir
 from wardbook.session import side_by_side
 from wardbook.sources.bucketed import BucketedTable, Part
 from wardbook.sources.folders import Folder
+from wardbook.sources.merges import Merges, worth_merging
 
 JOB_ID = "reporting_store_load"
+COMPACT_TASK = "compact"
 
+_STORE = "reporting_store"
 _LOAD = "load="
+_ENTRY_MONTH = "coalesce(string(trunc(entered_at, 'MM')), 'undated')"
 _KEYS = [*STAY, "lane"]
 _IN_PLACE, _SPREAD = "placed", "spread"
 _DISCHARGE = [*STAY, "dept_code", "to_date(discharged_at) AS day"]
 
 
+class _Contents:
+    """The folders that the store has at this moment."""
+
+    def __init__(self, folder: Folder):
+        # Merges are listed first, so that none can hold a part of a load that is not listed.
+        self.folder, self.merges = folder, Merges(folder)
+        self._homes = self.merges.names + folder.names(_LOAD)
+
+    def parts(self, table: BucketedTable, **wanted: str) -> list[Part]:
+        """The folders that together hold each row once."""
+        written = (part for name in self._homes for part in table.parts(name, self.folder / name, **wanted))
+        return [part for part in written if self.place(part) not in self.merges.replaced]
+
+    def place(self, part: Part) -> str:
+        return part.folder.path.removeprefix(f"{self.folder.path}/")
+
+
 class ReportingStore:
     """The warehouse's store. The number of ``buckets`` is fixed by its first use, by default as for a shuffle."""
 
     def __init__(self, warehouse: Warehouse, buckets: int | None = None):
-        self.folder, self._audit = warehouse.folder / "reporting_store", warehouse.audit
+        self.folder, self._audit = warehouse.folder / _STORE, warehouse.audit
         buckets = first_written(self.folder / "layout", "buckets.json", buckets or shuffle_partitions(warehouse.spark))
         self.admissions = BucketedTable(
             self.folder, "admissions", extended(ADMISSIONS, lane=INT), ["entry_month", "spacing"], _KEYS, buckets
@@ -59,28 +84,43 @@ class ReportingStore:
         with audited.task(LOAD_TASK):
             require_columns("admissions", admissions.schema, ADMISSIONS)
             require_columns("patient_profiles", profiles.schema, PATIENT_PROFILES)
-            dated = admissions.withColumn("entry_month", F.expr("coalesce(string(trunc(entered_at, 'MM')), 'undated')"))
             if not self._home(name).exists():
                 with self._home(name).draft() as draft:
                     side_by_side(
                         self.folder.spark,
-                        lambda: self.admissions.write(_with_lanes(dated), draft),
-                        lambda: self.profiles.write(_with_lanes(profiles), draft),
+                        partial(_write, self.admissions, admissions, draft),
+                        partial(_write, self.profiles, profiles, draft),
                     )
                     draft.publish()
         audited.record([(LOAD_TASK, SUCCEEDED, None)])
 
+    def compact(self, as_of: Moment | None = None) -> int:
+        """Merge the small loads of the documents, and of each month's records; gives the number of folders replaced.
+
+        It is one step, during which loads and reports may go on. Of two compactions at once the later one fails.
+        Lanes are dealt anew, which spreads a placeholder that was too rare in each small load to be noticed.
+        """
+        with self._audit.run(JOB_ID, run_clock(as_of)).task(COMPACT_TASK):
+            contents = _Contents(self.folder)
+            small = [(table, _small_parts(contents.parts(table))) for table in (self.admissions, self.profiles)]
+            replaced = sorted(contents.place(part) for _, parts in small for part in parts)
+            if replaced:
+                with contents.merges.replacing(replaced) as merge:
+                    writes = [partial(_write, table, table.read(parts), merge) for table, parts in small if parts]
+                    side_by_side(self.folder.spark, *writes)
+        return len(replaced)
+
     def read(self, table: BucketedTable) -> DataFrame:
         """All rows of ``admissions`` or ``profiles``, as they were loaded."""
-        return table.read(self._parts(table, self.loads())).drop("lane")
+        return table.read(_Contents(self.folder).parts(table)).drop("lane")
 
     def report(
         self, facilities: DataFrame, as_of: Moment, facility_ids: FacilityIds = None, include_last_day: bool = False
     ) -> DataFrame:
         """What ``inpatient.monthly_report`` gives on all the rows that have been loaded."""
-        loads, month = self.loads(), str(month_start(as_of, -1))
-        record_parts = self._parts(self.admissions, loads, entry_month=month)
-        document_parts = self._parts(self.profiles, loads)
+        contents = _Contents(self.folder)
+        record_parts = contents.parts(self.admissions, entry_month=str(month_start(as_of, -1)))
+        document_parts = contents.parts(self.profiles)
 
         def only(parts: list[Part], spacing: str) -> list[Part]:
             return [part for part in parts if part.values["spacing"] == spacing]
@@ -106,13 +146,32 @@ class ReportingStore:
         summarised = union_all(part.drop("lane") for part in summarised)
         return inpatient.report_of_matches(records(record_parts), summarised, facilities)
 
-    def _parts(self, table: BucketedTable, loads: list[str], **wanted: str) -> list[Part]:
-        return [part for name in loads for part in table.parts(name, self._home(name), **wanted)]
-
     def _home(self, name: str) -> Folder:
         return self.folder / f"{_LOAD}{name}"
 
 
+def superseded(warehouse: Warehouse) -> list[str]:
+    """The paths of the store's folders that compaction has replaced, for a retention policy to expire."""
+    folder = warehouse.folder / _STORE
+    return [(folder / place).path for place in sorted(Merges(folder).replaced) if (folder / place).exists()]
+
+
+def _small_parts(parts: list[Part]) -> list[Part]:
+    """The folders that are worth merging. Each month is judged by itself, so that closed ones come to rest."""
+    months = defaultdict(lambda: defaultdict(list))
+    for part in parts:
+        months[part.values.get("entry_month")][part.load].append(part)
+    small = []
+    for loads in months.values():
+        sizes = {name: sum(part.folder.size() for part in own) for name, own in loads.items()}
+        small += [part for name in worth_merging(sizes) for part in loads[name]]
+    return small
+
+
+def _write(table: BucketedTable, rows: DataFrame, home: Folder) -> None:
+    table.write(_with_lanes(rows.withColumn("entry_month", F.expr(_ENTRY_MONTH))), home)
+
+
 def _with_lanes(rows: DataFrame) -> DataFrame:
     """Ordinary rows are in lane 0. Equal rows of a hot stay are told apart by the part of the input they come from."""
     hot = hot_key_test(rows, STAY)

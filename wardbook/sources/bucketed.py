@@ -21,6 +21,10 @@ class Part:
     values: dict[str, str]
     folder: Folder
 
+    @property
+    def load(self) -> str:
+        return self.values[_LOAD]
+
     def declaration(self) -> str:
         values = ", ".join(f"{column} = {_text(value)}" for column, value in self.values.items())
         return f"PARTITION ({values}) LOCATION {_text(self.folder.path)}"

@@ -67,6 +67,10 @@ class Folder:
         entries = self._files.globStatus((self / f"{prefix}*")._location) or []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        """The bytes of all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def read_note(self, name: str) -> Any:
         """The content of a small JSON file in this folder."""
         return json.loads(self.read_text(name))
