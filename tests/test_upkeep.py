@@ -13,6 +13,8 @@ from wardbook.jobs.upkeep import Change, StatisticsUpkeep
 from wardbook.plans import deltas
 from wardbook.queries.statistics_sql import FACILITY_SNAPSHOT
 from wardbook.schemas import ACTIVITY_TABLES, INPATIENT_MEASURES
+from wardbook.sources.folders import Folder
+from wardbook.sources.merges import Merges
 from wardbook.sources.source import ParquetSource
 
 
@@ -91,3 +93,20 @@ def test_only_the_shard_and_the_page_of_a_changed_admission_are_read(spark, upke
     earlier, _ = settled.call_args.args
     assert len(earlier.inputFiles()) == 1 and {row.admission_no for row in earlier.collect()} == {10_000}
     assert inpatient_figures(upkeep) == [(8, 8, 2)]
+
+
+def test_merged_batches_give_the_same_figures_and_forget_what_was_undone(spark, upkeep):
+    kept, undone = (SITE["admissions"][0] | {"admission_no": number} for number in (10_000, 10_001))
+    upkeep.max_folders = 2
+    with patch.object(Folder, "size", lambda folder: 100 if folder.path.endswith("start") else 1):
+        upkeep.apply("a", change(spark, "admissions", added=[kept, kept, undone]))
+        upkeep.apply("b", change(spark, "admissions", [undone]))
+        with patch.object(deltas, "distinct_changes", wraps=deltas.distinct_changes) as settled:
+            upkeep.apply("c", change(spark, "admissions", [kept]))
+    earlier, _ = settled.call_args.args
+    assert len(earlier.inputFiles()) == 1 and {row.admission_no for row in earlier.collect()} == {10_000}
+    assert Merges(upkeep.folder).replaced == {"batch=a", "batch=b", "batch=c", "merge=000001"}
+
+    tomorrow = StatisticsUpkeep(upkeep.warehouse, upkeep.facilities, NOW + DAY)
+    tomorrow.apply("a", change(spark, "admissions", added=[kept, kept, undone]))
+    assert inpatient_figures(upkeep) == [(5, 5, 2)] * 2

@@ -9,6 +9,9 @@ A batch goes through three steps, each of which is one rename and is skipped if
 Nothing that is stored is ever rewritten, so a batch costs what it changes. Tuples are kept in shards by ranges of
 admission numbers, and there in order of finer pages. Settling opens only the shards that the batch has rows in, and
 the pages that it touches are a filter of that scan.
+
+A batch every ten minutes would leave thousands of folders for each later one to open. So the small ones are added up
+from time to time into a merge that stands for them, and in which changes that undo each other are gone.
 """
 
 import re
@@ -30,6 +33,7 @@ from wardbook.schemas import ACTIVITY_TABLES, INT, SOURCE_TABLES, extended, requ
 from wardbook.session import side_by_side
 from wardbook.sources.folders import Folder
 from wardbook.sources.local import fetch_if_small, from_rows
+from wardbook.sources.merges import Merges, worth_merging
 from wardbook.sources.source import Source
 from wardbook.sources.tables import AppendTable
 
@@ -57,10 +61,14 @@ class Change:
 
 
 class StatisticsUpkeep:
-    """The statistics of the month before ``as_of``, written under that day. One batch is applied at a time."""
+    """The statistics of the month before ``as_of``, written under that day. One batch is applied at a time.
+
+    Small batches are merged whenever the settled ones lie in more than ``max_folders`` folders.
+    """
 
-    def __init__(self, warehouse: Warehouse, facilities: DataFrame, as_of: Moment | None = None):
+    def __init__(self, warehouse: Warehouse, facilities: DataFrame, as_of: Moment | None = None, max_folders: int = 16):
         self.warehouse, self.facilities, self.as_of = warehouse, facilities, run_clock(as_of)
+        self.max_folders = max_folders
         self._month = str(month_start(self.as_of, -1))
         self.folder = warehouse.folder / "upkeep" / self._month
         self.figures = AppendTable(self.folder / "figures", deltas.FIGURES)
@@ -85,6 +93,7 @@ class StatisticsUpkeep:
             for waiting in sorted(stored - set(self.figures.batches())):
                 self._settle(waiting)
             self._publish()
+            self._merge()
         audited.record([(f"{LOAD_TASK}:{batch}", SUCCEEDED, None)])
 
     def _signed(self, name: str, change: Change) -> DataFrame:
@@ -96,20 +105,19 @@ class StatisticsUpkeep:
         return union_all(sides)
 
     def _store(self, batch: str, signed: Mapping[str, DataFrame]) -> None:
-        tuples = deltas.tuple_changes(signed, self.as_of).select("*", *named(page=_PAGE, shard=_SHARD))
-        tuples = tuples.hint("rebalance", "shard").sortWithinPartitions("shard", "page")
         with self._home(batch).draft() as draft:
             side_by_side(
                 self.folder.spark,
-                lambda: tuples.write.partitionBy("shard").parquet((draft / "tuples").path),
+                lambda: _write_tuples(deltas.tuple_changes(signed, self.as_of), draft),
                 lambda: deltas.count_changes(signed, self.as_of).write.parquet((draft / "counts").path),
             )
             draft.publish()
 
     def _settle(self, batch: str) -> None:
         figures = self.folder.spark.read.schema(deltas.FIGURES).parquet((self._home(batch) / "counts").path)
-        if shards := self._shards(batch):
-            earlier, changes = self._tuples(self.figures.batches(), shards), self._tuples([batch], shards)
+        if shards := self._shards(_BATCH + batch):
+            earlier = self._tuples(self._settled(Merges(self.folder)), shards)
+            changes = self._tuples([_BATCH + batch], shards)
             if pages := fetch_if_small(changes.select("page").distinct(), _MAX_PAGES):
                 earlier = earlier.where(f"page IN ({', '.join(str(row.page) for row in pages)})")
             figures = figures.union(deltas.distinct_changes(earlier, changes))
@@ -117,20 +125,52 @@ class StatisticsUpkeep:
 
     def _publish(self) -> None:
         """Write the day's rows, unless these batches have been written under this day or a later one."""
-        day, batches, mark = self.as_of.date(), self.figures.batches(), f"{JOB_ID} {self._month}"
-        marks = {mark: [len(batches), str(day)]}
+        day, mark = self.as_of.date(), f"{JOB_ID} {self._month}"
+        marks = {mark: [len(self.figures.batches()), str(day)]}
         if marks[mark] > self.warehouse.statistics.table.current().marks.get(mark, []):
-            rows = deltas.statistics_rows(self.figures.read(batches), self.facilities, self.as_of)
+            figures = self._figures(self._settled(Merges(self.folder)))
+            rows = deltas.statistics_rows(figures, self.facilities, self.as_of)
             replace_snapshots(self.warehouse, rows, lambda stored: stored == day, marks=marks)
 
-    def _tuples(self, batches: list[str], shards: set[str]) -> DataFrame:
-        """The stored changes of tuples that some batches have in some shards."""
-        spark = self.folder.spark
-        paths = [(self._home(own) / "tuples" / shard).path for own in batches for shard in self._shards(own) & shards]
+    def _merge(self) -> None:
+        """Add up the small settled batches, if there are more folders than a batch should have to open."""
+        merges = Merges(self.folder)
+        homes = self._settled(merges)
+        if len(homes) <= self.max_folders:
+            return
+        if small := worth_merging({home: (self.folder / home).size() for home in homes}):
+            tuples, figures = self._tuples(small, set().union(*map(self._shards, small))), self._figures(small)
+            with merges.replacing(small) as merge:
+                side_by_side(
+                    self.folder.spark,
+                    lambda: _write_tuples(deltas.net_tuples(tuples), merge),
+                    lambda: deltas.net_figures(figures).write.parquet((merge / "figures").path),
+                )
+
+    def _settled(self, merges: Merges) -> list[str]:
+        """The names of the folders that together hold each settled batch once."""
+        homes = merges.names + [_BATCH + batch for batch in self.figures.batches()]
+        return [home for home in homes if home not in merges.replaced]
+
+    def _figures(self, homes: list[str]) -> DataFrame:
+        """The settled changes of figures that some batches and merges stand for."""
+        figures = self.figures.read([home.removeprefix(_BATCH) for home in homes if home.startswith(_BATCH)])
+        merged = [(self.folder / home / "figures").path for home in homes if not home.startswith(_BATCH)]
+        return figures.union(self.folder.spark.read.schema(deltas.FIGURES).parquet(*merged)) if merged else figures
+
+    def _tuples(self, homes: list[str], shards: set[str]) -> DataFrame:
+        """The stored changes of tuples that some batches and merges have in some shards."""
+        spark, root = self.folder.spark, self.folder
+        paths = [(root / home / "tuples" / shard).path for home in homes for shard in self._shards(home) & shards]
         return spark.read.schema(_STORED).parquet(*paths) if paths else from_rows(spark, [], _STORED)
 
-    def _shards(self, batch: str) -> set[str]:
-        return set((self._home(batch) / "tuples").names("shard="))
+    def _shards(self, home: str) -> set[str]:
+        return set((self.folder / home / "tuples").names("shard="))
 
     def _home(self, batch: str) -> Folder:
         return self.folder / f"{_BATCH}{batch}"
+
+
+def _write_tuples(tuples: DataFrame, home: Folder) -> None:
+    placed = tuples.select("*", *named(page=_PAGE, shard=_SHARD)).hint("rebalance", "shard")
+    placed.sortWithinPartitions("shard", "page").write.partitionBy("shard").parquet((home / "tuples").path)

@@ -88,8 +88,17 @@ def tuple_changes(signed: Mapping[str, DataFrame], as_of: Moment) -> DataFrame:
         discharged.selectExpr(*STAY, "'summaries'", "dept_code", "date(discharged_at)", "copies"),
         documents.selectExpr(*STAY, f"'{_DOCUMENT}'", "int(NULL)", "date(NULL)", "copies"),
     ]
-    net = union_all(part.toDF(*TUPLES.names) for part in tuples).groupBy(_TUPLE).agg(*named(copies="sum(copies)"))
-    return net.where("copies <> 0")
+    return net_tuples(union_all(part.toDF(*TUPLES.names) for part in tuples))
+
+
+def net_tuples(changes: DataFrame) -> DataFrame:
+    """Changes of ``TUPLES`` added up. Those that cancel out are gone."""
+    return changes.groupBy(_TUPLE).agg(*named(copies="sum(copies)")).where("copies <> 0")
+
+
+def net_figures(changes: DataFrame) -> DataFrame:
+    """Changes of ``FIGURES`` added up. Those that cancel out are gone."""
+    return changes.groupBy("facility_id", "figure").agg(*named(amount="sum(amount)")).where("amount <> 0")
 
 
 def distinct_changes(earlier: DataFrame, changes: DataFrame) -> DataFrame:
