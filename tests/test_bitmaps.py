@@ -62,3 +62,21 @@ def test_summarising_days_again_replaces_them_and_keeps_all_others(spark, wareho
     assert network(Period.months("2023-12-01", "2023-12-01")) == (2, 0, 1, 2, 0, 2)
     replaced = dict(before.items() - summaries.table.current().folders.items())
     assert sorted(replaced) == ["2023-12-02", "2023-12-03"]
+
+
+def test_turnover_tells_new_retained_returned_and_lapsed_patients_apart(spark, warehouse, tmp_path):
+    months_of = {-1: (8, 9, 12), 2: (8, 11, 12), 2**40: (9, 9), 4: (12,), None: (7, 10)}
+    visits = [(patient, f"2023-{month:02d}-30") for patient, months in months_of.items() for month in months]
+    elsewhere = records("facility_id patient_id required_at", (2, 2, "2023-12-31"), (2, 5, "2024-01-01"))
+    tables = write_tables(tmp_path / "site", visits=records("patient_id entered_at", *visits), requisitions=elsewhere)
+    summaries = ContactSummaries(warehouse)
+    summaries.summarise(ParquetSource(spark, tables))
+    expected = [
+        (1, 2023, 8, 2, 2, 0, 0, 0),
+        (1, 2023, 9, 2, 1, 1, 0, 1),
+        (1, 2023, 10, 0, 0, 0, 0, 2),
+        (1, 2023, 11, 1, 0, 0, 1, 0),
+        (1, 2023, 12, 3, 1, 1, 1, 0),
+        (2, 2023, 12, 1, 1, 0, 0, 0),
+    ]
+    assert_rows(summaries.turnover("2024-01-15"), expected)

@@ -119,11 +119,14 @@ def test_sites_and_schemas_are_described_in_files(spark, command, tmp_path):
 
 def test_stores_are_filled_and_asked(spark, command, warehouse, tmp_path):
     command("load-store first {site} --buckets 2")
+    assert command("compact-store --warehouse {tmp}/store") == 0
     command("store-report {site} --as-of 2024-01-15 --facility 1 --output {tmp}/report")
     assert_rows(spark.read.parquet(f"{tmp_path}/report"), [(12, 2023, 1, "North", 4, 4, 2, 50)])
     command("summarise-contacts {site} --days 2023-12-02..2023-12-07")
     command("patients-served --warehouse {tmp}/store --days 2023-12-07 --output {tmp}/served")
     assert spark.read.parquet(f"{tmp_path}/served").where("level = 'network'").first().inpatients == 2
+    command("patient-turnover --warehouse {tmp}/store --as-of 2024-01-15 --output {tmp}/turnover")
+    assert spark.read.parquet(f"{tmp_path}/turnover").selectExpr("every(new_patients = patients)").first()[0]
     command("start-upkeep {site} --as-of 2024-01-15")
     write_tables(tmp_path / "gone", visits=SITE["visits"][:1])
     command("apply-changes monday {site} --removed {tmp}/gone --as-of 2024-01-15")

@@ -30,6 +30,7 @@ from wardbook.jobs import (
     onboarding,
     pseudonyms,
     replication,
+    reporting_store,
     resync,
     sites,
     snapshots,
@@ -41,7 +42,6 @@ from wardbook.jobs.contacts import ContactSummaries
 from wardbook.jobs.intake import AdmissionIntake, DocumentIntake
 from wardbook.jobs.nightly import JobResult, run_nightly
 from wardbook.jobs.purge import PatientPurge
-from wardbook.jobs.reporting_store import ReportingStore
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans.catalog import LOOKBACK
 from wardbook.queries import named_queries
@@ -133,6 +133,7 @@ OPTIONS = {
     "--added": {"metavar": "FOLDER", "help": "the added rows, as <table>.parquet"},
     "--until": {"type": run_clock, "metavar": "TIME", "help": "leave rows entered later to the job that copies them"},
     "--delay": {"type": _minutes, "default": timedelta(0), "metavar": "MINUTES", "help": "how long rows take to show"},
+    "--add-columns": {"action": "store_true", "help": "give database targets the columns that their sources gain"},
     "--secret-file": {"required": True, "type": Path, "metavar": "FILE", "help": "holds the secret of the pseudonyms"},
     "layout": {"choices": LAYOUTS, "help": "the jobs that are to read the new source"},
     "batch": {"help": "a name for these rows; a name that has been seen is not taken again"},
@@ -201,8 +202,9 @@ class Site:
         return described_source(self.spark, {"place": place, "split": dict(self.options.split or [])})
 
     def _target(self, name: str, place: str) -> Target:
-        database = database_at(self.spark, place)
-        return DatabaseTarget(name, database) if database else FolderTarget(name, Folder(self.spark, place))
+        if database := database_at(self.spark, place):
+            return DatabaseTarget(name, database, getattr(self.options, "add_columns", False))
+        return FolderTarget(name, Folder(self.spark, place))
 
 
 def nightly(site: Site, options: argparse.Namespace) -> Outcomes:
@@ -328,13 +330,19 @@ def apply_changes(site: Site, options: argparse.Namespace) -> None:
 def load_store(site: Site, options: argparse.Namespace) -> None:
     """Add the source's inpatient records and documents to the reporting store."""
     tables = map(site.source.checked, ("admissions", "patient_profiles"))
-    ReportingStore(site.warehouse, options.buckets).load(options.batch, *tables)
+    reporting_store.ReportingStore(site.warehouse, options.buckets).load(options.batch, *tables)
+
+
+def compact_store(site: Site, options: argparse.Namespace) -> None:
+    """Merge the small files that loads have left in the buckets of the reporting store."""
+    print(f"{reporting_store.ReportingStore(site.warehouse).compact()} folders replaced")
 
 
 def store_report(site: Site, options: argparse.Namespace) -> None:
     """Give the inpatient report of any month from the reporting store."""
     scope = run_clock(options.as_of), options.facility, options.include_last_day
-    _deliver(ReportingStore(site.warehouse).report(site.source.checked("facilities"), *scope), options)
+    store = reporting_store.ReportingStore(site.warehouse)
+    _deliver(store.report(site.source.checked("facilities"), *scope), options)
 
 
 def summarise_contacts(site: Site, options: argparse.Namespace) -> None:
@@ -347,6 +355,11 @@ def patients_served(site: Site, options: argparse.Namespace) -> None:
     _deliver(ContactSummaries(site.warehouse).patients_served(options.days), options)
 
 
+def patient_turnover(site: Site, options: argparse.Namespace) -> None:
+    """Count each facility's new, retained, returned and lapsed patients per month, from the stored daily summaries."""
+    _deliver(ContactSummaries(site.warehouse).turnover(run_clock(options.as_of)), options)
+
+
 def initial_load(site: Site, options: argparse.Namespace) -> Outcomes:
     """Fill new targets with the full history of every catalog table."""
     entries = replication.catalog_entries(site.source, options.tables, site.catalog)
@@ -444,7 +457,7 @@ def stream_copy(site: Site, options: argparse.Namespace) -> None:
 
 def superseded(site: Site, options: argparse.Namespace) -> None:
     """List the data that later versions of the tables have replaced. Nothing is removed."""
-    for path in site.warehouse.superseded():
+    for path in site.warehouse.superseded() + reporting_store.superseded(site.warehouse):
         print(path)
 
 
@@ -478,11 +491,13 @@ COMMANDS: dict[Callable[[Site, argparse.Namespace], Outcomes | None], Sequence[s
     land: ("layout", "--source", "--split", "--into"),
     refresh: ("--source", "--split", "--into", "--days"),
     load_store: ("batch", *_SITE, "--buckets"),
+    compact_store: ("--warehouse", "--audit"),
     store_report: (*_SITE, *_REPORT, "--output"),
     summarise_contacts: (*_SITE, "--days"),
     patients_served: ("--warehouse", "--audit", "--days", "--output"),
+    patient_turnover: ("--warehouse", "--audit", "--as-of", "--output"),
     replicate: (*_COPY, "--as-of", "--lookback", "--tables", "--staging"),
-    replicate_evolving: ("tables", *_SITE, "--target", "--as-of"),
+    replicate_evolving: ("tables", *_SITE, "--target", "--as-of", "--add-columns"),
     poll: (*_COPY, "--as-of", "--tables", "--every", "--delay"),
     repair: ("table", *_COPY, "--as-of", "--until"),
     pseudonymise: (*_SITE, "--target", "--secret-file"),

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from wardbook.functions.periods import Period
+from wardbook.functions.periods import Moment, Period
 from wardbook.jobs.warehouse import Warehouse
 from wardbook.plans import contacts
 from wardbook.schemas import BIGINT, DATE, TEXT, columns
@@ -30,6 +30,10 @@ class ContactSummaries:
         """The counts of ``contacts.patients_served`` over some days or all, from the summaries alone."""
         return contacts.patients_served(self.table.read(self._stored(days)))
 
+    def turnover(self, as_of: Moment) -> DataFrame:
+        """The counts of ``contacts.turnover``, from the summaries alone."""
+        return contacts.turnover(self.table.read(), as_of)
+
     def _stored(self, days: Period | None) -> list[str] | None:
         if days is None:
             return None

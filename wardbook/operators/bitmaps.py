@@ -7,7 +7,8 @@ large set is spread over all tasks by its words. Union, intersection and count a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wardbook.functions.sql import named
 
@@ -44,3 +45,15 @@ def counted(sets: DataFrame, levels: Mapping[str, Sequence[str]], counts: Mappin
         .groupBy("level", *groups)
         .agg(*named(**{name: f"sum(bit_count({bits}))" for name, bits in counts.items()}, nulls="sum(nulls)"))
     )
+
+
+def over_time(bitmaps: DataFrame, groups: Sequence[str], period: str, following: str) -> DataFrame:
+    """Per group, ``word`` and ``period``: the ``present`` set, the ``previous`` one and the union of all ``earlier``.
+
+    The two expressions give a row's period and the one after it, which gets a row even if its own set is empty. The
+    running union is taken word by word, so a window holds one row per period, however large its group is.
+    """
+    twice = f"stack(2, {period}, bits, 0L, {following}, 0L, bits) AS (period, present, previous)"
+    sets = bitmaps.where("word IS NOT NULL").selectExpr(*groups, "word", twice).groupBy(*groups, "word", "period")
+    sets = sets.agg(*named(present="bit_or(present)", previous="bit_or(previous)"))
+    return sets.withColumn("earlier", F.bit_or("previous").over(Window.partitionBy(*groups, "word").orderBy("period")))

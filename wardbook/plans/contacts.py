@@ -3,8 +3,10 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardbook.functions.periods import Period, year_month
+from wardbook.functions.periods import Moment, Period, month_start, year_month
+from wardbook.functions.sql import named
 from wardbook.operators import bitmaps
 from wardbook.operators.merge import union_all
 from wardbook.plans.cohorts import FACILITY_MONTH, IS_LIVE, counted_visits, having
@@ -19,6 +21,13 @@ CONTACT_TIMES = {
 LEVELS = {"facility_month": FACILITY_MONTH, "facility": ["facility_id"], "month": ["year", "month"], "network": []}
 
 _PATIENTS_OF = {"outpatient": "outpatients", "inpatient": "inpatients", "lab": "lab_patients"}
+_TURNOVER = {
+    "patients": "present",
+    "new_patients": "present & ~earlier",
+    "retained_patients": "present & previous",
+    "returned_patients": "present & earlier & ~previous",
+    "lapsed_patients": "previous & ~present",
+}
 
 
 def daily_summaries(tables: Mapping[str, DataFrame], days: Period | None = None) -> DataFrame:
@@ -49,3 +58,15 @@ def patients_served(summaries: DataFrame) -> DataFrame:
         "all_service_patients": " & ".join(services),
     }
     return bitmaps.counted(monthly, LEVELS, counts).withColumnRenamed("nulls", "unnumbered_contacts")
+
+
+def turnover(summaries: DataFrame, as_of: Moment) -> DataFrame:
+    """Exactly how each facility's patients changed in every month that has ended by ``as_of``, over all services.
+
+    A month's patients are new to the facility, retained from the calendar month before, or returned after a gap.
+    Those of the month before who stayed away have lapsed, also in a month without any contact. Contacts without a
+    patient number are left out.
+    """
+    months = bitmaps.over_time(summaries, ["facility_id"], "trunc(day, 'MM')", "date_add(last_day(day), 1)")
+    ended = months.where(F.col("period") < month_start(as_of)).groupBy("facility_id", *year_month("period"))
+    return ended.agg(*named(**{name: f"sum(bit_count({bits}))" for name, bits in _TURNOVER.items()}))

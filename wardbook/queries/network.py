@@ -54,3 +54,10 @@ def patients_served_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = ContactSummaries(Warehouse.scratch(spark))
     summaries.summarise(ParquetSource(spark, data_dir))
     return summaries.patients_served()
+
+
+def patient_turnover(spark: SparkSession, data_dir: str, as_of: Moment = AS_OF) -> DataFrame:
+    """Exactly how many patients each facility gained, kept, won back and lost per month, from stored summaries."""
+    summaries = ContactSummaries(Warehouse.scratch(spark))
+    summaries.summarise(ParquetSource(spark, data_dir))
+    return summaries.turnover(as_of)

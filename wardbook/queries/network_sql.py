@@ -71,13 +71,15 @@ SELECT facility_id, list(patient_id) AS patient_ids FROM (
 WHERE facility_id IS NOT NULL AND patient_id IS NOT NULL GROUP BY ALL
 """
 
-PATIENTS_SERVED_ROLLUP = f"""
-WITH contacts AS (
+_CONTACTS = f"""(
     SELECT facility_id, {year_month("seen_at")}, patient_id, service
     FROM (SELECT facility_id, entered_at AS seen_at, patient_id, 'o' AS service FROM {COUNTED_VISITS}
           UNION ALL SELECT facility_id, admitted_at, patient_id, 'i' FROM {LIVE_RECORDS}
           UNION ALL SELECT facility_id, required_at, patient_id, 'l' FROM requisitions)
-    WHERE facility_id IS NOT NULL AND seen_at IS NOT NULL),
+    WHERE facility_id IS NOT NULL AND seen_at IS NOT NULL)"""
+
+PATIENTS_SERVED_ROLLUP = f"""
+WITH contacts AS {_CONTACTS},
 served AS (
     SELECT ['facility_month', 'facility', 'month', 'network'][1 + grouping(facility_id, "month")] AS level,
         facility_id, "year", "month", patient_id, list(DISTINCT service) AS services, count(*) AS n
@@ -89,3 +91,17 @@ SELECT level, facility_id, "year", "month", count(patient_id) FILTER ('o' IN ser
     sum(if(patient_id IS NULL, n, 0))::BIGINT AS unnumbered_contacts
 FROM served GROUP BY ALL
 """
+
+PATIENT_TURNOVER = f"""
+WITH seen AS (
+    SELECT DISTINCT facility_id, make_date("year", "month", 1) AS starts, patient_id
+    FROM {_CONTACTS} WHERE patient_id IS NOT NULL),
+this_month AS (SELECT *, starts = min(starts) OVER (PARTITION BY facility_id, patient_id) AS is_first FROM seen),
+month_before AS (SELECT facility_id, (starts + INTERVAL 1 MONTH)::DATE AS starts, patient_id, true AS came FROM seen)
+SELECT facility_id, {year_month("starts")}, count(is_first) AS patients, count(*) FILTER (is_first) AS new_patients,
+    count(is_first) FILTER (came) AS retained_patients,
+    count(*) FILTER (NOT is_first AND came IS NULL) AS returned_patients,
+    count(*) FILTER (is_first IS NULL) AS lapsed_patients
+FROM this_month FULL JOIN month_before USING (facility_id, starts, patient_id)
+WHERE starts < DATE '2024-01-01' GROUP BY ALL
+"""
