@@ -37,6 +37,17 @@ def test_a_choice_that_the_last_token_decides_reaches_back_through_every_stretch
         assert set(chains.viterbi(emissions, transitions, np.array([0, 500]), stretch=16)) == {label}
 
 
+def test_a_sequence_decoded_in_parts_gets_the_labels_of_the_whole():
+    random = np.random.default_rng(0)
+    for length in [*range(8), *[250] * 20]:
+        emissions = random.integers(-2, 3, (length, LABELS), np.int32)
+        transitions = random.integers(-9, 10, (LABELS, LABELS), np.int32)
+        parts = np.split(emissions, np.sort(random.integers(0, length + 1, 4)))
+        decoded = dict(chains.viterbi_in_parts(parts.__getitem__, len(parts), transitions))
+        whole = chains.viterbi(emissions, transitions, np.array([0, length]))
+        assert np.array_equal(np.concatenate([decoded[part] for part in range(len(parts))]), whole)
+
+
 def test_the_gradient_is_that_of_the_likelihood_summed_over_all_paths():
     random, offsets = np.random.default_rng(0), np.array([0, 3, 3, 4, 8])
     features, labels = random.integers(0, 5, (2, 8)), random.integers(0, LABELS, 8)

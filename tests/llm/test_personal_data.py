@@ -3,7 +3,9 @@
 import hashlib
 import re
 import time
+import tracemalloc
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -13,6 +15,7 @@ from tests.llm.samples import CLASHING, Writer, documents
 from tests.support import assert_rows, physical_plan
 from wardbook.llm import personal_data, queries
 from wardbook.llm.personal_data_examples import made_up_examples, starter_table
+from wardbook.llm.word_shapes import LineParts, Tokens
 
 LABELLED = "text string, spans array<struct<kind: string, start: int, stop: int>>"
 
@@ -71,6 +74,38 @@ def test_a_long_text_gives_the_same_spans_in_portions_of_any_size(tagger, monkey
     assert len(whole[1]) > 30 and tagger.spans(texts) == whole
 
 
+@pytest.mark.parametrize("portion", [1, 37, 500])
+def test_a_long_line_gives_the_same_spans_wherever_it_is_cut(tagger, monkeypatch, portion):
+    line = " ".join(example["text"].replace("\n", " ") for example in made_up_examples(60, seed=2))
+    texts = ["ring 415-555-0132", line, f"Dear all,\n{line}\n{line}\n", " " * 600, "a." * 600, "\n"]
+    whole = tagger.spans(texts)
+    monkeypatch.setattr(personal_data, "_PORTION_CHARS", portion)
+    assert sum(learned for *_, learned in whole[1]) > 15 and tagger.spans(texts) == whole
+
+
+@settings(max_examples=200)
+@given(st.lists(st.sampled_from([*PIECES, " ", " ", "\t", "\xa0", "\x1c ", " tel "]), min_size=40), st.integers(1, 20))
+def test_the_parts_of_a_line_have_the_tokens_and_features_of_the_whole(pieces, chars):
+    line = "".join(pieces)
+    whole, cut = Tokens.of([line]), LineParts(line, chars)
+    parts = [cut.tokens(part) for part in range(len(cut))]
+    for name in ("starts", "stops", "features"):
+        assert np.array_equal(np.concatenate([getattr(part, name) for part in parts], axis=-1), getattr(whole, name))
+
+
+def test_the_memory_for_a_line_does_not_grow_with_it(tagger, monkeypatch):
+    def peak(line: str) -> int:
+        tracemalloc.start()
+        try:
+            list(tagger.tagged([line]))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr(personal_data, "_PORTION_CHARS", 10_000)
+    assert peak("a fine day, they said. " * 10_000) < 1.5 * peak("a fine day, they said. " * 2_000)
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [

@@ -4,6 +4,7 @@ A labelling scores the weights of each token's features for its label, plus thos
 neighbouring labels. Label 0 also stands before the first token of a sequence and after its last.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from wardbook.llm import arrays
 _RESOLUTION = 1_000
 _FORBIDDEN = -100.0
 _STEP = 0.6
+_STRETCH = 96
 
 
 class _Lockstep:
@@ -43,44 +45,89 @@ def _best_prefixes(
     return scores.T
 
 
-def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, stretch: int = 96) -> np.ndarray:
-    """The best labelling of each sequence, for integer scores with a row per token; of equals, the lower labels.
+class _Stretches:
+    """Sequences cut into stretches that are decoded side by side, as a long one would leave one token per step.
 
-    A long sequence would leave a batch with one token per step. So sequences are cut into stretches that are
-    decoded side by side, and a stretch is decoded again if its neighbour turns out to hand it something else
-    than it assumed (Maleki, Musuvathi and Mytkowicz, 2014). The result is that of the uncut sequence.
+    A stretch is decoded again if its neighbour turns out to hand it something else than it assumed (Maleki,
+    Musuvathi and Mytkowicz, 2014). The result is that of the uncut sequence.
     """
-    counts = -(-np.diff(offsets) // stretch)
-    number = arrays.ranges(np.zeros_like(counts), counts)
-    starts = np.repeat(offsets[:-1], counts) + stretch * number
-    stops = np.minimum(starts + stretch, np.repeat(offsets[1:], counts))
-    continued = np.append(number[1:] > 0, False)
-
-    scores = np.empty_like(emissions)
-    entering = np.full((len(starts), len(transitions)), np.iinfo(emissions.dtype).min // 2, emissions.dtype)
-    entering[:, 0] = 0
-    stale = np.arange(len(starts))
-    while len(stale):
-        layout = _Lockstep(starts[stale], (stops - starts)[stale])
-        scores[layout.tokens] = _best_prefixes(emissions, transitions, layout, entering[stale])
-        stale = stale[continued[stale]]
-        handed = scores[stops[stale] - 1] - scores[stops[stale] - 1].max(axis=1, keepdims=True)
-        changed = (handed != entering[stale + 1]).any(axis=1)
-        stale = stale[changed] + 1
-        entering[stale] = handed[changed]
-
-    labels, following = np.zeros(len(emissions), np.intp), np.zeros(len(starts), np.intp)
-    stale = np.arange(len(starts))
-    while len(stale):
-        layout = _Lockstep(starts[stale], (stops - starts)[stale])
-        later = following[stale[layout.order]]
-        for step in reversed(layout.steps):
-            tokens, after = layout.tokens[step], later[: step.stop - step.start]
-            labels[tokens] = after[:] = (scores[tokens] + transitions.T[after]).argmax(axis=1)
-        stale = stale[number[stale] > 0]
-        stale = stale[labels[starts[stale]] != following[stale - 1]] - 1
-        following[stale] = labels[stops[stale]]
-    return labels
+
+    def __init__(self, offsets: np.ndarray, stretch: int):
+        counts = -(-np.diff(offsets) // stretch)
+        self.number = arrays.ranges(np.zeros_like(counts), counts)
+        self.starts = np.repeat(offsets[:-1], counts) + stretch * self.number
+        self.stops = np.minimum(self.starts + stretch, np.repeat(offsets[1:], counts))
+
+    def forward(self, emissions: np.ndarray, transitions: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """The score of the best path to each token and label, from the labels' scores ``before`` a sequence."""
+        scores, entering = np.empty_like(emissions), np.tile(before, (len(self.starts), 1))
+        stale, continued = np.arange(len(self.starts)), np.append(self.number[1:] > 0, False)
+        while len(stale):
+            layout = _Lockstep(self.starts[stale], (self.stops - self.starts)[stale])
+            scores[layout.tokens] = _best_prefixes(emissions, transitions, layout, entering[stale])
+            stale = stale[continued[stale]]
+            handed = _relative(scores[self.stops[stale] - 1])
+            changed = (handed != entering[stale + 1]).any(axis=1)
+            stale = stale[changed] + 1
+            entering[stale] = handed[changed]
+        return scores
+
+    def backward(self, scores: np.ndarray, transitions: np.ndarray, beyond: int) -> np.ndarray:
+        """The labels of the best paths that go on to the label ``beyond`` a sequence."""
+        labels, following = np.zeros(len(scores), np.intp), np.full(len(self.starts), beyond, np.intp)
+        stale = np.arange(len(self.starts))
+        while len(stale):
+            layout = _Lockstep(self.starts[stale], (self.stops - self.starts)[stale])
+            later = following[stale[layout.order]]
+            for step in reversed(layout.steps):
+                tokens, after = layout.tokens[step], later[: step.stop - step.start]
+                labels[tokens] = after[:] = (scores[tokens] + transitions.T[after]).argmax(axis=1)
+            stale = stale[self.number[stale] > 0]
+            stale = stale[labels[self.starts[stale]] != following[stale - 1]] - 1
+            following[stale] = labels[self.stops[stale]]
+        return labels
+
+
+def _relative(scores: np.ndarray) -> np.ndarray:
+    return scores - scores.max(axis=-1, keepdims=True)
+
+
+def _opening(emissions: np.ndarray) -> np.ndarray:
+    """The scores before a sequence, where only label 0 is possible."""
+    scores = np.full(emissions.shape[1], np.iinfo(emissions.dtype).min // 2, emissions.dtype)
+    scores[0] = 0
+    return scores
+
+
+def viterbi(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray, stretch: int = _STRETCH) -> np.ndarray:
+    """The best labelling of each sequence, for integer scores with a row per token; of equals, the lower labels."""
+    stretches = _Stretches(offsets, stretch)
+    return stretches.backward(stretches.forward(emissions, transitions, _opening(emissions)), transitions, 0)
+
+
+def viterbi_in_parts(
+    emissions_of: Callable[[int], np.ndarray], parts: int, transitions: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """What ``viterbi`` gives for one sequence too long to hold: each part's number and labels, the last part first.
+
+    The way forward keeps only the scores that enter each part, from which the way back works it out again.
+    """
+
+    def forward(part: int) -> tuple[_Stretches, np.ndarray]:
+        emissions = emissions_of(part)
+        stretches = _Stretches(np.array([0, len(emissions)]), _STRETCH)
+        return stretches, stretches.forward(emissions, transitions, entering.setdefault(part, _opening(emissions)))
+
+    entering: dict[int, np.ndarray] = {}
+    for part in range(parts - 1):
+        _, scores = forward(part)
+        entering[part + 1] = _relative(scores[-1]) if len(scores) else entering[part]
+    beyond = 0
+    for part in reversed(range(parts)):
+        stretches, scores = forward(part)
+        labels = stretches.backward(scores, transitions, beyond)
+        beyond = labels[0] if len(labels) else beyond
+        yield part, labels
 
 
 def marginals(emissions: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,12 +160,16 @@ class ChainModel:
     weights: np.ndarray
     transitions: np.ndarray
 
-    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The likeliest label of each token, given a row of slots for each kind of feature."""
+    def emissions(self, features: np.ndarray) -> np.ndarray:
+        """Each token's score for each label, given a row of slots for each kind of feature."""
         emissions = np.zeros((features.shape[1], len(self.transitions)), np.int32)
         for slots in features:
             emissions += self.weights.take(self.rows.take(slots), axis=0)
-        return viterbi(emissions, self.transitions, offsets)
+        return emissions
+
+    def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The likeliest label of each token."""
+        return viterbi(self.emissions(features), self.transitions, offsets)
 
 
 def likelihood_gradient(

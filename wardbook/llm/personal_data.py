@@ -8,6 +8,7 @@ mistyped cards, spelled-out addresses, and whatever further kinds its labelled t
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from string import ascii_letters, digits
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wardbook.llm import arrays, chains
 from wardbook.llm.corpus import with_fields
-from wardbook.llm.word_shapes import FEATURE_SLOTS, Tokens
+from wardbook.llm.word_shapes import FEATURE_SLOTS, LineParts, Tokens
 
 MAX_KINDS = 30
 
@@ -69,12 +70,18 @@ Span = tuple[str, int, int, bool]
 
 
 def _portions(texts: list[str]) -> Iterator[tuple[list[int], list[int], list[str]]]:
-    """Runs of whole lines, which bound the memory that decoding takes: the text of each, its start, and the lines."""
+    """Runs of whole lines, which bound the memory that decoding takes: the text of each, its start, and the lines.
+
+    A line that is longer than a portion comes by itself.
+    """
     held, room = [], _PORTION_CHARS
     for number, text in enumerate(texts):
         start = 0
         while start < len(text):
             stop = text.find("\n", start + room) + 1 or len(text)
+            last_line = text.rfind("\n", start, stop - 1) + 1 or start
+            if stop - last_line > _PORTION_CHARS and (held or last_line > start):
+                stop, room = last_line, 0
             held.append((number, start, text[start:stop]))
             start, room = stop, room - (stop - start)
             if room <= 0:
@@ -84,6 +91,12 @@ def _portions(texts: list[str]) -> Iterator[tuple[list[int], list[int], list[str
         yield tuple(map(list, zip(*held, strict=True)))
 
 
+def _marked(tokens: Tokens, labels: np.ndarray) -> np.ndarray:
+    """A row of text, label, start and stop for each token that is part of a span."""
+    inside = np.flatnonzero(labels)
+    return np.column_stack([tokens.text[inside], labels[inside], tokens.starts[inside], tokens.stops[inside]])
+
+
 @dataclass(frozen=True)
 class Tagger:
     """A field whose label 0 is no personal data; kind ``k`` begins with label ``2k + 1`` and goes on with the next."""
@@ -94,14 +107,26 @@ class Tagger:
     def tagged(self, texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
         """The number of the text, the kind, the start and the stop of each span that the field finds."""
         for numbers, origins, pieces in _portions(texts):
-            tokens = Tokens.of(pieces)
-            labels = self.field.decode(tokens.features, tokens.offsets)
-            first = np.flatnonzero(labels % 2)
-            last = np.flatnonzero((labels > 0) & (np.append(labels[1:], 0) != labels + labels % 2))
-            found = np.column_stack([tokens.text[first], labels[first], tokens.starts[first], tokens.stops[last]])
-            for piece, label, start, stop in found.tolist():
+            is_one_line = len(pieces) == 1 and pieces[0].find("\n", 0, -1) < 0
+            marked = self._marked_in_line(pieces[0]) if is_one_line else self._marked_in(pieces)
+            labels = marked[:, 1]
+            is_first, is_last = labels % 2 == 1, np.roll(labels, -1) != labels + labels % 2
+            for (piece, label, start), stop in zip(marked[is_first, :3].tolist(), marked[is_last, 3].tolist()):
                 yield numbers[piece], self.kinds[label // 2], origins[piece] + start, origins[piece] + stop
 
+    def _marked_in(self, pieces: list[str]) -> np.ndarray:
+        tokens = Tokens.of(pieces)
+        return _marked(tokens, self.field.decode(tokens.features, tokens.offsets))
+
+    def _marked_in_line(self, line: str) -> np.ndarray:
+        """The same for a line of any length, in the memory of one portion."""
+        parts, field = LineParts(line, _PORTION_CHARS), self.field
+        tokens = lru_cache(maxsize=1)(parts.tokens)
+        decoded = chains.viterbi_in_parts(
+            lambda part: field.emissions(tokens(part).features), len(parts), field.transitions
+        )
+        return np.concatenate([_marked(tokens(part), labels) for part, labels in decoded][::-1])
+
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """For each text the patterns' spans, and those of the field that no pattern's span covers."""
         found = [[(kind, *span, False) for kind, find in PATTERNS.items() for span in find(text)] for text in texts]

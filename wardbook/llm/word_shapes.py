@@ -3,6 +3,7 @@
 A token is a run of letters and digits, or any other single character but white space. Each line is a sequence.
 """
 
+import re
 import unicodedata
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ _REACH = 3
 # The places, relative to a token, whose shapes make one feature together.
 _FINE_WINDOWS = [(-2,), (-1,), (0,), (1,), (2,), (-1, 0), (0, 1)]
 _COARSE_WINDOWS = [(0,), (-1, 0, 1), (-2, -1, 0), (0, 1, 2), (-3, -2, -1, 0), (0, 1, 2, 3)]
+# A place to cut a line, between as many unspaced runs on either side as any feature can look at.
+_SEAM = re.compile(rf"(?<=\s)(?:\S++\s++){{{_REACH}}}(?P<cut>)(?:\S++\s*+){{1,{_REACH}}}")
 
 
 def _classes(points: np.ndarray) -> np.ndarray:
@@ -96,6 +99,31 @@ class Tokens:
         return cls(text, starts - text_offsets[text], stops - text_offsets[text], offsets, features)
 
 
+class LineParts:
+    """One line in parts of about ``chars`` characters, whose tokens have the features that they have in the whole.
+
+    It is cut only at white space, so a part is at least as long as its longest unspaced run.
+    """
+
+    def __init__(self, line: str, chars: int):
+        # For both ends and each cut: where the context before it starts, the place itself, where that after it stops.
+        self._line, self._seams = line, [(0, 0, 0)]
+        while seam := _SEAM.search(line, self._seams[-1][1] + chars):
+            self._seams.append((seam.start(), seam.start("cut"), seam.end()))
+        self._seams.append((len(line),) * 3)
+
+    def __len__(self) -> int:
+        return len(self._seams) - 1
+
+    def tokens(self, part: int) -> Tokens:
+        """The tokens of one part, with their spans in the whole line."""
+        (origin, start, _), (_, stop, end) = self._seams[part : part + 2]
+        seen = Tokens.of([self._line[origin:end]])
+        own = slice(*np.searchsorted(seen.starts, [start - origin, stop - origin]))
+        starts, stops = seen.starts[own] + origin, seen.stops[own] + origin
+        return Tokens(seen.text[own], starts, stops, np.array([0, len(starts)]), seen.features[:, own])
+
+
 def _features(
     points: np.ndarray, classes: np.ndarray, starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray
 ) -> np.ndarray:
