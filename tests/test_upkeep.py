@@ -1,6 +1,7 @@
 """Statistics that are kept current from changes equal those computed afresh."""
 
 import random
+import shutil
 from unittest.mock import patch
 
 import pytest
@@ -9,7 +10,7 @@ from tests.awkward import awkward_tables
 from tests.cases import SITE
 from tests.support import NOW, assert_rows, rows_of, sql_engine, table, write_tables
 from wardbook.functions.periods import DAY
-from wardbook.jobs.upkeep import Change, StatisticsUpkeep
+from wardbook.jobs.upkeep import Change, StatisticsUpkeep, superseded
 from wardbook.plans import deltas
 from wardbook.queries.statistics_sql import FACILITY_SNAPSHOT
 from wardbook.schemas import ACTIVITY_TABLES, INPATIENT_MEASURES
@@ -107,6 +108,9 @@ def test_merged_batches_give_the_same_figures_and_forget_what_was_undone(spark,
     assert len(earlier.inputFiles()) == 1 and {row.admission_no for row in earlier.collect()} == {10_000}
     assert Merges(upkeep.folder).replaced == {"batch=a", "batch=b", "batch=c", "merge=000001"}
 
+    assert len(superseded(upkeep.warehouse)) == 8
+    for path in superseded(upkeep.warehouse):
+        shutil.rmtree(path)
     tomorrow = StatisticsUpkeep(upkeep.warehouse, upkeep.facilities, NOW + DAY)
     tomorrow.apply("a", change(spark, "admissions", added=[kept, kept, undone]))
     assert inpatient_figures(upkeep) == [(5, 5, 2)] * 2

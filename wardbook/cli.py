@@ -457,7 +457,8 @@ def stream_copy(site: Site, options: argparse.Namespace) -> None:
 
 def superseded(site: Site, options: argparse.Namespace) -> None:
     """List the data that later versions of the tables have replaced. Nothing is removed."""
-    for path in site.warehouse.superseded() + reporting_store.superseded(site.warehouse):
+    warehouse = site.warehouse
+    for path in [*warehouse.superseded(), *reporting_store.superseded(warehouse), *upkeep.superseded(warehouse)]:
         print(path)
 
 

@@ -40,6 +40,7 @@ from wardbook.sources.tables import AppendTable
 JOB_ID = "statistics_change_upkeep"
 FIRST_BATCH = "start"
 
+_STATE = "upkeep"
 _BATCH = "batch="
 # Admission numbers rise with time, so recent changes fall into few ranges of 4,096, and those into few shards.
 _SHARD = "coalesce(pmod(admission_no >> 12, 64), 0)"
@@ -70,7 +71,7 @@ class StatisticsUpkeep:
         self.warehouse, self.facilities, self.as_of = warehouse, facilities, run_clock(as_of)
         self.max_folders = max_folders
         self._month = str(month_start(self.as_of, -1))
-        self.folder = warehouse.folder / "upkeep" / self._month
+        self.folder = warehouse.folder / _STATE / self._month
         self.figures = AppendTable(self.folder / "figures", deltas.FIGURES)
 
     def start(self, source: Source) -> None:
@@ -171,6 +172,13 @@ class StatisticsUpkeep:
         return self.folder / f"{_BATCH}{batch}"
 
 
+def superseded(warehouse: Warehouse) -> list[str]:
+    """The paths of the stored changes that merges stand for, for a retention policy to expire."""
+    state = warehouse.folder / _STATE
+    homes = [state / month / home for month in state.names("[0-9]") for home in sorted(Merges(state / month).replaced)]
+    return [(home / name).path for home in homes for name in home.names("[a-z]")]
+
+
 def _write_tuples(tuples: DataFrame, home: Folder) -> None:
     placed = tuples.select("*", *named(page=_PAGE, shard=_SHARD)).hint("rebalance", "shard")
     placed.sortWithinPartitions("shard", "page").write.partitionBy("shard").parquet((home / "tuples").path)
