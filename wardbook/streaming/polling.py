@@ -133,11 +133,14 @@ class CatalogPolling:
         self.source, self.warehouse, self.targets = source, warehouse, targets
         self.tables, self.catalog_source = tables, catalog_source
 
-    def poll(self, until: Moment | None = None) -> list[Load]:
-        """Bring every table up to ``until``, by default the present, and stop."""
+    def poll(self, until: Moment | None = None, at_once: int = 2) -> list[Load]:
+        """Bring every table up to ``until``, by default the present, and stop.
+
+        Each running stream keeps Python processes beside the session, so only ``at_once`` tables are polled at a time.
+        """
         until = run_clock(until)
         pollers, refused = self._pollers(until)
-        polled = in_parallel(self.source.spark, lambda poller: poller.poll(until), pollers)
+        polled = in_parallel(self.source.spark, lambda poller: poller.poll(until), pollers, at_once)
         return [load for loads in polled for load in loads] + refused
 
     def follow(self, every: timedelta, delay: timedelta = timedelta(0)) -> list[StreamingQuery]:
