@@ -3,12 +3,15 @@
 import time
 import uuid
 from datetime import timedelta
+from unittest.mock import patch
+
+from pyspark.sql.streaming import DataStreamReader
 
 from tests.cases import SITE
 from tests.support import NOW, UnreliableTarget, assert_rows, at, records, table, write_tables
 from wardbook.functions.periods import HOUR, MICROSECOND, run_clock
 from wardbook.jobs.replication import Entry
-from wardbook.schemas import REQUISITIONS
+from wardbook.schemas import REQUISITIONS, SOURCE_TABLES
 from wardbook.sources.database import Database, DatabaseSource
 from wardbook.sources.source import ParquetSource
 from wardbook.streaming.polling import CatalogPolling, TablePoller
@@ -48,6 +51,17 @@ def test_a_failed_poll_is_replayed_from_its_staged_rows_after_the_source_is_rewr
     assert warehouse.audit.failures.read().where("task_id = 'load_far:requisitions'").count() == 1
 
 
+def test_tables_that_are_polled_at_once_share_no_registered_source(spark, warehouse, tmp_path):
+    names = ["requisitions", "visits", "visits_archive"]
+    catalog = [{"table_name": name, "column_names": SOURCE_TABLES[name].names, "scope_id": 100} for name in names]
+    files = write_tables(tmp_path / "source", sync_catalog=catalog, **dict.fromkeys(names, [{"entered_at": FIRST}]))
+    polling = CatalogPolling(ParquetSource(spark, files), warehouse, warehouse.targets()[:1])
+    with patch.object(DataStreamReader, "format", autospec=True, side_effect=DataStreamReader.format) as opened:
+        loads = polling.poll(NOW, at_once=len(names))
+    assert [(load.table_name, load.rows_written, load.error) for load in loads] == [(name, 1, None) for name in names]
+    assert len({call.args[1] for call in opened.call_args_list}) == len(names)
+
+
 def test_a_database_table_is_followed_by_the_clock_in_parallel_portions(spark, warehouse):
     database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
     old = [{"request_no": number, "entered_at": NOW - number * HOUR} for number in range(30)]

@@ -7,7 +7,6 @@ the rest.
 """
 
 import json
-import threading
 from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
 
@@ -32,13 +31,10 @@ from wardbook.session import in_parallel
 from wardbook.sources.source import Source
 from wardbook.sources.staging import stage_as_parquet
 from wardbook.sources.targets import Target
-from wardbook.streaming.entry_ranges import POSITION, EntryRanges
+from wardbook.streaming.entry_ranges import POSITION, read_ranges
 
 JOB_ID = "stream_catalog_polling"
 
-_registering = threading.Lock()
-_REGISTERED = "spark.wardbook.entryRanges.registered"
-
 
 def batch_of(warehouse: Warehouse, polled_at: Moment) -> str:
     """The name under which targets hold what a poll delivered."""
@@ -83,12 +79,7 @@ class TablePoller:
         return self._start(every, until=self.position() or datetime.min, zone=zone, delay_seconds=delay.total_seconds())
 
     def _start(self, every: timedelta, **options: object) -> StreamingQuery:
-        spark = self.source.spark
-        with _registering:
-            if not spark.conf.get(_REGISTERED, None):
-                spark.dataSource.register(EntryRanges)
-                spark.conf.set(_REGISTERED, True)
-        ranges = spark.readStream.format(EntryRanges.name()).options(**options).load()
+        ranges = read_ranges(self.source.spark, self.checkpoint.path, **options)
         writer = ranges.writeStream.option("checkpointLocation", self.checkpoint.path).foreachBatch(self._deliver)
         return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
 
