@@ -199,3 +199,15 @@ def test_page_rank_solves_its_equation_with_hubs_dealt_into_lanes(spark, monkeyp
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 5), (3, 4, 2), (4, 4, 0), (5, 5, 0)]
     found = graph.page_rank(numbers(spark, "source target weight", edges))
     assert dict(rows_of(found)) == pytest.approx(solve_page_rank(edges, damping=0.85), abs=1e-13)
+
+
+@pytest.mark.parametrize("size", [2_000, 20_000])
+def test_a_larger_table_gets_more_tasks_per_key_and_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 400, raising=False)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    # Key -1 is too rare to be hot among the session's partitions, yet outgrows a task.
+    rows = spark.range(size).selectExpr("id", "if(id % 20 = 0, -1, id DIV 4) AS key")
+    placed = skew.per_key(rows, ["key"], lambda part: part.selectExpr("*", "spark_partition_id() AS task")).toPandas()
+    assert sorted(placed["id"]) == list(range(size))
+    assert placed[placed["key"] >= 0].groupby("key")["task"].nunique().max() == 1
+    assert placed["task"].value_counts().max() <= 2 * 400
