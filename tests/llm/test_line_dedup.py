@@ -1,5 +1,6 @@
 from collections import Counter
 from fractions import Fraction
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
@@ -83,5 +84,24 @@ def test_lines_unlike_their_template_still_link_with_each_other(spark):
     assert_rows(found, [pair for pair in components.items() if sizes[pair[1]] > 1])
 
 
+def test_a_crowd_pays_neither_for_its_templates_gaps_nor_for_each_shingle_of_a_shared_passage(spark):
+    writer = Writer(8)
+    passage = writer.text(200)[:400]
+    # The first line becomes the template, and lacks an end that all others have. They link only in pairs.
+    lines = [passage[:340]]
+    for _ in range(25):
+        opening = writer.text(80)[:120]
+        lines += [opening + passage, "#" + opening + passage]
+    components = least_linked({number: runs_of(line, 8) for number, line in enumerate(lines)}, Fraction(4, 5))
+    rows = documents(spark, enumerate(lines), clashing=False).toDF("id", "text")
+    jaccard = linking.Jaccard(lambda text: character_shingles(text, 8), Fraction(4, 5))
+    with patch.object(linking, "lookup_join", wraps=linking.lookup_join) as joins:
+        found = linking.similar_components(rows.selectExpr("0L AS bucket", "id"), rows, jaccard, small_bucket=32)
+    assert_rows(found, [pair for pair in components.items() if pair != (0, 0)])
+    ((entries, tokens),) = [call.args[:2] for call in joins.call_args_list if call.args[2] == ["token"]]
+    assert entries.groupBy("token").count().where(f"2 * count > {len(lines)}").count() == 1
+    assert entries.join(tokens, "token").count() < 15 * len(lines)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()
