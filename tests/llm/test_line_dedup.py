@@ -103,5 +103,35 @@ def test_a_crowd_pays_neither_for_its_templates_gaps_nor_for_each_shingle_of_a_s
     assert entries.join(tokens, "token").count() < 15 * len(lines)
 
 
+def test_a_line_is_compared_with_the_head_of_a_small_bucket_only_once(spark):
+    passage = Writer(9).text(4_000)[:12_000]
+    # Too long for sketches to tell apart. The first becomes the head, and only the last two link.
+    lines = [passage[:6_000], passage[6_000:], passage[6_010:]]
+    rows = documents(spark, enumerate(lines), clashing=False).toDF("id", "text")
+    jaccard = linking.Jaccard(lambda text: character_shingles(text, 8), Fraction(4, 5))
+    with patch.object(linking, "_verified", wraps=linking._verified) as verified:
+        found = linking.similar_components(rows.selectExpr("0L AS bucket", "id"), rows, jaccard, small_bucket=32)
+    assert_rows(found, [(1, 1), (2, 1)])
+    compared = [sorted((pair.a, pair.b)) for call in verified.call_args_list for pair in call.args[0].collect()]
+    assert sorted(compared) == [[0, 1], [0, 2], [1, 2]]
+
+
+def test_bundles_count_every_shared_bucket_hot_or_not(spark, small_hot_keys):
+    sizes = {bucket: 1 + bucket % 3 for bucket in range(-200, 200)} | {7: 500, -(2**63): 2, 2**63 - 1: 2}
+    buckets = spark.createDataFrame(list(enumerate(Counter(sizes).elements())), "id long, bucket long")
+    with patch.object(linking, "_KEYS_PER_BUNDLE", 5):
+        assert_rows(linking._sizes_in_bundles(buckets), [pair for pair in sizes.items() if pair[1] > 1])
+
+
+def test_the_first_of_equal_lines_is_found_without_sorting_texts_whatever_the_ids(spark):
+    least, most = -(2**63), 2**63 - 1
+    rows = documents(spark, [(most, "a\nb\nc\nd\nd"), (most - 1, "b\nb\nb\nc"), (-1, "a\nb"), (least, "\na\na")])
+    with patch.object(line_dedup, "store", wraps=line_dedup.store) as stored:
+        cleaned = line_dedup.remove_repeated_lines(rows)
+    assert_rows(cleaned, [(most, 5, 4, "d"), (most - 1, 4, 3, "c"), (-1, 2, 1, "b"), (least, 3, 1, "\na")])
+    (lines,) = [call.args[0] for call in stored.call_args_list if call.args[1] == "lines"]
+    assert "Sort" not in physical_plan(lines)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert line_dedup.remove_repeated_lines(documents(spark, [])).isEmpty()
